@@ -1,0 +1,74 @@
+"""The data behind the dashboard: three stored panels, and questions about the hourly one."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spokework.operators.inference import Model
+from spokework.operators.table_prompt import ask_about_table, render_table
+from spokework.sources.snapshots import Snapshots, write_and_read
+from spokework.trips import stats
+from spokework.weather import riding
+
+
+def hourly_panel(trips: DataFrame) -> DataFrame:
+    """The hourly summary, with the exact sums that the question view prints its means from."""
+    return stats.hourly_summary(
+        trips,
+        F.sum("tripduration").alias("total_seconds"),
+        F.count("tripduration").alias("timed_trips"),
+    )
+
+
+def ask_about_hours(hourly: DataFrame, questions: Sequence[str], model: Model) -> DataFrame:
+    """Have a model answer questions about an ``hourly_panel``."""
+    cells = {
+        "HOUR": F.col("start_hour"),
+        "NUM_TRIPS": F.col("num_trips"),
+        "AVG_DURATION_MINS": _mean_minutes_to_six_decimals(),
+    }
+    return ask_about_table(render_table(hourly, cells, F.col("start_hour")), questions, model)
+
+
+class Dashboard:
+    """The panels stored in a folder. All three are published together, from one state of the trips."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._snapshots = Snapshots(spark, folder)
+
+    def refresh(self, trips: DataFrame, observations: DataFrame) -> None:
+        """Replace the panels. The weather panel is derived from the stored hourly one."""
+        with self._snapshots.publishing() as path:
+            hourly = write_and_read(hourly_panel(trips), f"{path}/hourly")
+            weather = riding.count_pairs(hourly, riding.conditions_by_hour(observations))
+            weather.write.parquet(f"{path}/weather")
+            stats.mapped_stations(trips).write.parquet(f"{path}/stations")
+
+    def panel(self, name: str) -> DataFrame:
+        """The stored ``hourly``, ``weather`` or ``stations`` panel."""
+        return self._snapshots.read(name)
+
+    def ask(self, questions: Sequence[str], model: Model) -> DataFrame:
+        """Answer questions from the stored hourly panel, without reading the trips again."""
+        return ask_about_hours(self.panel("hourly"), questions, model)
+
+    def items(self) -> DataFrame:
+        """All panels as one table, with a row per ``panel`` and ``item``."""
+
+        def rows(name: str, item: str, *measures: str) -> DataFrame:
+            label = F.col(item).cast("string").alias("item")
+            return self.panel(name).select(F.lit(name).alias("panel"), label, "num_trips", *measures)
+
+        return (
+            rows("hourly", "start_hour", "avg_duration_mins")
+            .unionByName(rows("weather", "conditions"), allowMissingColumns=True)
+            .unionByName(rows("stations", "start_station_name", "lat", "lon"), True)
+        )
+
+
+def _mean_minutes_to_six_decimals() -> Column:
+    # Whole-number arithmetic, because a quotient in floating point can tip an exact half either way.
+    seconds, trips = "abs(total_seconds::decimal(20))", "timed_trips::decimal(20)"
+    millionths = f"({seconds} * 1000000 + 30 * {trips}) DIV nullif(60 * {trips}, 0)"
+    return F.expr(f"({millionths}) * int(sign(total_seconds)) * 0.000001BD")

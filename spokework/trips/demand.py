@@ -1,0 +1,85 @@
+"""A model of the hourly trip count from calendar and weather."""
+
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spokework.functions.text import ascii_lower
+from spokework.weather import riding
+
+# Words in the reported conditions that each get an effect of their own.
+_CONDITION_WORDS = ("cloud", "overcast", "fog", "rain", "sleet", "snow", "storm", "light", "heavy")
+
+# Readings outside these ranges are sensor faults, and a log-linear model would blow them up.
+_PLAUSIBLE = {"temp": (-50, 50), "rain": (0, 100), "wind_speed": (0, 150)}
+
+
+def hourly_cases(trips: DataFrame, observations: DataFrame) -> DataFrame:
+    """One row per hour with an observation: its weather, and ``num_trips``, which may be 0."""
+    conditions = ascii_lower(F.col("weather_conditions"))
+    weather = (
+        observations.where(F.col("observation_time").isNotNull())
+        .groupBy(riding.observation_hour())
+        .agg(
+            *(F.avg(conditions.contains(w).cast("int")).alias(f"is_{w}") for w in _CONDITION_WORDS),
+            *(
+                F.avg(F.when(F.col(name).between(*limits), F.col(name))).alias(name)
+                for name, limits in _PLAUSIBLE.items()
+            ),
+        )
+    )
+    return weather.join(riding.trips_by_hour(trips), "start_hour", "left").fillna(0, "num_trips")
+
+
+def fit_demand(cases: DataFrame) -> PipelineModel:
+    """Fit a Poisson regression: hour, season and weather each scale the expected count.
+
+    If the cases hold no trips at all, the model predicts 0.
+    """
+    training = _with_features(cases)
+    if cases.where(F.col("num_trips") > 0).isEmpty():
+        nothing = SQLTransformer(statement="SELECT *, 0D AS predicted_trips FROM __THIS__")
+        return Pipeline(stages=[nothing]).fit(training)
+    stages = [
+        OneHotEncoder(inputCol="time_slot", outputCol="time_slots", handleInvalid="keep"),
+        VectorAssembler(inputCols=["time_slots", *_measures()], outputCol="features"),
+        GeneralizedLinearRegression(
+            family="poisson",
+            labelCol="num_trips",
+            predictionCol="predicted_trips",
+            regParam=1e-3,
+            maxIter=8,
+            tol=1e-2,
+        ),
+    ]
+    return Pipeline(stages=stages).fit(training)
+
+
+def predict_demand(cases: DataFrame, model: PipelineModel) -> DataFrame:
+    """``start_hour``, the actual ``num_trips`` and the model's ``predicted_trips``."""
+    predicted = model.transform(_with_features(cases))
+    return predicted.select("start_hour", "num_trips", "predicted_trips")
+
+
+def _with_features(cases: DataFrame) -> DataFrame:
+    is_weekend = (F.weekday("start_hour") >= 5).cast("int")
+    return cases.withColumns({"time_slot": F.hour("start_hour") + 24 * is_weekend, **_measures()})
+
+
+def _measures() -> dict[str, Column]:
+    season = F.dayofyear("start_hour") * (2 * math.pi / 365.25)
+    measures = {
+        "season_sin": F.sin(season),
+        "season_cos": F.cos(season),
+        "temp_unknown": F.col("temp").isNull().cast("double"),
+        "warmth": F.col("temp") / 10,
+        "warmth_squared": (F.col("temp") / 10) ** 2,
+        "wetness": F.log1p("rain"),
+        "wind": F.col("wind_speed") / 10,
+        **{f"is_{word}": F.col(f"is_{word}") for word in _CONDITION_WORDS},
+    }
+    return {name: F.coalesce(value, F.lit(0.0)) for name, value in measures.items()}
