@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokework.functions.quoting import backticked, identifier, string_literal
+from spokework.operators.changes import diff_rows
 from spokework.plans.workspace import unique_name
 from spokework.sources import tables
 
 JOURNAL_TABLE = "statement_journal"
 
+_FILE_TIME = "unix_millis(_metadata.file_modification_time)"
 _NO_FILES = -1
 _CLONE_PROPERTY = "clone."
 
@@ -36,7 +38,7 @@ class _State(NamedTuple):
             fields = StructType.fromDDL(self.columns)
             nulls = [f"NULL::{f.dataType.simpleString()} AS {backticked(f.name)}" for f in fields]
             return f"SELECT {', '.join(nulls)} WHERE false"
-        is_noted = f"unix_millis(_metadata.file_modification_time) <= {self.last_file}"
+        is_noted = f"{_FILE_TIME} <= {self.last_file}"
         return f"SELECT * FROM parquet.{backticked(self.folder)} WHERE {is_noted}"
 
 
@@ -64,6 +66,16 @@ class JournaledTable:
         """The table as it was at a time, or a while ago."""
         return self.spark.sql(self._state_at(moment).as_query())
 
+    def changes_since(self, statement_id: str) -> DataFrame:
+        """What a statement and all later ones did to the table, as rows with a signed ``weight``.
+
+        If they only inserted, just the files that they added are read.
+        """
+        then, rows = self._state_before(statement_id), self.read()
+        if then.folder != tables.describe(self.spark, self.name).get("location"):
+            return diff_rows(self.spark.sql(then.as_query()), rows)
+        return rows.where(f"{_FILE_TIME} > {then.last_file}").selectExpr("*", "1L AS weight")
+
     def insert(self, rows: DataFrame) -> str:
         """Append rows by column name, without rewriting the existing ones."""
         statement_id = self._note("insert")

@@ -1 +1 @@
-"""Trip statistics, station reports and the dashboard's data sets."""
+"""Trip statistics and station reports."""

@@ -2,17 +2,13 @@
 
 from datetime import date, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.functions.times import wall_clock
-from spokework.operators.inference import Model, fingerprint_model
-from spokework.plans.workspace import checkpoint, new_folder, unique_name
+from spokework.plans.workspace import new_folder, unique_name
 from spokework.sources.datasets import read_table
 from spokework.sources.tables import run_sql
-from spokework.trips import dashboard, demand, monthly_layout, stats
-from spokework.weather.observations import read_observations
+from spokework.trips import monthly_layout, stats
 
 STATION_REPORT = """
 SELECT start_station_name,
@@ -94,33 +90,3 @@ def bound_station_query(
         return run_sql(spark, STATION_REPORT, values)
     finally:
         spark.catalog.dropTempView(view)
-
-
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dashboard's hourly, weather and station panels, and return their rows."""
-    panels = dashboard.Dashboard(spark, new_folder(spark, "dashboard"))
-    panels.refresh(read_table(spark, data_dir, "trips"), read_observations(spark, data_dir))
-    return panels.items()
-
-
-def table_question(
-    spark: SparkSession,
-    data_dir: str,
-    question: str = "Which hours are the busiest for bike trips?",
-    model: Model = fingerprint_model(),
-) -> DataFrame:
-    """Put a question about the hourly summary, rendered within a size budget, to a model."""
-    hourly = checkpoint(dashboard.hourly_panel(read_table(spark, data_dir, "trips")))
-    return dashboard.ask_about_hours(hourly, [question], model)
-
-
-def learn_hourly_demand(
-    spark: SparkSession, data_dir: str, train_before: date = date(2019, 3, 1)
-) -> DataFrame:
-    """Learn hourly demand from calendar and weather, and predict the hours after the training."""
-    trips = read_table(spark, data_dir, "trips")
-    cases = checkpoint(demand.hourly_cases(trips, read_observations(spark, data_dir)))
-    in_training = F.col("start_hour") < wall_clock(train_before)
-    path = new_folder(spark, "demand_model")
-    demand.fit_demand(cases.where(in_training)).save(path)
-    return demand.predict_demand(cases.where(~in_training), PipelineModel.load(path))
