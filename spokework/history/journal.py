@@ -12,7 +12,6 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spokework.functions.quoting import backticked, identifier, string_literal
 from spokework.operators.changes import diff_rows
@@ -22,7 +21,6 @@ from spokework.sources import tables
 JOURNAL_TABLE = "statement_journal"
 
 _FILE_TIME = "unix_millis(_metadata.file_modification_time)"
-_NO_FILES = -1
 _CLONE_PROPERTY = "clone."
 
 
@@ -34,10 +32,6 @@ class _State(NamedTuple):
     last_file: int
 
     def as_query(self) -> str:
-        if self.last_file == _NO_FILES:
-            fields = StructType.fromDDL(self.columns)
-            nulls = [f"NULL::{f.dataType.simpleString()} AS {backticked(f.name)}" for f in fields]
-            return f"SELECT {', '.join(nulls)} WHERE false"
         is_noted = f"{_FILE_TIME} <= {self.last_file}"
         return f"SELECT * FROM parquet.{backticked(self.folder)} WHERE {is_noted}"
 
@@ -195,11 +189,15 @@ class JournaledTable:
             noted = [described["table_properties"][_CLONE_PROPERTY + f] for f in _State._fields]
             return _State(noted[0], noted[1], int(noted[2]))
         folder = described["location"]
-        return _State(self._current_columns(), folder, self._last_file(folder))
+        if (last_file := self._last_file(folder)) is None:
+            # A folder cannot be read without a file to take the schema from.
+            self.read().limit(0).write.mode("append").parquet(folder)
+            last_file = self._last_file(folder)
+        return _State(self._current_columns(), folder, last_file)
 
     def _current_columns(self) -> str:
         return tables.column_definitions(self.spark, self.name)
 
-    def _last_file(self, folder: str) -> int:
+    def _last_file(self, folder: str) -> int | None:
         listing = self.spark.read.format("binaryFile").load(folder)
-        return listing.agg(F.max(F.unix_millis("modificationTime"))).first()[0] or _NO_FILES
+        return listing.agg(F.max(F.unix_millis("modificationTime"))).first()[0]

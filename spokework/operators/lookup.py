@@ -2,23 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokework.plans import sizing
 
-# A key that holds this share of the rows is hot, so at most a thousand keys are.
-HOT_SHARE = 0.001
+# A hot key is cut into pieces this many times smaller than a task's fair share of the rows.
+_PIECES_PER_TASK = 8
+
+# How many of the commonest keys are looked at. Any other holds under a thousandth of the rows.
+_HOT_KEYS = 1_000
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_HASHED_TYPES = (T.NumericType, T.StringType, T.BinaryType)
 
 
 class Lookup:
-    """A table with few rows per key, computed and measured once and then joined any number of times.
+    """A table with few rows per key, computed and measured once and then joined many times.
 
     If its measured size allows, it is broadcast and the large side is not shuffled at all. Beyond
-    that size both sides are shuffled, with the rows of every hot key salted over all tasks. Spark's
+    that size both sides are shuffled, with the rows of every hot key salted over many tasks. Spark's
     own choice would rest on estimates, which are far too low after an ``explode``, and its adaptive
     skew handling does not apply where one side of a join is an aggregate.
     """
@@ -40,12 +44,22 @@ class Lookup:
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        key = F.xxhash64(*self.on)
-        hot = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-        salts = F.when(key.isin(hot), sizing.task_count(rows)).otherwise(1)
+        salts = self._salts_per_key(rows)
         # The salt depends on a row's values and partition but not on row order, so a task that is
         # run again sends each row where it went before, and copies of one row are still spread.
-        plain = [f.name for f in rows.schema if isinstance(f.dataType, (T.NumericType, T.StringType))]
-        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *plain), salts))
+        values = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
+        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *values), salts))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+
+    def _salts_per_key(self, rows: DataFrame) -> Column:
+        """Into how many pieces a key is cut, in proportion to its share of the rows."""
+        key = F.xxhash64(*self.on)
+        counts = rows.select(key.alias("key")).rollup("key").count()
+        commonest = dict(counts.orderBy(F.desc("count")).limit(_HOT_KEYS + 1).collect())
+        total, pieces = commonest.pop(None, 1), _PIECES_PER_TASK * sizing.task_count(rows)
+        hot = {k: n for k, count in commonest.items() if (n := count * pieces // total) > 1}
+        if not hot:
+            return F.lit(1)
+        pieces_of = F.expr(f"map({', '.join(f'{k}L, {n}' for k, n in hot.items())})")
+        return F.coalesce(pieces_of[key], F.lit(1))

@@ -46,7 +46,7 @@ def write_files(files: DataFrame, folder: str, *, compress: bool = True) -> None
                 _write_file(file_system, f"{root}/{file_path}", content, second)
         yield from ()
 
-    second = F.expr(f"timestampdiff(SECOND, {_EPOCH}, modified_at)")
+    second = F.expr(f"bigint(floor((modified_at - {_EPOCH})::decimal(20, 6)))")
     rows = spread(files.select("file_path", F.col("content").cast("binary"), second))
     rows.mapInPandas(write, "nothing int").write.format("noop").mode("append").save()
 

@@ -20,7 +20,7 @@ class RowDeliveries:
     def __init__(self, rows: DataFrame, count: int = 3) -> None:
         self.count = count
         self._spark = rows.sparkSession
-        self._schema = rows.schema
+        self._rows = rows
         self._folder = new_folder(self._spark, "deliveries")
         dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), count))
         dealt.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
@@ -28,13 +28,16 @@ class RowDeliveries:
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
-        reader = self._spark.readStream.schema(self._schema)
+        reader = self._spark.readStream.schema(self._rows.schema)
         return reader.parquet(f"{self._folder}/inbox", recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
-        """Let one delivery arrive."""
-        for waiting in folders.glob(self._spark, f"{self._folder}/waiting", f"delivery={number}"):
-            folders.move(self._spark, waiting, f"{self._folder}/inbox/{number}")
+        """Let one delivery arrive. One without rows is an empty file, so the job still runs."""
+        target = f"{self._folder}/inbox/{number}"
+        if waiting := folders.glob(self._spark, f"{self._folder}/waiting", f"delivery={number}"):
+            folders.move(self._spark, waiting[0], target)
+        else:
+            self._rows.limit(0).write.parquet(target)
 
 
 class FileDeliveries:
@@ -49,8 +52,9 @@ class FileDeliveries:
         folders.make_folder(staged.sparkSession, self.inbox)
 
     def deliver(self, number: int) -> None:
-        """Let one delivery arrive."""
+        """Let one delivery arrive. Without any files it is an empty one, so the job still runs."""
         if self._cut_offs is None:
+            folders.make_empty_file(self._staged.sparkSession, f"{self.inbox}/empty-{number}")
             return
         due = self._staged
         if number < self.count - 1:
