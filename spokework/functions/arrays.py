@@ -18,10 +18,9 @@ def term_counts(terms: Column) -> Column:
     """
 
     def runs(ordered: Column) -> Column:
-        marks = F.transform(
-            ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i)
-        )
-        return let(F.array_compact(marks), lambda ends: lengths(ordered, ends))
+        places = F.sequence(F.lit(0), F.array_size(ordered))
+        ends = F.filter(places, lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i + 1)))
+        return let(ends, lambda ends: lengths(ordered, ends))
 
     def lengths(ordered: Column, ends: Column) -> Column:
         return F.transform(

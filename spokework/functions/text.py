@@ -53,7 +53,7 @@ def keyword_candidates(text: Column) -> Column:
 
 def search_terms(text: Column) -> Column:
     """Runs of ASCII letters and digits, lower-cased, and all pairs of Japanese characters."""
-    words = _matches(ascii_lower(text), "([a-z0-9]+)")
+    words = F.transform(_matches(text, "([A-Za-z0-9]+)"), ascii_lower)
     return F.concat(words, japanese_ngrams(text, 2))
 
 

@@ -17,7 +17,12 @@ def wall_clock(moment: date) -> Column:
 
 def hour_start(time: Column) -> Column:
     """The beginning of the clock hour that holds ``time``."""
-    return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
+    return hour_of_day(time.cast("date"), F.hour(time))
+
+
+def hour_of_day(day: Column, hour: Column) -> Column:
+    """The beginning of an hour, from 0 to 23, on a date."""
+    return F.timestamp_add("HOUR", hour, day.cast("timestamp_ntz"))
 
 
 def month_start(time: Column) -> Column:

@@ -17,6 +17,19 @@ def parse_whole_json(text: str) -> str:
     return f"transform(array({elements(wrapped)}), parts -> if({is_whole}, parts[0], NULL))[0]"
 
 
+def parse_whole_array(text: str) -> str:
+    """The elements, as variants, of a text that is exactly one JSON array; otherwise null.
+
+    Spark's limit on the size of a variant then applies to each element and not to the whole.
+    """
+    wrapped = f"""concat('[', {text}, ',["{_END_MARK}"]]')"""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    parsed = f"from_json({wrapped}, 'array<array<variant>>', {strict})"
+    is_whole = f"size(parts) = 2 AND string(get(get(parts, 1), 0)) = '{_END_MARK}'"
+    first = f"transform(array({parsed}), parts -> if({is_whole}, parts[0], NULL))[0]"
+    return rf"if({text} RLIKE r'^\s*\[', {first}, NULL)"
+
+
 def unwrap_json(value: str) -> str:
     """A variant, or the JSON inside it where it is a string that holds JSON."""
     inner = parse_whole_json(f"string({value})")

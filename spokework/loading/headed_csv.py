@@ -33,8 +33,8 @@ def typed_records(
     places = [(F.array_position(names, c.lower()).cast("int") - 1).alias(c) for c in columns]
     located = split_headed_files(uploads, csv_format).select("file_path", "records", *places)
     records = spread(located.withColumn("record", F.explode("records")).drop("records"))
-    split = with_column_once(records, "fields", csv_format.fields(F.col("record")))
-    texts = split.withColumns({c: csv_format.value(F.get("fields", F.col(c))) for c in columns})
+    split = with_column_once(records, "fields", csv_format.values(F.col("record")))
+    texts = split.withColumns({c: F.get("fields", F.col(c)) for c in columns})
     values = [f"{conversions.from_exact_text(c, kind)} AS {c}" for c, kind in columns.items()]
     return texts.selectExpr("file_path", *values)
 
@@ -48,9 +48,9 @@ def detect_columns(uploads: DataFrame, csv_format: CsvFormat = UPLOAD_FORMAT) ->
         "file_path", "header", F.explode_outer("records").alias("record")
     )
     cells = (
-        with_column_once(spread(records), "fields", csv_format.fields(F.col("record")))
+        with_column_once(spread(records), "fields", csv_format.values(F.col("record")))
         .select("file_path", "fields", F.posexplode("header").alias("place", "name"))
-        .withColumn("value", csv_format.value(F.get("fields", F.col("place"))))
+        .withColumn("value", F.get("fields", F.col("place")))
     )
     tests = {
         "integer": conversions.is_spelled("value", conversions.INTEGER),

@@ -1,6 +1,6 @@
 """Joining a lookup table to rows among which a few keys may be very common."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,3 +63,19 @@ class Lookup:
             return F.lit(1)
         pieces_of = F.expr(f"map({', '.join(f'{k}L, {n}' for k, n in hot.items())})")
         return F.coalesce(pieces_of[key], F.lit(1))
+
+
+def once_per_distinct(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    key: str,
+    compute: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Do costly work once per distinct value of ``inputs``, and give every row its value's results.
+
+    ``compute`` gets the distinct values with their SHA-256 under the name ``key``, and returns a
+    few rows for each, or none, that carry that key.
+    """
+    keyed = rows.withColumn(key, F.unhex(F.sha2(F.to_json(F.struct(*inputs)), 256)))
+    results = compute(keyed.select(key, *inputs).distinct()).drop(*inputs)
+    return Lookup(results, [key]).attach(keyed, "inner").drop(key)

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokework.operators.lookup import Lookup
 from spokework.operators.ranking import top_k_per_group
 from spokework.plans.sizing import cores
 
@@ -37,18 +36,6 @@ Scores = tuple[np.ndarray, np.ndarray, np.ndarray]
 Scorer = Callable[[pa.Table, pa.Table], Iterator[Scores]]
 
 
-def once_per_distinct(
-    rows: DataFrame, inputs: Sequence[str], search: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Search once per distinct value of ``inputs``, and give each row the hits for its value.
-
-    ``search`` gets the distinct inputs with a ``probe`` id and returns hits that carry that id.
-    """
-    probe = F.unhex(F.sha2(F.to_json(F.struct(*inputs)), 256)).alias("probe")
-    hits = Lookup(search(rows.select(*inputs, probe).dropDuplicates(["probe"])), ["probe"])
-    return hits.attach(rows.select("*", probe).drop(*inputs), "inner").drop("probe")
-
-
 def best_matches(
     probes: DataFrame,
     corpus: DataFrame,

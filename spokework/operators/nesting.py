@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokework.functions.quoting import backticked
+
 
 def unnest(
     rows: DataFrame, key: Sequence[str], items: Column, name: str, **shared: Column
@@ -18,21 +20,29 @@ def unnest(
 
     ``shared`` columns are computed from the row and given to all of its items.
     """
-    number = f"{name}_no"
-    exploded = rows.withColumns(shared).select("*", F.posexplode_outer(items).alias(number, name))
-    own = {c: F.when(is_first(name), F.col(c)) for c in rows.columns if c not in key}
-    return exploded.withColumns(own)
+    numbered = F.posexplode_outer(items).alias(f"{name}_no", name)
+    own = [f"if({_first(name)}, {c}, NULL) AS {c}" for c in _own_columns(rows, key)]
+    exploded = rows.withColumns(shared).select("*", numbered)
+    return exploded.selectExpr(*key, *own, *shared, f"{name}_no", name)
 
 
 def is_first(name: str) -> Column:
     """Whether an item carries its row's columns. A filter on the items must keep these."""
-    return F.coalesce(F.col(f"{name}_no"), F.lit(0)) == 0
+    return F.expr(_first(name))
 
 
 def regroup(
     items: DataFrame, rows: DataFrame, key: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """The ``rows`` that were unnested into ``items``, each with aggregates over its items."""
-    own = [F.first(c, ignorenulls=True).alias(c) for c in rows.columns if c not in key]
+    own = [F.expr(f"first({c}) IGNORE NULLS AS {c}") for c in _own_columns(rows, key)]
     added = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return items.groupBy(*key).agg(*own, *added).select(*rows.columns, *aggregates)
+
+
+def _first(name: str) -> str:
+    return f"coalesce({name}_no, 0) = 0"
+
+
+def _own_columns(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    return [backticked(name) for name in rows.columns if name not in key]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokework.functions.quoting import backticked
 from spokework.plans.workspace import checkpoint
 
 # Compressed input per task, for work that costs much more than reading the row.
@@ -47,7 +48,7 @@ def task_count(rows: DataFrame) -> int:
     """Partitions for heavy work on ``rows``: one per core at least, more as the input grows."""
     spark = rows.sparkSession
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(cores(spark), min(most, _estimated_bytes(rows) // TASK_BYTES))
+    return max(cores(spark), min(most, input_bytes(rows) // TASK_BYTES))
 
 
 def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -56,11 +57,13 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that comes in too few files; leave others unshuffled."""
+    """Deal a modest input out evenly to all cores, ahead of costly work on each row.
+
+    One that a single wave of tasks would read is only as fast as its largest file or row group,
+    and is cheap to shuffle. A larger input evens out over many tasks and is left where it is.
+    """
     available = cores(rows.sparkSession)
-    if _estimated_bytes(rows) < 4 * TASK_BYTES * available and len(rows.inputFiles()) < available:
-        return rows.repartition(available)
-    return rows
+    return rows.repartition(available) if input_bytes(rows) < 4 * TASK_BYTES * available else rows
 
 
 def cores(spark: SparkSession) -> int:
@@ -68,23 +71,26 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and checkpoints that ``rows`` are computed from, without any scan."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
 def _size_aggregates(rows: DataFrame) -> list[Column]:
-    row_bytes = sum((_value_bytes(rows[f.name], f.dataType) for f in rows.schema), F.lit(8))
-    return [F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")]
+    fixed = f"{8 + 8 * len(rows.schema)}L"
+    row_bytes = " + ".join([fixed, *(f"coalesce({_extra_bytes(f)}, 0)" for f in rows.schema)])
+    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")]
 
 
-def _value_bytes(value: Column, data_type: T.DataType) -> Column:
-    match data_type:
+def _extra_bytes(field: T.StructField) -> str:
+    """SQL for what a value takes beyond its eight bytes in the row."""
+    value = backticked(field.name)
+    match field.dataType:
         case T.StringType() | T.BinaryType():
-            extra = F.octet_length(value)
+            return f"octet_length({value})"
         case T.ArrayType(elementType=T.NumericType()):
-            extra = 8 * F.array_size(value)
+            return f"8L * array_size({value})"
         case T.ArrayType() | T.StructType() | T.MapType() | T.VariantType():
-            extra = F.octet_length(F.to_json(value))
-        case _:
-            extra = F.lit(0)
-    return 8 + F.coalesce(extra, F.lit(0)).cast("bigint")
+            return f"octet_length(to_json({value}))"
+    return "0"

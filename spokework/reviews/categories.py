@@ -34,11 +34,11 @@ class Classifier:
         )
         self._terms = Lookup(terms.withColumn("initial", F.left("term", F.lit(1))), ["initial"])
 
-    def classify(self, reviews: DataFrame) -> DataFrame:
+    def classify(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
         """Add the best ``category``, its ``score``, and all that score as ``ranked_categories``."""
         characters = F.array_distinct(F.split("folded", ""))
         folded = ascii_lower(F.col("review_text"))
-        initials = unnest(reviews, REVIEW_KEY, characters, "initial", folded=folded)
+        initials = unnest(reviews, key, characters, "initial", folded=folded)
         found = (
             self._terms.attach(initials)
             .withColumn("weight", F.when(F.contains("folded", "term"), F.col("weight")))
@@ -48,7 +48,7 @@ class Classifier:
             _standing(name, place, F.sum(F.when(F.col("topic") == name, F.col("weight"))))
             for place, name in enumerate(self._categories)
         ]
-        scored = regroup(found, reviews, REVIEW_KEY, standings=F.array(*standings))
+        scored = regroup(found, reviews, key, standings=F.array(*standings))
         ranking = F.sort_array(F.filter("standings", lambda entry: entry["score"] > 0), asc=False)
         nothing = F.array(_standing(self._other, 0, F.lit(0.0)))
         outcome = F.when(F.size(ranking) > 0, ranking).when(folded.isNotNull(), nothing)

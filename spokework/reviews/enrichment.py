@@ -1,14 +1,17 @@
 """All word-list enrichment of reviews in one pass, and the monthly report on it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokework.functions.times import month_start
+from spokework.operators.lookup import once_per_distinct
 from spokework.plans.sizing import partition_by
 from spokework.reviews.categories import Classifier
 from spokework.reviews.keywords import KeywordPicker
 from spokework.reviews.sentiment import SentimentScorer, mentions
-from spokework.reviews.topics import ASPECTS, REVIEW_KEY
+from spokework.reviews.topics import ASPECTS
 from spokework.reviews.translation import Translator
 from spokework.schemas import REVIEWS
 from spokework.sources.snapshots import Snapshots, write_and_read
@@ -31,25 +34,35 @@ class Enricher:
         self._translator = Translator(translations)
         self._scorer = SentimentScorer(review_terms)
 
-    def enrich(self, reviews: DataFrame) -> DataFrame:
-        """Classify, translate and score reviews. The steps share one partitioning by review."""
-        return (
-            partition_by(reviews, *REVIEW_KEY)
-            .transform(self._classifier.classify)
-            .transform(self._translator.translate)
-            .transform(self._scorer.score)
-            .withColumn("mentions_pricing", mentions(ASPECTS["Pricing"]))
-        )
+    def enrich(
+        self, reviews: DataFrame, columns: Sequence[str], keywords: KeywordPicker | None = None
+    ) -> DataFrame:
+        """Add some of the ``ADDED_COLUMNS``; ``extracted_word`` needs ``keywords``.
+
+        Texts repeat, so each distinct one is enriched once. All steps share one partitioning.
+        """
+        steps = [self._classifier.classify, self._translator.translate, self._scorer.score]
+        if keywords is not None:
+            steps.insert(0, keywords.pick)
+
+        def enriched(texts: DataFrame) -> DataFrame:
+            texts = partition_by(texts, "text_id")
+            for step in steps:
+                texts = step(texts, ["text_id"])
+            flagged = texts.withColumn("mentions_pricing", mentions(ASPECTS["Pricing"]))
+            return flagged.select("text_id", *columns)
+
+        return once_per_distinct(reviews, ["review_text"], "text_id", enriched)
 
 
 def publish_enriched(reviews: DataFrame, enricher: Enricher, folder: str) -> DataFrame:
     """Replace the enriched table in ``folder``, after checking that it has one row per review."""
-    enriched = KeywordPicker(reviews).pick(enricher.enrich(reviews))
+    enriched = enricher.enrich(reviews.select(*REVIEWS), ADDED_COLUMNS, KeywordPicker(reviews))
     with Snapshots(reviews.sparkSession, folder).publishing() as path:
-        stored = write_and_read(enriched.select(*REVIEWS, *ADDED_COLUMNS), f"{path}/rows")
-        # The rows are grouped by their id, so equal counts mean exactly one row for each review.
-        if (written := stored.count()) != (given := reviews.count()):
-            raise ValueError(f"{given} reviews gave {written} enriched rows; are ids repeated?")
+        stored = write_and_read(enriched, f"{path}/rows")
+        rows, ids = stored.agg(F.count("*"), F.count_distinct("review_id")).first()
+        if not rows == ids == reviews.count():
+            raise ValueError(f"{rows} enriched rows for {ids} ids: reviews were lost or repeated")
     return stored
 
 

@@ -1,5 +1,7 @@
 """The most telling words of each review, by TF-IDF."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,17 @@ class KeywordPicker:
         terms = spread(texts).select(F.explode(candidates).alias("term"))
         self._rarities = Lookup(terms.groupBy("term").agg(rarity), ["term"])
 
-    def pick(self, reviews: DataFrame, k: int = 3) -> DataFrame:
+    def pick(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY, k: int = 3) -> DataFrame:
         """Add ``extracted_word``: the ``k`` heaviest candidates, joined by commas.
 
         Weights are compared to nine decimals, and ties go to the earlier term in code point order.
         """
         text = F.col("review_text")
         counted = term_counts(keyword_candidates(text))
-        terms = unnest(reviews, REVIEW_KEY, counted, "counted").select("*", "counted.*")
+        terms = unnest(reviews, key, counted, "counted").select("*", "counted.*")
         lightness = -F.floor(F.col("term_count") * F.col("rarity") * 1e9 + 0.5)
         entries = F.collect_list(F.when(F.col("rarity").isNotNull(), F.struct(lightness, "term")))
         heaviest = F.slice(F.sort_array(entries), 1, k)["term"]
-        picked = regroup(self._rarities.attach(terms), reviews, REVIEW_KEY, heaviest=heaviest)
+        picked = regroup(self._rarities.attach(terms), reviews, key, heaviest=heaviest)
         joined = F.when(text.isNotNull(), F.array_join("heaviest", ", "))
         return picked.select(*reviews.columns, joined.alias("extracted_word"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokework.functions.arrays import let
 from spokework.functions.text import english_words, japanese_ngrams
+from spokework.operators.lookup import once_per_distinct
 from spokework.plans.sizing import checkpoint_counted, spread
 from spokework.reviews.topics import CATEGORIES, OTHER
 
@@ -67,9 +68,11 @@ def _fit(
 
 
 def _predict(reviews: DataFrame, model: PipelineModel, name: str, outcome: Column) -> DataFrame:
-    predicted = model.transform(_with_features(spread(reviews)))
-    known = F.when(F.col("review_text").isNotNull(), outcome)
-    return predicted.select(*reviews.columns, known.alias(name))
+    def predicted(texts: DataFrame) -> DataFrame:
+        known = F.when(F.col("review_text").isNotNull(), outcome)
+        return model.transform(_with_features(spread(texts))).select("text_id", known.alias(name))
+
+    return once_per_distinct(reviews, ["review_text"], "text_id", predicted)
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def enrich_reviews(spark: SparkSession, data_dir: str, folder: str | None = None
 def extract_keywords(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The most telling words of each review."""
     picker = KeywordPicker(_reviews(spark, data_dir))
-    return picker.pick(_by_review(spark, data_dir), k).select("review_id", "extracted_word")
+    return picker.pick(_by_review(spark, data_dir), k=k).select("review_id", "extracted_word")
 
 
 def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +89,13 @@ def draft_replies(
     spark: SparkSession, data_dir: str, wording: ReplyWording = ReplyWording()
 ) -> DataFrame:
     """A reply to each review: a greeting, thanks or an apology, and a fitting improvement."""
-    enriched = _enricher(spark, data_dir).enrich(_reviews(spark, data_dir))
-    return with_replies(enriched, wording).select("review_id", "category", "tone", "auto_reply")
+    replies = with_replies(_sorted_and_scored(spark, data_dir), wording)
+    return replies.select("review_id", "category", "tone", "auto_reply")
 
 
 def review_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month, what reviews are about and how their ratings and sentiment stand."""
-    return category_trends(_enricher(spark, data_dir).enrich(_reviews(spark, data_dir)))
+    return category_trends(_sorted_and_scored(spark, data_dir))
 
 
 def normalize_escapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +196,11 @@ def _enricher(spark: SparkSession, data_dir: str) -> Enricher:
     return Enricher(*(read_table(spark, data_dir, t) for t in ("review_terms", "translations")))
 
 
+def _sorted_and_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = _reviews(spark, data_dir)
+    return _enricher(spark, data_dir).enrich(reviews, ["category", "sentiment_score"])
+
+
 def _mark_training(reviews: DataFrame, label: Column, before: date) -> DataFrame:
     in_training = label.isNotNull() & (F.col("review_date") < before)
     return reviews.withColumn("in_training", F.coalesce(in_training, F.lit(False)))

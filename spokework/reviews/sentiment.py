@@ -1,6 +1,6 @@
 """Sentiment of translated reviews, overall and per aspect, by a word list with negation."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ class SentimentScorer:
         )
         self._words = Lookup(words, ["word"])
 
-    def score(self, translated: DataFrame) -> DataFrame:
+    def score(self, translated: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
         """Add sentiment to reviews with ``sentences_en``; every added column is null without them.
 
         ``sentiment_score`` is the mean value of the ``scored_words``, each reversed after a
@@ -36,9 +36,9 @@ class SentimentScorer:
         ``<prefix>_sentiment`` sums up how those sentences score on their own.
         """
         sentences = regroup(
-            self._cues(translated),
+            self._cues(translated, key),
             translated,
-            [*REVIEW_KEY, "sentence_no"],
+            [*key, "sentence_no"],
             in_text=F.sum("in_text"),
             in_sentence=F.sum("in_sentence"),
             valued=F.count("value"),
@@ -51,13 +51,13 @@ class SentimentScorer:
         }
         for prefix in self._prefixes:
             verdicts[f"{prefix}_mentions"] = F.count_if(f"is_{prefix}").cast("int")
-            verdicts[f"{prefix}_sentiment"] = _aspect_verdict(F.col(f"is_{prefix}"))
+            verdicts[f"{prefix}_sentiment"] = _aspect_verdict(prefix)
         has_sentences = F.col("sentences_en").isNotNull()
-        return regroup(sentences, translated, REVIEW_KEY, **verdicts).withColumns(
+        return regroup(sentences, translated, key, **verdicts).withColumns(
             {name: F.when(has_sentences, F.col(name)) for name in verdicts}
         )
 
-    def _cues(self, translated: DataFrame) -> DataFrame:
+    def _cues(self, translated: DataFrame, key: Sequence[str]) -> DataFrame:
         """The listed words of each review, valued ``in_text`` and ``in_sentence``.
 
         The two differ where a negator ends one sentence and the word begins the next.
@@ -70,13 +70,13 @@ class SentimentScorer:
             )
 
         def previous(name: str) -> Column:
-            return F.lag(name).over(Window.partitionBy(*REVIEW_KEY).orderBy("token_no"))
+            return F.lag(name).over(Window.partitionBy(*key).orderBy("token_no"))
 
         def signed(is_negated: Column) -> Column:
             return F.when(is_negated, -F.col("value")).otherwise(F.col("value"))
 
         tokens = F.flatten(F.transform("sentences_en", numbered_words))
-        words = unnest(translated, REVIEW_KEY, tokens, "token").select("*", "token.*")
+        words = unnest(translated, key, tokens, "token").select("*", "token.*")
         cues = self._words.attach(words).where(is_first("token") | F.col("is_negator").isNotNull())
         negated = previous("is_negator") & (previous("token_no") == F.col("token_no") - 1)
         same_sentence = previous("sentence_no") == F.col("sentence_no")
@@ -90,13 +90,12 @@ def mentions(prefix: str) -> Column:
     return F.col(f"{prefix}_mentions") > 0
 
 
-def _aspect_verdict(is_mentioned: Column) -> Column:
-    is_praised = F.bool_or(is_mentioned & (F.col("in_sentence") > 0))
-    is_blamed = F.bool_or(is_mentioned & (F.col("in_sentence") < 0))
-    return (
-        F.when(is_praised & is_blamed, "mixed")
-        .when(is_praised, "positive")
-        .when(is_blamed, "negative")
-        .when(F.bool_or(is_mentioned), "neutral")
-        .otherwise("not mentioned")
+def _aspect_verdict(prefix: str) -> Column:
+    score = f"if(is_{prefix}, coalesce(in_sentence, 0), NULL)"
+    return F.expr(
+        f"""CASE WHEN max({score}) IS NULL THEN 'not mentioned'
+                 WHEN max({score}) > 0 AND min({score}) < 0 THEN 'mixed'
+                 WHEN max({score}) > 0 THEN 'positive'
+                 WHEN min({score}) < 0 THEN 'negative'
+                 ELSE 'neutral' END"""
     )

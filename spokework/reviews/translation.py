@@ -1,5 +1,7 @@
 """Translating reviews sentence by sentence from a translation memory."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +27,13 @@ class Translator:
         memory = best.select(F.col("source_text").alias("sentence"), "target_text")
         self._memory = Lookup(memory, ["sentence"])
 
-    def translate(self, reviews: DataFrame) -> DataFrame:
+    def translate(self, reviews: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
         """Add ``text_en`` and its parts ``sentences_en``, both null for a null ``review_text``.
 
         A sentence that the memory lacks stays as it is and is listed in ``missed_sentences``.
         """
         sentence, target = F.col("sentence"), F.col("target_text")
-        items = unnest(reviews, REVIEW_KEY, sentences(F.col("review_text")), "sentence")
+        items = unnest(reviews, key, sentences(F.col("review_text")), "sentence")
         part = F.struct(
             "sentence_no",
             F.coalesce(target, sentence).alias("text"),
@@ -39,7 +41,7 @@ class Translator:
         )
         parts = F.sort_array(F.collect_list(F.when(sentence.isNotNull(), part)))
         translated = F.when(F.col("review_text").isNotNull(), F.col("parts.text"))
-        return regroup(self._memory.attach(items), reviews, REVIEW_KEY, parts=parts).select(
+        return regroup(self._memory.attach(items), reviews, key, parts=parts).select(
             *reviews.columns,
             F.array_join(translated, " ").alias("text_en"),
             translated.alias("sentences_en"),

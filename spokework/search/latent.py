@@ -33,10 +33,10 @@ class LatentSpace:
     basis: np.ndarray
 
     @classmethod
-    def fit(cls, entries: DataFrame, dimensions: int = DIMENSIONS, passes: int = 3) -> Self:
-        """Learn from the weighted ``terms`` of a term index's entries."""
+    def fit(cls, weighted: DataFrame, dimensions: int = DIMENSIONS, passes: int = 3) -> Self:
+        """Learn from texts with ``terms``, as ``TermIndex.weigh`` gives them."""
         basis = np.random.default_rng(1).standard_normal((SLOTS, dimensions))
-        with cached(entries.select(*_slots_and_weights())) as texts:
+        with cached(weighted.select(*_slots_and_weights())) as texts:
             for _ in range(passes):
                 slots, product = _multiply_by_gram_matrix(texts, basis)
                 basis = np.zeros_like(basis)

@@ -1,6 +1,5 @@
 """Search and answering over the chunks and questions in ``data_dir``."""
 
-from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from spokework.operators.inference import Model, fingerprint_model
 from spokework.plans.workspace import checkpoint, new_folder
 from spokework.search import answers
 from spokework.search.latent import LatentSpace
-from spokework.search.term_index import StoredTermIndex, build_index
+from spokework.search.term_index import StoredTermIndex, build_index, count_terms
 from spokework.search.vector_index import VectorIndex, cluster_chunks
 from spokework.search.vectors import VectorCorpus, code_point_model, embed
 from spokework.sources.datasets import read_table
@@ -90,13 +89,14 @@ def cluster_chunk_vectors(
 def learn_text_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Learn text vectors from the chunks, and find every question's nearest chunks with them."""
     index = build_index(_chunks(spark, data_dir))
-    index = replace(index, entries=checkpoint(index.entries))
+    chunks = index.weigh(index.entries, CHUNK_KEY, F.col("counts"))
+    chunks = checkpoint(chunks.select(*CHUNK_KEY, "chunk_text", "terms"))
     path = new_folder(spark, "latent_space")
-    LatentSpace.fit(index.entries).save(spark, path)
+    LatentSpace.fit(chunks).save(spark, path)
     space = LatentSpace.load(spark, path)
     questions = _questions(spark, data_dir).select("question_id", "question")
-    asked = space.embed(index.weigh(questions, ["question_id"], F.col("question")))
-    corpus = VectorCorpus(space.embed(index.entries), ["chunk_text"])
+    asked = space.embed(index.weigh(questions, ["question_id"], count_terms(F.col("question"))))
+    corpus = VectorCorpus(space.embed(chunks), ["chunk_text"])
     return corpus.search(checkpoint(asked.select(*questions.columns, "embedding")), k)
 
 

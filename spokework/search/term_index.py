@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from spokework.documents.chunks import CHUNK_KEY
 from spokework.functions.arrays import term_counts
 from spokework.functions.text import search_terms
-from spokework.operators.lookup import Lookup
-from spokework.operators.nearest import Scores, best_matches, in_slices, once_per_distinct
+from spokework.operators.lookup import Lookup, once_per_distinct
+from spokework.operators.nearest import Scores, best_matches, in_slices
 from spokework.operators.nesting import regroup, unnest
 from spokework.plans.sizing import checkpoint_counted, spread
 from spokework.sources.snapshots import Snapshots
@@ -26,9 +26,10 @@ from spokework.sources.snapshots import Snapshots
 
 @dataclass(frozen=True)
 class TermIndex:
-    """``entries`` has a row per chunk: its key, ``chunk_text``, weighted ``terms`` and ``norm``.
+    """``entries`` has a row per chunk: its key, ``chunk_text``, term ``counts`` and ``norm``.
 
-    ``vocabulary`` has each ``term`` with its ``chunk_frequency`` and ``rarity``.
+    ``vocabulary`` has each ``term`` with its ``chunk_frequency`` and ``rarity``. A term's weight in
+    a chunk is its count times its rarity, divided by the chunk's norm.
     """
 
     entries: DataFrame
@@ -37,11 +38,25 @@ class TermIndex:
 
     def postings(self) -> DataFrame:
         """One row per chunk and term, with ``term_count``, ``chunk_frequency`` and ``weight``."""
-        return self.entries.select(*CHUNK_KEY, F.inline("terms"))
-
-    def weigh(self, rows: DataFrame, key: Sequence[str], text: Column) -> DataFrame:
-        """Add the ``terms`` and ``norm`` of any text. Terms that no chunk holds are dropped."""
-        return _weigh(rows.withColumn("counts", _counts(text)), key, self.vocabulary)
+        counts = self.entries.select(*CHUNK_KEY, "norm", F.inline("counts"))
+        weight = (_raw_weight() / F.col("norm")).alias("weight")
+        return self.vocabulary.attach(counts).select(
+            *CHUNK_KEY, "term", "term_count", "chunk_frequency", weight
+        )
+
+    def weigh(self, rows: DataFrame, key: Sequence[str], counts: Column) -> DataFrame:
+        """Add ``terms``: those among the ``counts`` that the index knows, with rarity and weight."""
+        items = unnest(rows, key, counts, "counted").select("*", "counted.*")
+        known = F.struct("term", "rarity", _raw_weight().alias("weight"))
+        gathered = regroup(
+            self.vocabulary.attach(items),
+            rows,
+            key,
+            terms=F.collect_list(F.when(F.col("rarity").isNotNull(), known)),
+            length=_norm(),
+        )
+        scaled = F.transform("terms", lambda t: t.withField("weight", t["weight"] / F.col("length")))
+        return gathered.select(*rows.columns, scaled.alias("terms"))
 
     def search(
         self,
@@ -55,14 +70,17 @@ class TermIndex:
         ``where`` restricts the chunks before they are ranked.
         """
         entries = self.entries if where is None else self.entries.where(where)
-        features = ["terms.term", "terms.weight"]
+        held = ["counts.term", "counts.term_count", "norm"]
 
         def hits(probes: DataFrame) -> DataFrame:
-            weighted = self.weigh(probes, ["probe"], F.col("question"))
-            asking, count = checkpoint_counted(weighted.select("probe", *features))
+            weighted = self.weigh(probes, ["probe"], count_terms(F.col("question")))
+            worth = F.transform("terms", lambda term: term["weight"] * term["rarity"])
+            asking, count = checkpoint_counted(
+                weighted.select("probe", "terms.term", worth.alias("worth"))
+            )
             return best_matches(
                 asking,
-                entries.select(*CHUNK_KEY, *attributes, *features),
+                entries.select(*CHUNK_KEY, *attributes, *held),
                 _shared_term_scores,
                 k=k,
                 key=CHUNK_KEY,
@@ -70,13 +88,19 @@ class TermIndex:
                 cell_sizes=[(count, self.chunk_count)],
             )
 
-        return once_per_distinct(questions.select("question_id", "question"), ["question"], hits)
+        asked = questions.select("question_id", "question")
+        return once_per_distinct(asked, ["question"], "probe", hits).drop("question")
+
+
+def count_terms(text: Column) -> Column:
+    """A text's search terms with their counts, as the index holds them."""
+    return term_counts(search_terms(text))
 
 
 def build_index(chunks: DataFrame) -> TermIndex:
     """Index chunks, one row per key, by their ``chunk_text``."""
     texts = spread(chunks.select(*CHUNK_KEY, "chunk_text"))
-    return _index_counts(texts.withColumn("counts", _counts(F.col("chunk_text"))))
+    return _index_counts(texts.withColumn("counts", count_terms(F.col("chunk_text"))))
 
 
 class StoredTermIndex:
@@ -124,15 +148,10 @@ def _as_number(moment: datetime) -> int:
     return int(moment.timestamp() * 1000)
 
 
-def _counts(text: Column) -> Column:
-    return term_counts(search_terms(text))
-
-
 def _counts_reusing(entries: DataFrame, chunks: DataFrame) -> DataFrame:
-    stored = F.transform("terms", lambda term: term.dropFields("chunk_frequency", "weight"))
     text = F.col("chunk_text")
-    known = entries.select(*CHUNK_KEY, text.alias("old_text"), stored.alias("old_counts"))
-    counts = F.when(text == F.col("old_text"), F.col("old_counts")).otherwise(_counts(text))
+    known = entries.select(*CHUNK_KEY, text.alias("old_text"), F.col("counts").alias("old_counts"))
+    counts = F.when(text == F.col("old_text"), F.col("old_counts")).otherwise(count_terms(text))
     matched = chunks.join(known.hint("merge"), list(CHUNK_KEY), "left")
     return matched.select(*CHUNK_KEY, "chunk_text", counts.alias("counts"))
 
@@ -147,23 +166,17 @@ def _index_counts(counted: DataFrame) -> TermIndex:
         .agg(frequency.alias("chunk_frequency"), rarity.alias("rarity"))
     )
     vocabulary = Lookup(terms, ["term"])
-    return TermIndex(_weigh(counted, CHUNK_KEY, vocabulary), vocabulary, chunk_count)
-
-
-def _weigh(counted: DataFrame, key: Sequence[str], vocabulary: Lookup) -> DataFrame:
-    """Replace each row's term ``counts`` by ``terms`` with weights of Euclidean length 1."""
-    items = unnest(counted, key, F.col("counts"), "count").select("*", "count.*")
-    raw = F.col("term_count") * F.col("rarity")
-    posting = F.struct("term", "term_count", "chunk_frequency", raw.alias("weight"))
-    gathered = regroup(
-        vocabulary.attach(items),
-        counted.drop("counts"),
-        key,
-        terms=F.collect_list(F.when(raw.isNotNull(), posting)),
-        norm=F.sqrt(F.coalesce(F.sum(raw * raw), F.lit(0.0))),
-    )
-    scaled = F.transform("terms", lambda t: t.withField("weight", t["weight"] / F.col("norm")))
-    return gathered.withColumn("terms", scaled)
+    weights = vocabulary.attach(counted.select(*CHUNK_KEY, F.inline_outer("counts")))
+    norms = Lookup(weights.groupBy(*CHUNK_KEY).agg(_norm().alias("norm")), CHUNK_KEY)
+    return TermIndex(norms.attach(counted), vocabulary, chunk_count)
+
+
+def _raw_weight() -> Column:
+    return F.col("term_count") * F.col("rarity")
+
+
+def _norm() -> Column:
+    return F.sqrt(F.coalesce(F.sum(_raw_weight() * _raw_weight()), F.lit(0.0)))
 
 
 def _actions(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -171,7 +184,7 @@ def _actions(old: DataFrame, new: DataFrame) -> DataFrame:
     after = new.select(
         *CHUNK_KEY,
         F.struct("chunk_text").alias("new"),
-        F.size("terms.term_count").alias("distinct_terms"),
+        F.coalesce(F.array_size("counts.term_count"), F.lit(0)).alias("distinct_terms"),
         "norm",
     )
     action = (
@@ -185,10 +198,13 @@ def _actions(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _shared_term_scores(questions: pa.Table, chunks: pa.Table) -> Iterator[Scores]:
-    """Invert the tile's chunks for the terms that are asked for, and add up their postings."""
+    """Invert the tile's chunks for the terms that are asked for, and add up their postings.
+
+    A question term's ``worth`` is what each occurrence in a chunk adds before the norm divides.
+    """
     asked = pc.list_flatten(questions["term"].combine_chunks()).dictionary_encode()
     asked_ids = asked.indices.to_numpy()
-    asked_weights = pc.list_flatten(questions["weight"]).to_numpy()
+    asked_worth = pc.list_flatten(questions["worth"]).to_numpy()
     asked_bounds = np.r_[0, pc.list_value_length(questions["term"]).to_numpy().cumsum()]
 
     held = chunks["term"].combine_chunks()
@@ -196,14 +212,15 @@ def _shared_term_scores(questions: pa.Table, chunks: pa.Table) -> Iterator[Score
     by_term = np.flatnonzero(term_ids >= 0)
     by_term = by_term[term_ids[by_term].argsort(kind="stable")]
     holders = pc.list_parent_indices(held).to_numpy()[by_term]
-    weights = pc.list_flatten(chunks["weight"]).to_numpy()[by_term]
+    counts = pc.list_flatten(chunks["term_count"]).to_numpy()[by_term]
+    shares = counts / chunks["norm"].to_numpy()[holders]
     bounds = term_ids[by_term].searchsorted(np.arange(len(asked.dictionary) + 1))
 
     for rows in in_slices(np.arange(len(questions)), len(chunks)):
         scores = np.zeros((len(rows), len(chunks)))
         for line, row in zip(scores, rows):
             own = slice(asked_bounds[row], asked_bounds[row + 1])
-            for term, weight in zip(asked_ids[own], asked_weights[own]):
+            for term, worth in zip(asked_ids[own], asked_worth[own]):
                 postings = slice(bounds[term], bounds[term + 1])
-                line[holders[postings]] += weight * weights[postings]
+                line[holders[postings]] += worth * shares[postings]
         yield rows, np.arange(len(chunks)), np.where(scores > 0, scores, -np.inf)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from spokework.documents.chunks import CHUNK_KEY
 from spokework.functions.arrays import unit_vector
 from spokework.operators.clustering import Cells, as_matrix, k_means, nearest_seed, settle
-from spokework.operators.nearest import best_matches, in_slices, once_per_distinct
+from spokework.operators.lookup import once_per_distinct
+from spokework.operators.nearest import best_matches, in_slices
 from spokework.plans.sizing import checkpoint_counted
 from spokework.plans.workspace import checkpoint
 from spokework.search.vectors import (
@@ -96,7 +97,8 @@ class VectorIndex:
             )
 
         usable = searchable_questions(questions, self._centres.shape[1])
-        return once_per_distinct(usable.select("question_id", "embedding"), ["embedding"], hits)
+        asked = usable.select("question_id", "embedding")
+        return once_per_distinct(asked, ["embedding"], "probe", hits).drop("embedding")
 
 
 def _likely_cells(

@@ -13,7 +13,8 @@ from spokework.functions.arrays import is_usable_vector, unit_vector
 from spokework.functions.text import has_text
 from spokework.operators.clustering import as_matrix
 from spokework.operators.inference import Model, call_model
-from spokework.operators.nearest import Scores, best_matches, in_slices, once_per_distinct
+from spokework.operators.lookup import once_per_distinct
+from spokework.operators.nearest import Scores, best_matches, in_slices
 from spokework.plans.sizing import checkpoint_counted
 
 DIMENSIONS = 64
@@ -90,7 +91,8 @@ class VectorCorpus:
                 cell_sizes=[(count, self._count)],
             )
 
-        return once_per_distinct(asked.select("question_id", *inputs), inputs, hits)
+        asked = asked.select("question_id", *inputs)
+        return once_per_distinct(asked, inputs, "probe", hits).drop(*inputs)
 
 
 def cosine_scores(questions: pa.Table, chunks: pa.Table) -> Iterator[Scores]:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokework.functions.arrays import let
 from spokework.functions.conversions import from_padded_text
 from spokework.plans.reuse import with_column_once
 
@@ -33,26 +34,25 @@ class CsvFormat:
         if any(len(mark) != 1 for mark in marks) or len(set(marks)) != len(marks):
             raise ValueError("delimiter, quote and escape must be different single characters")
 
-    def fields(self, record: Column) -> Column:
-        """A record's fields as they are written, up to the first one whose quoting is broken."""
-        pattern = rf"(?s)\G({self._field_pattern()}){_literal(self.delimiter)}"
-        return F.regexp_extract_all(F.concat(record, F.lit(self.delimiter)), F.lit(pattern), 1)
+    def values(self, record: Column, *, strict: bool = False) -> Column:
+        """The texts of a record's fields, up to the first one whose quoting is broken.
 
-    def is_intact(self, record: Column, fields: Column) -> Column:
-        """Whether ``fields`` account for the whole record."""
-        return F.octet_length(F.array_join(fields, self.delimiter)) == F.octet_length(record)
+        With ``strict`` the result is null for a record with such a field.
+        """
 
-    def value(self, field: Column) -> Column:
-        """The text that a written field stands for, or null."""
-        quote = F.lit(self.quote)
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        nulls = [*self.null_texts, *(self.quote + text + self.quote for text in self.null_texts)]
-        text = F.when(field.isin(nulls), None)
-        text = text.when(field.startswith(quote), F.replace(inner, F.lit(2 * self.quote), quote))
-        if self.escape is not None:
-            unescaped = F.regexp_replace(field, f"(?s){_literal(self.escape)}(.)", "$1")
-            text = text.when(field.contains(self.escape), unescaped)
-        return text.otherwise(field)
+        def unquoted(fields: Column) -> Column:
+            texts = F.transform(fields, lambda field: self._unquote(field))
+            if not strict:
+                return texts
+            covered = F.octet_length(F.array_join(fields, self.delimiter))
+            return F.when(covered == F.octet_length(record), texts)
+
+        delimiter = _literal(self.delimiter)
+        pattern = F.lit(rf"(?s)\G({self._field_pattern()}){delimiter}")
+        fields = F.regexp_extract_all(F.concat(record, F.lit(self.delimiter)), pattern, 1)
+        has_marks = record.contains(self.quote) | record.contains(self.escape or self.quote)
+        texts = F.when(has_marks, let(fields, unquoted)).otherwise(F.split(record, delimiter))
+        return F.transform(texts, lambda text: F.when(~text.isin(*self.null_texts), text))
 
     def records(self, content: Column) -> Column:
         """The non-empty records of a whole file, whose quoted fields may hold line feeds."""
@@ -60,6 +60,15 @@ class CsvFormat:
         pattern = rf"(?s)(?=[^\n])((?:{field}{_literal(self.delimiter)})*+{field}?+[^\n]*+)"
         return F.regexp_extract_all(content, F.lit(pattern), 1)
 
+    def _unquote(self, field: Column) -> Column:
+        quote = F.lit(self.quote)
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        text = F.when(field.startswith(quote), F.replace(inner, F.lit(2 * self.quote), quote))
+        if self.escape is not None:
+            unescaped = F.regexp_replace(field, f"(?s){_literal(self.escape)}(.)", "$1")
+            text = text.when(field.contains(self.escape), unescaped)
+        return text.otherwise(field)
+
     def _field_pattern(self, stop_at: str = "") -> str:
         # Possessive loops keep matching linear, and off the stack, however long a field is.
         quote, escape = _literal(self.quote), _literal(self.escape or "")
@@ -70,24 +79,25 @@ class CsvFormat:
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str], csv_format: CsvFormat) -> DataFrame:
-    """Add the typed ``columns`` by position, ``field_count`` and ``reason`` to rows with a ``line``.
+    """Add the typed ``columns`` by position, ``field_count`` and ``reason`` to each ``line``.
 
     Missing fields are null and extra ones are dropped. ``reason`` says why a record cannot be
     accepted: broken quoting, or the first value that is not of its column's type.
     """
-    fields = F.col("_fields")
-    split = with_column_once(lines, "_fields", csv_format.fields(F.col("line")))
-    texts = {f"_{name}": csv_format.value(F.get(fields, i)) for i, name in enumerate(columns)}
-    values = {name: F.expr(from_padded_text(f"_{name}", kind)) for name, kind in columns.items()}
-    reason = F.when(~csv_format.is_intact(F.col("line"), fields), "broken quoting")
-    for name, kind in columns.items():
+    values, faults = [], ["if(_texts IS NULL, 'broken quoting', NULL)"]
+    for place, (name, kind) in enumerate(columns.items()):
+        text = f"get(_texts, {place})"
+        values.append(f"{from_padded_text(text, kind)} AS {name}")
         if kind != "string":
-            is_lost = F.expr(f"_{name} IS NOT NULL AND {name} IS NULL")
-            reason = reason.when(is_lost, f"{name} is not of type {kind}")
+            is_lost = f"{name} IS NULL AND {text} IS NOT NULL"
+            faults.append(f"if({is_lost}, '{name} is not of type {kind}', NULL)")
+    # Array functions before and after the conversions keep those in a generated method of their
+    # own. One method for everything would be too long for the JVM to compile, and run far slower.
+    reason = f"get(array_compact(array({', '.join(faults)})), 0) AS reason"
     return (
-        split.withColumns(texts)
-        .withColumns(values)
-        .select(*lines.columns, *columns, F.size(fields).alias("field_count"), reason.alias("reason"))
+        with_column_once(lines, "_texts", csv_format.values(F.col("line"), strict=True))
+        .selectExpr("*", *values)
+        .selectExpr(*lines.columns, *columns, "array_size(_texts) AS field_count", reason)
     )
 
 
@@ -95,17 +105,17 @@ def split_headed_files(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """``file_path``, the ``header`` names and the data ``records`` of each non-empty file."""
     records = F.col("records")
     content = F.ltrim(F.col("content"), F.lit("\ufeff"))
-    header = F.transform(csv_format.fields(F.get(records, 0)), lambda name: csv_format.value(name))
     return (
         with_column_once(files, "records", csv_format.records(content))
         .where(F.size(records) > 0)
         .select(
             "file_path",
-            header.alias("header"),
+            csv_format.values(F.get(records, 0)).alias("header"),
             F.slice(records, 2, F.size(records)).alias("records"),
         )
     )
 
 
-def _literal(characters: str) -> str:
-    return "".join(rf"\x{{{ord(character):x}}}" for character in characters)
+def _literal(mark: str) -> str:
+    """A pattern for one character, inside or outside of a character class."""
+    return "\\" + mark if mark and not mark.isalnum() else mark

@@ -14,12 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokework.operators.lookup import Lookup
-from spokework.plans.sizing import cores, spread
+from spokework.plans.sizing import cores, input_bytes, spread, task_count
 from spokework.sources import folders
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _ENTRIES = "file_path string, is_folder boolean, size_bytes bigint, modified_second bigint"
 _READ_BATCH_BYTES = 32 * 1024 * 1024
+
+# The formats that cannot be split, how much they shrink text, and a size that is never a burden.
+_COMPRESSED = r"\.(gz|deflate|zst|lz4|snappy)$"
+_USUAL_COMPRESSION = 4
+_SMALL_FILE_BYTES = 1024 * 1024
+
 # Ends the name of a file that is being written, or that a lost executor left unfinished.
 _DRAFT_SUFFIX = ".unfinished"
 
@@ -98,17 +104,32 @@ def read_text_files(
 def read_lines(
     spark: SparkSession, folder: str, pattern: str | None = None, *, streaming: bool = False
 ) -> DataFrame:
-    """``file_path``, ``split_start`` and ``line`` for each line of the files that match.
+    """``file_path``, ``split_start``, ``packed_bytes`` and ``line`` for each line that is read.
 
-    A large uncompressed file is read by many tasks; ``split_start`` tells their shares apart.
+    A large uncompressed file is read by many tasks; ``split_start`` tells their shares apart. A
+    compressed file is read by one, and ``packed_bytes`` is its size; it is 0 for other files.
     """
     lines = _scan_text(spark, folder, pattern, streaming, lineSep="\n")
-    return lines.select("file_path", "split_start", F.col("value").alias("line"))
+    packed_bytes = F.when(F.col("file_path").rlike(_COMPRESSED), F.col("file_size")).otherwise(0)
+    return lines.select(
+        "file_path", "split_start", packed_bytes.alias("packed_bytes"), F.col("value").alias("line")
+    )
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Add ``line_id``, which rises by one along each split, to rows straight from ``read_lines``."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
+    """Add ``line_id``, which rises by one along each split, to rows straight from ``read_lines``.
+
+    After that the lines may move. Those of a compressed file that would keep its task busy long
+    after the others are dealt out to all cores; no other line is shuffled.
+    """
+    fair_share = input_bytes(lines) // cores(lines.sparkSession)
+    is_oversized = F.col("packed_bytes") > max(fair_share // _USUAL_COMPRESSION, _SMALL_FILE_BYTES)
+    ordinary, oversized = (
+        lines.where(part).withColumn("line_id", F.monotonically_increasing_id())
+        for part in (~is_oversized, is_oversized)
+    )
+    dealt = oversized.repartition(task_count(lines), "line_id")
+    return ordinary.unionByName(dealt).drop("packed_bytes")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -149,6 +170,7 @@ def _scan_text(
     return rows.where(path_matches(file_path, pattern)).select(
         file_path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        "_metadata.file_size",
         "value",
     )
 

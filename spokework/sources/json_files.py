@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokework.functions import variants
 from spokework.plans.reuse import with_column_once
+from spokework.plans.sizing import spread
 
 _MALFORMED = "neither one JSON value nor one JSON value per line"
 
@@ -16,15 +17,18 @@ def split_json_files(files: DataFrame, *, strip_outer_array: bool = True) -> Dat
     top-level array stands for its elements. Any other file, such as a cut-off one, gives a single
     row with a null ``v`` and a ``reason``, so that no part of it is loaded.
     """
+
+    def values_in(text: str) -> str:
+        single = f"array({variants.parse_whole_json(text)})"
+        listed = variants.parse_whole_array(text)
+        return f"coalesce({listed}, {single})" if strip_outer_array else single
+
     lines = r"filter(split(content, r'\n'), line -> line RLIKE r'\P{IsWhite_Space}')"
-    per_line = f"transform({lines}, line -> {variants.parse_whole_json('line')})"
-    parsed = with_column_once(files, "whole", F.expr(variants.parse_whole_json("content")))
-    parsed = with_column_once(parsed, "found", F.expr(f"nvl2(whole, array(whole), {per_line})"))
-    reason = F.when(F.exists("found", lambda value: value.isNull()), _MALFORMED)
-    values = parsed.withColumn("reason", reason).selectExpr(
+    per_line = f"flatten(transform({lines}, line -> {values_in('line')}))"
+    has_failed = "exists(found, value -> value IS NULL)"
+    whole = with_column_once(files, "found", F.expr(values_in("content")))
+    parsed = with_column_once(whole, "found", F.expr(f"if({has_failed}, {per_line}, found)"))
+    values = parsed.withColumn("reason", F.when(F.expr(has_failed), _MALFORMED)).selectExpr(
         "file_path", "explode(nvl2(reason, array(NULL::variant), found)) AS v", "reason"
     )
-    if not strip_outer_array:
-        return values
-    members = f"explode(coalesce({variants.elements('v')}, array(v))) AS v"
-    return values.selectExpr("file_path", members, "reason")
+    return spread(values)

@@ -31,7 +31,8 @@ def follow_reviews(
     added = ["text_en", "category", "sentiment_score", "mentions_pricing"]
 
     def publish(batch: DataFrame, number: int) -> None:
-        table.write(enricher.enrich(batch).select("review_id", "review_date", *added), number)
+        enriched = enricher.enrich(batch, added)
+        table.write(enriched.select("review_id", "review_date", *added), number)
 
     return start_publishing(reviews, table, publish, freshness)
 

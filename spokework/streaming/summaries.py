@@ -17,6 +17,7 @@ from spokework.sources.snapshots import Snapshots
 from spokework.streaming.runner import ONE_MINUTE, start_publishing, start_totals
 from spokework.trips import stats
 from spokework.weather import riding
+from spokework.weather.summary import hourly_totals, pair_totals
 
 # Counters kept for the busy stations. A count is too low by at most 1 in this many of all trips.
 STATION_COUNTERS = 2_000
@@ -43,21 +44,14 @@ def maintain_joint_summary(
     """Keep trips and ``hours`` per condition current while both streams arrive in any order.
 
     A stream-to-stream join would have to keep every trip for ever. Here both streams feed one
-    aggregation by hour, in which the trips are the group without conditions.
+    aggregation by hour, and the summary is derived from its totals.
     """
-    weather = observations.select(
-        riding.observation_hour(), F.col("weather_conditions").alias("conditions")
-    ).dropna()
-    events = trips.select(stats.start_hour()).unionByName(weather, allowMissingColumns=True)
-
-    def summary(totals: DataFrame) -> DataFrame:
-        is_trips = F.col("conditions").isNull()
-        hourly_trips = totals.where(is_trips).selectExpr("start_hour", "count AS num_trips")
-        hourly_conditions = totals.where(~is_trips).withColumnRenamed("count", "observations")
-        return riding.count_pairs(hourly_trips, hourly_conditions, F.count("*").alias("hours"))
-
-    totals = events.groupBy("start_hour", "conditions").count()
-    return start_totals(totals, Snapshots(trips.sparkSession, folder), summary, freshness)
+    return start_totals(
+        hourly_totals(trips, observations),
+        Snapshots(trips.sparkSession, folder),
+        lambda totals: pair_totals(totals, totals, F.count("*").alias("hours")),
+        freshness,
+    )
 
 
 def maintain_hourly_stats(

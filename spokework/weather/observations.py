@@ -41,7 +41,7 @@ def typed_observations(raw: DataFrame, station: str | None = SERVICE_STATION) ->
     With ``station=None`` the objects of all stations are kept. A bad value becomes null.
     """
     others = [name for name in raw.columns if name != "v"]
-    parsed = raw.selectExpr(*others, _parsed_value(raw))
+    parsed = raw.where(_may_match(raw, station)).selectExpr(*others, _parsed_value(raw))
     return parsed.where(_is_observation(station)).selectExpr(*others, *_TYPED)
 
 
@@ -49,7 +49,8 @@ def create_observations_view(
     spark: SparkSession, view: str, raw_table: str, station: str | None = SERVICE_STATION
 ) -> None:
     """Store the definition of ``typed_observations`` as a view over a raw table."""
-    parsed = f"SELECT {_parsed_value(spark.table(raw_table))} FROM {identifier(raw_table)}"
+    raw, source = spark.table(raw_table), identifier(raw_table)
+    parsed = f"SELECT {_parsed_value(raw)} FROM {source} WHERE {_may_match(raw, station)}"
     query = f"SELECT {', '.join(_TYPED)} FROM ({parsed}) WHERE {_is_observation(station)}"
     tables.create_view(spark, view, query)
 
@@ -59,8 +60,19 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_observations(spread(read_table(spark, data_dir, "weather_json").select("v")))
 
 
+def _is_parsed(raw: DataFrame) -> bool:
+    return isinstance(raw.schema["v"].dataType, VariantType)
+
+
+def _may_match(raw: DataFrame, station: str | None) -> str:
+    """Spares the parser any text that neither spells the station out nor holds an escape."""
+    if station is None or _is_parsed(raw):
+        return "true"
+    return rf"contains(v, {string_literal(station)}) OR contains(v, '\\')"
+
+
 def _parsed_value(raw: DataFrame) -> str:
-    if isinstance(raw.schema["v"].dataType, VariantType):
+    if _is_parsed(raw):
         return "v"
     # As a generator's output the text is parsed once, not again for each filter on a field.
     return f"explode(array({variants.parse_whole_json('v')})) AS v"

@@ -20,21 +20,27 @@ def observation_hour() -> Column:
 
 
 def trips_by_hour(trips: DataFrame) -> DataFrame:
-    """``num_trips`` per ``start_hour``. Rows with a signed ``weight`` count that many times."""
-    return stats.by_start_hour(trips, _row_count(trips).alias("num_trips"))
+    """``num_trips`` per ``start_hour``."""
+    return stats.by_start_hour(trips, F.count("*").alias("num_trips"))
 
 
-def conditions_by_hour(observations: DataFrame) -> DataFrame:
-    """The ``observations`` per ``start_hour`` and known ``conditions``, by ``weight`` if given."""
+def known_conditions(observations: DataFrame, *more: Column) -> DataFrame:
+    """``start_hour``, ``conditions`` and any ``more`` columns of the observations that have both."""
     known = observations.dropna(subset=["observation_time", "weather_conditions"])
-    groups = known.groupBy(observation_hour(), F.col("weather_conditions").alias("conditions"))
-    return groups.agg(_row_count(observations).alias("observations"))
+    return known.select(observation_hour(), F.col("weather_conditions").alias("conditions"), *more)
+
+
+def conditions_by_hour(observations: DataFrame) -> DataFrame:
+    """The number of ``observations`` per ``start_hour`` and ``conditions``."""
+    groups = known_conditions(observations).groupBy("start_hour", "conditions")
+    return groups.agg(F.count("*").alias("observations"))
 
 
 def count_pairs(hourly_trips: DataFrame, hourly_conditions: DataFrame, *more: Column) -> DataFrame:
     """The pairs, as ``num_trips``, per ``conditions``, with any ``more`` aggregates over hours."""
     pairs = F.sum(F.col("num_trips") * F.col("observations")).alias("num_trips")
-    return hourly_trips.join(hourly_conditions, "start_hour").groupBy("conditions").agg(pairs, *more)
+    shared_hours = hourly_trips.join(hourly_conditions, "start_hour")
+    return shared_hours.groupBy("conditions").agg(pairs, *more)
 
 
 def trips_by_conditions(trips: DataFrame, observations: DataFrame) -> DataFrame:
@@ -88,7 +94,3 @@ def duration_percentiles(trips: DataFrame, observations: DataFrame) -> DataFrame
     return weighted_percentiles(
         weighted, "conditions", "tripduration", F.col("observations"), shares
     ).withColumnRenamed("total_weight", "num_trips")
-
-
-def _row_count(rows: DataFrame) -> Column:
-    return F.sum("weight") if "weight" in rows.columns else F.count("*")

@@ -2,19 +2,44 @@
 
 For counts over a join, the change is ``ΔT ⋈ W_old + T_new ⋈ ΔW`` (Gupta, Mumick and Subrahmanian,
 "Maintaining Views Incrementally", 1993). Both sources' totals per hour are stored beside the
-summary, so a refresh reads only the changed rows and those small tables.
+summary, so a refresh reads only the changed rows and that small table.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokework.operators import changes as feeds
 from spokework.plans.workspace import checkpoint
 from spokework.sources.snapshots import Snapshots, write_and_read
 from spokework.trips.stats import start_hour
-from spokework.weather.riding import conditions_by_hour, count_pairs, trips_by_hour
+from spokework.weather.riding import conditions_by_hour, count_pairs, known_conditions
+
+
+def hourly_totals(trips: DataFrame | None, observations: DataFrame | None) -> DataFrame:
+    """The ``total`` per ``start_hour`` and ``conditions``; trips are the group without conditions.
+
+    Being one aggregation, this also works on two streams. Rows with a signed ``weight`` count that
+    many times.
+    """
+
+    def weight(rows: DataFrame) -> Column:
+        return F.col("weight") if "weight" in rows.columns else F.lit(1).alias("weight")
+
+    events = []
+    if trips is not None:
+        events.append(trips.select(start_hour(), F.expr("NULL::string conditions"), weight(trips)))
+    if observations is not None:
+        events.append(known_conditions(observations, weight(observations)))
+    return feeds.add_counts("weight", *events).withColumnRenamed("weight", "total")
+
+
+def pair_totals(for_trips: DataFrame, for_weather: DataFrame, *more: Column) -> DataFrame:
+    """``count_pairs`` of the trips in one table of hourly totals with the weather in another."""
+    trips = for_trips.where("conditions IS NULL").selectExpr("start_hour", "total AS num_trips")
+    weather = for_weather.where("conditions IS NOT NULL").withColumnRenamed("total", "observations")
+    return count_pairs(trips, weather, *more)
 
 
 class WeatherSummary:
@@ -30,9 +55,8 @@ class WeatherSummary:
     def build(self, trips: DataFrame, observations: DataFrame) -> None:
         """Count everything afresh. The first build has the number 0."""
         with self._snapshots.publishing() as path:
-            hourly_trips = write_and_read(trips_by_hour(trips), f"{path}/trips")
-            hourly_weather = write_and_read(conditions_by_hour(observations), f"{path}/weather")
-            count_pairs(hourly_trips, hourly_weather).write.parquet(f"{path}/summary")
+            totals = write_and_read(hourly_totals(trips, observations), f"{path}/totals")
+            pair_totals(totals, totals).write.parquet(f"{path}/summary")
 
     def refresh(
         self, number: int, trips: DataFrame | None = None, observations: DataFrame | None = None
@@ -44,18 +68,10 @@ class WeatherSummary:
         """
         if number <= self._snapshots.latest_number():
             return
-        old_trips, old_weather = self._snapshots.read("trips"), self._snapshots.read("weather")
-        more_trips, more_weather = old_trips.limit(0), old_weather.limit(0)
-        if trips is not None:
-            more_trips = checkpoint(trips_by_hour(trips))
-        if observations is not None:
-            more_weather = checkpoint(conditions_by_hour(observations))
+        old, change = self._snapshots.read("totals"), checkpoint(hourly_totals(trips, observations))
         with self._snapshots.publishing(number) as path:
-            new_trips = feeds.add_counts("num_trips", old_trips, more_trips)
-            new_trips = write_and_read(new_trips, f"{path}/trips")
-            new_weather = feeds.add_counts("observations", old_weather, more_weather)
-            new_weather.write.parquet(f"{path}/weather")
-            gains = count_pairs(more_trips, old_weather), count_pairs(new_trips, more_weather)
+            new = write_and_read(feeds.add_counts("total", old, change), f"{path}/totals")
+            gains = pair_totals(change, old), pair_totals(new, change)
             feeds.add_counts("num_trips", self.read(), *gains).write.parquet(f"{path}/summary")
 
 

@@ -1,5 +1,7 @@
 """The loads agree with plain readers of the same files."""
 
+import gzip
+import hashlib
 import json
 import re
 from collections import Counter
@@ -65,6 +67,16 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, database, t
     assert_same_rows(loaded.select("line_no", "tripduration"), zip(numbers, numbers))
 
 
+def test_a_large_compressed_file_is_parsed_by_many_tasks(spark, database, tmp_path):
+    text = "".join(f"{n},,,,{hashlib.sha512(b'%d' % n).hexdigest()}\n" for n in range(20_000))
+    (tmp_path / "big.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "small.csv").write_text("0\n1\n")
+    trips.load_trips(spark, str(tmp_path), f"{database}.trips")
+    loaded = spark.table(f"{database}.trips")
+    assert len(loaded.inputFiles()) > spark.sparkContext.defaultParallelism
+    assert loaded.count() == loaded.where("line_no = tripduration + 1").count() == 20_002
+
+
 def test_files_outside_the_pattern_are_not_opened(spark, database, tmp_path):
     (tmp_path / "good.csv").write_text("1|||2|'a|b'|-\n")
     # Made up for the test: reading this as gzip would fail the job.

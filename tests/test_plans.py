@@ -26,7 +26,8 @@ def plan(spark, data_dir):
         ("top_stations", 1),
         ("latest_update_statement", 1),
         ("validate_trip_files", 1),
-        ("draft_replies", 1),
+        ("aspect_sentiment", 1),
+        ("draft_replies", 0),
     ],
 )
 def test_jobs_stay_in_the_jvm_with_few_shuffles(plan, name, shuffles):

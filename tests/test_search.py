@@ -13,7 +13,7 @@ from spokework.operators import nearest
 from spokework.operators.inference import Model
 from spokework.search import answers, duckdb_sql, queries
 from spokework.search.latent import LatentSpace
-from spokework.search.term_index import StoredTermIndex, build_index
+from spokework.search.term_index import StoredTermIndex, build_index, count_terms
 from spokework.search.vectors import VectorCorpus
 from spokework.sources.snapshots import Snapshots
 from tests.support import assert_matches_sql, assert_same_rows, frame
@@ -168,10 +168,11 @@ def test_clusters_are_settled_and_repeatable(spark, make_tables, vector_tables,
 def test_learned_vectors_match_a_paraphrase_that_shares_no_term(spark):
     texts = ["bike bicycle wheel", "bicycle wheel pedal", "bike pedal", "fee price", "price refund"]
     index = build_index(frame(spark, "terms_chunks", _chunks([*texts, "fee refund", None])))
-    space = LatentSpace.fit(index.entries, dimensions=2, passes=6)
-    question = frame(spark, "questions", [{"question_id": 1, "question": "bike"}]).drop("embedding")
-    asked = space.embed(index.weigh(question, ["question_id"], F.col("question")))
-    hits = VectorCorpus(space.embed(index.entries), ["chunk_text"], 2).search(asked, k=4).collect()
+    chunks = index.weigh(index.entries, ["chunk_index"], F.col("counts"))
+    space = LatentSpace.fit(chunks, dimensions=2, passes=6)
+    question = spark.sql("SELECT 1 AS question_id, 'bike' AS question")
+    asked = space.embed(index.weigh(question, ["question_id"], count_terms(F.col("question"))))
+    hits = VectorCorpus(space.embed(chunks), ["chunk_text"], 2).search(asked, k=4).collect()
     assert {row.chunk_text for row in hits if row.score > 0.9} == set(texts[:3])
 
 
