@@ -32,7 +32,7 @@ def ask_about_hours(hourly: DataFrame, questions: Sequence[str], model: Model) -
 
 
 class Dashboard:
-    """The panels stored in a folder. All three are published together, from one state of the trips."""
+    """The panels stored in a folder, which are published together from one state of the trips."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._snapshots = Snapshots(spark, folder)
@@ -57,8 +57,8 @@ class Dashboard:
         """All panels as one table, with a row per ``panel`` and ``item``."""
 
         def rows(name: str, item: str, *measures: str) -> DataFrame:
-            label = F.col(item).cast("string").alias("item")
-            return self.panel(name).select(F.lit(name).alias("panel"), label, "num_trips", *measures)
+            labels = F.lit(name).alias("panel"), F.col(item).cast("string").alias("item")
+            return self.panel(name).select(*labels, "num_trips", *measures)
 
         return (
             rows("hourly", "start_hour", "avg_duration_mins")
@@ -68,7 +68,7 @@ class Dashboard:
 
 
 def _mean_minutes_to_six_decimals() -> Column:
-    # Whole-number arithmetic, because a quotient in floating point can tip an exact half either way.
+    # Whole-number arithmetic, because a floating-point quotient can tip an exact half either way.
     seconds, trips = "abs(total_seconds::decimal(20))", "timed_trips::decimal(20)"
     millionths = f"({seconds} * 1000000 + 30 * {trips}) DIV nullif(60 * {trips}, 0)"
     return F.expr(f"({millionths}) * int(sign(total_seconds)) * 0.000001BD")

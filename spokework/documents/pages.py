@@ -62,7 +62,8 @@ def split_documents(documents: DataFrame, *, page_split: bool = True) -> DataFra
 
 def load_pages(documents: DataFrame, table: str) -> None:
     """Append the documents' pages to a table; list unreadable files in ``<table>_rejected``."""
-    tables.load_sorted(split_documents(documents), table, PAGE_COLUMNS, ["doc_id", "file_name"])
+    pages = split_documents(documents)
+    tables.append_or_reject(pages, table, PAGE_COLUMNS, origin=["doc_id", "file_name"])
 
 
 def flatten_parser_results(results: DataFrame) -> DataFrame:
@@ -91,4 +92,5 @@ def flatten_parser_results(results: DataFrame) -> DataFrame:
 
 def load_parser_results(results: DataFrame, table: str) -> None:
     """Append a parser's pages to a table; list files without pages in ``<table>_rejected``."""
-    tables.load_sorted(flatten_parser_results(results), table, PARSED_PAGE_COLUMNS, ["file_path"])
+    pages = flatten_parser_results(results)
+    tables.append_or_reject(pages, table, PARSED_PAGE_COLUMNS, origin=["file_path"])

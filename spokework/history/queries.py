@@ -53,7 +53,7 @@ def merge_trip_changes(
 def restore_before_statement(
     spark: SparkSession, data_dir: str, statement_id: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """Replace a table with the trips as they stood before a statement, by default the last update."""
+    """Replace a table with the trips from before a statement, by default the latest update."""
     changes = _changes(spark, data_dir)
     if statement_id is None:
         log = read_table(spark, data_dir, "statement_log")
@@ -120,7 +120,7 @@ def change_feed(
     old_at: date = date(2019, 3, 1),
     new_at: date = date(2019, 5, 1),
 ) -> DataFrame:
-    """The rows added to and removed from the trips table, taken without its key, between two dates."""
+    """The rows that the trips table, taken without its key, gained and lost between two dates."""
     changes = _changes(spark, data_dir)
     old, new = (
         feeds.live_rows(changes.where(_before(moment)), TRIP_KEY).select(*TRIPS)

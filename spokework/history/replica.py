@@ -46,9 +46,9 @@ class Replica:
         if self._has_pending():
             pending = self._pending.read()
             touched = Lookup(pending.select(*self._key), self._key, stored=True)
-            contested = pending.unionByName(touched.attach(states, "left_semi"))
+            contested = pending.unionByName(touched.attach(states, "left_semi", unique=True))
             settled = feeds.latest_changes(contested, self._key)
-            states = settled.unionByName(touched.attach(states, "left_anti"))
+            states = settled.unionByName(touched.attach(states, "left_anti", unique=True))
         return states.where(feeds.is_live()).drop("op")
 
     def _has_pending(self) -> bool:

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.functions import conversions
+from spokework.functions.conversions import DECIMAL, INTEGER, from_exact_text, is_spelled
+from spokework.functions.quoting import backticked
 from spokework.functions.text import ascii_lower
 from spokework.plans.reuse import with_column_once
 from spokework.plans.sizing import spread
@@ -15,6 +16,9 @@ from spokework.sources.delimited import CsvFormat, split_headed_files
 
 UPLOAD_FORMAT = CsvFormat()
 
+# More header names than this mean that the files have no headers, or do not belong together.
+MOST_COLUMNS = 1_000
+
 
 def load_reviews(spark: SparkSession, folder: str, table: str, pattern: str | None = None) -> None:
     """Append the records of the matching review files to a table, creating it if need be."""
@@ -30,39 +34,74 @@ def typed_records(
     A column that a file lacks is null, and so is a value that is not of its column's type.
     """
     names = F.transform("header", ascii_lower)
-    places = [(F.array_position(names, c.lower()).cast("int") - 1).alias(c) for c in columns]
-    located = split_headed_files(uploads, csv_format).select("file_path", "records", *places)
-    records = spread(located.withColumn("record", F.explode("records")).drop("records"))
+    places = F.transform(
+        F.lit(list(columns)).cast("array<string>"),
+        lambda name: F.array_position(names, ascii_lower(name)).cast("int") - 1,
+    )
+    located = split_headed_files(uploads, csv_format).withColumn("places", places)
+    records = spread(located.select("file_path", "places", F.explode("records").alias("record")))
+    values = [
+        f"{from_exact_text(f'get(fields, places[{number}])', kind)} AS {backticked(name)}"
+        for number, (name, kind) in enumerate(columns.items())
+    ]
     split = with_column_once(records, "fields", csv_format.values(F.col("record")))
-    texts = split.withColumns({c: F.get("fields", F.col(c)) for c in columns})
-    values = [f"{conversions.from_exact_text(c, kind)} AS {c}" for c, kind in columns.items()]
-    return texts.selectExpr("file_path", *values)
+    return split.selectExpr("file_path", *values)
 
 
 def detect_columns(uploads: DataFrame, csv_format: CsvFormat = UPLOAD_FORMAT) -> DataFrame:
-    """Each file's columns with the narrowest type that fits all their values, and how many they have.
+    """Each file's columns, with their number of values and the narrowest type that fits all.
 
     The types are ``integer``, ``float``, ``date`` and, also for an empty column, ``string``.
     """
+    detected = _first_fitting(
+        integer=is_spelled("value", INTEGER),
+        float=is_spelled("value", DECIMAL),
+        date=_converts_to("date"),
+    )
+    position = (F.col("place") + 1).alias("column_position")
+    return (
+        _cells(uploads, csv_format)
+        .groupBy("file_path", position, F.coalesce("name", F.lit("")).alias("column_name"))
+        .agg(detected.alias("detected_type"), F.count("value").alias("filled"))
+    )
+
+
+def common_columns(uploads: DataFrame, csv_format: CsvFormat = UPLOAD_FORMAT) -> dict[str, str]:
+    """The columns, for ``typed_records``, of one table that holds every value of all the files."""
+    detected = _first_fitting(**{kind: _converts_to(kind) for kind in ("bigint", "double", "date")})
+    columns = (
+        _cells(uploads, csv_format)
+        .where(F.col("name").isNotNull())
+        .groupBy(ascii_lower(F.col("name")).alias("name"))
+        .agg(detected.alias("kind"), F.avg("place").alias("place"))
+        .orderBy("place", "name")
+        .take(MOST_COLUMNS + 1)
+    )
+    if len(columns) > MOST_COLUMNS:
+        raise ValueError(f"the files' first records name more than {MOST_COLUMNS} columns")
+    return {column.name: column.kind for column in columns}
+
+
+def _cells(uploads: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """A row for each record's ``value`` under each header ``name``, and for unfilled headers."""
     records = split_headed_files(uploads, csv_format).select(
         "file_path", "header", F.explode_outer("records").alias("record")
     )
-    cells = (
+    return (
         with_column_once(spread(records), "fields", csv_format.values(F.col("record")))
         .select("file_path", "fields", F.posexplode("header").alias("place", "name"))
         .withColumn("value", F.get("fields", F.col("place")))
     )
-    tests = {
-        "integer": conversions.is_spelled("value", conversions.INTEGER),
-        "float": conversions.is_spelled("value", conversions.DECIMAL),
-        "date": f"{conversions.from_exact_text('value', 'date')} IS NOT NULL",
-    }
+
+
+def _converts_to(sql_type: str) -> str:
+    return f"{from_exact_text('value', sql_type)} IS NOT NULL"
+
+
+def _first_fitting(**tests: str) -> Column:
+    """The name of the first test that all of a group's values pass, or ``string``."""
     filled = F.count("value")
     detected = F.when(filled == 0, "string")
-    for name, fits in tests.items():
-        detected = detected.when(F.count_if(F.expr(fits)) == filled, name)
-    return cells.groupBy(
-        "file_path",
-        (F.col("place") + 1).alias("column_position"),
-        F.coalesce("name", F.lit("")).alias("column_name"),
-    ).agg(detected.otherwise("string").alias("detected_type"), filled.alias("filled"))
+    for name, test in tests.items():
+        detected = detected.when(F.count_if(F.expr(test)) == filled, name)
+    return detected.otherwise("string")

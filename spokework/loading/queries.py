@@ -18,7 +18,7 @@ from spokework.sources.datasets import read_table
 def list_stage_files(
     spark: SparkSession, data_dir: str, pattern: str = trips.CSV_PATHS
 ) -> DataFrame:
-    """List the files of all stages with size and time, marking those that the load pattern takes."""
+    """List the files of all stages with size and time, and mark those that a load would take."""
     folder = new_folder(spark, "stages")
     # Each stage gets a subfolder, under a name that is safe whatever the stage is called.
     path = F.concat(F.lit("stage-"), F.url_encode("stage_name"), F.lit("/"), "file_path")
@@ -50,7 +50,7 @@ def rejected_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the matching trip files, empty the table and load all files; describe it at each step."""
+    """Load the matching trip files, empty the table, load all files, and describe each phase."""
     folder = unpack_stage(spark, data_dir, "trips")
     table = f"{tables.working_database(spark, 'rides')}.trips"
 
@@ -70,9 +70,7 @@ def reload_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_weather_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged weather files into a variant table, and return its elements as JSON text."""
-    table = f"{tables.working_database(spark, 'weather')}.raw"
-    load_weather(spark, unpack_stage(spark, data_dir, "weather"), table)
-    return spark.table(table).selectExpr(
+    return spark.table(_load_weather(spark, data_dir)).selectExpr(
         "file_path",
         "to_json(v) AS v",
         f"{variants.field('v', 'station')} AS station",
@@ -80,6 +78,11 @@ def load_weather_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejected_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged weather files, and return those that were set aside with the reason."""
+    return spark.table(tables.quarantine_of(_load_weather(spark, data_dir)))
+
+
 def load_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded review files by their header names, and return the typed table."""
     table = f"{tables.working_database(spark, 'feedback')}.reviews"
@@ -92,6 +95,12 @@ def detect_review_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return headed_csv.detect_columns(staged_files(spark, data_dir, "reviews"))
 
 
+def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the uploaded review files with all their columns, under types detected from the data."""
+    uploads = staged_files(spark, data_dir, "reviews")
+    return headed_csv.typed_records(uploads, headed_csv.common_columns(uploads))
+
+
 def files_to_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job: staged trips and weather in, stored trips per weather condition out."""
     summary = summarize_files(
@@ -109,3 +118,9 @@ def _load_trips(spark: SparkSession, data_dir: str, pattern: str | None) -> str:
     trips.create_trips_table(spark, table)
     trips.load_trips(spark, unpack_stage(spark, data_dir, "trips"), table, pattern)
     return table
+
+
+def _load_weather(spark: SparkSession, data_dir: str) -> str:
+    table = f"{tables.working_database(spark, 'weather')}.raw"
+    load_weather(spark, unpack_stage(spark, data_dir, "weather"), table)
+    return table

@@ -43,16 +43,16 @@ def load_trips(
     tables.ensure_table(spark, table, ddl(LOADED_COLUMNS))
     tables.ensure_table(spark, quarantine, ddl(REJECTED_COLUMNS))
     lines = files.read_lines(spark, folder, pattern)
-    with sorted_records(lines, csv_format) as (accepted, rejected):
+    with accepted_and_rejected(lines, csv_format) as (accepted, rejected):
         tables.append_rows(rejected, quarantine)
         tables.append_rows(accepted, table)
 
 
 @contextmanager
-def sorted_records(
+def accepted_and_rejected(
     lines: DataFrame, csv_format: CsvFormat = TRIP_FORMAT
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The accepted and the rejected records among rows from ``read_lines``, parsed once for both."""
+    """The accepted and the rejected records among rows from ``read_lines``, parsed only once."""
     parsed = parse_lines(files.with_line_ids(lines), TRIPS, csv_format)
     is_rejected = F.col("reason").isNotNull()
     marks = {"is_empty": F.col("line") == "", "line": F.when(is_rejected, F.col("line"))}

@@ -16,6 +16,6 @@ def create_weather_table(spark: SparkSession, table: str) -> None:
 
 
 def load_weather(spark: SparkSession, folder: str, table: str, pattern: str | None = None) -> None:
-    """Append each element of the matching files to a table; list bad files in ``<table>_rejected``."""
+    """Append the matching files' elements to a table; list bad files in ``<table>_rejected``."""
     elements = split_json_files(files.read_text_files(spark, folder, pattern))
-    tables.load_sorted(elements, table, RAW_COLUMNS, origin=["file_path"])
+    tables.append_or_reject(elements, table, RAW_COLUMNS, origin=["file_path"])

@@ -34,7 +34,7 @@ def live_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def overlay(base: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFrame:
     """A table seen through stored edits, at most one per key, with each row's ``origin``."""
-    untouched = Lookup(edits.select(*key), key, stored=True).attach(base, "left_anti")
+    untouched = Lookup(edits.select(*key), key, stored=True).attach(base, "left_anti", unique=True)
     edited = edits.where(is_live()).select(*base.columns, F.lit("edit").alias("origin"))
     return edited.unionByName(untouched.withColumn("origin", F.lit("base")))
 
@@ -42,7 +42,7 @@ def overlay(base: DataFrame, edits: DataFrame, key: Sequence[str]) -> DataFrame:
 def compensation(
     changes: DataFrame, key: Sequence[str], values: Sequence[str], undo: Column
 ) -> DataFrame:
-    """The fewest changes, as key, ``op`` and values, that cancel the changes that match ``undo``."""
+    """The fewest changes, as key, ``op`` and values, that cancel those that match ``undo``."""
     wanted, current = F.col("before"), F.col("after")
     op = F.when(wanted.isNull(), "D").when(current.isNull(), "I").otherwise("U")
     return _changed_states(changes, key, values, undo).select(*key, op.alias("op"), "before.*")

@@ -64,7 +64,8 @@ def k_means(vectors: DataFrame, count: int, k: int, steps: int, sample: int) ->
         seeds = [row.vector for row in training.take(k)]
     else:
         examples = training.withColumn("features", array_to_vector(F.col("vector")))
-        seeds = KMeans(weightCol="weight", k=k, maxIter=steps, seed=1).fit(examples).clusterCenters()
+        learner = KMeans(weightCol="weight", k=k, maxIter=steps, seed=1)
+        seeds = learner.fit(examples).clusterCenters()
     return _cells_of(vectors, np.array(seeds))
 
 

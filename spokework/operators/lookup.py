@@ -22,9 +22,9 @@ class Lookup:
     """A table with few rows per key, computed and measured once and then joined many times.
 
     If its measured size allows, it is broadcast and the large side is not shuffled at all. Beyond
-    that size both sides are shuffled, with the rows of every hot key salted over many tasks. Spark's
-    own choice would rest on estimates, which are far too low after an ``explode``, and its adaptive
-    skew handling does not apply where one side of a join is an aggregate.
+    that size both sides are shuffled, with the rows of every hot key salted over many tasks.
+    Spark's own choice would rest on estimates, which are far too low after an ``explode``, and its
+    adaptive skew handling does not apply where one side of a join is an aggregate.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], *, stored: bool = False) -> None:
@@ -35,12 +35,17 @@ class Lookup:
         else:
             self.table, self.size = sizing.checkpoint_measured(table)
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """The same rows as ``rows.join(table, on, how)``."""
+    def attach(self, rows: DataFrame, how: str = "left", *, unique: bool = False) -> DataFrame:
+        """The same rows as ``rows.join(table, on, how)``.
+
+        ``unique`` says that no key repeats in ``rows``, which spares the search for hot ones.
+        """
         if how not in _JOIN_TYPES:
             raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-        if sizing.fits_broadcast(rows.sparkSession, self.size):
+        if sizing.fits_broadcast(self.size, rows):
             return rows.join(F.broadcast(self.table), self.on, how)
+        if unique:
+            return rows.join(self.table.hint("merge"), self.on, how)
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
@@ -73,9 +78,9 @@ def once_per_distinct(
 ) -> DataFrame:
     """Do costly work once per distinct value of ``inputs``, and give every row its value's results.
 
-    ``compute`` gets the distinct values with their SHA-256 under the name ``key``, and returns a
-    few rows for each, or none, that carry that key.
+    ``compute`` gets the distinct values with their SHA-256 under the name ``key`` and their number
+    of ``copies``. It returns a few rows for each, or none, that carry that key.
     """
     keyed = rows.withColumn(key, F.unhex(F.sha2(F.to_json(F.struct(*inputs)), 256)))
-    results = compute(keyed.select(key, *inputs).distinct()).drop(*inputs)
+    results = compute(keyed.groupBy(key, *inputs).agg(F.count("*").alias("copies")))
     return Lookup(results, [key]).attach(keyed, "inner").drop(key)

@@ -69,7 +69,8 @@ def with_running_total(
         .select(*parts, (F.sum("_total").over(across) - F.col("_total")).alias("_offset"))
     )
     within = F.sum(value).over(Window.partitionBy(*parts).orderBy(direction(order)))
-    return blocked.join(offsets, parts).select(*rows.columns, (F.col("_offset") + within).alias(name))
+    total = (F.col("_offset") + within).alias(name)
+    return blocked.join(offsets, parts).select(*rows.columns, total)
 
 
 def with_recency(rows: DataFrame, time: str) -> DataFrame:
@@ -92,9 +93,8 @@ def with_positions(rows: DataFrame, key: Sequence[str], overall: str, in_group:
     group = key[0]
     ranges = rows.repartitionByRange(task_count(rows), *key).sortWithinPartitions(*key)
     # The bounds of the ranges come from a sample, so they are pinned before they are read twice.
-    ranges = checkpoint(
-        ranges.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranges = checkpoint(ranges.withColumns(places))
 
     def shifts(name: str, *within: str) -> Lookup:
         sizes = ranges.groupBy(*within, "_range").agg(

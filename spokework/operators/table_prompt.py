@@ -58,7 +58,7 @@ def ask_about_table(
     template: str = ANALYST_PROMPT,
     fallback: str = NO_ANSWER,
 ) -> DataFrame:
-    """One row per question with its ``prompt`` and ``answer``; ``fallback`` if the model gives none."""
+    """One row per question with its ``prompt`` and the model's ``answer``, or the ``fallback``."""
     if not questions or not all(question.strip() for question in questions):
         raise ValueError("there must be at least one question, and none may be blank")
     asked = rendered.select(F.explode(F.lit(list(questions))).alias("question"), "*")

@@ -12,6 +12,9 @@ from spokework.plans.workspace import checkpoint
 # Compressed input per task, for work that costs much more than reading the row.
 TASK_BYTES = 32 * 1024 * 1024
 
+# The most that is ever broadcast beyond the session's own threshold.
+LARGEST_BROADCAST = 256 * 1024 * 1024
+
 
 class Size(NamedTuple):
     """The counted rows of a DataFrame and the bytes they take uncompressed."""
@@ -39,9 +42,17 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, observation.get["rows"]
 
 
-def fits_broadcast(spark: SparkSession, size: Size) -> bool:
-    """Whether ``size`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return size.bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(size: Size, rows: DataFrame) -> bool:
+    """Whether a table of this measured size should be broadcast to a join with ``rows``.
+
+    It should within ``spark.sql.autoBroadcastJoinThreshold``. Unless that setting turns broadcasts
+    off, it also should up to ``LARGEST_BROADCAST`` if that moves less data than shuffling ``rows``.
+    """
+    spark = rows.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold < 0 or size.bytes <= threshold:
+        return threshold >= 0
+    return size.bytes <= min(LARGEST_BROADCAST, input_bytes(rows) // cores(spark))
 
 
 def task_count(rows: DataFrame) -> int:

@@ -45,7 +45,7 @@ class TermIndex:
         )
 
     def weigh(self, rows: DataFrame, key: Sequence[str], counts: Column) -> DataFrame:
-        """Add ``terms``: those among the ``counts`` that the index knows, with rarity and weight."""
+        """Add ``terms``: those of the ``counts`` that the index knows, with rarity and weight."""
         items = unnest(rows, key, counts, "counted").select("*", "counted.*")
         known = F.struct("term", "rarity", _raw_weight().alias("weight"))
         gathered = regroup(
@@ -53,9 +53,9 @@ class TermIndex:
             rows,
             key,
             terms=F.collect_list(F.when(F.col("rarity").isNotNull(), known)),
-            length=_norm(),
+            _norm=_norm(),
         )
-        scaled = F.transform("terms", lambda t: t.withField("weight", t["weight"] / F.col("length")))
+        scaled = F.transform("terms", lambda t: t.withField("weight", t["weight"] / F.col("_norm")))
         return gathered.select(*rows.columns, scaled.alias("terms"))
 
     def search(
@@ -168,7 +168,7 @@ def _index_counts(counted: DataFrame) -> TermIndex:
     vocabulary = Lookup(terms, ["term"])
     weights = vocabulary.attach(counted.select(*CHUNK_KEY, F.inline_outer("counts")))
     norms = Lookup(weights.groupBy(*CHUNK_KEY).agg(_norm().alias("norm")), CHUNK_KEY)
-    return TermIndex(norms.attach(counted), vocabulary, chunk_count)
+    return TermIndex(norms.attach(counted, unique=True), vocabulary, chunk_count)
 
 
 def _raw_weight() -> Column:

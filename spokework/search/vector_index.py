@@ -79,7 +79,8 @@ class VectorIndex:
         """Nearly each question's ``k`` nearest chunks, with their true cosine as ``score``.
 
         A question probes the cells that are expected to hold the ``coverage`` share of its nearest
-        chunks: few if it lies inside a cluster, and many if it is far from all of them.
+        chunks: few if it lies inside a cluster, and many if it is far from all of them. One that is
+        asked many times probes further, because a miss would affect every one who asked.
         """
 
         def hits(probes: DataFrame) -> DataFrame:
@@ -107,18 +108,18 @@ def _likely_cells(
     """The cells that a question's ``embedding`` probes; together they hold ``k`` chunks or more."""
 
     @F.arrow_udf("array<int>")
-    def choose_cells(embeddings: pa.Array) -> pa.Array:
-        chosen = []
-        for questions in in_slices(unit_rows(embeddings), len(centres)):
-            expected = _expected_hits(questions, centres, sizes, k)
+    def choose_cells(embeddings: pa.Array, shares: pa.Array) -> pa.Array:
+        questions, wanted, chosen = unit_rows(embeddings), shares.to_numpy()[:, None], []
+        for part in in_slices(np.arange(len(questions)), len(centres)):
+            expected = _expected_hits(questions[part], centres, sizes, k)
             order = (-expected).argsort(axis=1, kind="stable")
             covered = np.take_along_axis(expected, order, axis=1).cumsum(axis=1)
-            lacking = (covered < coverage * covered[:, -1:]) | (sizes[order].cumsum(axis=1) < k)
+            lacking = (covered < wanted[part] * covered[:, -1:]) | (sizes[order].cumsum(axis=1) < k)
             needed = np.maximum(lacking.sum(axis=1) + 1, fewest)
             chosen += [cells[:n].tolist() for cells, n in zip(order, needed)]
         return pa.array(chosen, pa.list_(pa.int32()))
 
-    return choose_cells("embedding")
+    return choose_cells("embedding", 1 - (1 - coverage) / F.least("copies", F.lit(100)))
 
 
 def _expected_hits(
@@ -131,9 +132,10 @@ def _expected_hits(
     """
     means = questions @ centres.T
     scatter = np.sqrt(np.maximum(1 - (centres * centres).sum(axis=1), 1e-4) / centres.shape[1])
+    steepness = math.pi / (math.sqrt(12) * scatter)
     bar = np.zeros((len(questions), 1))
     for step in 0.5 ** np.arange(12):
-        expected = sizes * (1 + np.tanh((means - bar) / (2 * scatter))) / 2
+        expected = sizes * (1 + np.tanh((means - bar) * steepness)) / 2
         bar += np.where(expected.sum(axis=1, keepdims=True) > k, step, -step)
     return expected
 

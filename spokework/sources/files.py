@@ -68,7 +68,8 @@ def list_files(spark: SparkSession, folder: str, *, spread_levels: int = 1) -> D
         "'' AS file_path", "true AS is_folder", "0L AS size_bytes", "0L AS modified_second"
     )
     for _ in range(spread_levels):
-        entries = _open_folders(entries, uri, recursive=False).repartition(cores(spark), "file_path")
+        level = _open_folders(entries, uri, recursive=False)
+        entries = level.repartition(cores(spark), "file_path")
     modified_at = F.expr(f"timestampadd(SECOND, modified_second, {_EPOCH})")
     return (
         _open_folders(entries, uri, recursive=True)

@@ -74,7 +74,9 @@ def quarantine_of(table: str) -> str:
     return f"{table}_rejected"
 
 
-def load_sorted(rows: DataFrame, table: str, columns: Mapping[str, str], origin: Sequence[str]) -> None:
+def append_or_reject(
+    rows: DataFrame, table: str, columns: Mapping[str, str], origin: Sequence[str]
+) -> None:
     """Append the rows without a ``reason`` to a table, and list the others in its quarantine.
 
     The quarantine gets the ``origin`` columns and the reason. Missing tables are created.
@@ -86,7 +88,7 @@ def load_sorted(rows: DataFrame, table: str, columns: Mapping[str, str], origin:
         ensure_table(spark, quarantine, rejected.schema.toNullable().toDDL())
         ensure_table(spark, table, ddl(columns))
         append_rows(rejected.hint("rebalance"), quarantine)
-        append_rows(rows.where(~is_rejected).select(*(c for c in columns if c in rows.columns)), table)
+        append_rows(rows.where(~is_rejected).drop("reason"), table)
 
 
 def create_view(spark: SparkSession, view: str, query: str) -> None:
@@ -130,7 +132,7 @@ def point_at(spark: SparkSession, table: str, columns: str, location: str) -> No
 
 
 def forget(spark: SparkSession, name: str) -> None:
-    """Take a table or view out of the catalog. Refuses a managed table, whose files would go too."""
+    """Take a table or view out of the catalog, unless it is managed and would lose its files."""
     kind = describe(spark, name)["type"]
     if kind == "MANAGED":
         raise ValueError(f"{name} is a managed table; dropping it would delete its files")

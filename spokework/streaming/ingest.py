@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokework.loading.trips import TRIP_FORMAT, sorted_records
+from spokework.loading.trips import TRIP_FORMAT, accepted_and_rejected
 from spokework.plans.reuse import cached
 from spokework.sources import files
 from spokework.sources.delimited import CsvFormat
@@ -32,7 +32,7 @@ def ingest_trips(
     table = Snapshots(spark, folder)
 
     def publish(lines: DataFrame, number: int) -> None:
-        with sorted_records(lines, csv_format) as (accepted, rejected):
+        with accepted_and_rejected(lines, csv_format) as (accepted, rejected):
             table.write(accepted, number, rejected=rejected)
 
     lines = files.read_lines(spark, inbox, pattern, streaming=True)

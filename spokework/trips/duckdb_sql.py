@@ -34,6 +34,8 @@ FROM trips
 GROUP BY start_station_name
 """
 
+RIDES_BY_STATION = "SELECT start_station_name AS station, count(*) AS rides FROM trips GROUP BY ALL"
+
 _RANKED_STATIONS = f"""
 SELECT (row_number() OVER (ORDER BY num_trips DESC, start_station_name NULLS LAST))::INT AS rank, *
 FROM ({STATION_CENTROIDS})

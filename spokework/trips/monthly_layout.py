@@ -20,6 +20,6 @@ def append_by_month(trips: DataFrame, path: str) -> None:
 
 
 def read_month(spark: SparkSession, path: str, month: date) -> DataFrame:
-    """The trips that started in the calendar month of ``month``; no other month's file is opened."""
+    """The trips that started in the calendar month of ``month``, from that month's files alone."""
     stored = spark.read.schema(ddl({**TRIPS, "start_month": "date"})).parquet(path)
     return stored.where(F.col("start_month") == date(month.year, month.month, 1)).select(*TRIPS)

@@ -38,6 +38,13 @@ def monthly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.monthly_counts(read_table(spark, data_dir, "trips"))
 
 
+def rides_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides from every start station, most first."""
+    stations = stats.station_centroids(read_table(spark, data_dir, "trips"))
+    rides = stations.selectExpr("start_station_name AS station", "num_trips AS rides")
+    return rides.orderBy(F.desc("rides"), F.asc_nulls_last("station"))
+
+
 def top_stations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The start stations with the most rides."""
     return stats.busiest_stations(read_table(spark, data_dir, "trips"), k)

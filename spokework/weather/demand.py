@@ -38,10 +38,13 @@ def hourly_cases(trips: DataFrame, observations: DataFrame) -> DataFrame:
 def fit_demand(cases: DataFrame) -> PipelineModel:
     """Fit a Poisson regression: hour, season and weather each scale the expected count.
 
-    If the cases hold no trips at all, the model predicts 0.
+    The few highest counts are trimmed, so that one freak hour cannot inflate its time of day. If
+    the cases hold no trips at all, the model predicts 0.
     """
-    training = _with_features(cases)
-    if cases.where(F.col("num_trips") > 0).isEmpty():
+    busy = cases.where(F.col("num_trips") > 0)
+    highest = busy.agg(F.percentile_approx("num_trips", 0.999)).first()[0]
+    training = _with_features(cases).withColumn("num_trips", F.least("num_trips", F.lit(highest)))
+    if highest is None:
         nothing = SQLTransformer(statement="SELECT *, 0D AS predicted_trips FROM __THIS__")
         return Pipeline(stages=[nothing]).fit(training)
     stages = [

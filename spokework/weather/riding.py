@@ -25,7 +25,7 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
 
 
 def known_conditions(observations: DataFrame, *more: Column) -> DataFrame:
-    """``start_hour``, ``conditions`` and any ``more`` columns of the observations that have both."""
+    """``start_hour`` and ``conditions`` of the observations that have both, and any ``more``."""
     known = observations.dropna(subset=["observation_time", "weather_conditions"])
     return known.select(observation_hour(), F.col("weather_conditions").alias("conditions"), *more)
 
@@ -56,7 +56,7 @@ def with_weather(trips: DataFrame, observations: DataFrame, how: str = "left") -
 
 
 def ride_rates(trips: DataFrame, observations: DataFrame) -> DataFrame:
-    """Trips per observation of each condition, so that rare weather compares with common weather."""
+    """Trips per observation of each condition, which makes rare and common weather comparable."""
     measures = {"seconds": F.col("tripduration").cast("double"), "km": stats.distance_km()}
     hourly = stats.by_start_hour(
         trips.withColumns(measures),

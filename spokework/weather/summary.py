@@ -101,11 +101,8 @@ def summary_per_version(
     )
     in_order = Window.orderBy("version")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    steps = (
-        changes.select("version")
-        .distinct()
-        .withColumns({"step": F.row_number().over(in_order), "steps": F.count("*").over(everything)})
-    )
+    numbering = {"step": F.row_number().over(in_order), "steps": F.count("*").over(everything)}
+    steps = changes.select("version").distinct().withColumns(numbering)
     # A total holds from its version up to the next one that changes it.
     timeline = Window.partitionBy("conditions").orderBy("step")
     spans = gains.join(steps, "version").select(

@@ -19,7 +19,7 @@ def test_a_query_takes_options_and_a_model_by_name(spark, make_tables, tmp_path)
 def test_a_load_takes_folder_pattern_and_table(spark, database, tmp_path):
     (tmp_path / "a.csv").write_text("60\n")
     (tmp_path / "b.txt").write_text("70\n")
-    main(["load_trips", "--folder", str(tmp_path), "--table", f"{database}.t", "--pattern", ".*csv"])
+    main(["load_trips", f"--folder={tmp_path}", f"--table={database}.t", "--pattern=.*csv"])
     assert_same_rows(spark.table(f"{database}.t").select("tripduration"), [(60,)])
 
 

@@ -24,7 +24,8 @@ from tests.support import assert_same_rows, docx, frame, paragraph
 
 _GAPS = [" ", "  ", "\n", "\n\n", "\r\n", "\r\n\r\n", "\n \n", "\n\n# ", "\n## ", "　", " " * 310]
 _LENGTHS = st.integers(1, 12) | st.integers(1, 700) | st.sampled_from([29, 30, 31, 269, 270, 271])
-_TEXTS = st.lists(st.tuples(st.sampled_from(_GAPS), st.sampled_from("a字"), _LENGTHS), max_size=40).map(
+_WORDS = st.tuples(st.sampled_from(_GAPS), st.sampled_from("a字"), _LENGTHS)
+_TEXTS = st.lists(_WORDS, max_size=40).map(
     lambda parts: "".join(gap + letter * length for gap, letter, length in parts) + "\n"
 )
 
@@ -36,7 +37,8 @@ def _bare_pages(content: bytes) -> list[str] | None:
         expat.ParserCreate().Parse(markup, True)
     except (zipfile.BadZipFile, KeyError, expat.ExpatError):
         return None
-    texts = (re.findall("<w:t(?: [^>]*)?>([^<]*)", p) for p in markup.split('<w:br w:type="page"/>'))
+    parts = markup.split('<w:br w:type="page"/>')
+    texts = (re.findall("<w:t(?: [^>]*)?>([^<]*)", part) for part in parts)
     return ["".join(html.unescape("".join(page)).split()) for page in texts]
 
 
@@ -51,7 +53,8 @@ def _check_markdown_spans(text, spans):
         assert end - next_start == 30 or not any(a < end < b for a, b in long_words)
     assert not (text[: spans[0][0]] + text[spans[-1][1] :]).strip()
     for separator in (r"\n\n", r"\r?\n\r?\n", r"\n\s*\n", r"\n", r"\s"):
-        edges = [0, *(edge for gap in re.finditer(separator, text) for edge in gap.span()), len(text)]
+        gaps = re.finditer(separator, text)
+        edges = [0, *(edge for gap in gaps for edge in gap.span()), len(text)]
         for low, high in zip(edges[::2], edges[1::2]):
             if 0 < len(unit := text[low:high].strip()) <= 270:
                 low = text.index(unit, low)
@@ -59,10 +62,10 @@ def _check_markdown_spans(text, spans):
 
 
 def _separator_spans(text):
-    spans, start = [], 0
+    spans, start, marks = [], 0, ("\n\n", "\n", " ", "")
     while len(text) - start > 300:
         reach = range(start + 300, start + 30, -1)
-        ends = [end for mark in ("\n\n", "\n", " ", "") for end in reach if text.endswith(mark, 0, end)]
+        ends = [end for mark in marks for end in reach if text.endswith(mark, 0, end)]
         spans.append((start, ends[0]))
         start = ends[0] - 30
     return [*spans, (start, len(text))]
@@ -190,8 +193,10 @@ def test_document_job_adds_nothing_twice_and_leaves_a_searchable_index(spark, da
         (tmp_path / "in" / doc_id / "terms.docx").write_bytes(content)
     for _ in range(2):
         report = index_uploads(spark, f"{tmp_path}/in", database, f"{tmp_path}/index")
-    assert_same_rows(report.select("doc_id", "page_count", "chunk_count"), [("a", 2, 2), ("b", 0, 0)])
-    assert [row.reason[:10] for row in spark.table(f"{database}.pages_rejected").collect()] == ["BadZipFile"]
+    counts = report.select("doc_id", "page_count", "chunk_count")
+    assert_same_rows(counts, [("a", 2, 2), ("b", 0, 0)])
+    (rejected,) = spark.table(f"{database}.pages_rejected").collect()
+    assert rejected.reason.startswith("BadZipFile")
     assert all(spark.table(f"{database}.{name}").first().loaded_at for name in ("pages", "chunks"))
     question = frame(spark, "questions", [{"question_id": 1, "question": "locks?"}])
     hits = StoredTermIndex(spark, f"{tmp_path}/index").load().search(question)

@@ -58,7 +58,8 @@ def test_sentences_match_splitting_and_stripping(each):
 
 
 def test_terms_are_counted_within_the_row(each):
-    counted = each(lambda x: arrays.term_counts(text.search_terms(x)), ["Bb2 料金料金 あ,bB2 É", "", None])
+    texts = ["Bb2 料金料金 あ,bB2 É", "", None]
+    counted = each(lambda x: arrays.term_counts(text.search_terms(x)), texts)
     assert dict(counted[0]) == Counter(["bb2", "bb2", "料金", "金料", "料金"])
     assert counted[1:] == [[], None]
 

@@ -28,11 +28,13 @@ def test_replica_ends_the_same_for_any_order_and_batching(spark, tmp_path):
     ]
     generator.shuffle(changes)
     replica, merged = Replica(spark, str(tmp_path), ["id"]), []
-    for batch in (changes[:300], changes[300:305], changes[298:308], [], changes[308:], changes[:4]):
+    for start, end in ((0, 300), (300, 305), (298, 308), (0, 0), (308, 400), (0, 4)):
+        batch = changes[start:end]
         replica.merge(spark.createDataFrame(batch, _FEED))
         merged += batch
         latest = {change[0]: change for change in sorted(merged, key=lambda change: change[1])}
-        assert_same_rows(replica.read(), [(k, v, x) for k, v, op, x in latest.values() if op != "D"])
+        live = [(key, version, value) for key, version, op, value in latest.values() if op != "D"]
+        assert_same_rows(replica.read(), live)
     # Only the two large batches rewrote the base.
     assert list(Snapshots(spark, f"{tmp_path}/base").published()) == [0, 4]
 
@@ -47,7 +49,8 @@ def test_branch_stores_only_its_own_edits(spark, tmp_path):
 
 
 def test_reverting_makes_the_earlier_state_current_and_keeps_the_history(spark, data_dir, database):
-    changes, feed, key = read_table(spark, data_dir, "trip_changes"), f"{database}.feed", ["trip_id"]
+    changes = read_table(spark, data_dir, "trip_changes")
+    feed, key = f"{database}.feed", ["trip_id"]
     tables.replace_table(changes, feed)
     version = versions.revert(spark, feed, key, timedelta(days=100))
     wanted = versions.state_at_offset(changes, key, timedelta(days=100)).drop("version")

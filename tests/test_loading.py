@@ -5,6 +5,7 @@ import hashlib
 import json
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -83,7 +84,8 @@ def test_files_outside_the_pattern_are_not_opened(spark, database, tmp_path):
     (tmp_path / "damaged.gz").write_bytes(b"not gzip")
     other_format = CsvFormat(delimiter="|", quote="'", null_texts=("", "-"))
     trips.load_trips(spark, str(tmp_path), f"{database}.trips", ".*csv", other_format)
-    assert spark.table(f"{database}.trips").first()[:8] == ("good.csv", 1, 1, None, None, 2, "a|b", None)
+    (loaded,) = spark.table(f"{database}.trips").collect()
+    assert loaded[:8] == ("good.csv", 1, 1, None, None, 2, "a|b", None)
 
 
 @pytest.mark.parametrize("marks", [{"delimiter": ""}, {"delimiter": "||"}, {"escape": '"'}])
@@ -94,7 +96,8 @@ def test_a_format_needs_distinct_single_characters(marks):
 
 def test_weather_load_keeps_every_element_whole(spark, data_dir, given):
     def canonical(text):
-        return json.dumps(json.loads(text, parse_int=float), sort_keys=True).replace("-0.0,", "0.0,")
+        value = json.loads(text, parse_int=float, parse_float=lambda digits: float(digits) + 0.0)
+        return json.dumps(value, sort_keys=True)
 
     loaded = queries.load_weather_json(spark, data_dir).collect()
     expected = [
@@ -130,6 +133,21 @@ def test_detected_types_fit_all_values(spark, data_dir, given):
     assert_same_rows(queries.detect_review_schema(spark, data_dir), expected)
 
 
+def test_a_detected_schema_loses_no_value_of_any_file(spark, make_tables):
+    contents = ["ID,the score,Day,note.x\n1,2,2019-03-10,2019-03-10", "the score,id,note.x\n.5,2,3"]
+    uploads = [{"file_path": "f", "stage_name": "reviews", "content": text} for text in contents]
+    loaded = queries.csv_infer_schema(spark, make_tables(stage_files=uploads))
+    assert loaded.columns == ["file_path", "id", "the score", "day", "note.x"]
+    expected = [("f", 1, 2.0, date(2019, 3, 10), "2019-03-10"), ("f", 2, 0.5, None, "3")]
+    assert_same_rows(loaded, expected)
+
+
+def test_malformed_weather_files_are_listed(spark, data_dir, given):
+    staged = plain.staged(given, "weather")
+    malformed = [(path,) for path, content in staged if plain.json_values(content) is None]
+    assert_same_rows(queries.rejected_weather_files(spark, data_dir).drop("reason"), malformed)
+
+
 def _staged_summary(given):
     def hour(time):
         return time and (time.date(), time.hour)
@@ -147,11 +165,9 @@ def test_main_job_counts_the_staged_trips_per_condition(spark, data_dir, given):
     assert_same_rows(queries.files_to_weather_summary(spark, data_dir), _staged_summary(given))
 
 
-def test_main_job_can_run_twice_and_lists_bad_weather_files(spark, data_dir, given, database):
+def test_main_job_can_run_twice(spark, data_dir, given, database):
     stages = [unpack_stage(spark, data_dir, stage) for stage in ("trips", "weather")]
     weather = tables.working_database(spark, "test")
     for _ in range(2):
         summary = summarize_files(spark, *stages, database, weather)
     assert_same_rows(spark.table(summary), _staged_summary(given))
-    malformed = [(p,) for p, text in plain.staged(given, "weather") if plain.json_values(text) is None]
-    assert_same_rows(spark.table(f"{weather}.raw_rejected").select("file_path"), malformed)

@@ -104,7 +104,8 @@ def test_a_memo_spares_repeated_calls_but_retries_failures(spark, tmp_path):
         assert replies.count() == len(prompts)
         return {row.text: row.response for row in replies.collect()}, sorted(log.read_text())
 
-    assert run(["a", "a", "b", None], refused="b") == ({"a": "A", "b": None, None: None}, ["a", "b"])
+    first = run(["a", "a", "b", None], refused="b")
+    assert first == ({"a": "A", "b": None, None: None}, ["a", "b"])
     assert run(["a", "b", "c"]) == ({"a": "A", "b": "B", "c": "C"}, ["b", "c"])
     assert run(["a"], name="another model") == ({"a": "A"}, ["a"])
 

@@ -54,7 +54,7 @@ def test_requests_parse_back_to_their_prompts(spark, data_dir, given):
 
 def test_reply_lines_follow_tone_and_category(spark, data_dir, duck):
     replies = queries.draft_replies(spark, data_dir).collect()
-    tone = "CASE WHEN sentiment_score < 0 THEN 'apology' WHEN sentiment_score >= 0 THEN 'thanks' END"
+    tone = "CASE sentiment_score < 0 WHEN true THEN 'apology' WHEN false THEN 'thanks' END"
     expected = duck.sql(f"SELECT review_id, category, {tone} FROM ({duckdb_sql.ENRICH_REVIEWS})")
     assert_same_rows([row[:3] for row in replies], expected.fetchall())
     assert all((row.auto_reply is None) == (row.category is None) for row in replies)
@@ -90,7 +90,8 @@ def test_a_model_fills_the_gaps_of_the_translation_memory(spark, make_tables, tm
     pair = {"src": "ja", "dst": "en", "updated_at": datetime(2019, 1, 1)}
     memory = [{"source_text": "あ。", "target_text": "A.", **pair}]
     reviews = _reviews("あ。い。", "い。")
-    queries.translate_reviews(spark, make_tables(reviews=reviews, translations=memory), str(tmp_path))
+    folder = make_tables(reviews=reviews, translations=memory)
+    queries.translate_reviews(spark, folder, str(tmp_path))
     missed = Snapshots(spark, str(tmp_path)).read("untranslated")
     assert_same_rows(missed, [("い。", 2)])
     learned = translate_with_model(missed, Model("fixed", lambda prompts: ["I."] * len(prompts)))
@@ -127,7 +128,7 @@ def test_a_model_writes_three_texts_per_review(spark, make_tables):
 
 def test_unclear_verdicts_are_not_taken_for_a_no(spark, make_tables):
     # Made up for the test: a model that answers with the review's own text.
-    parrot = Model("parrot", lambda prompts: [p.split("Review: ")[1].split("\n")[0] for p in prompts])
+    parrot = Model("parrot", lambda batch: [p.split("Review: ")[1].split("\n")[0] for p in batch])
     folder = make_tables(reviews=_reviews("**Yes**, it does", "はい。", "No.", "Nothing clear", None))
     kept = queries.filter_reviews_by_instruction(spark, folder, "is about {0} prices", parrot)
     assert_same_rows(
@@ -150,7 +151,8 @@ def _held_out(spark, sample_dir, predictions, is_labelled):
 
 def test_learned_categories_hold_for_later_reviews(spark, sample_dir):
     predictions = queries.learn_review_category(spark, sample_dir)
-    rows = _held_out(spark, sample_dir, predictions, lambda r: r.staff_category in (*CATEGORIES, OTHER))
+    labels = (*CATEGORIES, OTHER)
+    rows = _held_out(spark, sample_dir, predictions, lambda row: row.staff_category in labels)
     assert mean(row.category == row.staff_category for row in rows) >= 0.7
 
 

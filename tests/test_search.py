@@ -46,7 +46,8 @@ def _unit_vectors(rows):
 
 
 @pytest.mark.parametrize("name", ["search_filtered", "term_search"])
-def test_many_tiles_give_the_same_hits(spark, data_dir, duck, monkeypatch, without_broadcasts, name):
+@pytest.mark.usefixtures("without_broadcasts")
+def test_many_tiles_give_the_same_hits(spark, data_dir, duck, monkeypatch, name):
     monkeypatch.setattr(nearest, "BLOCK_ROWS", len(duck.table("questions")) // 4)
     hits = getattr(queries, name)(spark, data_dir)
     assert_matches_sql(hits, duck, getattr(duckdb_sql, name.upper()))
@@ -54,7 +55,8 @@ def test_many_tiles_give_the_same_hits(spark, data_dir, duck, monkeypatch, witho
 
 def test_ties_among_many_copies_go_to_the_lowest_keys(spark, monkeypatch):
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 100)
-    corpus = VectorCorpus(frame(spark, "terms_chunks", _chunks(embeddings=[[0.3, 0.7]] * 900)), (), 2)
+    copies = frame(spark, "terms_chunks", _chunks(embeddings=[[0.3, 0.7]] * 900))
+    corpus = VectorCorpus(copies, dimensions=2)
     question = frame(spark, "questions", [{"question_id": 1, "question": "q", "embedding": [1, 2]}])
     hits = corpus.search(question, k=3).select("rank", "chunk_index")
     assert_same_rows(hits, [(1, 0), (2, 1), (3, 2)])
@@ -85,7 +87,8 @@ def test_refreshed_index_equals_a_rebuild_and_respects_its_freshness(spark, tmp_
 
 def test_responses_parse_back_to_the_hits(spark, data_dir, duck, given):
     expected = {question["question_id"]: [] for question in given["questions"]}
-    for question_id, _, _, page, index, text, _ in sorted(duck.sql(duckdb_sql.VECTOR_SEARCH).fetchall()):
+    hits = duck.sql(duckdb_sql.VECTOR_SEARCH).fetchall()
+    for question_id, _, _, page, index, text, _ in sorted(hits):
         expected[question_id].append({"chunk_text": text, "chunk_index": index, "page_index": page})
     rows = queries.search_results_json(spark, data_dir).collect()
     assert sorted(row.question_id for row in rows) == sorted(expected)
@@ -177,7 +180,8 @@ def test_learned_vectors_match_a_paraphrase_that_shares_no_term(spark):
 
 
 def test_learned_vectors_agree_with_an_embedding_model_that_they_never_saw(spark, sample_dir):
-    chunks = _unit_vectors(_current(pq.read_table(f"{sample_dir}/terms_chunks.parquet").to_pylist()))
+    loads = pq.read_table(f"{sample_dir}/terms_chunks.parquet").to_pylist()
+    chunks = _unit_vectors(_current(loads))
     asked = pq.read_table(f"{sample_dir}/questions.parquet").to_pylist()
     questions = _unit_vectors({question["question_id"]: question for question in asked})
     matrix = np.array(list(chunks.values()))
@@ -204,7 +208,7 @@ def test_a_failing_or_abstaining_model_affects_only_its_question(spark, make_tab
         {"question_id": 4, "question": "　"},
     ]
     folder = make_tables(questions=questions, terms_chunks=_chunks(["Helmets"], [[1.0] * 64]))
-    result = queries.generate_grounded_answers(spark, folder, Model("m", reply), folder=str(tmp_path))
+    result = queries.generate_grounded_answers(spark, folder, Model("m", reply), 4, str(tmp_path))
     assert_same_rows(
         result.drop("question"),
         [

@@ -67,7 +67,8 @@ def test_refreshes_equal_a_recount_as_both_sources_change(spark, tmp_path):
 
 
 def test_dashboard_is_replaced_whole_and_prints_exact_means(spark, tmp_path):
-    dashboard, no_weather = Dashboard(spark, str(tmp_path)), spark.createDataFrame([], _OBSERVATIONS)
+    dashboard = Dashboard(spark, str(tmp_path))
+    no_weather = spark.createDataFrame([], _OBSERVATIONS)
     dashboard.refresh(frame(spark, "trips", [{"starttime": datetime(2018, 1, 1)}]), no_weather)
     # 32 trips that last -3 seconds in all have a mean of exactly -0.0015625 minutes.
     halfway = [{"starttime": datetime(2019, 3, 10, 2), "tripduration": s} for s in [-3] + [0] * 31]
