@@ -20,9 +20,10 @@ def unnest(
 
     ``shared`` columns are computed from the row and given to all of its items.
     """
-    numbered = F.posexplode_outer(items).alias(f"{name}_no", name)
+    # Exploding a plain column stays in generated code, which does not copy the row for each item.
+    listed = rows.withColumns(shared).withColumn("_items", items)
+    exploded = listed.selectExpr("*", f"posexplode_outer(_items) AS ({name}_no, {name})")
     own = [f"if({_first(name)}, {c}, NULL) AS {c}" for c in _own_columns(rows, key)]
-    exploded = rows.withColumns(shared).select("*", numbered)
     return exploded.selectExpr(*key, *own, *shared, f"{name}_no", name)
 
 
@@ -35,7 +36,8 @@ def regroup(
     items: DataFrame, rows: DataFrame, key: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """The ``rows`` that were unnested into ``items``, each with aggregates over its items."""
-    own = [F.expr(f"first({c}) IGNORE NULLS AS {c}") for c in _own_columns(rows, key)]
+    # Each list gets one value at most. `first` would copy a long text again for every item.
+    own = [F.expr(f"get(collect_list({c}), 0) AS {c}") for c in _own_columns(rows, key)]
     added = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return items.groupBy(*key).agg(*own, *added).select(*rows.columns, *aggregates)
 

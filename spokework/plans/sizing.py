@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from spokework.functions.quoting import backticked
 from spokework.plans.workspace import checkpoint
+from spokework.sources import folders
 
 # Compressed input per task, for work that costs much more than reading the row.
 TASK_BYTES = 32 * 1024 * 1024
@@ -84,8 +85,15 @@ def cores(spark: SparkSession) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and checkpoints that ``rows`` are computed from, without any scan."""
+
+    def size(source) -> int:
+        # A checkpoint keeps the estimate of the plan that it came from, which can be far off.
+        if source.nodeName() == "LogicalRDD" and source.rdd().getCheckpointFile().isDefined():
+            return folders.total_bytes(rows.sparkSession, source.rdd().getCheckpointFile().get())
+        return int(source.stats().sizeInBytes())
+
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return sum(size(sources.apply(number)) for number in range(sources.size()))
 
 
 def _size_aggregates(rows: DataFrame) -> list[Column]:

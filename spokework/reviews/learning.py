@@ -19,6 +19,7 @@ from spokework.reviews.topics import CATEGORIES, OTHER
 
 _LABELS = [OTHER, *CATEGORIES]
 _FEATURES = 1 << 14
+_EXAMPLES_PER_TASK = 10_000
 _TRAINING = {"regParam": 1e-3, "maxIter": 20, "standardization": False, "weightCol": "weight"}
 
 
@@ -64,7 +65,7 @@ def _fit(
     features = _with_features(spread(examples)).select("features", "label", "weight")
     training, count = checkpoint_counted(features)
     stage = learner if count else SQLTransformer(statement="SELECT *, 0D prediction FROM __THIS__")
-    return Pipeline(stages=[stage]).fit(training)
+    return Pipeline(stages=[stage]).fit(training.coalesce(1 + count // _EXAMPLES_PER_TASK))
 
 
 def _predict(reviews: DataFrame, model: PipelineModel, name: str, outcome: Column) -> DataFrame:

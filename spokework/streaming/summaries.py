@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokework.operators.changes import add_counts
 from spokework.operators.ranking import shrink_counters
-from spokework.plans.reuse import cached
+from spokework.plans.workspace import checkpoint
 from spokework.sources.snapshots import Snapshots
 from spokework.streaming.runner import ONE_MINUTE, start_publishing, start_totals
 from spokework.trips import stats
@@ -89,13 +89,13 @@ def count_busy_stations(
 
     def publish(batch: DataFrame, number: int) -> None:
         stations = batch.groupBy(F.col("start_station_name").alias("station"))
-        with cached(stations.agg(F.count("*").alias("rides"))) as counts:
-            total = counts.select("rides")
-            if table.exists():
-                total = total.unionByName(table.read("total").select("rides"))
-                counts = add_counts("rides", counts, table.read())
-            total = total.agg(F.sum("rides").alias("rides"), F.lit(counters).alias("counters"))
-            table.write(shrink_counters(counts, "rides", counters), number, total=total)
+        counts = checkpoint(stations.agg(F.count("*").alias("rides")))
+        total = counts.select("rides")
+        if table.exists():
+            total = total.unionByName(table.read("total").select("rides"))
+            counts = add_counts("rides", counts, table.read())
+        total = total.agg(F.sum("rides").alias("rides"), F.lit(counters).alias("counters"))
+        table.write(shrink_counters(counts, "rides", counters), number, total=total)
 
     return start_publishing(trips.select("start_station_name"), table, publish, freshness)
 

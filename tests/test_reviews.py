@@ -100,6 +100,13 @@ def test_a_model_fills_the_gaps_of_the_translation_memory(spark, make_tables, tm
     assert_same_rows(translated.select("text_en", "missed_sentences"), [("A. I.", []), ("I.", [])])
 
 
+def test_a_review_of_megabytes_is_scored_whole(spark, make_tables):
+    terms = [{"term": "good", "kind": "sentiment", "weight": 1}, {"term": "not", "kind": "negator"}]
+    text = "The bike was good. " * 75_000 + "The app was not good. " * 25_000
+    scored = queries.sentiment_score(spark, make_tables(reviews=_reviews(text), review_terms=terms))
+    assert_same_rows(scored, [(0, 0.5, 100_000)])
+
+
 def test_enrichment_that_loses_a_review_is_not_published(spark, make_tables, tmp_path):
     queries.enrich_reviews(spark, make_tables(reviews=_reviews("kept")), str(tmp_path))
     with pytest.raises(ValueError, match="repeated"):
