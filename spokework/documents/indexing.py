@@ -9,6 +9,7 @@ from spokework.documents.splitters import MarkdownSplitter, Splitter
 from spokework.documents.uploads import read_documents
 from spokework.search.term_index import StoredTermIndex
 from spokework.sources import tables
+from spokework.sources.loads import quarantine_of
 
 
 def index_uploads(
@@ -24,7 +25,7 @@ def index_uploads(
     index, so repeating it adds nothing twice.
     """
     pages, chunks = f"{database}.pages", f"{database}.chunks"
-    rejected = tables.quarantine_of(pages)
+    rejected = quarantine_of(pages)
     for table in filter(spark.catalog.tableExists, (pages, rejected, chunks)):
         tables.truncate_table(spark, table)
     load_pages(read_documents(spark, folder), pages)

@@ -7,8 +7,8 @@ from spokework.functions import variants
 from spokework.functions.text import without_white_space
 from spokework.plans.reuse import with_column_once
 from spokework.schemas import LOAD_STAMP
-from spokework.sources import tables
 from spokework.sources.docx import PAGE_BREAK, docx_body
+from spokework.sources.loads import append_or_reject
 
 PAGE_COLUMNS = {
     "doc_id": "string",
@@ -63,7 +63,7 @@ def split_documents(documents: DataFrame, *, page_split: bool = True) -> DataFra
 def load_pages(documents: DataFrame, table: str) -> None:
     """Append the documents' pages to a table; list unreadable files in ``<table>_rejected``."""
     pages = split_documents(documents)
-    tables.append_or_reject(pages, table, PAGE_COLUMNS, origin=["doc_id", "file_name"])
+    append_or_reject(pages, table, PAGE_COLUMNS, origin=["doc_id", "file_name"])
 
 
 def flatten_parser_results(results: DataFrame) -> DataFrame:
@@ -93,4 +93,4 @@ def flatten_parser_results(results: DataFrame) -> DataFrame:
 def load_parser_results(results: DataFrame, table: str) -> None:
     """Append a parser's pages to a table; list files without pages in ``<table>_rejected``."""
     pages = flatten_parser_results(results)
-    tables.append_or_reject(pages, table, PARSED_PAGE_COLUMNS, origin=["file_path"])
+    append_or_reject(pages, table, PARSED_PAGE_COLUMNS, origin=["file_path"])

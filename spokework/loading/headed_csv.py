@@ -13,6 +13,7 @@ from spokework.plans.sizing import spread
 from spokework.schemas import REVIEWS, ddl
 from spokework.sources import files, tables
 from spokework.sources.delimited import CsvFormat, split_headed_files
+from spokework.sources.loads import not_yet_in
 
 UPLOAD_FORMAT = CsvFormat()
 
@@ -21,9 +22,10 @@ MOST_COLUMNS = 1_000
 
 
 def load_reviews(spark: SparkSession, folder: str, table: str, pattern: str | None = None) -> None:
-    """Append the records of the matching review files to a table, creating it if need be."""
+    """Append the records of new matching review files to a table, creating it if need be."""
     tables.ensure_table(spark, table, ddl({"file_path": "string", **REVIEWS}))
-    tables.append_rows(typed_records(files.read_text_files(spark, folder, pattern), REVIEWS), table)
+    uploads = not_yet_in(table, files.read_text_files(spark, folder, pattern))
+    tables.append_rows(typed_records(uploads, REVIEWS), table)
 
 
 def typed_records(

@@ -13,6 +13,7 @@ from spokework.loading.weather_summary import summarize_files
 from spokework.plans.workspace import checkpoint, new_folder
 from spokework.sources import files, tables
 from spokework.sources.datasets import read_table
+from spokework.sources.loads import quarantine_of
 
 
 def list_stage_files(
@@ -46,7 +47,7 @@ def load_trips_csv(spark: SparkSession, data_dir: str, pattern: str = trips.CSV_
 
 def rejected_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all staged trip files, and return the records that were set aside with the reason."""
-    return spark.table(tables.quarantine_of(_load_trips(spark, data_dir, None)))
+    return spark.table(quarantine_of(_load_trips(spark, data_dir, None)))
 
 
 def reload_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def reload_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     trips.load_trips(spark, folder, table, trips.CSV_PATHS)
     phases = [measured("loaded")]
     tables.truncate_table(spark, table)
-    tables.truncate_table(spark, tables.quarantine_of(table))
+    tables.truncate_table(spark, quarantine_of(table))
     phases.append(measured("truncated"))
     trips.load_trips(spark, folder, table)
     phases.append(measured("reloaded"))
@@ -80,7 +81,7 @@ def load_weather_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged weather files, and return those that were set aside with the reason."""
-    return spark.table(tables.quarantine_of(_load_weather(spark, data_dir)))
+    return spark.table(quarantine_of(_load_weather(spark, data_dir)))
 
 
 def load_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:

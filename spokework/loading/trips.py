@@ -11,6 +11,7 @@ from spokework.plans.sizing import spread
 from spokework.schemas import TRIPS, ddl
 from spokework.sources import files, tables
 from spokework.sources.delimited import CsvFormat, parse_lines
+from spokework.sources.loads import not_yet_in, quarantine_of
 
 # How trip files are written, and the paths that a routine load takes.
 TRIP_FORMAT = CsvFormat(delimiter=",", quote='"', escape="\\", null_texts=("",))
@@ -24,7 +25,7 @@ REJECTED_COLUMNS = {**ORIGIN, "line": "string", "reason": "string"}
 def create_trips_table(spark: SparkSession, table: str) -> None:
     """Create an empty trips table and its quarantine, in place of any of those names."""
     tables.create_table(spark, table, ddl(LOADED_COLUMNS))
-    tables.create_table(spark, tables.quarantine_of(table), ddl(REJECTED_COLUMNS))
+    tables.create_table(spark, quarantine_of(table), ddl(REJECTED_COLUMNS))
 
 
 def load_trips(
@@ -34,17 +35,18 @@ def load_trips(
     pattern: str | None = None,
     csv_format: CsvFormat = TRIP_FORMAT,
 ) -> None:
-    """Append the records of the files whose path matches ``pattern`` to a trips table.
+    """Append the records of the new files whose path matches ``pattern`` to a trips table.
 
     Rejected records go to ``<table>_rejected`` with their file, line and reason. Either table is
-    created if it does not exist.
+    created if it does not exist. A load that is repeated, or resumed after a failure, adds no
+    file's records twice.
     """
-    quarantine = tables.quarantine_of(table)
+    quarantine = quarantine_of(table)
     tables.ensure_table(spark, table, ddl(LOADED_COLUMNS))
     tables.ensure_table(spark, quarantine, ddl(REJECTED_COLUMNS))
-    lines = files.read_lines(spark, folder, pattern)
-    with accepted_and_rejected(lines, csv_format) as (accepted, rejected):
-        tables.append_rows(rejected, quarantine)
+    lines = files.with_line_ids(files.read_lines(spark, folder, pattern))
+    with accepted_and_rejected(not_yet_in(table, lines), csv_format) as (accepted, rejected):
+        tables.append_rows(not_yet_in(quarantine, rejected), quarantine)
         tables.append_rows(accepted, table)
 
 
@@ -52,8 +54,8 @@ def load_trips(
 def accepted_and_rejected(
     lines: DataFrame, csv_format: CsvFormat = TRIP_FORMAT
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The accepted and the rejected records among rows from ``read_lines``, parsed only once."""
-    parsed = parse_lines(files.with_line_ids(lines), TRIPS, csv_format)
+    """The accepted and the rejected records among lines with their ids, parsed only once."""
+    parsed = parse_lines(lines, TRIPS, csv_format)
     is_rejected = F.col("reason").isNotNull()
     marks = {"is_empty": F.col("line") == "", "line": F.when(is_rejected, F.col("line"))}
     with cached(parsed.withColumns(marks).drop("field_count")) as kept:

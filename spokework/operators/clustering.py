@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokework.operators.nearest import in_slices
 from spokework.plans.sizing import checkpoint_counted
+from spokework.plans.workspace import checkpoint
 
 _TRAINING_ROWS_PER_TASK = 5_000
 _NEARER_BY = 1e-6
@@ -48,25 +49,34 @@ class Cells:
         return placed.select(*vectors.columns, "_place.*")
 
 
-def k_means(vectors: DataFrame, count: int, k: int, steps: int, sample: int) -> Cells:
-    """Divide ``count`` vectors, at least one, into at most ``k`` cells.
+def k_means(vectors: DataFrame, count: int, k: int, sample: int = 200_000) -> Cells:
+    """Divide ``count`` vectors, at least one, into at most ``k`` cells; for up to some hundreds.
 
     MLlib fits the seeds on about ``sample`` of them; all of them then count towards the cells. The
     training rows are chosen and ordered by their hash, so a rerun finds the same seeds.
     """
-    draw = F.xxhash64(*vectors.columns) / 2.0**64 + 0.5
-    drawn = vectors.where(draw <= sample / count)
-    weighted = drawn.groupBy("vector").agg(F.count("*").alias("weight"))
+    weighted = _drawn(vectors, sample / count).groupBy("vector").agg(F.count("*").alias("weight"))
     tasks = 1 + min(count, sample) // _TRAINING_ROWS_PER_TASK
     ordered = weighted.repartition(tasks, "vector").sortWithinPartitions(F.xxhash64("vector"))
     training, distinct = checkpoint_counted(ordered)
     if distinct <= k or k == 1:
-        seeds = [row.vector for row in training.take(k)]
-    else:
-        examples = training.withColumn("features", array_to_vector(F.col("vector")))
-        learner = KMeans(weightCol="weight", k=k, maxIter=steps, seed=1)
-        seeds = learner.fit(examples).clusterCenters()
-    return _cells_of(vectors, np.array(seeds))
+        return _cells_of(vectors, _any_seeds(training, k))
+    examples = training.withColumn("features", array_to_vector(F.col("vector")))
+    model = KMeans(weightCol="weight", k=k, seed=1).fit(examples)
+    return _cells_of(vectors, np.array(model.clusterCenters()))
+
+
+def rough_cells(vectors: DataFrame, count: int, k: int, steps: int = 4) -> Cells:
+    """Like ``k_means``, for thousands of cells that need not be the best ones.
+
+    MLlib's start-up compares all pairs of centres in one process. This starts from any ``k``
+    vectors instead, and moves them to the means of a hundred vectors each for a few steps.
+    """
+    training = checkpoint(_drawn(vectors, 100 * k / count).select("vector"))
+    seeds = _any_seeds(training, k)
+    for _ in range(steps):
+        seeds = _cells_of(training, seeds).centres
+    return _cells_of(vectors, seeds)
 
 
 def settle(vectors: DataFrame, cells: Cells, share: float) -> Cells:
@@ -92,6 +102,15 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
+def _drawn(rows: DataFrame, share: float) -> DataFrame:
+    return rows.where(F.xxhash64(*rows.columns) / 2.0**64 + 0.5 <= share)
+
+
+def _any_seeds(vectors: DataFrame, k: int) -> np.ndarray:
+    distinct = vectors.select("vector").distinct()
+    return np.array([row.vector for row in distinct.orderBy(F.xxhash64("vector")).take(k)])
+
+
 def _cells_of(vectors: DataFrame, seeds: np.ndarray) -> Cells:
     groups = vectors.withColumn("cell", nearest_seed(F.col("vector"), seeds)).groupBy("cell")
     means = groups.agg(Summarizer.mean(array_to_vector(F.col("vector"))), F.count("*"))

@@ -15,7 +15,9 @@ _PIECES_PER_TASK = 8
 _HOT_KEYS = 1_000
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
-_HASHED_TYPES = (T.NumericType, T.StringType, T.BinaryType)
+
+# What a salt is made from. Not floats: a sum can come out differently when it is computed again.
+_HASHED_TYPES = (T.IntegralType, T.StringType, T.BinaryType, T.TimestampNTZType)
 
 
 class Lookup:

@@ -14,11 +14,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.operators.clustering import as_matrix
-from spokework.plans.reuse import cached
+from spokework.plans.reuse import cached, with_column_once
 from spokework.search.vectors import DIMENSIONS
 
 SLOTS = 1 << 15
@@ -69,7 +71,7 @@ class LatentSpace:
             parts = [texts @ shared.value[used] for used, texts in _matrices(slots, weights)]
             return _as_lists(np.vstack(parts).astype(np.float32))
 
-        return weighted.withColumn("embedding", project_terms(*_slots_and_weights()))
+        return with_column_once(weighted, "embedding", project_terms(*_slots_and_weights()))
 
 
 def _slots_and_weights() -> list[Column]:
@@ -88,9 +90,9 @@ def _multiply_by_gram_matrix(texts: DataFrame, basis: np.ndarray) -> tuple[np.nd
                 total[used] += part.T @ (part @ shared.value[used])
         yield _as_batch(np.flatnonzero(total.any(axis=1)), total)
 
-    sums = ", ".join(f"sum(direction[{i}])" for i in range(basis.shape[1]))
     partials = texts.mapInArrow(partial_products, "slot bigint, direction array<double>")
-    product = partials.groupBy("slot").agg(F.expr(f"array({sums}) AS direction")).toArrow()
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("direction"))))
+    product = partials.groupBy("slot").agg(summed.alias("direction")).toArrow()
     shared.unpersist()
     if len(product) == 0:
         return np.empty(0, int), np.empty((0, basis.shape[1]))

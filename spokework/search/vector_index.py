@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from spokework.documents.chunks import CHUNK_KEY
 from spokework.functions.arrays import unit_vector
-from spokework.operators.clustering import Cells, as_matrix, k_means, nearest_seed, settle
+from spokework.operators.clustering import (
+    Cells,
+    as_matrix,
+    k_means,
+    nearest_seed,
+    rough_cells,
+    settle,
+)
 from spokework.operators.lookup import once_per_distinct
 from spokework.operators.nearest import best_matches, in_slices
 from spokework.plans.sizing import checkpoint_counted
@@ -44,7 +51,7 @@ def cluster_chunks(chunks: DataFrame, folder: str, k: int = 16, settled: float =
         cells = None
         placed = vectors.selectExpr("*", "0 AS cell", "0L AS cell_size", "0D AS distance")
     else:
-        cells = settle(vectors, k_means(vectors, count, k, steps=20, sample=200_000), settled)
+        cells = settle(vectors, k_means(vectors, count, k), settled)
         placed = cells.place(vectors)
     return _store(placed.select(*CHUNK_KEY, "cell", "cell_size", "distance"), cells, folder)
 
@@ -65,8 +72,7 @@ class VectorIndex:
         vectors, count = _unit_vectors(chunks, dimensions, "embedding")
         cells, cell = None, F.lit(0)
         if count > 0:
-            k = min(MOST_CELLS, math.isqrt(count))
-            cells = k_means(vectors, count, k, steps=8, sample=100 * k)
+            cells = rough_cells(vectors, count, min(MOST_CELLS, math.isqrt(count)))
             cell = nearest_seed(F.col("vector"), cells.seeds)
         assigned = vectors.select(*CHUNK_KEY, "embedding", cell.alias("cell"))
         # Files in cell order let a search skip the cells that none of its questions probes.

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokework.operators.lookup import Lookup
-from spokework.plans.sizing import cores, input_bytes, spread, task_count
+from spokework.plans.sizing import TASK_BYTES, cores, input_bytes, spread, task_count
+from spokework.plans.workspace import checkpoint
 from spokework.sources import folders
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
@@ -90,7 +91,10 @@ def read_binary_files(spark: SparkSession, folder: str, pattern: str | None = No
                 yield part[["file_path"]].assign(content=content)
 
     listing = list_files(spark, folder).where(path_matches(F.col("file_path"), pattern))
-    dealt = listing.select("file_path", "size_bytes").repartition(cores(spark), "file_path")
+    # With the listing pinned, a task that is run again reads the same files even if more arrived.
+    pinned = checkpoint(listing.select("file_path", "size_bytes"))
+    total_bytes = pinned.agg(F.sum("size_bytes")).first()[0] or 0
+    dealt = pinned.repartition(max(cores(spark), total_bytes // TASK_BYTES), "file_path")
     return dealt.mapInPandas(read, "file_path string, content binary")
 
 

@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.functions.quoting import identifier, string_literal
-from spokework.plans.reuse import cached
 from spokework.plans.workspace import shared_folder, unique_name
-from spokework.schemas import ddl
 from spokework.sources import folders
 
 
@@ -69,28 +67,6 @@ def append_rows(rows: DataFrame, table: str) -> None:
     rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 
-def quarantine_of(table: str) -> str:
-    """The name of the table that lists the input which a load of ``table`` set aside."""
-    return f"{table}_rejected"
-
-
-def append_or_reject(
-    rows: DataFrame, table: str, columns: Mapping[str, str], origin: Sequence[str]
-) -> None:
-    """Append the rows without a ``reason`` to a table, and list the others in its quarantine.
-
-    The quarantine gets the ``origin`` columns and the reason. Missing tables are created.
-    """
-    spark, quarantine = rows.sparkSession, quarantine_of(table)
-    is_rejected = F.col("reason").isNotNull()
-    with cached(rows):
-        rejected = rows.where(is_rejected).select(*origin, "reason")
-        ensure_table(spark, quarantine, rejected.schema.toNullable().toDDL())
-        ensure_table(spark, table, ddl(columns))
-        append_rows(rejected.hint("rebalance"), quarantine)
-        append_rows(rows.where(~is_rejected).drop("reason"), table)
-
-
 def create_view(spark: SparkSession, view: str, query: str) -> None:
     """Create or replace a named query, which stores no rows."""
     spark.sql(f"CREATE OR REPLACE VIEW {identifier(view)} AS {query}")

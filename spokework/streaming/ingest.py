@@ -32,7 +32,7 @@ def ingest_trips(
     table = Snapshots(spark, folder)
 
     def publish(lines: DataFrame, number: int) -> None:
-        with accepted_and_rejected(lines, csv_format) as (accepted, rejected):
+        with accepted_and_rejected(files.with_line_ids(lines), csv_format) as (accepted, rejected):
             table.write(accepted, number, rejected=rejected)
 
     lines = files.read_lines(spark, inbox, pattern, streaming=True)

@@ -7,13 +7,15 @@ again; the table publishes each batch under its number, so that one is recognise
 and stops, which suits scheduled runs and backfills.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spokework.plans.reuse import cached
+from spokework.plans.sizing import cores
 from spokework.sources.snapshots import Snapshots
 
 ONE_MINUTE = timedelta(minutes=1)
@@ -22,8 +24,6 @@ ONE_MINUTE = timedelta(minutes=1)
 # thousands of shuffle partitions would each write a state file for every batch.
 STATE_PARTITIONS = 4
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def start_batches(
     stream: DataFrame,
@@ -38,7 +38,13 @@ def start_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{freshness.total_seconds():.3f} seconds")
-    return writer.option("checkpointLocation", f"{folder}/progress").start()
+    # Left alone, Spark looks up the new files of a batch with one task for each.
+    spark = stream.sparkSession
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}
+    if output_mode != "append":
+        settings["spark.sql.shuffle.partitions"] = STATE_PARTITIONS
+    with _for_new_streams(spark, settings):
+        return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
 def start_publishing(
@@ -72,10 +78,17 @@ def start_totals(
             if number > table.latest_number():
                 table.write(finish(batch), number)
 
-    settings = totals.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+    return start_batches(totals, table.folder, publish, freshness, output_mode)
+
+
+@contextmanager
+def _for_new_streams(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are put back right after."""
+    usual = {key: spark.conf.get(key) for key in settings}
     try:
-        return start_batches(totals, table.folder, publish, freshness, output_mode)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
+        for key, value in usual.items():
+            spark.conf.set(key, value)

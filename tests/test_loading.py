@@ -10,7 +10,9 @@ from datetime import date
 import pytest
 
 from spokework.loading import queries, trips
+from spokework.loading.headed_csv import load_reviews
 from spokework.loading.stages import unpack_stage
+from spokework.loading.weather import load_weather
 from spokework.loading.weather_summary import summarize_files
 from spokework.schemas import REVIEWS
 from spokework.sources import tables
@@ -88,6 +90,19 @@ def test_files_outside_the_pattern_are_not_opened(spark, database, tmp_path):
     assert loaded[:8] == ("good.csv", 1, 1, None, None, 2, "a|b", None)
 
 
+@pytest.mark.parametrize(
+    ("load", "good", "bad"),
+    [(trips.load_trips, "1", "x"), (load_weather, "{}", "{"), (load_reviews, "RATING\n5", "")],
+)
+def test_a_repeated_load_takes_only_the_new_files(spark, database, tmp_path, load, good, bad):
+    for name in ("first", "second"):
+        (tmp_path / name).write_text(good)
+        (tmp_path / f"bad {name}").write_text(bad)
+        load(spark, str(tmp_path), f"{database}.t")
+    assert_same_rows(spark.table(f"{database}.t").select("file_path"), [("first",), ("second",)])
+    assert not bad or spark.table(f"{database}.t_rejected").count() == 2
+
+
 @pytest.mark.parametrize("marks", [{"delimiter": ""}, {"delimiter": "||"}, {"escape": '"'}])
 def test_a_format_needs_distinct_single_characters(marks):
     with pytest.raises(ValueError):
