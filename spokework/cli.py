@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spokework.documents.indexing import index_uploads
@@ -18,6 +18,7 @@ from spokework.loading.trips import load_trips
 from spokework.loading.weather import load_weather
 from spokework.loading.weather_summary import summarize_files
 from spokework.operators.inference import Model
+from spokework.plans.session import session_builder
 from spokework.sources.files import list_files
 from spokework.streaming.ingest import ingest_trips, ingest_weather
 
@@ -73,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand in the active Spark session, or in a new one."""
     options = vars(_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output", None)
-    spark = SparkSession.builder.appName(f"spokework {job.__name__}").getOrCreate()
+    spark = session_builder(f"spokework {job.__name__}").getOrCreate()
     result = job(spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

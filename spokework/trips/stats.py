@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokework.functions.geo import haversine_km
-from spokework.functions.times import hour_of_day, hour_start, month_start
+from spokework.functions.times import hour_start, month_start
 from spokework.operators.ranking import ranked, top_k
 
 
@@ -37,11 +37,11 @@ def with_distances(trips: DataFrame) -> DataFrame:
 
 def by_start_hour(trips: DataFrame, *aggregates: Column) -> DataFrame:
     """``aggregates`` per ``start_hour``. Trips without a start time form the null hour."""
-    # Two small integers are cheaper to derive and hash than a timestamp, which is built per group.
+    # Day and hour are cheaper to derive and hash than a timestamp. That is built once per group,
+    # and from an aggregate, so that a join's null check on it is not pushed down to every trip.
     day, hour = F.col("starttime").cast("date").alias("day"), F.hour("starttime").alias("hour")
-    totals = trips.groupBy(day, hour).agg(*aggregates)
-    beginning = hour_of_day(F.col("day"), F.col("hour")).alias("start_hour")
-    return totals.select(beginning, "*").drop("day", "hour")
+    beginning = hour_start(F.min("starttime")).alias("start_hour")
+    return trips.groupBy(day, hour).agg(beginning, *aggregates).drop("day", "hour")
 
 
 def hourly_summary(trips: DataFrame, *more: Column) -> DataFrame:

@@ -47,6 +47,7 @@ def test_weather_counts_join_hourly_totals_and_parse_once(plan):
     assert text[text.index("Join") :].count("partial_count") == 2
     assert "ReadSchema: struct<starttime:timestamp_ntz>" in text
     assert text.count("parseJson") == 1
+    assert not re.search("Filter .*starttime", text)
 
 
 def test_one_month_is_read_from_its_own_folder(plan):
