@@ -1,8 +1,9 @@
 """The best ``k`` corpus rows for each of many probes, without a row for every pair.
 
-Probes and corpus are hashed into blocks of bounded size. A *tile* is one block of each: a task
-scores it as a matrix and emits only ``k`` rows per probe, and a top-k window merges the tiles.
-Blocks follow a hash of the key, so no common term, vector or document can overload a task.
+A *tile* is a block of probes and a block of corpus rows, both of bounded size. A task scores it as
+a matrix and emits only ``k`` rows per probe, and a top-k window merges the tiles. Probes that are
+small enough to broadcast form one block, and the corpus stays where it is. Otherwise both sides are
+hashed into blocks by key. Either way no common term, vector or document can overload a task.
 
 An index can narrow the search by putting both sides into *cells*. Only tiles within a cell are
 scored, and a large cell simply has more of them.
@@ -10,6 +11,7 @@ scored, and a large cell simply has more of them.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokework.operators.ranking import top_k_per_group
-from spokework.plans.sizing import cores
+from spokework.plans.sizing import checkpoint_measured, cores, fits_broadcast
 
 # Rows of either side in a tile, and the fewest pairs that are worth a task of their own.
 BLOCK_ROWS = 32_768
@@ -36,45 +38,70 @@ Scores = tuple[np.ndarray, np.ndarray, np.ndarray]
 Scorer = Callable[[pa.Table, pa.Table], Iterator[Scores]]
 
 
-def best_matches(
-    probes: DataFrame,
-    corpus: DataFrame,
-    scorer: Scorer,
-    *,
-    k: int,
-    key: Sequence[str],
-    attributes: Sequence[str],
-    cell_sizes: Sequence[tuple[int, int]],
-) -> DataFrame:
-    """``probe``, ``rank``, key, attributes and ``score`` of each probe's best ``k`` corpus rows.
-
-    Ties go to the lower key. ``cell_sizes`` holds the number of probes and of corpus rows in each
-    cell. With more than one cell, both sides need a ``cell`` column that counts from 0.
+@dataclass(frozen=True)
+class Matcher:
+    """Finds ``probe``, ``rank``, key, attributes and ``score`` of each probe's best corpus rows.
+
+    Probes have a binary ``probe`` id, and corpus rows a unique ``key``, which also breaks ties.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-    returned = [*key, *attributes]
 
-    def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by([(name, "ascending") for name in key])
+    scorer: Scorer
+    k: int
+    key: Sequence[str]
+    attributes: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if self.k < 1:
+            raise ValueError(f"k must be at least 1, not {self.k}")
+
+    def match(self, probes: DataFrame, corpus: DataFrame, corpus_rows: int) -> DataFrame:
+        """The best matches in the whole corpus, which has at most ``corpus_rows`` rows."""
+        probes, size = checkpoint_measured(probes)
+        if not fits_broadcast(size, corpus):
+            return self.match_in_cells(probes, corpus, [(size.rows, corpus_rows)])
+        asking = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
+
+        def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches):
+                yield from self._score_tile(asking.value, block).to_batches()
+
+        return self._merged(corpus.mapInArrow(score_blocks, self._hit_schema(corpus)))
+
+    def match_in_cells(
+        self, probes: DataFrame, corpus: DataFrame, cell_sizes: Sequence[tuple[int, int]]
+    ) -> DataFrame:
+        """The best matches in the cells that a probe has a row for.
+
+        ``cell_sizes`` holds each cell's number of probes and of corpus rows. With more than one
+        cell, both sides need a ``cell`` column that counts from 0.
+        """
+
+        def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            return self._score_tile(asking, offered)
+
+        probe_tiles, corpus_tiles = _tiled(probes, corpus, self.key, cell_sizes)
+        tiles = probe_tiles.groupBy("tile").cogroup(corpus_tiles.groupBy("tile"))
+        return self._merged(tiles.applyInArrow(score_tile, self._hit_schema(corpus)))
+
+    def _score_tile(self, asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by([(name, "ascending") for name in self.key])
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         if len(asking) and len(offered):
-            for part in scorer(asking, offered):
-                found += _best_columns(*part, k)
+            for part in self.scorer(asking, offered):
+                found += _best_columns(*part, self.k)
         asked, matched, scores = map(np.concatenate, zip(*found))
-        hits = offered.select(returned).take(matched).append_column("score", [scores])
+        hits = offered.select([*self.key, *self.attributes]).take(matched)
+        hits = hits.append_column("score", [scores])
         return hits.append_column("probe", asking["probe"].take(asked))
 
-    schema = StructType([corpus.schema[name] for name in returned]).toNullable()
-    probe_tiles, corpus_tiles = _tiled(probes, corpus, key, cell_sizes)
-    candidates = (
-        probe_tiles.groupBy("tile")
-        .cogroup(corpus_tiles.groupBy("tile"))
-        .applyInArrow(score_tile, schema.add("score", "double").add("probe", "binary"))
-    )
-    order = [F.rint(F.col("score") * 10**RANKING_DECIMALS).desc(), *map(F.asc, key)]
-    best = top_k_per_group(candidates, ["probe"], k, *order)
-    return best.select("probe", "rank", *returned, "score")
+    def _hit_schema(self, corpus: DataFrame) -> StructType:
+        returned = corpus.select(*self.key, *self.attributes).schema.toNullable()
+        return returned.add("score", "double").add("probe", "binary")
+
+    def _merged(self, hits: DataFrame) -> DataFrame:
+        order = [F.rint(F.col("score") * 10**RANKING_DECIMALS).desc(), *map(F.asc, self.key)]
+        best = top_k_per_group(hits, ["probe"], self.k, *order)
+        return best.select("probe", "rank", *self.key, *self.attributes, "score")
 
 
 def in_slices(rows: np.ndarray, width: int) -> list[np.ndarray]:
@@ -82,6 +109,18 @@ def in_slices(rows: np.ndarray, width: int) -> list[np.ndarray]:
     return np.array_split(rows, max(1, min(len(rows), len(rows) * width // _MATRIX_CELLS)))
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A partition's batches, gathered into tables of about ``BLOCK_ROWS`` rows."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= BLOCK_ROWS:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def _tiled(
     probes: DataFrame, corpus: DataFrame, key: Sequence[str], cell_sizes: Sequence[tuple[int, int]]
 ) -> tuple[DataFrame, DataFrame]:

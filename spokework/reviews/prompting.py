@@ -51,7 +51,7 @@ def write_review_texts(
     return regroup(replies, reviews, REVIEW_KEY, **texts, errors=errors)
 
 
-def judge_reviews(
+def screen_reviews(
     reviews: DataFrame, condition: str, model: Model, memo_folder: str | None = None
 ) -> DataFrame:
     """Add ``meets_condition``: a model's yes or no to a condition in plain language.

@@ -148,8 +148,8 @@ def filter_reviews_by_instruction(
 ) -> DataFrame:
     """The reviews that a language model finds to meet a condition, or could not decide on."""
     reviews = _reviews(spark, data_dir).select(*REVIEWS)
-    judged = prompting.judge_reviews(reviews, condition, model, memo_folder)
-    return judged.where(F.col("meets_condition") | F.col("error").isNotNull())
+    screened = prompting.screen_reviews(reviews, condition, model, memo_folder)
+    return screened.where(F.col("meets_condition") | F.col("error").isNotNull())
 
 
 def learn_review_category(

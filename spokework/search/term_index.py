@@ -18,7 +18,7 @@ from spokework.documents.chunks import CHUNK_KEY
 from spokework.functions.arrays import term_counts
 from spokework.functions.text import search_terms
 from spokework.operators.lookup import Lookup, once_per_distinct
-from spokework.operators.nearest import Scores, best_matches, in_slices
+from spokework.operators.nearest import Matcher, Scores, in_slices
 from spokework.operators.nesting import regroup, unnest
 from spokework.plans.sizing import checkpoint_counted, spread
 from spokework.sources.snapshots import Snapshots
@@ -70,23 +70,14 @@ class TermIndex:
         ``where`` restricts the chunks before they are ranked.
         """
         entries = self.entries if where is None else self.entries.where(where)
-        held = ["counts.term", "counts.term_count", "norm"]
+        held = entries.select(*CHUNK_KEY, *attributes, "counts.term", "counts.term_count", "norm")
+        matcher = Matcher(_shared_term_scores, k, CHUNK_KEY, attributes)
 
         def hits(probes: DataFrame) -> DataFrame:
             weighted = self.weigh(probes, ["probe"], count_terms(F.col("question")))
             worth = F.transform("terms", lambda term: term["weight"] * term["rarity"])
-            asking, count = checkpoint_counted(
-                weighted.select("probe", "terms.term", worth.alias("worth"))
-            )
-            return best_matches(
-                asking,
-                entries.select(*CHUNK_KEY, *attributes, *held),
-                _shared_term_scores,
-                k=k,
-                key=CHUNK_KEY,
-                attributes=attributes,
-                cell_sizes=[(count, self.chunk_count)],
-            )
+            asking = weighted.select("probe", "terms.term", worth.alias("worth"))
+            return matcher.match(asking, held, self.chunk_count)
 
         asked = questions.select("question_id", "question")
         return once_per_distinct(asked, ["question"], "probe", hits).drop("question")

@@ -23,7 +23,7 @@ from spokework.operators.clustering import (
     settle,
 )
 from spokework.operators.lookup import once_per_distinct
-from spokework.operators.nearest import best_matches, in_slices
+from spokework.operators.nearest import Matcher, in_slices
 from spokework.plans.sizing import checkpoint_counted
 from spokework.plans.workspace import checkpoint
 from spokework.search.vectors import (
@@ -93,15 +93,9 @@ class VectorIndex:
             cells = _likely_cells(self._centres, self._sizes, k, coverage, fewest_cells)
             probing = checkpoint(probes.withColumn("cell", F.explode_outer(cells)))
             asked = dict(probing.groupBy("cell").count().collect())
-            return best_matches(
-                probing,
-                self._chunks.where(f"cell IN ({', '.join(map(str, [-1, *asked]))})"),
-                cosine_scores,
-                k=k,
-                key=CHUNK_KEY,
-                attributes=(),
-                cell_sizes=[(asked.get(cell, 0), int(n)) for cell, n in enumerate(self._sizes)],
-            )
+            probed = self._chunks.where(f"cell IN ({', '.join(map(str, [-1, *asked]))})")
+            sizes = [(asked.get(cell, 0), int(size)) for cell, size in enumerate(self._sizes)]
+            return Matcher(cosine_scores, k, CHUNK_KEY).match_in_cells(probing, probed, sizes)
 
         usable = searchable_questions(questions, self._centres.shape[1])
         asked = usable.select("question_id", "embedding")

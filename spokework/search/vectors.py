@@ -14,7 +14,7 @@ from spokework.functions.text import has_text
 from spokework.operators.clustering import as_matrix
 from spokework.operators.inference import Model, call_model
 from spokework.operators.lookup import once_per_distinct
-from spokework.operators.nearest import Scores, best_matches, in_slices
+from spokework.operators.nearest import Matcher, Scores, in_slices
 from spokework.plans.sizing import checkpoint_counted
 
 DIMENSIONS = 64
@@ -80,16 +80,8 @@ class VectorCorpus:
             chunks = chunks.withColumn("scope", F.col(match[1]))
 
         def hits(probes: DataFrame) -> DataFrame:
-            probes, count = checkpoint_counted(probes)
-            return best_matches(
-                probes,
-                chunks,
-                cosine_scores,
-                k=k,
-                key=CHUNK_KEY,
-                attributes=self._attributes,
-                cell_sizes=[(count, self._count)],
-            )
+            matcher = Matcher(cosine_scores, k, CHUNK_KEY, self._attributes)
+            return matcher.match(probes, chunks, self._count)
 
         asked = asked.select("question_id", *inputs)
         return once_per_distinct(asked, inputs, "probe", hits).drop(*inputs)

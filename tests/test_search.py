@@ -14,9 +14,9 @@ from spokework.operators.inference import Model
 from spokework.search import answers, duckdb_sql, queries
 from spokework.search.latent import LatentSpace
 from spokework.search.term_index import StoredTermIndex, build_index, count_terms
-from spokework.search.vectors import VectorCorpus
+from spokework.search.vectors import VectorCorpus, cosine_scores
 from spokework.sources.snapshots import Snapshots
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, setting
 
 NOON = datetime(2019, 4, 1, 12)
 
@@ -53,15 +53,27 @@ def test_many_tiles_give_the_same_hits(spark, data_dir, duck, monkeypatch, name)
     assert_matches_sql(hits, duck, getattr(duckdb_sql, name.upper()))
 
 
-def test_ties_among_many_copies_go_to_the_lowest_keys(spark, monkeypatch):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "shuffled"])
+def test_ties_among_many_copies_go_to_the_lowest_keys(spark, monkeypatch, threshold):
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 100)
-    copies = frame(spark, "terms_chunks", _chunks(embeddings=[[0.3, 0.7]] * 900))
-    corpus = VectorCorpus(copies, dimensions=2)
+    copies = frame(spark, "terms_chunks", _chunks(embeddings=[[0.3, 0.7]] * 900)[::-1])
+    corpus = VectorCorpus(copies.repartition(2), dimensions=2)
     question = frame(spark, "questions", [{"question_id": 1, "question": "q", "embedding": [1, 2]}])
-    hits = corpus.search(question, k=3).select("rank", "chunk_index")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "70"),
+    ):
+        hits = corpus.search(question, k=3).select("rank", "chunk_index")
     assert_same_rows(hits, [(1, 0), (2, 1), (3, 2)])
 
 
+def test_few_questions_are_answered_without_shuffling_the_corpus(spark):
+    probes = spark.sql("SELECT X'01' AS probe, array(1F) AS embedding")
+    corpus = spark.range(100).selectExpr("id", "array(1F) AS embedding")
+    plan = plan_of(nearest.Matcher(cosine_scores, 1, ["id"]).match(probes, corpus, 100))
+    assert "Exchange" not in plan[plan.index("MapInArrow") :]
+
+
 def test_term_search_filters_before_it_ranks(spark):
     index = build_index(frame(spark, "terms_chunks", _chunks(["lock", "lock and key", "bell"])))
     question = frame(spark, "questions", [{"question_id": 1, "question": "lock"}])
