@@ -65,32 +65,37 @@ def revert(
     return newest + 1
 
 
-def describe_versions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per version: its statement and time, its change counts, and the ``live_rows`` after it."""
+def count_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per version: its inserts, updates and deletes, the table's ``growth`` and ``live_rows``.
+
+    Repeated changes are dropped first, so neither window holds more than a row per version.
+    """
     was_live = F.lag(feeds.is_live(), 1, False).over(Window.partitionBy(*key).orderBy("version"))
     counts = {"inserts": "I", "updates": "U", "deletes": "D"}
-    versions = (
-        changes.select(*key, *_BOOKKEEPING)
+    return (
+        changes.select(*key, "version", "op")
         .distinct()
         .withColumn("growth", feeds.is_live().cast("int") - was_live.cast("int"))
         .groupBy("version")
         .agg(
-            F.min("statement_id").alias("statement_id"),
-            F.min("changed_at").alias("changed_at"),
             *(F.count_if(F.col("op") == op).alias(name) for name, op in counts.items()),
             F.sum("growth").alias("growth"),
         )
+        .withColumn("live_rows", F.sum("growth").over(Window.orderBy("version")))
     )
-    live = F.sum("growth").over(Window.orderBy("version"))
-    return versions.withColumn("live_rows", live).drop("growth")
+
+
+def describe_versions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``count_changes`` with each version's ``statement_id`` and ``changed_at``."""
+    labels = ["statement_id", "changed_at"]
+    statements = changes.select("version", *labels).distinct().groupBy("version")
+    first = statements.agg(*(F.min(name).alias(name) for name in labels))
+    return first.join(count_changes(changes, key), "version")
 
 
 def last_drop(changes: DataFrame, key: Sequence[str]) -> int | None:
     """The latest version that deleted all of the rows that were live, if there is one."""
-    moves = feeds.row_moves(changes.select(*key, "version", "op"), key)
-    growth = moves.groupBy("version").agg(F.sum("weight").alias("growth"))
-    sizes = growth.withColumn("live_rows", F.sum("growth").over(Window.orderBy("version")))
-    drops = sizes.where((F.col("live_rows") == 0) & (F.col("growth") < 0))
+    drops = count_changes(changes, key).where((F.col("live_rows") == 0) & (F.col("growth") < 0))
     return drops.agg(F.max("version")).first()[0]
 
 

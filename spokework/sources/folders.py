@@ -1,6 +1,7 @@
 """Small operations on folders, through the file systems and credentials that Spark itself uses."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +31,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in ``folder`` that match a glob pattern."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def last_to_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths in ``folder`` that match a glob pattern, in falling order and fetched on demand."""
     literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
     file_system, hadoop_path = _resolve(spark, f"{literal}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
+    for status in reversed(file_system.globStatus(hadoop_path) or []):
+        yield status.getPath().toString()
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:

@@ -32,13 +32,11 @@ class Snapshots:
 
     def published(self) -> dict[int, str]:
         """The folder of every published result by its number, in rising order."""
-        markers = folders.glob(self.spark, self.folder, f"[0-9]*_*/{_MARKER}")
-        paths = sorted(marker.removesuffix(f"/{_MARKER}") for marker in markers)
-        return {int(path.rpartition("/")[2].partition("_")[0]): path for path in paths}
+        return dict(sorted(self._newest_first()))
 
     def latest_number(self) -> int:
         """The number of the newest result, or -1 if there is none."""
-        return max(self.published(), default=-1)
+        return next((number for number, _ in self._newest_first()), -1)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -46,7 +44,9 @@ class Snapshots:
 
     def latest_path(self) -> str:
         """The folder of the newest result."""
-        return self._paths()[-1]
+        for _, path in self._newest_first():
+            return path
+        raise FileNotFoundError(f"nothing has been published in {self.folder}")
 
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[str]:
@@ -70,10 +70,10 @@ class Snapshots:
 
     def read_all(self, name: str = _MAIN_TABLE) -> DataFrame:
         """A table across all results, for jobs whose every run adds to those before."""
-        return self.spark.read.parquet(*(f"{path}/{name}" for path in self._paths()))
+        paths = self.published().values() or [self.latest_path()]
+        return self.spark.read.parquet(*(f"{path}/{name}" for path in paths))
 
-    def _paths(self) -> list[str]:
-        paths = list(self.published().values())
-        if not paths:
-            raise FileNotFoundError(f"nothing has been published in {self.folder}")
-        return paths
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        for path in folders.last_to_first(self.spark, self.folder, "[0-9]*_*"):
+            if folders.exists(self.spark, f"{path}/{_MARKER}"):
+                yield int(path.rpartition("/")[2].partition("_")[0]), path

@@ -33,9 +33,10 @@ class RowDeliveries:
 
     def deliver(self, number: int) -> None:
         """Let one delivery arrive. One without rows is an empty file, so the job still runs."""
+        waiting = f"{self._folder}/waiting/delivery={number}"
         target = f"{self._folder}/inbox/{number}"
-        if waiting := folders.glob(self._spark, f"{self._folder}/waiting", f"delivery={number}"):
-            folders.move(self._spark, waiting[0], target)
+        if folders.exists(self._spark, waiting):
+            folders.move(self._spark, waiting, target)
         else:
             self._rows.limit(0).write.parquet(target)
 

@@ -7,6 +7,7 @@ again; the table publishes each batch under its number, so that one is recognise
 and stops, which suits scheduled runs and backfills.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
@@ -24,6 +25,8 @@ ONE_MINUTE = timedelta(minutes=1)
 # thousands of shuffle partitions would each write a state file for every batch.
 STATE_PARTITIONS = 4
 
+_STARTING = threading.Lock()
+
 
 def start_batches(
     stream: DataFrame,
@@ -84,11 +87,12 @@ def start_totals(
 @contextmanager
 def _for_new_streams(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are put back right after."""
-    usual = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in usual.items():
-            spark.conf.set(key, value)
+    with _STARTING:
+        usual = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in usual.items():
+                spark.conf.set(key, value)

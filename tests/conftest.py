@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from spokework.plans.session import session_builder
 from spokework.schemas import INPUT_TABLES
 from spokework.sources import tables
 from tests.awkward_rows import AWKWARD_ROWS
@@ -18,7 +19,8 @@ from tests.support import setting, write_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         # A zone with daylight saving, which no result may depend on.

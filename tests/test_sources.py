@@ -58,6 +58,15 @@ def test_a_failed_publication_leaves_the_last_result(spark, tmp_path):
     assert_same_rows(snapshots.read_all(), [(0,), (1,)])
 
 
+def test_results_are_ordered_by_number_and_not_by_when_they_were_made(spark, tmp_path):
+    snapshots = Snapshots(spark, f"{tmp_path}/[odd] name")
+    for number in (9, 100, 2, 11):
+        with snapshots.publishing(number):
+            pass
+    assert snapshots.latest_number() == 100
+    assert list(snapshots.published()) == [2, 9, 11, 100]
+
+
 def test_omitted_columns_take_their_default_also_after_truncating(spark, database):
     table = f"{database}.t"
     tables.create_table(spark, table, "id bigint, note string, kind string DEFAULT 'plain'")
