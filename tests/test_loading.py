@@ -95,6 +95,7 @@ def test_files_outside_the_pattern_are_not_opened(spark, database, tmp_path):
     [(trips.load_trips, "1", "x"), (load_weather, "{}", "{"), (load_reviews, "RATING\n5", "")],
 )
 def test_a_repeated_load_takes_only_the_new_files(spark, database, tmp_path, load, good, bad):
+    # Made up for the test: each load meets one good file and one that gives no rows.
     for name in ("first", "second"):
         (tmp_path / name).write_text(good)
         (tmp_path / f"bad {name}").write_text(bad)

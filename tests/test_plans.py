@@ -5,6 +5,11 @@ import re
 import pytest
 
 from spokework.cli import all_queries
+from spokework.loading.trips import TRIP_FORMAT
+from spokework.plans import sizing
+from spokework.plans.workspace import checkpoint
+from spokework.schemas import TRIPS
+from spokework.sources.delimited import parse_lines
 from tests.support import plan_of, setting
 
 
@@ -63,3 +68,32 @@ def test_bound_values_reach_the_scan(plan):
 def test_long_sessions_are_cut_before_the_shuffle(plan):
     below_shuffle = plan("latest_update_statement").partition("Exchange")[2]
     assert re.search(r"WindowGroupLimit .* 5, Partial", below_shuffle)
+
+
+def test_only_a_modest_input_is_spread(spark):
+    assert "Exchange" in plan_of(sizing.spread(spark.range(1_000)))
+    assert "Exchange" not in plan_of(sizing.spread(spark.range(10**13)))
+
+
+def test_tasks_follow_the_real_size_of_a_checkpoint(spark):
+    few_of_many = spark.range(10**6).join(spark.range(10**6), "id").where("id < 5")
+    with setting(spark, "spark.sql.shuffle.partitions", "5000"):
+        assert sizing.task_count(spark.range(10**13)) == 5_000
+        assert sizing.task_count(checkpoint(few_of_many)) == sizing.cores(spark)
+
+
+def test_a_larger_broadcast_must_pay_off_and_has_a_ceiling(spark):
+    small, huge = spark.range(1_000), spark.range(10**13)
+    table = sizing.Size(rows=10**6, bytes=100 * 1024 * 1024)
+    assert sizing.fits_broadcast(table, huge)
+    assert not sizing.fits_broadcast(table, small)
+    assert not sizing.fits_broadcast(table._replace(bytes=sizing.LARGEST_BROADCAST + 1), huge)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert not sizing.fits_broadcast(table, huge)
+
+
+def test_generated_code_for_parsing_trips_is_short_enough_to_be_compiled(spark):
+    lines = spark.range(1).selectExpr("string(id) AS line")
+    parsed = parse_lines(lines, TRIPS, TRIP_FORMAT)
+    code = spark._jvm.PythonSQLUtils.explainString(parsed._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000

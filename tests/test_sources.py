@@ -95,6 +95,7 @@ def test_a_managed_table_is_never_replaced(spark, database):
 
 
 def test_bound_values_stay_values(spark):
+    # Made up for the test: text that would change the statement if it were pasted in.
     values = ["x' OR '1'='1 %_", datetime(2019, 3, 10, 2, 30)]
     assert_same_rows(tables.run_sql(spark, "SELECT ?, ?", values), [values])
 
