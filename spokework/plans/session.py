@@ -1,5 +1,8 @@
 """Session settings that suit these jobs. No result depends on any of them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,3 +18,14 @@ SETTINGS = {
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with the ``SETTINGS``, which take effect only in a session that it starts."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the actions inside the block."""
+    usual = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokework.sources import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,6 +34,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a ``new_folder`` for the block, and remove that folder again afterwards."""
+    folder = new_folder(spark, purpose)
+    file_system, path = folders.resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def unique_name(prefix: str) -> str:
     """``prefix`` with a random suffix, fit for a folder or a database."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"

@@ -8,49 +8,50 @@ from pyspark.sql import SparkSession
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as Spark reports it: absolute and with its scheme."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     file_system.mkdirs(hadoop_path)
 
 
 def make_empty_file(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     file_system.create(hadoop_path, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that does not exist."""
-    file_system, hadoop_path = _resolve(spark, source)
-    if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):
+    file_system, hadoop_path = resolve(spark, source)
+    if not file_system.rename(hadoop_path, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def last_to_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths in ``folder`` that match a glob pattern, in falling order and fetched on demand."""
     literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    file_system, hadoop_path = _resolve(spark, f"{literal}/{pattern}")
+    file_system, hadoop_path = resolve(spark, f"{literal}/{pattern}")
     for status in reversed(file_system.globStatus(hadoop_path) or []):
         yield status.getPath().toString()
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
