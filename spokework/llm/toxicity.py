@@ -3,7 +3,8 @@
 Nobody has to mark texts as harmless. Unlabelled text is a mixture, with a known share of toxic
 text, so the loss on harmless text is the loss on the mixture less that share of the loss on toxic
 text. A flexible model can drive this estimate below zero by memorising, so it is kept non-negative
-(Kiryo and others, "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
+(Kiryo and others, "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017). The
+loss is the sigmoid, which is bounded, so a chance excess of confirmed texts does little harm.
 
 The model is linear in *cues*: hashed words and beginnings of words that are clearly more common in
 the confirmed texts than in the corpus. A document shrinks to the few cues it has, and documents
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokework.llm import ragged
-from spokework.llm.logistic import sigmoid, softplus
+from spokework.llm.logistic import sigmoid
 from spokework.llm.scratch import id_and_text, scratch, settled, spread
 from spokework.llm.words import Words, combine
 
@@ -43,14 +44,15 @@ class Training:
     """How a model is fitted.
 
     A term is a cue if the log-likelihood ratio of its excess in the confirmed texts is at least
-    ``evidence``, and at least the share ``purity`` of the texts with it seem to be toxic.
+    ``evidence``, and at least the share ``purity`` of the texts with it seem to be toxic. The ``ridge``
+    penalty is measured in the loss of one confirmed text.
     """
 
-    evidence: float = 6.0
+    evidence: float = 5.0
     purity: float = 0.5
     steps: int = 30
     learning_rate: float = 0.7
-    ridge: float = 1e-5
+    ridge: float = 0.03
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ def fit_toxicity(
         cues = _choose_cues(confirmed, unlabelled, sizes, prior, training)
         patterns = store(_patterns(confirmed, cues, True).union(_patterns(unlabelled, cues, False)))
         start = np.append(np.zeros(len(cues)), bias)
-        fitted = _minimise_risk(patterns, start, prior / sizes[0], 1 / sizes[1], training)
+        fitted = _minimise_risk(patterns, start, sizes, prior, training)
     return ToxicityModel(cues, fitted[:-1], float(fitted[-1]))
 
 
@@ -124,16 +126,15 @@ def fit_from_labels(
         return fit_toxicity(confirmed, docs, prior, training)
 
 
-def risk_gradient(
-    toxic_as_toxic: np.ndarray, toxic_as_harmless: np.ndarray, all_as_harmless: np.ndarray
-) -> np.ndarray:
-    """The gradient of the non-negative risk.
+def risk_gradient(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """The gradient to descend for the non-negative risk.
 
-    Each argument is a gradient followed by its loss, weighted by the share of the corpus that it
-    stands for. Where the estimated loss on harmless text is negative, it counts as 0.
+    Each array is the gradient of a set's mean score, followed by that mean. Where the estimated
+    loss on harmless text is negative, the step does nothing but bring it back up.
     """
-    harmless = all_as_harmless - toxic_as_harmless
-    return (toxic_as_toxic + harmless * (harmless[-1] >= 0))[:-1]
+    harmless = unlabelled - prior * confirmed
+    toxic = -prior * confirmed
+    return (toxic + harmless if harmless[-1] >= 0 else -harmless)[:-1]
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -216,16 +217,16 @@ def _patterns(texts: DataFrame, cues: np.ndarray, confirmed: bool) -> DataFrame:
 def _minimise_risk(
     patterns: DataFrame,
     weights: np.ndarray,
-    per_confirmed: float,
-    per_unlabelled: float,
+    sizes: tuple[int, int],
+    prior: float,
     training: Training,
 ) -> np.ndarray:
     """Full-batch Adam steps from ``weights``, of which the last is the bias."""
-    shares = np.array([[per_confirmed], [per_confirmed], [per_unlabelled]])
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.steps + 1):
-        gradient = risk_gradient(*_loss_sums(patterns, weights) * shares)
-        gradient[:-1] += training.ridge * weights[:-1]
+        confirmed, unlabelled = _score_sums(patterns, weights)
+        gradient = risk_gradient(confirmed / sizes[0], unlabelled / sizes[1], prior)
+        gradient[:-1] += training.ridge * prior / sizes[0] * weights[:-1]
         momentum += (gradient - momentum) * 0.5
         energy += (gradient**2 - energy) * 0.2
         direction = momentum / (1 - 0.5**step) / (np.sqrt(energy / (1 - 0.8**step)) + 1e-12)
@@ -235,29 +236,28 @@ def _minimise_risk(
     return weights
 
 
-def _loss_sums(patterns: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """The three arguments of ``risk_gradient`` as plain sums over all texts."""
+def _score_sums(patterns: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The two arrays for ``risk_gradient``, as sums over all texts instead of means."""
     width = len(weights) + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((3, width), np.int64)
+        totals = np.zeros((2, width), np.int64)
         for batch in batches:
             cues, offsets = ragged.from_lists(batch["cues"])
             rows = ragged.owners(np.diff(offsets))
-            margins = weights[-1] + np.bincount(rows, weights[cues], len(batch))
+            scores = sigmoid(weights[-1] + np.bincount(rows, weights[cues], len(batch)))
             confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)
-            cases = (confirmed, -1), (confirmed, 1), (~confirmed, 1)
-            for total, (member, sign) in zip(totals, cases):
+            for total, member in zip(totals, (confirmed, ~confirmed)):
                 copies = batch["count"].to_numpy() * member
-                slopes = sign * copies * _in_units(sigmoid(sign * margins))
+                slopes = copies * _in_units(scores * (1 - scores))
                 np.add.at(total, cues, slopes[rows])
-                total[-2:] += slopes.sum(), copies @ _in_units(softplus(sign * margins))
+                total[-2:] += slopes.sum(), copies @ _in_units(scores)
         places = np.flatnonzero(totals)
         yield pa.record_batch({"place": places, "total": totals.ravel()[places]})
 
     found = patterns.mapInArrow(add_up, "place long, total long").groupBy("place").sum("total")
     places, totals = (column.to_numpy() for column in found.toArrow().columns)
-    return np.bincount(places, totals * _UNIT, 3 * width).reshape(3, width)
+    return np.bincount(places, totals * _UNIT, 2 * width).reshape(2, width)
 
 
 def _in_units(values: np.ndarray) -> np.ndarray:
