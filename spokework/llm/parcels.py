@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from spokework.llm.ragged import from_lists, run_offsets, to_lists
 
@@ -38,9 +38,15 @@ class Exchange:
         self, parcels: DataFrame, solve: Callable[[Records], pa.Table], schema: str
     ) -> DataFrame:
         """The rows that ``solve`` makes from the records of each bucket."""
+        usual = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        def by_route(rows: DataFrame) -> GroupedData:
+            # Routes are equally large, so dealing them out in turn is more even than hashing them.
+            return rows.repartitionById(min(self.buckets, usual), "route").groupBy("route")
+
         for span in self._spans()[1:]:
-            parcels = parcels.groupBy("route").applyInArrow(_forward(span), parcels.schema)
-        return parcels.groupBy("route").applyInArrow(lambda group: solve(_unwrap(group)), schema)
+            parcels = by_route(parcels).applyInArrow(_forward(span), parcels.schema)
+        return by_route(parcels).applyInArrow(lambda group: solve(_unwrap(group)), schema)
 
     def _spans(self) -> list[int]:
         """After each hop, a record's route lies among this many neighbours of its bucket."""

@@ -38,7 +38,9 @@ BUCKET_BYTES = 4 * 1024 * 1024
 # A record is an entry of the index, a question to it, or an answer that its batch already knows.
 _REFERENCE, _PROBE, _KNOWN = range(3)
 
-_PARCELS = "route int, bucket array<int>, kind array<tinyint>, doc_id array<long>"
+_ADDRESS = "route int, bucket array<int>, doc_id array<long>"
+_PROBES = f"{_ADDRESS}, key array<int>, kind array<tinyint>"
+_EXTENSIONS = f"{_ADDRESS}, key array<long>, check array<long>, kind array<tinyint>"
 _RESULT = (
     "doc_id long, n_words long, n_removed long, "
     "removed_spans array<struct<start: long, end: long>>, text string"
@@ -69,12 +71,11 @@ def remove_repeats(
     texts = spread(id_and_text(docs).where(F.col("doc_id").isNotNull()))
 
     with scratch(docs.sparkSession) as store:
-        probes = texts.mapInArrow(steps.probe, f"{_PARCELS}, key array<int>")
+        probes = texts.mapInArrow(steps.probe, _PROBES)
         hits = store(steps.answers(probes, "int", tell_references=True))
         # A task that runs again must form the same batches, so the order is fixed.
         anchored = texts.join(hits, "doc_id").sortWithinPartitions("doc_id")
-        fields = f"{_PARCELS}, key array<long>, check array<long>"
-        extensions = anchored.mapInArrow(steps.extend, fields)
+        extensions = anchored.mapInArrow(steps.extend, _EXTENSIONS)
         repeats = stored(steps.answers(extensions, "long", tell_references=False))
 
     others = docs.drop("doc_id", "text", "n_words", "n_removed", "removed_spans").columns
@@ -99,12 +100,15 @@ class _Steps:
 
     def answers(self, parcels: DataFrame, key_type: str, *, tell_references: bool) -> DataFrame:
         """For each document with a match, the ``keys`` that matched."""
-        found = self.exchange.receive(
-            parcels,
-            lambda records: _match(records, tell_references),
-            f"doc_id long, keys array<{key_type}>",
-        )
-        return found.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+
+        def reply(records: Records) -> pa.Table:
+            found = _match(records, tell_references)
+            buckets = self.exchange.bucket_of(combine(found["doc_id"], 1))
+            return pa.table(self.exchange.send({"bucket": buckets, **found}))
+
+        keys = f"array<{key_type}>"
+        replies = self.exchange.receive(parcels, reply, f"{_ADDRESS}, key {keys}")
+        return self.exchange.receive(replies, _by_document, f"doc_id long, keys {keys}")
 
     def probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each block to the index and each rolling window to probe it."""
@@ -180,9 +184,11 @@ class _Steps:
         """The records at three sets of positions. Known ones go by document, not by key."""
 
         def records(kind: int, at: np.ndarray, routing: np.ndarray) -> Records:
-            kinds = np.full(len(at), kind, np.int8)
-            head = {"bucket": self.exchange.bucket_of(routing), "kind": kinds}
-            return head | {name: values[at] for name, values in fields.items()}
+            return {
+                "bucket": self.exchange.bucket_of(routing),
+                **{name: values[at] for name, values in fields.items()},
+                "kind": np.full(len(at), kind, np.int8),
+            }
 
         return self.exchange.send(
             concatenated(
@@ -213,10 +219,10 @@ class _Classes:
         return np.sort(np.maximum.reduceat(candidates, self.starts))
 
 
-def _match(records: Records, tell_references: bool) -> pa.Table:
-    """The keys of a bucket that have an earlier reference, by document.
+def _match(records: Records, tell_references: bool) -> Records:
+    """``doc_id`` and ``key`` of the records of a bucket that have an earlier reference.
 
-    With ``tell_references``, also the keys of the references that a later document matched.
+    With ``tell_references``, also those of the references that a later document matched.
     """
     order = np.argsort(records["key"])
     ids, kinds = records["doc_id"][order], records["kind"][order]
@@ -229,11 +235,15 @@ def _match(records: Records, tell_references: bool) -> pa.Table:
     matched = (kinds == _KNOWN) | (ids > np.repeat(earliest, sizes))
     if tell_references:
         matched |= is_reference & (ids < np.repeat(np.maximum.reduceat(ids, starts), sizes))
+    return {"doc_id": ids[matched], "key": keys[0][matched]}
+
 
-    by_document = np.flatnonzero(matched)[np.argsort(ids[matched])]
-    documents = ragged.run_offsets(ids[by_document])
-    lists = ragged.to_lists(keys[0][by_document], documents)
-    return pa.table({"doc_id": ids[by_document[documents[:-1]]], "keys": lists})
+def _by_document(records: Records) -> pa.Table:
+    order = np.argsort(records["doc_id"])
+    ids = records["doc_id"][order]
+    offsets = ragged.run_offsets(ids)
+    keys = ragged.to_lists(records["key"][order], offsets)
+    return pa.table({"doc_id": ids[offsets[:-1]], "keys": keys})
 
 
 def _listed(words: Words, width: int, keys: np.ndarray, lists: pa.Array) -> np.ndarray:
