@@ -12,6 +12,10 @@ from spokework.sources import folders
 
 # Compressed input per task, for work that costs much more than reading the row.
 TASK_BYTES = 32 * 1024 * 1024
+LARGEST_TASK_BYTES = 1024 * 1024 * 1024
+
+# What Spark reports as the size of a source that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
 
 # The most that is ever broadcast beyond the session's own threshold.
 LARGEST_BROADCAST = 256 * 1024 * 1024
@@ -57,10 +61,13 @@ def fits_broadcast(size: Size, rows: DataFrame) -> bool:
 
 
 def task_count(rows: DataFrame) -> int:
-    """Partitions for heavy work on ``rows``: one per core at least, more as the input grows."""
-    spark = rows.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(cores(spark), min(most, input_bytes(rows) // TASK_BYTES))
+    """Partitions for heavy work on ``rows``: one per core at least, more as the input grows.
+
+    They exceed the session's shuffle partitions only to keep within ``LARGEST_TASK_BYTES``.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
+    return max(cores(spark), usual, size // LARGEST_TASK_BYTES if size < _UNKNOWN_BYTES else 0)
 
 
 def partition_by(rows: DataFrame, *keys: str) -> DataFrame:

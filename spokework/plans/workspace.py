@@ -4,9 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from spokework.plans.session import setting
 from spokework.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,6 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spokework-")
+    if not context.master.startswith("local"):
+        _check_shared(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -55,3 +62,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@cache
+def _check_shared(spark: SparkSession, folder: str) -> None:
+    """On a mounted file system, have tasks on all cores read a file that this process wrote."""
+    if (urlsplit(folder).scheme or urlsplit(folders.qualified(spark, folder)).scheme) != "file":
+        return
+    probe = f"{folder}/{unique_name('probe')}"
+    folders.write_text(spark, probe, "\n" * spark.sparkContext.defaultParallelism)
+    try:
+        with setting(spark, "spark.sql.files.maxPartitionBytes", "1"):
+            spark.read.text(probe).count()
+    except (PySparkException, Py4JJavaError) as failure:
+        raise RuntimeError(f"{folder} is not mounted on every executor") from failure

@@ -1,7 +1,6 @@
 """Small operations on folders, through the file systems and credentials that Spark itself uses."""
 
-import re
-from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +17,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def make_empty_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist."""
     file_system, hadoop_path = resolve(spark, path)
-    file_system.create(hadoop_path, False).close()
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -37,12 +44,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def last_to_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The paths in ``folder`` that match a glob pattern, in falling order and fetched on demand."""
-    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    file_system, hadoop_path = resolve(spark, f"{literal}/{pattern}")
-    for status in reversed(file_system.globStatus(hadoop_path) or []):
-        yield status.getPath().toString()
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's own entries in order; none if it does not exist."""
+    file_system, hadoop_path = resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    statuses = file_system.listStatus(hadoop_path)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(path.rpartition("/")[2] for path in fetch_paths(spark, paths))
+
+
+def fetch_paths(spark: SparkSession, java_array) -> list[str]:
+    """A Java array of paths, taken from the JVM in one call instead of one for each."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
@@ -53,5 +68,5 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -55,7 +55,7 @@ class FileDeliveries:
     def deliver(self, number: int) -> None:
         """Let one delivery arrive. Without any files it is an empty one, so the job still runs."""
         if self._cut_offs is None:
-            folders.make_empty_file(self._staged.sparkSession, f"{self.inbox}/empty-{number}")
+            folders.write_text(self._staged.sparkSession, f"{self.inbox}/empty-{number}", "")
             return
         due = self._staged
         if number < self.count - 1:
