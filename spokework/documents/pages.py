@@ -69,15 +69,24 @@ def load_pages(documents: DataFrame, table: str) -> None:
 def flatten_parser_results(results: DataFrame) -> DataFrame:
     """One row per element of the ``pages`` in each JSON ``content``, or one with a ``reason``.
 
-    A result that comes wrapped in a JSON string is unwrapped once.
+    A result that comes wrapped in a JSON string is unwrapped once. Each page becomes a variant by
+    itself. Compute the result within ``variants.last_key_wins``.
     """
-    parsed = with_column_once(results, "sent", F.expr(variants.parse_whole_json("content")))
-    parsed = with_column_once(parsed, "result", F.expr(variants.unwrap_json("sent")))
-    documents = parsed.selectExpr(
+    sent = with_column_once(results, "sent", F.expr(variants.unquoted_json("content")))
+
+    def part(fields: str) -> str:
+        parsed = variants.parse_fields("sent", fields)
+        return f"if({variants.is_whole_json('sent')}, {parsed}, NULL)"
+
+    documents = with_column_once(
+        sent, "result", F.expr(part("metadata variant, pages array<variant>"))
+    ).selectExpr(
         "file_path",
-        "nvl2(result, 'no pages', 'malformed JSON') AS failure",
-        f"{variants.field('result', 'metadata.pageCount', 'int')} AS page_count",
-        f"{variants.elements('result', '$.pages')} AS pages",
+        f"""CASE WHEN sent IS NULL THEN 'malformed JSON'
+                 WHEN result.pages IS NULL AND size({part("pages array<string>")}.pages) > 0
+                 THEN '{variants.BEYOND_VARIANT}' ELSE 'no pages' END AS failure""",
+        f"{variants.field('result.metadata', 'pageCount', 'int')} AS page_count",
+        "result.pages",
     )
     pages = documents.selectExpr("*", "posexplode_outer(pages) AS (array_position, page)")
     return pages.selectExpr(
@@ -93,4 +102,5 @@ def flatten_parser_results(results: DataFrame) -> DataFrame:
 def load_parser_results(results: DataFrame, table: str) -> None:
     """Append a parser's pages to a table; list files without pages in ``<table>_rejected``."""
     pages = flatten_parser_results(results)
-    append_or_reject(pages, table, PARSED_PAGE_COLUMNS, origin=["file_path"])
+    with variants.last_key_wins(results.sparkSession):
+        append_or_reject(pages, table, PARSED_PAGE_COLUMNS, origin=["file_path"])

@@ -1,4 +1,7 @@
-"""The folder of uploaded documents, where each lies at ``<doc_id>/<file_name>``."""
+"""The folder of uploaded documents, where each has the path ``<doc_id>/<file_name>``.
+
+A ``%`` or ``/`` in the id is written as ``%25`` or ``%2F``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +15,17 @@ _ZIP_SIGNATURE = bytes.fromhex("50 4B 03 04")
 
 def upload_documents(documents: DataFrame, folder: str) -> None:
     """Write rows of ``doc_id``, ``file_name``, ``modified_at`` and ``content`` into the folder."""
-    located = documents.withColumn("file_path", F.concat_ws("/", "doc_id", "file_name"))
-    files.write_files(located, folder, compress=False)
+    subfolder = F.expr("replace(replace(doc_id, '%', '%25'), '/', '%2F')")
+    located = documents.withColumn("file_path", F.concat_ws("/", subfolder, "file_name"))
+    files.write_files(located, folder, compress=False, buckets=1024)
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """``doc_id``, ``file_name`` and ``content`` of the uploads whose path matches ``pattern``."""
-    parts = F.split("file_path", "/", 2)
-    return files.read_binary_files(spark, folder, pattern).select(
-        parts[0].alias("doc_id"), F.element_at(parts, -1).alias("file_name"), "content"
+    return files.read_binary_files(spark, folder, pattern).selectExpr(
+        "replace(replace(substring_index(file_path, '/', 1), '%2F', '/'), '%25', '%') AS doc_id",
+        "substr(file_path, instr(file_path, '/') + 1) AS file_name",
+        "content",
     )
 
 

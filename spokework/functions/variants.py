@@ -1,20 +1,48 @@
-"""Reading JSON through Spark's variant type. The functions take and return SQL text."""
+"""Reading JSON through Spark's variant type. The functions take and return SQL text.
+
+Spark's parsers stop after the first value and ignore the rest, so they would pass the first line of
+a file off as the whole file. A text is therefore parsed as the first of two array elements, which
+shows whether anything follows it.
+"""
+
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
+
+from pyspark.sql import SparkSession
 
 from spokework.functions.conversions import from_json_text
+from spokework.functions.quoting import backticked
+from spokework.plans.session import setting
+
+BEYOND_VARIANT = "well-formed JSON, but a value is more than a variant can hold"
 
 _END_MARK = "end of the JSON text"
 
+# Standard JSON only, and of any length.
+_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'maxStringLen', '2147483647', 'maxNumLen', '2147483647')"
+)
 
-def parse_whole_json(text: str) -> str:
-    """The variant for a text that is exactly one JSON value, otherwise null.
 
-    ``try_parse_json`` stops after the first value and ignores the rest, so it would pass the first
-    line of a file off as the whole file. Parsing the text as the first of two array elements shows
-    whether anything follows it.
-    """
-    wrapped = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    is_whole = f"size(parts) = 2 AND string(get(parts, 1)) = '{_END_MARK}'"
-    return f"transform(array({elements(wrapped)}), parts -> if({is_whole}, parts[0], NULL))[0]"
+def last_key_wins(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the actions in the block, a variant keeps the last value of a key that is repeated."""
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def unquoted_json(text: str) -> str:
+    """A text that is exactly one JSON value, or what it holds if that is a string; else null."""
+    return f"get({_whole(text, 'string')}, 0)"
+
+
+def is_whole_json(text: str) -> str:
+    """Whether a text is exactly one JSON value, however large, and whether or not keys repeat."""
+    return f"({_whole(text, 'string')} IS NOT NULL)"
+
+
+def parse_whole_json(text: str) -> str:
+    """The variant for a text that is exactly one JSON value that a variant can hold, else null."""
+    return f"get({_whole(text, 'variant')}, 0)"
 
 
 def parse_whole_array(text: str) -> str:
@@ -22,18 +50,25 @@ def parse_whole_array(text: str) -> str:
 
     Spark's limit on the size of a variant then applies to each element and not to the whole.
     """
-    wrapped = f"""concat('[', {text}, ',["{_END_MARK}"]]')"""
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = f"from_json({wrapped}, 'array<array<variant>>', {strict})"
-    is_whole = f"size(parts) = 2 AND string(get(get(parts, 1), 0)) = '{_END_MARK}'"
-    first = f"transform(array({parsed}), parts -> if({is_whole}, parts[0], NULL))[0]"
-    return rf"if({text} RLIKE r'^\s*\[', {first}, NULL)"
+    parsed = _whole(text, "array<variant>", f'["{_END_MARK}"]', "get(get(parts, 1), 0)")
+    return rf"if({text} RLIKE r'^\s*\[', get({parsed}, 0), NULL)"
+
+
+def parse_object(text: str, keys: Iterable[str]) -> str:
+    """A variant with at least the ``keys`` of a text that is exactly one JSON object.
+
+    No session setting matters. If the object is too large for a variant or repeats a key, only the
+    last value of each of the ``keys`` is taken.
+    """
+    wrapped = elements(f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""")
+    fields = ", ".join(f"{backticked(key)} string" for key in keys)
+    picked = f"if({is_whole_json(text)}, to_variant_object({parse_fields(text, fields)}), NULL)"
+    return f"coalesce(get({_if_marked(wrapped)}, 0), {picked})"
 
 
-def unwrap_json(value: str) -> str:
-    """A variant, or the JSON inside it where it is a string that holds JSON."""
-    inner = parse_whole_json(f"string({value})")
-    return f"coalesce(if(schema_of_variant({value}) = 'STRING', {inner}, NULL), {value})"
+def parse_fields(text: str, fields: str) -> str:
+    """A struct of some fields of a JSON object. Its other keys are skipped, whatever they hold."""
+    return f"from_json({text}, '{fields}', {_OPTIONS})"
 
 
 def elements(value: str, path: str = "$") -> str:
@@ -44,3 +79,13 @@ def elements(value: str, path: str = "$") -> str:
 def field(value: str, path: str, sql_type: str = "string") -> str:
     """The value under a case-sensitive dotted path; null if missing, null or unconvertible."""
     return from_json_text(f"try_variant_get({value}, '$.{path}', 'string')", sql_type)
+
+
+def _whole(text: str, kind: str, end: str = f'"{_END_MARK}"', mark: str = "get(parts, 1)") -> str:
+    wrapped = f"concat('[', {text}, ',{end}]')"
+    return _if_marked(f"from_json({wrapped}, 'array<{kind}>', {_OPTIONS})", mark)
+
+
+def _if_marked(parsed: str, mark: str = "get(parts, 1)") -> str:
+    is_whole = f"size(parts) = 2 AND string({mark}) = '{_END_MARK}'"
+    return f"transform(array({parsed}), parts -> if({is_whole}, parts, NULL))[0]"

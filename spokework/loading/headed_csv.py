@@ -13,19 +13,21 @@ from spokework.plans.sizing import spread
 from spokework.schemas import REVIEWS, ddl
 from spokework.sources import files, tables
 from spokework.sources.delimited import CsvFormat, split_headed_files
-from spokework.sources.loads import not_yet_in
+from spokework.sources.loads import REJECTED_FILES, new_files, quarantine_of
 
 UPLOAD_FORMAT = CsvFormat()
 
-# More header names than this mean that the files have no headers, or do not belong together.
-MOST_COLUMNS = 1_000
-
 
 def load_reviews(spark: SparkSession, folder: str, table: str, pattern: str | None = None) -> None:
-    """Append the records of new matching review files to a table, creating it if need be."""
+    """Append the records of new matching review files to a table, creating it if need be.
+
+    Files that cannot be read under their name are listed in ``<table>_rejected``.
+    """
     tables.ensure_table(spark, table, ddl({"file_path": "string", **REVIEWS}))
-    uploads = not_yet_in(table, files.read_text_files(spark, folder, pattern))
-    tables.append_rows(typed_records(uploads, REVIEWS), table)
+    tables.ensure_table(spark, quarantine_of(table), REJECTED_FILES)
+    scan = files.read_text_files(spark, folder, pattern)
+    with new_files(scan, folder, pattern, table) as uploads:
+        tables.append_rows(typed_records(uploads, REVIEWS), table)
 
 
 def typed_records(
@@ -77,11 +79,8 @@ def common_columns(uploads: DataFrame, csv_format: CsvFormat = UPLOAD_FORMAT) ->
         .groupBy(ascii_lower(F.col("name")).alias("name"))
         .agg(detected.alias("kind"), F.avg("place").alias("place"))
         .orderBy("place", "name")
-        .take(MOST_COLUMNS + 1)
     )
-    if len(columns) > MOST_COLUMNS:
-        raise ValueError(f"the files' first records name more than {MOST_COLUMNS} columns")
-    return {column.name: column.kind for column in columns}
+    return {column.name: column.kind for column in columns.collect()}
 
 
 def _cells(uploads: DataFrame, csv_format: CsvFormat) -> DataFrame:

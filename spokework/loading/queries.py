@@ -26,7 +26,7 @@ def list_stage_files(
     staged = read_table(spark, data_dir, "stage_files").withColumn("file_path", path)
     files.write_files(staged, folder, compress=False)
     stage, file_path = (F.regexp_extract("file_path", "(?s)stage-(.*?)/(.*)", i) for i in (1, 2))
-    return files.list_files(spark, folder, spread_levels=2).select(
+    return files.list_files(spark, folder).select(
         file_path.alias("file_path"),
         F.url_decode(stage).alias("stage_name"),
         "size_bytes",

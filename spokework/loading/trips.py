@@ -6,12 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.plans.reuse import cached
 from spokework.plans.sizing import spread
 from spokework.schemas import TRIPS, ddl
 from spokework.sources import files, tables
 from spokework.sources.delimited import CsvFormat, parse_lines
-from spokework.sources.loads import not_yet_in, quarantine_of
+from spokework.sources.loads import is_rejected, new_files, not_yet_in, quarantine_of, sorted_out
 
 # How trip files are written, and the paths that a routine load takes.
 TRIP_FORMAT = CsvFormat(delimiter=",", quote='"', escape="\\", null_texts=("",))
@@ -37,15 +36,17 @@ def load_trips(
 ) -> None:
     """Append the records of the new files whose path matches ``pattern`` to a trips table.
 
-    Rejected records go to ``<table>_rejected`` with their file, line and reason. Either table is
-    created if it does not exist. A load that is repeated, or resumed after a failure, adds no
-    file's records twice.
+    Rejected records go to ``<table>_rejected`` with their file, line and reason, and so do files
+    that cannot be read under their name. Either table is created if it does not exist. A load that
+    is repeated, or resumed after a failure, adds no file's records twice.
     """
     quarantine = quarantine_of(table)
     tables.ensure_table(spark, table, ddl(LOADED_COLUMNS))
     tables.ensure_table(spark, quarantine, ddl(REJECTED_COLUMNS))
-    lines = files.with_line_ids(files.read_lines(spark, folder, pattern))
-    with accepted_and_rejected(not_yet_in(table, lines), csv_format) as (accepted, rejected):
+    with (
+        new_files(files.read_lines(spark, folder, pattern), folder, pattern, table) as lines,
+        accepted_and_rejected(lines, csv_format) as (accepted, rejected),
+    ):
         tables.append_rows(not_yet_in(quarantine, rejected), quarantine)
         tables.append_rows(accepted, table)
 
@@ -54,24 +55,25 @@ def load_trips(
 def accepted_and_rejected(
     lines: DataFrame, csv_format: CsvFormat = TRIP_FORMAT
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The accepted and the rejected records among lines with their ids, parsed only once."""
-    parsed = parse_lines(lines, TRIPS, csv_format)
-    is_rejected = F.col("reason").isNotNull()
-    marks = {"is_empty": F.col("line") == "", "line": F.when(is_rejected, F.col("line"))}
-    with cached(parsed.withColumns(marks).drop("field_count")) as kept:
+    """The accepted and the rejected records from ``files.read_lines``, parsed only once."""
+    parsed = parse_lines(files.with_line_ids(lines), TRIPS, csv_format)
+    marks = {"is_empty": F.col("line") == "", "line": F.expr("nvl2(reason, line, NULL)")}
+    with sorted_out(parsed.withColumns(marks).drop("field_count")) as kept:
         records = files.number_lines(kept).where(~F.col("is_empty"))
-        rejected = records.where(is_rejected).select(*REJECTED_COLUMNS).hint("rebalance")
-        yield records.where(~is_rejected).select(*LOADED_COLUMNS), rejected
+        rejected = records.where(is_rejected()).select(*REJECTED_COLUMNS)
+        yield records.where(~is_rejected()).select(*LOADED_COLUMNS), rejected
 
 
 def validate_files(trip_files: DataFrame, csv_format: CsvFormat = TRIP_FORMAT) -> DataFrame:
     """What a load would accept, pad, cut and reject, per row of ``file_path`` and ``content``."""
+    # A load's reader skips a byte-order mark.
+    content = F.regexp_replace("content", "\\A\ufeff", "")
     lines = trip_files.select(
-        "file_path", F.posexplode(F.split("content", "\n")).alias("lines_before", "line")
+        "file_path", F.posexplode(F.split(content, "\n")).alias("lines_before", "line")
     )
     is_record = F.col("line") != ""
-    is_rejected = F.col("reason").isNotNull()
-    is_accepted = is_record & ~is_rejected
+    is_bad = F.col("reason").isNotNull()
+    is_accepted = is_record & ~is_bad
     line_no = F.col("lines_before").cast("bigint") + 1
     return (
         parse_lines(spread(lines), TRIPS, csv_format)
@@ -79,10 +81,10 @@ def validate_files(trip_files: DataFrame, csv_format: CsvFormat = TRIP_FORMAT) -
         .agg(
             F.count_if(is_record).alias("records"),
             F.count_if(is_accepted).alias("accepted"),
-            F.count_if(is_rejected).alias("rejected"),
+            F.count_if(is_bad).alias("rejected"),
             F.count_if(is_accepted & (F.col("field_count") < len(TRIPS))).alias("short_records"),
             F.count_if(is_accepted & (F.col("field_count") > len(TRIPS))).alias("long_records"),
-            F.min(F.when(is_rejected, line_no)).alias("first_rejected_line"),
+            F.min(F.when(is_bad, line_no)).alias("first_rejected_line"),
         )
     )
 

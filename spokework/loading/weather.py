@@ -2,10 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from spokework.functions.variants import last_key_wins
 from spokework.schemas import ddl
 from spokework.sources import files, tables
 from spokework.sources.json_files import split_json_files
-from spokework.sources.loads import append_or_reject, not_yet_in, quarantine_of
+from spokework.sources.loads import REJECTED_FILES, append_or_reject, new_files, quarantine_of
 
 RAW_COLUMNS = {"file_path": "string", "v": "variant"}
 
@@ -13,11 +14,13 @@ RAW_COLUMNS = {"file_path": "string", "v": "variant"}
 def create_weather_table(spark: SparkSession, table: str) -> None:
     """Create an empty raw weather table and its quarantine, in place of any of those names."""
     tables.create_table(spark, table, ddl(RAW_COLUMNS))
-    tables.create_table(spark, quarantine_of(table), "file_path string, reason string")
+    tables.create_table(spark, quarantine_of(table), REJECTED_FILES)
 
 
 def load_weather(spark: SparkSession, folder: str, table: str, pattern: str | None = None) -> None:
     """Append the elements of new matching files to a table; list bad ones in its quarantine."""
     tables.ensure_table(spark, table, ddl(RAW_COLUMNS))
-    arrivals = not_yet_in(table, files.read_text_files(spark, folder, pattern))
-    append_or_reject(split_json_files(arrivals), table, RAW_COLUMNS, origin=["file_path"])
+    tables.ensure_table(spark, quarantine_of(table), REJECTED_FILES)
+    scan = files.read_text_files(spark, folder, pattern)
+    with new_files(scan, folder, pattern, table) as arrivals, last_key_wins(spark):
+        append_or_reject(split_json_files(arrivals), table, RAW_COLUMNS, origin=["file_path"])

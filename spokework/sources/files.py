@@ -4,11 +4,11 @@ Every function names a file by ``file_path``, its path below the folder.
 """
 
 import gzip
-import os
-import uuid
+import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +17,11 @@ from spokework.operators.lookup import Lookup
 from spokework.plans.sizing import TASK_BYTES, cores, input_bytes, spread, task_count
 from spokework.plans.workspace import checkpoint
 from spokework.sources import folders
+from spokework.sources.file_names import BUCKET, given_path, is_hidden, percent_decoded, stored_path
+from spokework.sources.stores import new_file, open_store, read_file
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
-_ENTRIES = "file_path string, is_folder boolean, size_bytes bigint, modified_second bigint"
+_ENTRIES = "stored_path string, is_folder boolean, size_bytes bigint, modified_second bigint"
 _READ_BATCH_BYTES = 32 * 1024 * 1024
 
 # The formats that cannot be split, how much they shrink text, and a size that is never a burden.
@@ -27,30 +29,38 @@ _COMPRESSED = r"\.(gz|deflate|zst|lz4|snappy)$"
 _USUAL_COMPRESSION = 4
 _SMALL_FILE_BYTES = 1024 * 1024
 
-# Ends the name of a file that is being written, or that a lost executor left unfinished.
-_DRAFT_SUFFIX = ".unfinished"
+# Holds the files that are being written, or that a lost executor left unfinished.
+_DRAFTS = "_~drafts"
 
+_HIDDEN_REASON = "not read: a name in its path begins with _ or ., has a colon or marks a copy"
 
-def write_files(files: DataFrame, folder: str, *, compress: bool = True) -> None:
+
+def write_files(files: DataFrame, folder: str, *, compress: bool = True, buckets: int = 32) -> None:
     """Lay out rows of ``file_path``, ``content`` and ``modified_at`` as files below ``folder``.
 
-    With ``compress``, a path that ends in ``.gz`` is written as gzip. A file appears under its name
-    only when it is complete, so the folder may be watched meanwhile. A file that is already there
-    is left alone if it has the same bytes and is an error otherwise. ``modified_at`` counts as UTC
-    and is set on mounted file systems; object stores stamp their own time.
+    Any path will do; see ``file_names``. All writes to a folder must use the same ``buckets``, and
+    that many tasks can share its listing. With ``compress``, a path that ends in ``.gz`` is written
+    as gzip. A file appears only when it is complete, so the folder may be watched meanwhile. A file
+    that is already there is left alone if it has the same bytes and is an error otherwise.
+    ``modified_at`` counts as UTC and is set on mounted file systems.
     """
+    if not 1 <= buckets <= 4096:
+        raise ValueError("buckets must be from 1 to 4096")
     folders.make_folder(files.sparkSession, folder)
     uri = folders.qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file_system, root = _open(uri)
+        file_system, root = open_store(uri)
         for batch in batches:
             for file_path, content, second in batch.itertuples(index=False):
-                if {"", ".", ".."} & set(file_path.split("/")):
-                    raise ValueError(f"{file_path!r} is not a plain path below the folder")
                 if compress and file_path.endswith(".gz"):
                     content = gzip.compress(content, compresslevel=1, mtime=0)
-                _write_file(file_system, f"{root}/{file_path}", content, second)
+                path = f"{root}/{stored_path(file_path, buckets)}"
+                if not file_system.get_file_info(path).is_file:
+                    with new_file(file_system, path, f"{root}/{_DRAFTS}", second) as stream:
+                        stream.write(content)
+                elif read_file(file_system, path) != content:
+                    raise FileExistsError(f"{file_path} exists with other content")
         yield from ()
 
     second = F.expr(f"bigint(floor((modified_at - {_EPOCH})::decimal(20, 6)))")
@@ -61,22 +71,23 @@ def write_files(files: DataFrame, folder: str, *, compress: bool = True) -> None
 def list_files(spark: SparkSession, folder: str, *, spread_levels: int = 1) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``modified_at`` (UTC) of every file; no content is read.
 
-    Unlike Spark's file sources, this includes empty files and does not gather the listing in one
-    process: the subfolders ``spread_levels`` deep are dealt out to tasks, which list the rest.
+    Unlike Spark's file sources, this includes empty and hidden files and does not gather the
+    listing in one process: the subfolders ``spread_levels`` deep are dealt out to tasks.
     """
-    uri = folders.qualified(spark, folder)
-    entries = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS file_path", "true AS is_folder", "0L AS size_bytes", "0L AS modified_second"
-    )
-    for _ in range(spread_levels):
-        level = _open_folders(entries, uri, recursive=False)
-        entries = level.repartition(cores(spark), "file_path")
-    modified_at = F.expr(f"timestampadd(SECOND, modified_second, {_EPOCH})")
-    return (
-        _open_folders(entries, uri, recursive=True)
-        .where(~F.col("is_folder") & ~F.col("file_path").endswith(_DRAFT_SUFFIX))
-        .select("file_path", "size_bytes", modified_at.alias("modified_at"))
-    )
+    modified_at = F.expr(f"timestampadd(SECOND, modified_second, {_EPOCH}) AS modified_at")
+    return _listing(spark, folder, spread_levels).select("file_path", "size_bytes", modified_at)
+
+
+def hidden_files(spark: SparkSession, folder: str, pattern: str | None) -> DataFrame | None:
+    """``file_path`` and ``reason`` of the matching files that the text readers pass over.
+
+    None if the folder holds only what ``write_files`` laid out, which is never hidden.
+    """
+    if all(re.fullmatch(f"{BUCKET}|{_DRAFTS}", name) for name in folders.names_in(spark, folder)):
+        return None
+    is_missed = is_hidden(F.col("stored_path")) & path_matches(F.col("file_path"), pattern)
+    missed = _listing(spark, folder).where(is_missed)
+    return missed.select("file_path", F.lit(_HIDDEN_REASON).alias("reason"))
 
 
 def read_binary_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
@@ -84,37 +95,42 @@ def read_binary_files(spark: SparkSession, folder: str, pattern: str | None = No
     uri = folders.qualified(spark, folder)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file_system, root = _open(uri)
+        file_system, root = open_store(uri)
         for batch in batches:
             for _, part in batch.groupby(batch["size_bytes"].cumsum() // _READ_BATCH_BYTES):
-                content = [_read_file(file_system, f"{root}/{path}") for path in part["file_path"]]
+                content = [read_file(file_system, f"{root}/{path}") for path in part["stored_path"]]
                 yield part[["file_path"]].assign(content=content)
 
-    listing = list_files(spark, folder).where(path_matches(F.col("file_path"), pattern))
+    listing = _listing(spark, folder).where(path_matches(F.col("file_path"), pattern))
     # With the listing pinned, a task that is run again reads the same files even if more arrived.
-    pinned = checkpoint(listing.select("file_path", "size_bytes"))
+    pinned = checkpoint(listing.select("file_path", "stored_path", "size_bytes"))
     total_bytes = pinned.agg(F.sum("size_bytes")).first()[0] or 0
     dealt = pinned.repartition(max(cores(spark), total_bytes // TASK_BYTES), "file_path")
     return dealt.mapInPandas(read, "file_path string, content binary")
 
 
 def read_text_files(
-    spark: SparkSession, folder: str, pattern: str | None = None, *, streaming: bool = False
+    spark: SparkSession, folder: str, pattern: str | None = None, *, batch_bytes: int | None = None
 ) -> DataFrame:
-    """``file_path`` and the whole decompressed text, as ``content``, of the files that match."""
-    files = _scan_text(spark, folder, pattern, streaming, wholetext="true")
+    """``file_path`` and the whole decompressed text, as ``content``, of the files that match.
+
+    With ``batch_bytes`` this is a stream, whose batches take files up to that size in all and leave
+    the rest for the next. Files that ``hidden_files`` lists are not read.
+    """
+    files = _scan_text(spark, folder, pattern, batch_bytes, wholetext="true")
     return files.select("file_path", F.col("value").alias("content"))
 
 
 def read_lines(
-    spark: SparkSession, folder: str, pattern: str | None = None, *, streaming: bool = False
+    spark: SparkSession, folder: str, pattern: str | None = None, *, batch_bytes: int | None = None
 ) -> DataFrame:
     """``file_path``, ``split_start``, ``packed_bytes`` and ``line`` for each line that is read.
 
     A large uncompressed file is read by many tasks; ``split_start`` tells their shares apart. A
     compressed file is read by one, and ``packed_bytes`` is its size; it is 0 for other files.
+    ``batch_bytes`` is as in ``read_text_files``.
     """
-    lines = _scan_text(spark, folder, pattern, streaming, lineSep="\n")
+    lines = _scan_text(spark, folder, pattern, batch_bytes, lineSep="\n")
     packed_bytes = F.when(F.col("file_path").rlike(_COMPRESSED), F.col("file_size")).otherwise(0)
     return lines.select(
         "file_path", "split_start", packed_bytes.alias("packed_bytes"), F.col("value").alias("line")
@@ -141,7 +157,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Replace ``split_start`` and ``line_id`` by ``line_no``, which counts from 1 in each file.
 
     Only one row per split is shuffled to find where each split's numbers begin. ``lines`` are read
-    twice, so they must be cached or stored for the ids to be the same both times.
+    twice, so they must be stored for the ids to be the same both times.
     """
     split = ["file_path", "split_start"]
     up_to_here = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
@@ -163,66 +179,71 @@ def path_matches(file_path: Column, pattern: str | None) -> Column:
     return F.lit(True) if pattern is None else file_path.rlike(rf"\A(?:{pattern})\z")
 
 
+def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The stored path below ``folder`` of the file that a row comes from, or that ``uri`` names."""
+    start = len(folders.qualified(spark, folder).rstrip("/")) + 2
+    decoded = percent_decoded(F.regexp_replace(uri, "^([^/]+):///", "$1:/"))
+    return F.substr(decoded, F.lit(start))
+
+
+def scanned_paths(scan: DataFrame, folder: str, pattern: str | None) -> DataFrame:
+    """The ``file_path`` of each file that a text scan of a folder takes, without opening any."""
+    spark = scan.sparkSession
+    uris = pa.array(folders.fetch_paths(spark, scan._jdf.inputFiles()), pa.string())
+    listed = spark.createDataFrame(pa.table({"uri": uris})).coalesce(1)
+    return _readable(listed, path_below(spark, folder, "uri"), pattern)
+
+
 def _scan_text(
-    spark: SparkSession, folder: str, pattern: str | None, streaming: bool, **options: str
+    spark: SparkSession, folder: str, pattern: str | None, batch_bytes: int | None, **options: str
 ) -> DataFrame:
-    # By default a stream ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
+    reader = spark.read
+    if batch_bytes is not None:
+        # By default a stream ignores a file that is a week older than the newest one it has seen.
+        reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     rows = reader.load(folder, "text", "value string", recursiveFileLookup="true", **options)
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    file_path = F.substr(decoded, F.lit(len(folders.qualified(spark, folder).rstrip("/")) + 2))
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    stored = path_below(spark, folder)
+    return _readable(rows, stored, pattern, split_start, "_metadata.file_size", "value")
+
+
+def _readable(
+    rows: DataFrame, stored: Column, pattern: str | None, *more: Column | str
+) -> DataFrame:
     # A condition on the file's metadata is applied to the listing, so other files are not opened.
-    return rows.where(path_matches(file_path, pattern)).select(
-        file_path.alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        "_metadata.file_size",
-        "value",
+    wanted = rows.where(~is_hidden(stored) & path_matches(given_path(stored), pattern))
+    return wanted.select(given_path(stored).alias("file_path"), *more)
+
+
+def _listing(spark: SparkSession, folder: str, spread_levels: int = 1) -> DataFrame:
+    uri = folders.qualified(spark, folder)
+    entries = spark.range(1, numPartitions=1).selectExpr(
+        "'' AS stored_path", "true AS is_folder", "0L AS size_bytes", "0L AS modified_second"
+    )
+    for _ in range(spread_levels):
+        level = _open_folders(entries, uri, recursive=False)
+        entries = level.repartition(cores(spark), "stored_path")
+    stored = F.col("stored_path")
+    return (
+        _open_folders(entries, uri, recursive=True)
+        .where(~F.col("is_folder") & ~stored.startswith(f"{_DRAFTS}/"))
+        .withColumn("file_path", given_path(stored))
     )
 
 
 def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file_system, root = _open(uri)
+        file_system, root = open_store(uri)
+
+        def entry(info: fs.FileInfo) -> tuple:
+            path, second = info.path[len(root) :].lstrip("/"), (info.mtime_ns or 0) // 10**9
+            return path, not info.is_file, info.size or 0, second
+
         for batch in batches:
             yield batch[~batch["is_folder"]]
-            found = [
-                (
-                    info.path[len(root) :].lstrip("/"),
-                    not info.is_file,
-                    info.size or 0,
-                    (info.mtime_ns or 0) // 10**9,
-                )
-                for path in batch.loc[batch["is_folder"], "file_path"]
-                for info in file_system.get_file_info(
-                    fs.FileSelector(f"{root}/{path}", recursive=recursive)
-                )
-            ]
-            yield pd.DataFrame(found, columns=batch.columns)
+            for path in batch.loc[batch["is_folder"], "stored_path"]:
+                selector = fs.FileSelector(f"{root}/{path}", recursive=recursive)
+                found = map(entry, file_system.get_file_info(selector))
+                yield pd.DataFrame(found, columns=batch.columns)
 
     return entries.mapInPandas(expand, _ENTRIES)
-
-
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _read_file(file_system: fs.FileSystem, path: str) -> bytes:
-    with file_system.open_input_stream(path, compression=None) as stream:
-        return stream.read()
-
-
-def _write_file(file_system: fs.FileSystem, path: str, content: bytes, second: int) -> None:
-    if file_system.get_file_info(path).is_file:
-        if _read_file(file_system, path) != content:
-            raise FileExistsError(f"{path} exists with other content")
-        return
-    parent = path.rpartition("/")[0]
-    draft = f"{parent}/.{uuid.uuid4().hex}{_DRAFT_SUFFIX}"
-    file_system.create_dir(parent)
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    if isinstance(file_system, fs.LocalFileSystem):
-        os.utime(draft, (second, second))
-    file_system.move(draft, path)

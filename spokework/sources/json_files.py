@@ -15,7 +15,8 @@ def split_json_files(files: DataFrame, *, strip_outer_array: bool = True) -> Dat
 
     A file is one JSON value or has one on each non-blank line. With ``strip_outer_array`` a
     top-level array stands for its elements. Any other file, such as a cut-off one, gives a single
-    row with a null ``v`` and a ``reason``, so that no part of it is loaded.
+    row with a null ``v`` and a ``reason``, so that no part of it is loaded. Compute the result
+    within ``variants.last_key_wins``.
     """
 
     def values_in(text: str) -> str:
@@ -28,7 +29,10 @@ def split_json_files(files: DataFrame, *, strip_outer_array: bool = True) -> Dat
     has_failed = "exists(found, value -> value IS NULL)"
     whole = with_column_once(files, "found", F.expr(values_in("content")))
     parsed = with_column_once(whole, "found", F.expr(f"if({has_failed}, {per_line}, found)"))
-    values = parsed.withColumn("reason", F.when(F.expr(has_failed), _MALFORMED)).selectExpr(
+    every_line = f"forall({lines}, line -> {variants.is_whole_json('line')})"
+    is_well_formed = F.expr(f"{variants.is_whole_json('content')} OR {every_line}")
+    reason = F.when(is_well_formed, variants.BEYOND_VARIANT).otherwise(_MALFORMED)
+    values = parsed.withColumn("reason", F.when(F.expr(has_failed), reason)).selectExpr(
         "file_path", "explode(nvl2(reason, array(NULL::variant), found)) AS v", "reason"
     )
     return spread(values)

@@ -1,14 +1,22 @@
 """What all loads into catalog tables share: a quarantine, and taking each file only once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokework.functions.quoting import string_literal
 from spokework.operators.lookup import Lookup
-from spokework.plans.reuse import cached
+from spokework.plans.workspace import temporary_folder
 from spokework.schemas import ddl
-from spokework.sources import tables
+from spokework.sources import files, tables
+from spokework.sources.snapshots import Snapshots
+
+REJECTED_FILES = "file_path string, reason string"
+
+# Scans of a table skip this subfolder. Emptying the table leaves it behind with the old rows.
+_LEDGER = "_loaded_files"
 
 
 def quarantine_of(table: str) -> str:
@@ -16,14 +24,59 @@ def quarantine_of(table: str) -> str:
     return f"{table}_rejected"
 
 
+@contextmanager
+def new_files(scan: DataFrame, folder: str, pattern: str | None, table: str) -> Iterator[DataFrame]:
+    """A scan of a folder, narrowed to the files that ``table`` has not taken, for a block to load.
+
+    The others are not opened. A small ledger of paths tells which they are, and takes the new paths
+    when the block has ended well. Only after a load that did not is the table itself consulted.
+    Matching files that no scan can read are listed in the quarantine, which must exist.
+    """
+    spark = scan.sparkSession
+    ledger = Snapshots(spark, f"{tables.describe(spark, table)['location']}/{_LEDGER}")
+    arrived = unread = files.scanned_paths(scan, folder, pattern)
+    if known := ledger.exists():
+        noted = ledger.read_all(schema="file_path string")
+        arrived = unread = arrived.join(noted.hint("merge"), "file_path", "left_anti")
+    if not ledger.is_settled() and spark.table(table).inputFiles():
+        known, unread = True, not_yet_in(table, arrived)
+    if known:
+        # Spark holds the path of every file that it scans in this process anyway.
+        paths = [string_literal(row.file_path) for row in unread.collect()]
+        scan = scan.where(f"file_path IN ({', '.join(paths)})" if paths else "false")
+
+    with ledger.publishing() as path:
+        if (hidden := files.hidden_files(spark, folder, pattern)) is not None:
+            tables.append_rows(not_yet_in(quarantine_of(table), hidden), quarantine_of(table))
+        yield scan
+        arrived.write.parquet(f"{path}/rows")
+
+
 def not_yet_in(table: str, rows: DataFrame, origin: Sequence[str] = ("file_path",)) -> DataFrame:
     """The rows from files that ``table`` has no row from, so an emptied table takes all again."""
     stored = rows.sparkSession.table(table).select(*origin)
-    if stored.isEmpty():
+    if not stored.inputFiles():
         return rows
     return Lookup(stored.distinct(), origin).attach(rows, "left_anti")
 
 
+def is_rejected() -> Column:
+    """Whether a row that ``sorted_out`` gives has a ``reason``."""
+    return F.col("is_rejected")
+
+
+@contextmanager
+def sorted_out(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` for the block, computed once into the shared folder.
+
+    Those with a ``reason`` get files of their own, so a filter on ``is_rejected`` reads no other.
+    """
+    marked = rows.withColumn("is_rejected", F.col("reason").isNotNull())
+    with temporary_folder(rows.sparkSession, "load") as folder:
+        marked.write.partitionBy("is_rejected").parquet(f"{folder}/rows")
+        yield rows.sparkSession.read.schema(marked.schema).parquet(f"{folder}/rows")
+
+
 def append_or_reject(
     rows: DataFrame, table: str, columns: Mapping[str, str], origin: Sequence[str]
 ) -> None:
@@ -32,10 +85,9 @@ def append_or_reject(
     The quarantine gets each ``origin`` once, with the reason. Missing tables are created.
     """
     spark, quarantine = rows.sparkSession, quarantine_of(table)
-    is_rejected = F.col("reason").isNotNull()
-    with cached(rows):
-        rejected = rows.where(is_rejected).select(*origin, "reason")
+    with sorted_out(rows) as stored:
+        rejected = stored.where(is_rejected()).select(*origin, "reason")
         tables.ensure_table(spark, quarantine, rejected.schema.toNullable().toDDL())
         tables.ensure_table(spark, table, ddl(columns))
-        tables.append_rows(not_yet_in(quarantine, rejected, origin).hint("rebalance"), quarantine)
-        tables.append_rows(rows.where(~is_rejected).drop("reason"), table)
+        tables.append_rows(not_yet_in(quarantine, rejected, origin), quarantine)
+        tables.append_rows(stored.where(~is_rejected()).drop("reason", "is_rejected"), table)

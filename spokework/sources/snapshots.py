@@ -3,18 +3,24 @@
 A job writes into a new folder and marks it as published when everything is there. Readers
 therefore never see half a result, a job can read the result that it replaces, and a run that
 fails leaves the last result intact. Nothing is overwritten or deleted.
+
+The marks lie together, a thousand to a folder, so that no reader makes a call for each result.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokework.plans.workspace import unique_name
-from spokework.sources import folders
+from spokework.sources import files, folders
 
-_MARKER = "_PUBLISHED"
+_MARKS = "_published"
 _MAIN_TABLE = "rows"
+_NOTES = "_notes.json"
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -23,6 +29,11 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_notes(spark: SparkSession, path: str, notes: Mapping[str, Any]) -> None:
+    """Keep a few plain values with the result that is being published in ``path``."""
+    folders.write_text(spark, f"{path}/{_NOTES}", json.dumps(notes))
+
+
 class Snapshots:
     """The results published in one folder. Each holds one table or several named ones."""
 
@@ -32,29 +43,34 @@ class Snapshots:
 
     def published(self) -> dict[int, str]:
         """The folder of every published result by its number, in rising order."""
-        return dict(sorted(self._newest_first()))
+        return {_number(name): f"{self.folder}/{name}" for name in sorted(self._newest_first())}
 
     def latest_number(self) -> int:
         """The number of the newest result, or -1 if there is none."""
-        return next((number for number, _ in self._newest_first()), -1)
+        return next(map(_number, self._newest_first()), -1)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
         return self.latest_number() >= 0
 
+    def is_settled(self) -> bool:
+        """Whether there is a result, and no later run has been left unfinished."""
+        return 0 <= self.latest_number() == max(map(_number, self._begun()))
+
     def latest_path(self) -> str:
         """The folder of the newest result."""
-        for _, path in self._newest_first():
-            return path
+        for name in self._newest_first():
+            return f"{self.folder}/{name}"
         raise FileNotFoundError(f"nothing has been published in {self.folder}")
 
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[str]:
         """A new folder to write into, published as ``number`` (the next one by default) on exit."""
         number = self.latest_number() + 1 if number is None else number
-        path = f"{self.folder}/{unique_name(f'{number:019d}')}"
-        yield path
-        folders.make_empty_file(self.spark, f"{path}/{_MARKER}")
+        name = unique_name(f"{number:019d}")
+        folders.make_folder(self.spark, f"{self.folder}/{name}")
+        yield f"{self.folder}/{name}"
+        folders.write_text(self.spark, f"{self.folder}/{_MARKS}/{number // 1000:016d}/{name}", "")
 
     def write(self, rows: DataFrame, number: int | None = None, **others: DataFrame) -> DataFrame:
         """Publish ``rows`` together with any named tables; returns ``rows`` as read back."""
@@ -64,16 +80,39 @@ class Snapshots:
                 table.write.parquet(f"{path}/{name}")
         return stored
 
-    def read(self, name: str = _MAIN_TABLE) -> DataFrame:
-        """A table of the newest result, for jobs whose every run replaces the one before."""
-        return self.spark.read.parquet(f"{self.latest_path()}/{name}")
+    def notes(self) -> dict[str, Any]:
+        """What ``write_notes`` kept with the newest result."""
+        return json.loads(folders.read_text(self.spark, f"{self.latest_path()}/{_NOTES}"))
+
+    def read(self, name: str = _MAIN_TABLE, schema: str | None = None) -> DataFrame:
+        """A table of the newest result, for jobs whose every run replaces the one before.
+
+        A ``schema`` spares the job that would look it up.
+        """
+        return self.spark.read.load(f"{self.latest_path()}/{name}", "parquet", schema)
+
+    def read_all(self, name: str = _MAIN_TABLE, schema: str | None = None) -> DataFrame:
+        """A table across all results, for jobs whose every run adds to those before.
+
+        Spark lists the whole folder in parallel, and a condition on the paths picks the files.
+        """
+        schema = schema or self.read(name).schema
+        published = set(self._newest_first())
+        abandoned = sorted(self._begun() - published)
+        options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+        path = F.split(files.path_below(self.spark, self.folder), "/")
+        is_published = (path[0] <= max(published, default="")) & ~path[0].isin(abandoned)
+        everything = self.spark.read.load(self.folder, "parquet", schema, **options)
+        return everything.where(is_published & (F.get(path, 1) == name))
+
+    def _begun(self) -> set[str]:
+        return {name for name in folders.names_in(self.spark, self.folder) if name[:19].isdigit()}
+
+    def _newest_first(self) -> Iterator[str]:
+        marks = f"{self.folder}/{_MARKS}"
+        for thousand in reversed(folders.names_in(self.spark, marks)):
+            yield from reversed(folders.names_in(self.spark, f"{marks}/{thousand}"))
 
-    def read_all(self, name: str = _MAIN_TABLE) -> DataFrame:
-        """A table across all results, for jobs whose every run adds to those before."""
-        paths = self.published().values() or [self.latest_path()]
-        return self.spark.read.parquet(*(f"{path}/{name}" for path in paths))
 
-    def _newest_first(self) -> Iterator[tuple[int, str]]:
-        for path in folders.last_to_first(self.spark, self.folder, "[0-9]*_*"):
-            if folders.exists(self.spark, f"{path}/{_MARKER}"):
-                yield int(path.rpartition("/")[2].partition("_")[0]), path
+def _number(name: str) -> int:
+    return int(name.partition("_")[0])

@@ -1,24 +1,27 @@
 """Loading files as they arrive in a watched folder, each exactly once.
 
 ``Snapshots(spark, folder).read_all()`` reads what was loaded, and ``read_all("rejected")`` what was
-set aside.
+set aside. A backlog is taken in batches of at most ``batch_bytes``, or of one larger file. Files
+that cannot be read under their name are set aside along with the next batch.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokework.functions.variants import last_key_wins
 from spokework.loading.trips import TRIP_FORMAT, accepted_and_rejected
-from spokework.plans.reuse import cached
 from spokework.sources import files
 from spokework.sources.delimited import CsvFormat
 from spokework.sources.json_files import split_json_files
+from spokework.sources.loads import is_rejected, sorted_out
 from spokework.sources.snapshots import Snapshots
 from spokework.streaming.runner import ONE_MINUTE, start_publishing
 from spokework.weather.observations import typed_observations
 
+BATCH_BYTES = 16 * 1024**3
+
 
 def ingest_trips(
     spark: SparkSession,
@@ -27,15 +30,16 @@ def ingest_trips(
     freshness: timedelta | None = ONE_MINUTE,
     pattern: str | None = None,
     csv_format: CsvFormat = TRIP_FORMAT,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append the records of the trip files in ``inbox`` to the table in ``folder``."""
     table = Snapshots(spark, folder)
 
     def publish(lines: DataFrame, number: int) -> None:
-        with accepted_and_rejected(files.with_line_ids(lines), csv_format) as (accepted, rejected):
-            table.write(accepted, number, rejected=rejected)
+        with accepted_and_rejected(lines, csv_format) as (accepted, rejected):
+            table.write(accepted, number, rejected=_with_hidden(rejected, inbox, pattern, table))
 
-    lines = files.read_lines(spark, inbox, pattern, streaming=True)
+    lines = files.read_lines(spark, inbox, pattern, batch_bytes=batch_bytes)
     return start_publishing(lines, table, publish, freshness)
 
 
@@ -45,15 +49,28 @@ def ingest_weather(
     folder: str,
     freshness: timedelta | None = ONE_MINUTE,
     pattern: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append the observations of all stations in ``inbox``, typed, to the table in ``folder``."""
     table = Snapshots(spark, folder)
 
     def publish(arrivals: DataFrame, number: int) -> None:
-        with cached(split_json_files(arrivals)) as elements:
-            rejected = elements.where(F.col("reason").isNotNull()).select("file_path", "reason")
-            observations = typed_observations(elements.drop("reason"), station=None)
-            table.write(observations, number, rejected=rejected.hint("rebalance"))
+        with last_key_wins(arrivals.sparkSession), sorted_out(split_json_files(arrivals)) as values:
+            rejected = values.where(is_rejected()).select("file_path", "reason")
+            observations = typed_observations(values.select("file_path", "v"), station=None)
+            set_aside = _with_hidden(rejected, inbox, pattern, table)
+            table.write(observations, number, rejected=set_aside)
 
-    arrivals = files.read_text_files(spark, inbox, pattern, streaming=True)
+    arrivals = files.read_text_files(spark, inbox, pattern, batch_bytes=batch_bytes)
     return start_publishing(arrivals, table, publish, freshness)
+
+
+def _with_hidden(
+    rejected: DataFrame, inbox: str, pattern: str | None, table: Snapshots
+) -> DataFrame:
+    hidden = files.hidden_files(table.spark, inbox, pattern)
+    if hidden is None:
+        return rejected
+    if table.exists():
+        hidden = hidden.join(table.read_all("rejected").hint("merge"), "file_path", "left_anti")
+    return rejected.unionByName(hidden, allowMissingColumns=True)

@@ -75,7 +75,8 @@ def _parsed_value(raw: DataFrame) -> str:
     if _is_parsed(raw):
         return "v"
     # As a generator's output the text is parsed once, not again for each filter on a field.
-    return f"explode(array({variants.parse_whole_json('v')})) AS v"
+    parsed = variants.parse_object("v", [key for key, _ in COLUMNS.values()])
+    return f"explode(array({parsed})) AS v"
 
 
 def _is_observation(station: str | None) -> str:

@@ -41,8 +41,23 @@ _TRIP_LINES = [
 
 _OBSERVATION = {"station": "72502", "obsTime": "2019-03-10T02:51:00", "weatherCondition": "Mist"}
 _ONE = json.dumps(_OBSERVATION)
+_REPEATED_KEYS = '{"x": 1, "x": {"y": 1, "y": 2}, "weatherCondition": "Hail", ' + _ONE[1:]
 _PAGES = {"metadata": {"pageCount": "2"}, "pages": [{"index": "1", "content": " a "}, 7, None]}
 
+_HARD_NAMES = [
+    "_b.csv",
+    ".c.csv",
+    "_late/d.csv",
+    "2019-03-01T10:00.csv",
+    "b.csv.deflate",
+    "b.csv.bz2",
+    "e.csv._COPYING_",
+    "x.unfinished",
+    "../../up//and/./about.csv/",
+    "~000/%/-%2F{a,b}*?\\\t.csv",
+    "長:_" * 70 + ".csv.gz",
+]
+
 _FILES = {
     "trips/odd/a b+c%20[1].csv": "\n".join(_TRIP_LINES),
     "trips/odd/再送.csv.gz": "\n".join(_TRIP_LINES) + "\n\n",
@@ -50,6 +65,13 @@ _FILES = {
     "trips/odd/empty.csv": "",
     "trips/odd/empty.csv.gz": "",
     "trips/odd/blank.csv": "\n\n",
+    "trips/odd/marked.csv": "\ufeff81\n\ufeff82",
+    **{f"trips/{name}": str(n) for n, name in enumerate(_HARD_NAMES)},
+    **{f"weather/{name}": _ONE for name in _HARD_NAMES},
+    **{f"reviews/{name}": "RATING\n5" for name in _HARD_NAMES},
+    "weather/odd/repeated_keys.json": f"[{_ONE}, {_REPEATED_KEYS}]",
+    "weather/odd/repeated_keys_per_line.json": f"{_REPEATED_KEYS}\n{_ONE}",
+    "parsed/odd/repeated_keys.json": '{"pages": 1, "pages": [{"content": "a", "content": "b"}]}',
     "weather/odd/array.json": json.dumps([_OBSERVATION, None, 1, "x", [_OBSERVATION], {}]),
     "weather/odd/lines.json.gz": f"{_ONE}\r\n \n{_ONE}\nnull\n",
     "weather/odd/object.json": json.dumps(_OBSERVATION | {"station": 72502, "coco": "3"}, indent=1),
@@ -99,6 +121,8 @@ _DOCUMENTS = {
     ".empty": b"",
     "short.gz": b"PK",
     "blank.docx": docx(""),
+    "../x.unfinished": docx(""),
+    "": docx(""),
     "blank 約束 [copy].docx": docx(""),
     "breaks.docx": docx(
         paragraph("\f", "Q&amp;A", "\f", "　", "\f", style="Heading2")
@@ -174,6 +198,7 @@ AWKWARD_ROWS = {
             _ONE,
             _ONE,
             _ONE[:-1],
+            '{"x": 1, "x": 2, ' + _ONE[1:],
             f"{_ONE} trailing",
             f"[{_ONE}]",
             "",
@@ -205,7 +230,7 @@ AWKWARD_ROWS = {
         ]
     ],
     "terms_files": [
-        {"doc_id": f"odd {n}", "file_name": name, "modified_at": EARLY, "content": content}
+        {"doc_id": f"_odd/%2F {n}", "file_name": name, "modified_at": EARLY, "content": content}
         for n, (name, content) in enumerate(_DOCUMENTS.items())
     ],
     "terms_pages": [

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from spokework.plans.session import session_builder
+from spokework.plans.session import session_builder, setting
 from spokework.schemas import INPUT_TABLES
 from spokework.sources import tables
 from tests.awkward_rows import AWKWARD_ROWS
-from tests.support import setting, write_table
+from tests.support import write_table
 
 
 @pytest.fixture(scope="session")

@@ -35,7 +35,7 @@ def staged(given: dict, stage: str) -> list[tuple[str, str]]:
 def trip_records(given: dict) -> Iterator[TripRecord]:
     """Every record of the trip files. A rejected one has no values."""
     for path, content in staged(given, "trips"):
-        for number, line in enumerate(content.split("\n"), 1):
+        for number, line in enumerate(content.removeprefix("\ufeff").split("\n"), 1):
             if not line:
                 continue
             try:

@@ -3,8 +3,7 @@
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -64,14 +63,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    usual = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, usual)
+def current_chunks(loads: list[dict]) -> dict[tuple, dict]:
+    """The rows of each document's latest load, by their key."""
+    latest = dict(sorted((chunk["doc_id"], chunk["loaded_at"]) for chunk in loads))
+    current = (chunk for chunk in loads if chunk["loaded_at"] == latest[chunk["doc_id"]])
+    return {(c["doc_id"], c["page_index"], c["chunk_index"]): c for c in current}
 
 
 def docx(body: str, member: str = "word/document.xml") -> bytes:

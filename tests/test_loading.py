@@ -5,20 +5,24 @@ import hashlib
 import json
 import re
 from collections import Counter
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokework.loading import queries, trips
-from spokework.loading.headed_csv import load_reviews
+from spokework.loading.headed_csv import common_columns, load_reviews
 from spokework.loading.stages import unpack_stage
 from spokework.loading.weather import load_weather
 from spokework.loading.weather_summary import summarize_files
+from spokework.plans.session import setting
 from spokework.schemas import REVIEWS
-from spokework.sources import tables
+from spokework.sources import files, tables
 from spokework.sources.delimited import CsvFormat
+from spokework.weather.queries import weather_observations
 from tests import plain_readers as plain
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows, frame
 
 
 def test_trip_load_takes_the_accepted_records_of_matching_files(spark, data_dir, given):
@@ -76,7 +80,9 @@ def test_a_large_compressed_file_is_parsed_by_many_tasks(spark, database, tmp_pa
     (tmp_path / "small.csv").write_text("0\n1\n")
     trips.load_trips(spark, str(tmp_path), f"{database}.trips")
     loaded = spark.table(f"{database}.trips")
-    assert len(loaded.inputFiles()) > spark.sparkContext.defaultParallelism
+    lines = files.with_line_ids(files.read_lines(spark, str(tmp_path), ".*gz"))
+    tasks = lines.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= spark.sparkContext.defaultParallelism
     assert loaded.count() == loaded.where("line_no = tripduration + 1").count() == 20_002
 
 
@@ -104,6 +110,59 @@ def test_a_repeated_load_takes_only_the_new_files(spark, database, tmp_path, loa
     assert not bad or spark.table(f"{database}.t_rejected").count() == 2
 
 
+@pytest.mark.parametrize(
+    ("load", "text"), [(trips.load_trips, "1"), (load_weather, "{}"), (load_reviews, "RATING\n5")]
+)
+def test_old_files_are_not_opened_and_hidden_ones_are_listed(spark, database, tmp_path, load, text):
+    hidden = ["_b.csv", ".c.csv", "_late/d.csv", "10:00.csv"]
+    (tmp_path / "_late").mkdir()
+    for name in hidden:
+        (tmp_path / name).write_text(text)
+    for name in ("it's 1%.gz", "2.gz"):
+        (tmp_path / name).write_bytes(gzip.compress(text.encode()))
+        load(spark, str(tmp_path), f"{database}.t")
+        # Made up for the test: opening the file again would now fail the job.
+        (tmp_path / name).write_bytes(b"not gzip")
+    load(spark, str(tmp_path), f"{database}.t")
+    assert_same_rows(spark.table(f"{database}.t").select("file_path"), [("it's 1%.gz",), ("2.gz",)])
+    assert_same_rows(spark.table(f"{database}.t_rejected").select("file_path"), zip(hidden))
+
+
+def test_a_load_that_fails_at_its_end_is_resumed_without_repeats(
+    spark, database, tmp_path, monkeypatch
+):
+    table, append_rows = f"{database}.t", tables.append_rows
+
+    def append_and_fail(rows, target):
+        append_rows(rows, target)
+        if target == table:
+            raise RuntimeError("simulated crash")
+
+    for name in "abcd":
+        (tmp_path / name).write_text("1\nbad")
+        with monkeypatch.context() as patch, suppress(RuntimeError):
+            if name == "b":
+                patch.setattr(tables, "append_rows", append_and_fail)
+            trips.load_trips(spark, str(tmp_path), table)
+    for name in (table, f"{table}_rejected"):
+        assert_same_rows(spark.table(name).select("file_path"), zip("abcd"))
+
+
+def test_a_very_long_json_value_costs_no_row(spark, make_tables):
+    text = json.dumps({"station": 72502, "note": "x" * 21_000_000, "temp": 1.5})
+    staged = {"stage_name": "weather", "modified_at": datetime(2019, 3, 1)}
+    folder = make_tables(
+        weather_json=[{"v": text}], stage_files=[{**staged, "file_path": "a", "content": text}]
+    )
+    assert_same_rows(queries.load_weather_json(spark, folder).select("station"), [("72502",)])
+    assert_same_rows(weather_observations(spark, folder).select("temp"), [(1.5,)])
+
+
+def test_any_number_of_columns_is_detected(spark):
+    upload = {"file_path": "wide", "content": ",".join(f"c{n}" for n in range(1_200))}
+    assert len(common_columns(frame(spark, "stage_files", [upload]))) == 1_200
+
+
 @pytest.mark.parametrize("marks", [{"delimiter": ""}, {"delimiter": "||"}, {"escape": '"'}])
 def test_a_format_needs_distinct_single_characters(marks):
     with pytest.raises(ValueError):

@@ -7,10 +7,11 @@ import pytest
 from spokework.cli import all_queries
 from spokework.loading.trips import TRIP_FORMAT
 from spokework.plans import sizing
+from spokework.plans.session import setting
 from spokework.plans.workspace import checkpoint
 from spokework.schemas import TRIPS
 from spokework.sources.delimited import parse_lines
-from tests.support import plan_of, setting
+from tests.support import plan_of
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def plan(spark, data_dir):
         ("top_stations", 1),
         ("latest_update_statement", 1),
         ("validate_trip_files", 1),
-        ("aspect_sentiment", 1),
+        ("aspect_sentiment", 0),
         ("draft_replies", 0),
     ],
 )
@@ -78,7 +79,8 @@ def test_only_a_modest_input_is_spread(spark):
 def test_tasks_follow_the_real_size_of_a_checkpoint(spark):
     few_of_many = spark.range(10**6).join(spark.range(10**6), "id").where("id < 5")
     with setting(spark, "spark.sql.shuffle.partitions", "5000"):
-        assert sizing.task_count(spark.range(10**13)) == 5_000
+        assert sizing.task_count(spark.range(10**11)) == 5_000
+        assert sizing.task_count(spark.range(10**13)) == 8 * 10**13 // sizing.LARGEST_TASK_BYTES
         assert sizing.task_count(checkpoint(few_of_many)) == sizing.cores(spark)
 
 

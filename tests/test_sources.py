@@ -1,14 +1,18 @@
 """Files, published results, catalog tables and the shared folder."""
 
 import gzip
+import random
 from datetime import datetime
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from spokework.plans import workspace
 from spokework.plans.workspace import shared_folder
-from spokework.sources import files, tables
+from spokework.sources import file_names, files, folders, tables
 from spokework.sources.json_files import split_json_files
 from spokework.sources.snapshots import Snapshots
 from tests.support import assert_same_rows, frame
@@ -22,7 +26,8 @@ def _write(spark, folder, path, content):
 def test_files_survive_a_trip_through_an_oddly_named_folder(spark, tmp_path):
     folder = tmp_path / "csv 置き場 100%"
     _write(spark, folder, "a/b.txt.gz", "é\n")
-    assert gzip.decompress((folder / "a/b.txt.gz").read_bytes()).decode() == "é\n"
+    (stored,) = folder.glob("*/a/b.txt.gz")
+    assert gzip.decompress(stored.read_bytes()).decode() == "é\n"
     assert_same_rows(files.read_text_files(spark, str(folder)), [("a/b.txt.gz", "é\n")])
     assert files.read_text_files(spark, str(folder), ".*csv.*").isEmpty()
     assert files.list_files(spark, str(folder)).first().modified_at == datetime(2019, 3, 10, 2, 30)
@@ -33,9 +38,21 @@ def test_writing_files_can_be_repeated_but_never_replaces_or_escapes(spark, tmp_
         _write(spark, tmp_path / "stage", "a", "first")
     with pytest.raises(PythonException, match="exists with other content"):
         _write(spark, tmp_path / "stage", "a", "second")
-    with pytest.raises(PythonException, match="not a plain path"):
-        _write(spark, tmp_path / "stage", "../outside", "")
-    assert [path.read_text() for path in tmp_path.rglob("*") if path.is_file()] == ["first"]
+    _write(spark, tmp_path / "stage", "../../outside", "inside")
+    assert [path.name for path in tmp_path.iterdir()] == ["stage"]
+    stored = files.read_text_files(spark, f"{tmp_path}/stage")
+    assert_same_rows(stored, [("a", "first"), ("../../outside", "inside")])
+
+
+def test_any_path_is_stored_under_a_readable_name_and_comes_back(spark):
+    generator = random.Random(1)
+    parts = [*"/._%-:+*~\n𠮷", "%2F", ".bz2", "._COPYING_", "字" * 50, "x" * 59]
+    paths = ["".join(generator.choices(parts, k=n % 14)) for n in range(2_000)]
+    rows = [(path, file_names.stored_path(path, 32)) for path in paths]
+    assert all(0 < len(name.encode()) <= 255 for _, stored in rows for name in stored.split("/"))
+    stored = F.col("stored")
+    wrong = file_names.is_hidden(stored) | (file_names.given_path(stored) != F.col("given"))
+    assert spark.createDataFrame(rows, "given string, stored string").where(wrong).collect() == []
 
 
 def test_the_outer_array_can_be_kept(spark):
@@ -107,7 +124,7 @@ def _session(master, settings):
         getCheckpointDir=lambda: next(iter(chosen), None),
         setCheckpointDir=chosen.append,
     )
-    return SimpleNamespace(sparkContext=context, conf=settings)
+    return Mock(sparkContext=context, conf=settings)
 
 
 def test_only_a_local_session_gets_a_temporary_shared_folder():
@@ -116,3 +133,10 @@ def test_only_a_local_session_gets_a_temporary_shared_folder():
     assert shared_folder(local) == shared_folder(local)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(_session("yarn", {}))
+
+
+def test_a_mounted_folder_must_be_readable_by_the_tasks(spark, tmp_path, monkeypatch):
+    workspace._check_shared(spark, f"{tmp_path}/mounted")
+    monkeypatch.setattr(folders, "write_text", lambda *_: None)
+    with pytest.raises(RuntimeError, match="not mounted"):
+        workspace._check_shared(spark, f"file:{tmp_path}/elsewhere")
