@@ -1,8 +1,12 @@
 """Reading the body of DOCX files. Only unzipping and walking the XML happen in Python."""
 
 import io
+import lzma
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -16,8 +20,22 @@ PAGE_BREAK = "\f"
 # The paragraph styles that Markdown has a mark for.
 _STYLE_MARKS = {"Heading1": "# ", "Heading2": "## ", "Heading3": "### ", "ListBullet": "- "}
 
-# Keeps a small archive that unpacks to gigabytes from taking an executor down.
-_LARGEST_BODY = 512 * 1024 * 1024
+_BLOCKS = ("p", "tbl")
+
+# What a damaged or encrypted archive, or ill-formed markup, raises. Lack of memory is not damage.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def docx_body(content: Column) -> Column:
@@ -31,15 +49,36 @@ def docx_body(content: Column) -> Column:
 
 
 def _read(content: bytes) -> tuple[str | None, str | None, str | None]:
+    plain, markdown = [], []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            body = archive.getinfo("word/document.xml")
-            if body.file_size > _LARGEST_BODY:
-                raise ValueError(f"the body unpacks to {body.file_size} bytes")
-            root = ElementTree.fromstring(archive.read(body))
-        return _text(root), "\n\n".join(filter(None, map(_block, _find(root, "p", "tbl")))), None
-    except Exception as failure:
+            for element in _finished_parts(archive.open("word/document.xml")):
+                plain.append(_text(element))
+                markdown.append(_block(element) if _name(element) in _BLOCKS else plain[-1])
+    except _DAMAGE as failure:
         return None, None, f"{type(failure).__name__}: {failure}"
+    return "".join(plain), "\n\n".join(filter(None, markdown)), None
+
+
+def _finished_parts(markup: IO[bytes]) -> Iterator[Element]:
+    """Each outermost paragraph or table, and each element outside these, as it ends.
+
+    It then leaves the tree, so only one block of markup is held however long the body is.
+    """
+    ancestors, open_blocks = [Element("")], 0
+    for event, element in ElementTree.iterparse(markup, ("start", "end")):
+        if event == "start":
+            ancestors.append(element)
+            open_blocks += _name(element) in _BLOCKS
+            continue
+        ancestors.pop()
+        open_blocks -= _name(element) in _BLOCKS
+        if _name(element) == "tabs":
+            # These define tab stops and stand for no text.
+            element.clear()
+        if not open_blocks:
+            yield element
+            del ancestors[-1][:1]
 
 
 def _block(element: Element) -> str:
@@ -58,6 +97,10 @@ def _table_row(row: Element) -> str:
 
 
 def _text(element: Element) -> str:
+    return "".join(map(_own_text, element.iter()))
+
+
+def _own_text(element: Element) -> str:
     match _name(element):
         case "t":
             return element.text or ""
@@ -65,18 +108,17 @@ def _text(element: Element) -> str:
             return "\t"
         case "br" | "cr":
             return PAGE_BREAK if _attribute(element, "type") == "page" else "\n"
-        case "pPr" | "rPr":
-            return ""
-    return "".join(map(_text, element))
+    return ""
 
 
 def _find(parent: Element, *names: str) -> Iterator[Element]:
     """The outermost descendants with one of the names, in document order."""
-    for child in parent:
-        if _name(child) in names:
-            yield child
+    waiting = list(reversed(parent))
+    while waiting:
+        if _name(element := waiting.pop()) in names:
+            yield element
         else:
-            yield from _find(child, *names)
+            waiting += reversed(element)
 
 
 def _name(element: Element) -> str:

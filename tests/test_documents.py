@@ -8,6 +8,7 @@ import zipfile
 from collections import defaultdict
 from contextlib import suppress
 from itertools import pairwise
+from unittest.mock import Mock
 from xml.parsers import expat
 
 import pytest
@@ -19,6 +20,7 @@ from spokework.documents import pages, queries
 from spokework.documents.indexing import index_uploads
 from spokework.documents.splitters import MarkdownSplitter, SeparatorSplitter
 from spokework.search.term_index import StoredTermIndex
+from spokework.sources import docx as docx_reader
 from tests import plain_readers as plain
 from tests.support import assert_same_rows, docx, frame, paragraph
 
@@ -177,6 +179,28 @@ def test_parser_results_without_pages_are_listed(spark, database):
     assert_same_rows(listed, [("a", "no pages"), ("b", "malformed JSON")])
 
 
+def test_a_very_long_page_is_loaded_with_the_others(spark, database):
+    content = json.dumps({"pages": [{"content": "x" * 21_000_000}, {"content": "y"}]})
+    results = frame(spark, "stage_files", [{"file_path": "a", "content": content}])
+    pages.load_parser_results(results, f"{database}.pages")
+    lengths = spark.table(f"{database}.pages").selectExpr("length(page_md)")
+    assert_same_rows(lengths, [(21_000_000,), (1,)])
+
+
+def test_a_body_of_any_size_is_read_and_lack_of_memory_is_no_damage(monkeypatch):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        with archive.open("word/document.xml", "w") as body:
+            body.write(b"<document>")
+            for _ in range(520):
+                body.write(b"<p><t>a</t><drawing>" + b" " * 2**20 + b"</drawing></p>")
+            body.write(b"<p>" + b"<r>" * 5_000 + b"<t>b</t>" + b"</r>" * 5_000 + b"</p></document>")
+    assert docx_reader._read(buffer.getvalue())[0] == "a" * 520 + "b"
+    monkeypatch.setattr(docx_reader, "_block", Mock(side_effect=MemoryError))
+    with pytest.raises(MemoryError):
+        docx_reader._read(docx(paragraph("a")))
+
+
 def test_document_job_reports_on_every_file(spark, data_dir, given):
     report = {row.doc_id: row for row in queries.index_documents(spark, data_dir).collect()}
     assert len(report) == len(given["terms_files"])
