@@ -1,17 +1,19 @@
 """Editing a catalog table in ways that can be undone. The table needs no key.
 
-``spokework.sources.tables`` never deletes a file, so an earlier state of a table is just the files
-that its folder held at the time. Each statement notes that state in a small journal table in the
-same database before it runs. Undoing a rewrite points the table back at its old folder, and a clone
-is a view of the noted files; neither copies a row. One writer per table is assumed.
+Every write goes to a new folder, so a state of the table is just a list of folders. Each statement
+notes the list in a small journal table before it runs. Undoing a statement and cloning give a name
+to such a list, as a view unless it is one folder of the table's own, and copy no row. All writes to
+the table must come from one writer and go through this class.
 """
 
+import json
 from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokework.functions.quoting import backticked, identifier, string_literal
 from spokework.operators.changes import diff_rows
@@ -20,20 +22,21 @@ from spokework.sources import tables
 
 JOURNAL_TABLE = "statement_journal"
 
-_FILE_TIME = "unix_millis(_metadata.file_modification_time)"
-_CLONE_PROPERTY = "clone."
+_JOURNAL = "table_name string, statement_id string, executed_at timestamp, state string"
+_STATE_PROPERTY = "journal.state"
 
 
 class _State(NamedTuple):
-    """The files in ``folder`` up to the modification time ``last_file``, in epoch milliseconds."""
+    schema: StructType
+    folders: list[str]
 
-    columns: str
-    folder: str
-    last_file: int
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        schema, folders = json.loads(text)
+        return cls(StructType.fromJson(schema), folders)
 
-    def as_query(self) -> str:
-        is_noted = f"{_FILE_TIME} <= {self.last_file}"
-        return f"SELECT * FROM parquet.{backticked(self.folder)} WHERE {is_noted}"
+    def to_json(self) -> str:
+        return json.dumps([self.schema.jsonValue(), self.folders])
 
 
 class JournaledTable:
@@ -54,150 +57,119 @@ class JournaledTable:
 
     def before(self, statement_id: str) -> DataFrame:
         """The table as it was just before one of its statements."""
-        return self.spark.sql(self._state_before(statement_id).as_query())
-
-    def at(self, moment: datetime | timedelta) -> DataFrame:
-        """The table as it was at a time, or a while ago."""
-        return self.spark.sql(self._state_at(moment).as_query())
+        return self._rows(self._state_before(statement_id))
 
     def changes_since(self, statement_id: str) -> DataFrame:
         """What a statement and all later ones did to the table, as rows with a signed ``weight``.
 
-        If they only inserted, just the files that they added are read.
+        Only the folders that they added or gave up are read.
         """
-        then, rows = self._state_before(statement_id), self.read()
-        if then.folder != tables.describe(self.spark, self.name).get("location"):
-            return diff_rows(self.spark.sql(then.as_query()), rows)
-        return rows.where(f"{_FILE_TIME} > {then.last_file}").selectExpr("*", "1L AS weight")
+        then, now = self._state_before(statement_id), self._state()
+
+        def only_in(one: _State, other: _State) -> DataFrame:
+            return self._rows(_State(one.schema, sorted({*one.folders} - {*other.folders})))
+
+        return diff_rows(only_in(then, now), only_in(now, then))
 
     def insert(self, rows: DataFrame) -> str:
         """Append rows by column name, without rewriting the existing ones."""
-        statement_id = self._note("insert")
-        if tables.describe(self.spark, self.name)["type"] == "VIEW":
-            self._copy_in(self._current_state())
-        tables.append_rows(rows, self.name)
-        return statement_id
+        schema, folders = self._state()
+        return self._run("insert", _State(schema, [*folders, self._write(rows, schema)]))
 
     def update(self, assignments: Mapping[str, Column], where: Column | None = None) -> str:
         """Set columns in all rows, or in those that match ``where``. Column types stay."""
-        rows = self.read()
+        schema, rows = self._state().schema, self.read()
         applies = F.lit(True) if where is None else where
         updated = rows.withColumns(
             {
-                name: F.when(applies, value.cast(rows.schema[name].dataType)).otherwise(rows[name])
+                name: F.when(applies, value.cast(schema[name].dataType)).otherwise(rows[name])
                 for name, value in assignments.items()
             }
         )
-        statement_id = self._note("update")
-        tables.replace_table(updated, self.name, self._current_columns())
-        return statement_id
-
-    def truncate(self) -> str:
-        """Remove all rows."""
-        statement_id = self._note("truncate")
-        tables.create_table(self.spark, self.name, self._current_columns())
-        return statement_id
-
-    def drop(self) -> str:
-        """Take the table out of the catalog."""
-        statement_id = self._note("drop")
-        tables.forget(self.spark, self.name)
-        return statement_id
-
-    def undrop(self) -> None:
-        """Bring the table back as it was when it was last dropped."""
-        if self.spark.catalog.tableExists(self.name):
-            raise ValueError(f"{self.name} exists")
-        state = self._find(F.col("statement") == "drop", F.desc("executed_at"))
-        if state is None:
-            raise LookupError(f"{self.name} has not been dropped")
-        self._reinstate(state)
+        return self._run("update", _State(schema, [self._write(updated, schema)]))
 
     def restore_before(self, statement_id: str) -> str:
         """Replace the table with its state before a statement. This can be undone in turn."""
-        return self._restore(self._state_before(statement_id))
+        return self._run("restore", self._state_before(statement_id))
 
     def restore_at(self, moment: datetime | timedelta) -> str:
         """Replace the table with its state at a time, or a while ago."""
-        return self._restore(self._state_at(moment))
+        if isinstance(moment, timedelta):
+            moment = datetime.now(UTC) - moment
+        following = self._first_noted(F.col("executed_at") > F.lit(moment))
+        return self._run("restore", following or self._state())
 
     def clone(self, name: str) -> Self:
         """A table that shares this one's files until it is edited, and ignores its later edits."""
-        state = self._current_state()
-        properties = ", ".join(
-            f"'{_CLONE_PROPERTY}{field}' = {string_literal(str(value))}"
-            for field, value in state._asdict().items()
-        )
-        self.spark.sql(
-            f"CREATE VIEW {identifier(name)} TBLPROPERTIES ({properties}) AS {state.as_query()}"
-        )
-        return type(self)(self.spark, name)
-
-    def _restore(self, state: _State) -> str:
-        statement_id = self._note("restore")
-        self._reinstate(state)
-        return statement_id
-
-    def _reinstate(self, state: _State) -> None:
-        is_own = state.folder.startswith(tables.home_folder(self.spark, self.name) + "/")
-        if is_own and self._last_file(state.folder) == state.last_file:
-            tables.point_at(self.spark, self.name, state.columns, state.folder)
-        else:
-            self._copy_in(state)
-
-    def _copy_in(self, state: _State) -> None:
-        tables.replace_table(self.spark.sql(state.as_query()), self.name, state.columns)
-
-    def _note(self, statement: str) -> str:
+        if self.spark.catalog.tableExists(name):
+            raise ValueError(f"{name} exists")
+        twin = type(self)(self.spark, name)
+        twin._adopt(self._state())
+        return twin
+
+    def _write(self, rows: DataFrame, schema: StructType) -> str:
+        """Store rows in a new folder, through a passing table that supplies types and defaults."""
+        folder, passing = tables.new_location(self.spark, self.name), unique_name(self.name)
+        tables.point_at(self.spark, passing, schema.toDDL(), folder)
+        try:
+            tables.append_rows(rows, passing)
+        finally:
+            tables.forget(self.spark, passing)
+        return folder
+
+    def _run(self, statement: str, result: _State) -> str:
         statement_id = unique_name(statement)
-        state = self._current_state()
         entry = self.spark.range(1, numPartitions=1).select(
             F.lit(self._journal_key).alias("table_name"),
             F.lit(statement_id).alias("statement_id"),
-            F.lit(statement).alias("statement"),
             F.lit(datetime.now(UTC)).alias("executed_at"),
-            F.lit(state.columns).alias("columns"),
-            F.lit(state.folder).alias("folder"),
-            F.lit(state.last_file).cast("bigint").alias("last_file"),
+            F.lit(self._state().to_json()).alias("state"),
         )
-        tables.ensure_table(self.spark, self._journal, entry.schema.toNullable().toDDL())
+        tables.ensure_table(self.spark, self._journal, _JOURNAL)
         tables.append_rows(entry, self._journal)
+        self._adopt(result)
         return statement_id
 
+    def _adopt(self, state: _State) -> None:
+        spark, home = self.spark, f"{tables.home_folder(self.spark, self.name)}/"
+        if len(state.folders) == 1 and state.folders[0].startswith(home):
+            tables.point_at(spark, self.name, state.schema.toDDL(), state.folders[0])
+            return
+        if spark.catalog.tableExists(self.name):
+            if tables.describe(spark, self.name)["type"] != "VIEW":
+                tables.forget(spark, self.name)
+        noted = f"TBLPROPERTIES ('{_STATE_PROPERTY}' = {string_literal(state.to_json())})"
+        spark.sql(f"CREATE OR REPLACE VIEW {identifier(self.name)} {noted} AS {self._query(state)}")
+
+    def _query(self, state: _State) -> str:
+        """SQL for a state. A folder without files has no schema, so SQL cannot read it."""
+        names = [backticked(name) for name in state.schema.names]
+        nulls = [f"NULL::{f.dataType.simpleString()} AS {n}" for f, n in zip(state.schema, names)]
+        selects = [f"SELECT {', '.join(nulls)} WHERE false"] + [
+            f"SELECT {', '.join(names)} FROM parquet.{backticked(folder)}"
+            for folder in state.folders
+            if self._rows(_State(state.schema, [folder])).inputFiles()
+        ]
+        return " UNION ALL ".join(selects)
+
+    def _rows(self, state: _State) -> DataFrame:
+        return self.spark.read.schema(state.schema).parquet(*state.folders)
+
+    def _state(self) -> _State:
+        described = tables.describe(self.spark, self.name)
+        if described["type"] == "VIEW":
+            return _State.from_json(described["table_properties"][_STATE_PROPERTY])
+        return _State(self.read().schema, [described["location"]])
+
     def _state_before(self, statement_id: str) -> _State:
-        state = self._find(F.col("statement_id") == statement_id, F.asc("executed_at"))
+        state = self._first_noted(F.col("statement_id") == statement_id)
         if state is None:
             raise LookupError(f"{self.name} has no statement {statement_id!r}")
         return state
 
-    def _state_at(self, moment: datetime | timedelta) -> _State:
-        if isinstance(moment, timedelta):
-            moment = datetime.now(UTC) - moment
-        following = self._find(F.col("executed_at") > F.lit(moment), F.asc("executed_at"))
-        return following or self._current_state()
-
-    def _find(self, condition: Column, order: Column) -> _State | None:
+    def _first_noted(self, condition: Column) -> _State | None:
         if not self.spark.catalog.tableExists(self._journal):
             return None
         entries = self.spark.table(self._journal).where(F.col("table_name") == self._journal_key)
-        entry = entries.where(condition).orderBy(order).select(*_State._fields).first()
-        return entry and _State(*entry)
-
-    def _current_state(self) -> _State:
-        described = tables.describe(self.spark, self.name)
-        if described["type"] == "VIEW":
-            noted = [described["table_properties"][_CLONE_PROPERTY + f] for f in _State._fields]
-            return _State(noted[0], noted[1], int(noted[2]))
-        folder = described["location"]
-        if (last_file := self._last_file(folder)) is None:
-            # A folder cannot be read without a file to take the schema from.
-            self.read().limit(0).write.mode("append").parquet(folder)
-            last_file = self._last_file(folder)
-        return _State(self._current_columns(), folder, last_file)
-
-    def _current_columns(self) -> str:
-        return tables.column_definitions(self.spark, self.name)
-
-    def _last_file(self, folder: str) -> int | None:
-        listing = self.spark.read.format("binaryFile").load(folder)
-        return listing.agg(F.max(F.unix_millis("modificationTime"))).first()[0]
+        entry = entries.where(condition).orderBy("executed_at").first()
+        return entry and _State.from_json(entry.state)

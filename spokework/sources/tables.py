@@ -40,7 +40,7 @@ def ensure_table(spark: SparkSession, table: str, columns: str) -> None:
 
 def create_table(spark: SparkSession, table: str, columns: str) -> None:
     """Create an empty table with the given column definitions, in place of any of that name."""
-    location = _new_location(spark, table)
+    location = new_location(spark, table)
     folders.make_folder(spark, location)
     point_at(spark, table, columns, location)
 
@@ -56,7 +56,7 @@ def replace_table(rows: DataFrame, table: str, columns: str | None = None) -> No
     ``columns`` are the table's column definitions, if it is to have defaults.
     """
     spark = rows.sparkSession
-    location = _new_location(spark, table)
+    location = new_location(spark, table)
     rows.write.parquet(location)
     point_at(spark, table, columns or rows.schema.toNullable().toDDL(), location)
 
@@ -132,5 +132,6 @@ def home_folder(spark: SparkSession, table: str) -> str:
     return f"{location}/{name.lower()}"
 
 
-def _new_location(spark: SparkSession, table: str) -> str:
+def new_location(spark: SparkSession, table: str) -> str:
+    """The path of a folder for a table's files that no other write uses."""
     return f"{home_folder(spark, table)}/{unique_name('state')}"

@@ -1,7 +1,9 @@
 """Replicas, restores and journaled tables."""
 
+import os
 import random
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,25 +101,39 @@ def test_undoing_an_update_copies_nothing_and_can_be_undone(spark, table):
         table.restore_before("unknown")
 
 
-def test_states_are_found_by_time_across_inserts_and_truncation(spark, table):
+def test_states_are_found_by_time_across_inserts_and_updates(spark, table):
     moments = [datetime.now(UTC)]
     insert = table.insert(spark.sql("SELECT 9 AS n"))
     assert_same_rows(table.changes_since(insert), [(9, "new", 1)])
     moments.append(datetime.now(UTC))
-    table.truncate()
-    assert table.at(timedelta(0)).dtypes == table.read().dtypes and table.read().isEmpty()
-    assert_same_rows(table.at(moments[1]), [*_ORIGINAL, (9, "new")])
+    table.update({"n": F.lit(0)})
+    table.restore_at(timedelta(0))
+    assert_same_rows(table.read().select("n"), [(0,)] * 4)
+    table.restore_at(moments[1])
+    assert_same_rows(table.read(), [*_ORIGINAL, (9, "new")])
     table.restore_at(moments[0])
     assert_same_rows(table.read(), _ORIGINAL)
 
 
-def test_a_dropped_table_comes_back(spark, table):
-    with pytest.raises(ValueError):
-        table.undrop()
-    table.drop()
-    assert not spark.catalog.tableExists(table.name)
-    table.undrop()
-    assert_same_rows(table.read(), _ORIGINAL)
+def test_file_times_do_not_matter(spark, table, database):
+    clone = table.clone(f"{database}.clone")
+    insert = table.insert(spark.sql("SELECT 9 AS n"))
+    home = Path(tables.home_folder(spark, table.name).removeprefix("file:"))
+    for second in (1_000, 4_000_000_000):
+        for path in home.rglob("*"):
+            os.utime(path, (second, second))
+        assert_same_rows(clone.read(), _ORIGINAL)
+        assert_same_rows(table.before(insert), _ORIGINAL)
+        assert_same_rows(table.changes_since(insert), [(9, "new", 1)])
+
+
+def test_cloning_an_empty_table_leaves_it_untouched(spark, database):
+    tables.create_table(spark, f"{database}.t", "n int")
+    clone = JournaledTable(spark, f"{database}.t").clone(f"{database}.clone")
+    assert clone.read().dtypes == [("n", "int")] and clone.read().isEmpty()
+    clone.insert(spark.sql("SELECT 1 AS n"))
+    spark.catalog.refreshTable(f"{database}.t")
+    assert clone.read().count() == 1 and not spark.table(f"{database}.t").inputFiles()
 
 
 def test_a_clone_shares_files_but_no_edits(spark, table, database):
