@@ -1,8 +1,11 @@
 """Calling a text or embedding model for every row of a DataFrame."""
 
 import hashlib
+import random
+import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import Any
 
 import pandas as pd
@@ -13,19 +16,26 @@ from spokework.operators.lookup import Lookup
 from spokework.plans.sizing import task_count
 from spokework.sources.snapshots import Snapshots
 
+Reply = tuple[Any, str | None]
+
 
 @dataclass(frozen=True)
 class Model:
     """A caller's model: ``call`` takes up to ``batch_size`` texts and returns one reply for each.
 
     ``call`` is sent to the executors, so it should open clients or load weights on first use.
-    ``concurrency`` limits the tasks that call it, for a service with a rate limit.
+    ``concurrency`` limits the tasks that call it, for a service with a rate limit. It should raise
+    one of the ``input_errors`` for a text that it can never take. Any other error counts as passing
+    and gets ``retries``, after about ``first_pause`` seconds and then twice as long each time.
     """
 
     name: str
-    call: Callable[[list[str]], Sequence[Any]]
+    call: Callable[..., Sequence[Any]]
     batch_size: int = 64
     concurrency: int | None = None
+    input_errors: tuple[type[Exception], ...] = (ValueError, LookupError, ArithmeticError)
+    retries: int = 3
+    first_pause: float = 0.25
 
 
 def call_model(
@@ -34,43 +44,63 @@ def call_model(
     model: Model,
     *,
     response_type: str = "string",
+    accept: Callable[[Any], Any] = str,
     memo_folder: str | None = None,
 ) -> DataFrame:
     """Add the model's ``response`` to each row's prompt, or the ``error`` that the prompt caused.
 
     Equal prompts are sent once and null prompts not at all. Replies are written to shared storage
     before they are used, so they stay the same however often the result is read. With a
-    ``memo_folder``, later runs send only the prompts that have no reply there yet.
+    ``memo_folder``, later runs send only the prompts that have no reply there yet. ``accept`` turns
+    a reply into the ``response_type``; one for which it raises counts as that prompt's error.
     """
     key = F.unhex(F.sha2(F.concat(F.lit(f"{model.name}\0"), prompt), 256))
     prompts = rows.where(prompt.isNotNull()).select(key.alias("prompt_key"), prompt.alias("prompt"))
     pending = prompts.distinct()
     tasks = model.concurrency or task_count(rows)
+
+    def answered(unanswered: DataFrame) -> DataFrame:
+        return _replies(unanswered.repartition(tasks), model, response_type, accept)
+
     if memo_folder is None:
-        replies = Lookup(_replies(pending.repartition(tasks), model, response_type), ["prompt_key"])
+        replies = Lookup(answered(pending), ["prompt_key"])
     else:
         memo = Snapshots(rows.sparkSession, memo_folder)
         known = memo.read_all().where(F.col("error").isNull()) if memo.exists() else None
         if known is not None:
             pending = pending.join(known, "prompt_key", "left_anti")
-        fresh = memo.write(_replies(pending.repartition(tasks), model, response_type))
+        fresh = memo.write(answered(pending))
         usable = fresh if known is None else fresh.unionByName(known)
         replies = Lookup(usable, ["prompt_key"], stored=True)
     return replies.attach(rows.withColumn("prompt_key", key)).drop("prompt_key")
 
 
-def ask(model: Model, prompts: list[str]) -> list[tuple[Any, str | None]]:
-    """A ``(response, error)`` pair per prompt. A failing batch is halved to find its cause."""
-    try:
-        responses = list(model.call(prompts))
-        if len(responses) != len(prompts):
-            raise ValueError(f"{len(responses)} replies to {len(prompts)} prompts")
-    except Exception as failure:
-        if len(prompts) == 1:
-            return [(None, f"{type(failure).__name__}: {failure}")]
-        middle = len(prompts) // 2
-        return ask(model, prompts[:middle]) + ask(model, prompts[middle:])
-    return [(response, "no reply" if response is None else None) for response in responses]
+def ask(model: Model, prompts: list[str]) -> list[Reply]:
+    """A ``(response, error)`` pair per prompt.
+
+    A batch that is refused for its input is halved to find the cause. One that fails otherwise is
+    tried again after growing pauses. If that does not help, its shortest prompts are sent alone:
+    where these fail too the service is down, and the batch is given up without further calls.
+    """
+    outcome = _call(model, prompts)
+    for attempt in range(model.retries):
+        if isinstance(outcome, (list, *model.input_errors)):
+            break
+        time.sleep(model.first_pause * 2**attempt * random.uniform(0.5, 1.5))
+        outcome = _call(model, prompts)
+    if isinstance(outcome, list) or len(prompts) == 1:
+        return _as_replies(outcome, len(prompts))
+
+    known: dict[str, Reply] = {}
+    if not isinstance(outcome, model.input_errors):
+        singles = {prompt: _call(model, [prompt]) for prompt in sorted(prompts, key=len)[:3]}
+        if not any(isinstance(one, (list, *model.input_errors)) for one in singles.values()):
+            return _as_replies(outcome, len(prompts))
+        known = {prompt: _as_replies(one, 1)[0] for prompt, one in singles.items()}
+    rest = [prompt for prompt in prompts if prompt not in known]
+    for half in filter(None, (rest[: len(rest) // 2], rest[len(rest) // 2 :])):
+        known.update(zip(half, ask(model, half)))
+    return [known[prompt] for prompt in prompts]
 
 
 def fingerprint_model(longest_prompt: int | None = None) -> Model:
@@ -87,13 +117,38 @@ def fingerprint_model(longest_prompt: int | None = None) -> Model:
     return Model("stand_in", call)
 
 
-def _replies(prompts: DataFrame, model: Model, response_type: str) -> DataFrame:
+def _call(model: Model, prompts: list[str]) -> list | Exception:
+    """The responses to one call, or whatever the caller's code raised instead."""
+    try:
+        responses = list(model.call(prompts))
+    except Exception as failure:
+        return failure
+    if len(responses) != len(prompts):
+        return ValueError(f"{len(responses)} replies to {len(prompts)} prompts")
+    return responses
+
+
+def _as_replies(outcome: list | Exception, count: int) -> list[Reply]:
+    if isinstance(outcome, Exception):
+        return [(None, f"{type(outcome).__name__}: {outcome}")] * count
+    return [(response, "no reply" if response is None else None) for response in outcome]
+
+
+def _replies(
+    prompts: DataFrame, model: Model, response_type: str, accept: Callable[[Any], Any]
+) -> DataFrame:
+    def accepted(response: Any, error: str | None) -> Reply:
+        try:
+            return (None, error) if error else (accept(response), None)
+        except (TypeError, ValueError) as fault:
+            return None, f"unusable reply: {fault}"
+
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["prompt"].tolist()
             replies = []
             for start in range(0, len(texts), model.batch_size):
-                replies += ask(model, texts[start : start + model.batch_size])
+                replies += starmap(accepted, ask(model, texts[start : start + model.batch_size]))
             frame = pd.DataFrame(replies, columns=["response", "error"], dtype=object)
             yield frame.assign(prompt_key=batch["prompt_key"].to_numpy())
 

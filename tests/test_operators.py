@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -12,7 +13,8 @@ from spokework.operators import ranking
 from spokework.operators.inference import Model, ask, call_model
 from spokework.operators.lookup import Lookup
 from spokework.operators.table_prompt import NO_ANSWER, ask_about_table, render_table
-from tests.support import assert_same_rows, plan_of, setting
+from spokework.plans.session import setting
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -88,6 +90,23 @@ def test_a_bad_prompt_costs_only_its_own_reply():
     ]
 
 
+@pytest.mark.parametrize(("failures", "calls"), [(1, 2), (3, 4), (1_000, 7)])
+def test_passing_errors_are_waited_out_and_an_outage_costs_few_calls(monkeypatch, failures, calls):
+    batches, pauses = [], []
+    monkeypatch.setattr(time, "sleep", pauses.append)
+
+    def reply(prompts):
+        batches.append(prompts)
+        if len(batches) <= failures:
+            raise ConnectionError("down")
+        return prompts
+
+    prompts = list(map(str, range(64)))
+    expected = [(p, None) if failures < calls else (None, "ConnectionError: down") for p in prompts]
+    assert ask(Model("m", reply), prompts) == expected
+    assert len(batches) == calls and len(pauses) == min(failures, 3) and pauses[-1] >= pauses[0]
+
+
 def test_a_memo_spares_repeated_calls_but_retries_failures(spark, tmp_path):
     log = tmp_path / "calls"
 
