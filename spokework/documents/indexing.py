@@ -1,5 +1,7 @@
 """The document job: from a folder of DOCX files to stored pages, chunks and a search index."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,27 @@ from spokework.sources import tables
 from spokework.sources.loads import quarantine_of
 
 
+class Loaded(NamedTuple):
+    """The stored tables of a load of uploads."""
+
+    pages: DataFrame
+    rejected: DataFrame
+    chunks: DataFrame
+
+
+def load_uploads(
+    spark: SparkSession, folder: str, database: str, splitter: Splitter = MarkdownSplitter()
+) -> Loaded:
+    """Replace a database's ``pages``, ``pages_rejected`` and ``chunks`` from all uploads."""
+    pages, chunks = f"{database}.pages", f"{database}.chunks"
+    names = pages, quarantine_of(pages), chunks
+    for table in filter(spark.catalog.tableExists, names):
+        tables.truncate_table(spark, table)
+    load_pages(read_documents(spark, folder), pages)
+    load_chunks(spark.table(pages), chunks, splitter)
+    return Loaded(*map(spark.table, names))
+
+
 def index_uploads(
     spark: SparkSession,
     folder: str,
@@ -21,17 +44,10 @@ def index_uploads(
 ) -> DataFrame:
     """Parse, chunk and index all uploads, and report on each from the stored tables.
 
-    The database gets ``pages``, ``pages_rejected`` and ``chunks``. A run replaces these and the
-    index, so repeating it adds nothing twice.
+    A run replaces the tables of ``load_uploads`` and the index, so repeating it adds nothing twice.
     """
-    pages, chunks = f"{database}.pages", f"{database}.chunks"
-    rejected = quarantine_of(pages)
-    for table in filter(spark.catalog.tableExists, (pages, rejected, chunks)):
-        tables.truncate_table(spark, table)
-    load_pages(read_documents(spark, folder), pages)
-    load_chunks(spark.table(pages), chunks, splitter)
-    index = StoredTermIndex(spark, index_folder).build(spark.table(chunks))
-    return _report(spark.table(pages), spark.table(rejected), spark.table(chunks), index.entries)
+    loaded = load_uploads(spark, folder, database, splitter)
+    return _report(*loaded, StoredTermIndex(spark, index_folder).build(loaded.chunks).entries)
 
 
 def _report(

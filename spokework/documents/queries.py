@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.documents import pages, uploads
+from spokework.documents.answering import answer_from_uploads
 from spokework.documents.chunks import CHUNK_KEY, current_chunks, load_chunks
 from spokework.documents.indexing import index_uploads
 from spokework.documents.splitters import MarkdownSplitter, SeparatorSplitter, Splitter
 from spokework.loading.stages import staged_files
+from spokework.operators.inference import Model, fingerprint_model
 from spokework.operators.ranking import with_positions
 from spokework.plans.sizing import spread
 from spokework.plans.workspace import new_folder
+from spokework.search.vectors import DIMENSIONS, code_point_model
 from spokework.sources import tables
 from spokework.sources.datasets import read_table
 
@@ -21,6 +24,25 @@ def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_uploads(spark, _upload(spark, data_dir), database, new_folder(spark, "term_index"))
 
 
+def files_to_answers(
+    spark: SparkSession,
+    data_dir: str,
+    embedding_model: Model = code_point_model(DIMENSIONS),
+    model: Model = fingerprint_model(),
+    index_folder: str | None = None,
+) -> DataFrame:
+    """Run the chain from uploads to answers, and show which passages each answer rests on."""
+    return answer_from_uploads(
+        spark,
+        _upload(spark, data_dir),
+        read_table(spark, data_dir, "questions"),
+        tables.working_database(spark, "terms"),
+        index_folder or new_folder(spark, "vector_index"),
+        embedding_model,
+        model,
+    )
+
+
 def scan_document_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the uploaded documents from their folder and fingerprint them."""
     return uploads.fingerprints(uploads.read_documents(spark, _upload(spark, data_dir)))

@@ -15,7 +15,7 @@ from spokework.operators.nearest import in_slices
 from spokework.plans.sizing import checkpoint_counted
 from spokework.plans.workspace import checkpoint
 
-_TRAINING_ROWS_PER_TASK = 5_000
+_TRAINING_ROWS_PER_TASK = 100_000
 _NEARER_BY = 1e-6
 
 
@@ -37,10 +37,10 @@ class Cells:
         @F.arrow_udf("cell int, cell_size bigint, distance double, least_distance double")
         def place_in_cells(column: pa.Array) -> pa.Array:
             points = as_matrix(column)
-            cell = _nearest(points, seeds)
+            cell = nearest_centres(points, seeds)
             own, least = (
                 np.linalg.norm(points - centres[chosen], axis=1)
-                for chosen in (cell, _nearest(points, centres))
+                for chosen in (cell, nearest_centres(points, centres))
             )
             names = ["cell", "cell_size", "distance", "least_distance"]
             return pa.StructArray.from_arrays([cell, sizes[cell], own, least], names)
@@ -49,14 +49,14 @@ class Cells:
         return placed.select(*vectors.columns, "_place.*")
 
 
-def k_means(vectors: DataFrame, count: int, k: int, sample: int = 200_000) -> Cells:
+def k_means(vectors: DataFrame, count: int, k: int) -> Cells:
     """Divide ``count`` vectors, at least one, into at most ``k`` cells; for up to some hundreds.
 
-    MLlib fits the seeds on about ``sample`` of them; all of them then count towards the cells. The
-    training rows are chosen and ordered by their hash, so a rerun finds the same seeds.
+    MLlib fits the seeds on all distinct vectors, weighted by their copies. These are dealt out and
+    ordered by their hash, so a rerun finds the same seeds.
     """
-    weighted = _drawn(vectors, sample / count).groupBy("vector").agg(F.count("*").alias("weight"))
-    tasks = 1 + min(count, sample) // _TRAINING_ROWS_PER_TASK
+    weighted = vectors.groupBy("vector").agg(F.count("*").alias("weight"))
+    tasks = 1 + count // _TRAINING_ROWS_PER_TASK
     ordered = weighted.repartition(tasks, "vector").sortWithinPartitions(F.xxhash64("vector"))
     training, distinct = checkpoint_counted(ordered)
     if distinct <= k or k == 1:
@@ -66,17 +66,17 @@ def k_means(vectors: DataFrame, count: int, k: int, sample: int = 200_000) -> Ce
     return _cells_of(vectors, np.array(model.clusterCenters()))
 
 
-def rough_cells(vectors: DataFrame, count: int, k: int, steps: int = 4) -> Cells:
-    """Like ``k_means``, for thousands of cells that need not be the best ones.
+def rough_centres(vectors: DataFrame, k: int, steps: int = 4) -> np.ndarray:
+    """At most ``k`` centres, for thousands of cells that need not be the best ones.
 
     MLlib's start-up compares all pairs of centres in one process. This starts from any ``k``
-    vectors instead, and moves them to the means of a hundred vectors each for a few steps.
+    vectors instead, and moves them to the means of all the vectors nearest to them a few times.
     """
-    training = checkpoint(_drawn(vectors, 100 * k / count).select("vector"))
-    seeds = _any_seeds(training, k)
+    vectors = checkpoint(vectors.select("vector"))
+    centres = _any_seeds(vectors, k)
     for _ in range(steps):
-        seeds = _cells_of(training, seeds).centres
-    return _cells_of(vectors, seeds)
+        centres = _cells_of(vectors, centres).centres
+    return centres
 
 
 def settle(vectors: DataFrame, cells: Cells, share: float) -> Cells:
@@ -87,14 +87,11 @@ def settle(vectors: DataFrame, cells: Cells, share: float) -> Cells:
     return cells
 
 
-def nearest_seed(vector: Column, seeds: np.ndarray) -> Column:
-    """The index of the seed that is nearest to ``vector``."""
-
-    @F.arrow_udf("int")
-    def find_nearest_seed(column: pa.Array) -> pa.Array:
-        return pa.array(_nearest(as_matrix(column), seeds))
-
-    return find_nearest_seed(vector)
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point, the index of the centre that is nearest to it."""
+    half_squares = (centres * centres).sum(axis=1) / 2
+    nearness = (part @ centres.T - half_squares for part in in_slices(points, len(centres)))
+    return np.concatenate([part.argmax(axis=1) for part in nearness]).astype(np.int32)
 
 
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -102,23 +99,17 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def _drawn(rows: DataFrame, share: float) -> DataFrame:
-    return rows.where(F.xxhash64(*rows.columns) / 2.0**64 + 0.5 <= share)
-
-
 def _any_seeds(vectors: DataFrame, k: int) -> np.ndarray:
     distinct = vectors.select("vector").distinct()
     return np.array([row.vector for row in distinct.orderBy(F.xxhash64("vector")).take(k)])
 
 
 def _cells_of(vectors: DataFrame, seeds: np.ndarray) -> Cells:
-    groups = vectors.withColumn("cell", nearest_seed(F.col("vector"), seeds)).groupBy("cell")
+    @F.arrow_udf("int")
+    def nearest_seed(column: pa.Array) -> pa.Array:
+        return pa.array(nearest_centres(as_matrix(column), seeds))
+
+    groups = vectors.withColumn("cell", nearest_seed("vector")).groupBy("cell")
     means = groups.agg(Summarizer.mean(array_to_vector(F.col("vector"))), F.count("*"))
     used, centres, sizes = zip(*sorted(means.collect(), key=lambda row: row.cell))
     return Cells(seeds[list(used)], np.array([c.toArray() for c in centres]), np.array(sizes))
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_squares = (centres * centres).sum(axis=1) / 2
-    nearness = (part @ centres.T - half_squares for part in in_slices(points, len(centres)))
-    return np.concatenate([part.argmax(axis=1) for part in nearness]).astype(np.int32)

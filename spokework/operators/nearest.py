@@ -32,8 +32,8 @@ RANKING_DECIMALS = 9
 
 _MATRIX_CELLS = 1 << 20
 
-# Rows of a tile's probes, rising rows of its corpus, and the matrix of their scores, in which minus
-# infinity marks a pair that is no match. A scorer yields these for a tile's probes and corpus.
+# Rows of a tile's probes, rising rows of its corpus, and the matrix of their scores. A scorer
+# yields these for a tile's probes and corpus, and may leave out pairs that cannot win.
 Scores = tuple[np.ndarray, np.ndarray, np.ndarray]
 Scorer = Callable[[pa.Table, pa.Table], Iterator[Scores]]
 
@@ -42,7 +42,8 @@ Scorer = Callable[[pa.Table, pa.Table], Iterator[Scores]]
 class Matcher:
     """Finds ``probe``, ``rank``, key, attributes and ``score`` of each probe's best corpus rows.
 
-    Probes have a binary ``probe`` id, and corpus rows a unique ``key``, which also breaks ties.
+    Probes have a binary ``probe`` id, and corpus rows a unique ``key``, which also breaks ties. If
+    they have a ``content`` hash, a tile scores only the first ``k`` rows with the same one.
     """
 
     scorer: Scorer
@@ -65,7 +66,7 @@ class Matcher:
             for block in _blocks(batches):
                 yield from self._score_tile(asking.value, block).to_batches()
 
-        return self._merged(corpus.mapInArrow(score_blocks, self._hit_schema(corpus)))
+        return self.best_of(corpus.mapInArrow(score_blocks, self._hit_schema(corpus)))
 
     def match_in_cells(
         self, probes: DataFrame, corpus: DataFrame, cell_sizes: Sequence[tuple[int, int]]
@@ -81,14 +82,22 @@ class Matcher:
 
         probe_tiles, corpus_tiles = _tiled(probes, corpus, self.key, cell_sizes)
         tiles = probe_tiles.groupBy("tile").cogroup(corpus_tiles.groupBy("tile"))
-        return self._merged(tiles.applyInArrow(score_tile, self._hit_schema(corpus)))
+        return self.best_of(tiles.applyInArrow(score_tile, self._hit_schema(corpus)))
+
+    def best_of(self, hits: DataFrame) -> DataFrame:
+        """Each probe's best among hits from different parts of the corpus."""
+        order = [F.rint(F.col("score") * 10**RANKING_DECIMALS).desc(), *map(F.asc, self.key)]
+        best = top_k_per_group(hits, ["probe"], self.k, *order)
+        return best.select("probe", "rank", *self.key, *self.attributes, "score")
 
     def _score_tile(self, asking: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by([(name, "ascending") for name in self.key])
+        if "content" in offered.column_names:
+            offered = _first_copies(offered, self.k)
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         if len(asking) and len(offered):
             for part in self.scorer(asking, offered):
-                found += _best_columns(*part, self.k)
+                found.append(_best_columns(*part, self.k))
         asked, matched, scores = map(np.concatenate, zip(*found))
         hits = offered.select([*self.key, *self.attributes]).take(matched)
         hits = hits.append_column("score", [scores])
@@ -98,17 +107,17 @@ class Matcher:
         returned = corpus.select(*self.key, *self.attributes).schema.toNullable()
         return returned.add("score", "double").add("probe", "binary")
 
-    def _merged(self, hits: DataFrame) -> DataFrame:
-        order = [F.rint(F.col("score") * 10**RANKING_DECIMALS).desc(), *map(F.asc, self.key)]
-        best = top_k_per_group(hits, ["probe"], self.k, *order)
-        return best.select("probe", "rank", *self.key, *self.attributes, "score")
-
 
 def in_slices(rows: np.ndarray, width: int) -> list[np.ndarray]:
     """``rows`` in parts small enough that a matrix of ``width`` columns takes a few megabytes."""
     return np.array_split(rows, max(1, min(len(rows), len(rows) * width // _MATRIX_CELLS)))
 
 
+def places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """For each of some sorted values, how many equal ones come before it."""
+    return np.arange(len(ordered)) - ordered.searchsorted(ordered)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """A partition's batches, gathered into tables of about ``BLOCK_ROWS`` rows."""
     pending = []
@@ -160,14 +169,20 @@ def _of_cell(values: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})[cell]")
 
 
-def _best_columns(
-    rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, column and score of each row's best match, then its second best, and so on."""
+def _first_copies(offered: pa.Table, k: int) -> pa.Table:
+    """The first ``k`` rows of each ``content``, within each ``scope`` if there is such a column."""
+    kinds = offered["content"].combine_chunks().dictionary_encode().indices.to_numpy()
+    if "scope" in offered.column_names:
+        scopes = offered["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
+        kinds = kinds + len(offered) * scopes.astype(np.int64)
+    order = kinds.argsort(kind="stable")
+    return offered.take(np.sort(order[places_in_runs(kinds[order]) < k]))
+
+
+def _best_columns(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int) -> Scores:
+    """Row, column and score of each row's ``k`` best matches; the earlier column wins a tie."""
     ranking = np.rint(scores * 10**RANKING_DECIMALS)
-    each = np.arange(len(rows))
-    for _ in range(min(k, len(columns))):
-        best = ranking.argmax(axis=1)
-        is_match = ranking[each, best] > -np.inf
-        yield rows[is_match], columns[best[is_match]], scores[each, best][is_match]
-        ranking[each, best] = -np.inf
+    bar = np.partition(ranking, -k, axis=1)[:, [-k]] if len(columns) > k else -np.inf
+    row, column = np.nonzero(ranking >= bar)
+    best = np.lexsort([-ranking[row, column], row])[places_in_runs(row) < k]
+    return rows[row[best]], columns[column[best]], scores[row[best], column[best]]

@@ -1,6 +1,6 @@
 """From search hits to responses, prompts and answers for the support chat."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from spokework.functions.text import format_prompt, has_text
 from spokework.operators.inference import Model, call_model
 from spokework.plans.workspace import checkpoint
 from spokework.search.term_index import TermIndex
+from spokework.search.vector_index import VectorIndex
 from spokework.search.vectors import VectorCorpus
 
 # The layout of a prompt (system prompt, question, excerpts) and the fixed texts that go with it:
@@ -30,6 +31,9 @@ THANKS = "お問い合わせありがとうございます。"
 # The chunk attributes that a context is made from.
 CONTEXT_ATTRIBUTES = ("chunk_text", "keyword")
 
+# The columns by which a question may narrow its search, and the chunk column that each must equal.
+FILTERS = {"page_filter": "page_index", "chunk_filter": "chunk_index", "keyword_filter": "keyword"}
+
 
 def with_hits(questions: DataFrame, hits: DataFrame, item: Column) -> DataFrame:
     """Add ``found``, an array with ``item`` for each hit in rank order, and its length ``hits``."""
@@ -49,14 +53,19 @@ def with_json_response(questions: DataFrame, hits: DataFrame, columns: Sequence[
 
 
 def with_context(questions: DataFrame, hits: DataFrame) -> DataFrame:
-    """Add ``hits`` and ``context``: the hits' texts in order, under page and keyword headers."""
+    """Add ``hits`` and ``context``: the hits' texts in order, under page and keyword headers.
+
+    ``cited`` lists the rank, score and key of each hit.
+    """
     labels = [F.concat(F.lit("page_index="), F.col("page_index").cast("string"))]
     if "keyword" in hits.columns:
         labels.append(F.concat(F.lit("keyword="), F.nullif(F.col("keyword"), F.lit(""))))
     text = F.coalesce("chunk_text", F.lit(""))
     excerpt = format_prompt("[{0}]\n{1}", F.concat_ws(" | ", *labels), text)
-    context = F.array_join("found", EXCERPT_SEPARATOR)
-    return with_hits(questions, hits, excerpt).withColumn("context", context).drop("found")
+    item = F.struct(excerpt.alias("excerpt"), F.struct("rank", "score", *CHUNK_KEY).alias("hit"))
+    context = F.array_join("found.excerpt", EXCERPT_SEPARATOR)
+    parts = {"context": context, "cited": F.col("found.hit")}
+    return with_hits(questions, hits, item).withColumns(parts).drop("found")
 
 
 def with_prompt(contexts: DataFrame, system_prompt: str = SHORT_SYSTEM_PROMPT) -> DataFrame:
@@ -73,32 +82,60 @@ def answer_questions(
     model: Model,
     system_prompt: str = SHORT_SYSTEM_PROMPT,
     k: int = 4,
+    filters: Mapping[str, str] | None = None,
+    memo_folder: str | None = None,
 ) -> DataFrame:
     """Retrieve, prompt and answer, with one record per question.
 
-    ``status`` is ``answered``; ``failed``, with the model's ``error``; or ``rejected`` for a blank
-    question, which is neither searched nor sent. The corpus needs the ``CONTEXT_ATTRIBUTES``.
+    ``status`` is ``answered``; ``failed``, with the model's ``error`` or one that the question came
+    with; or ``rejected`` for a blank question, which is neither searched nor sent. The corpus needs
+    the ``CONTEXT_ATTRIBUTES``. With a ``memo_folder``, a repeated run asks nothing twice.
     """
-    asked = questions.select("question_id", "asked_at", "question")
-    prompts = with_prompt(with_context(asked, corpus.search(questions, k)), system_prompt)
-    is_valid = has_text(F.col("question"))
+    fault = F.col("error") if "error" in questions.columns else F.lit(None).cast("string")
+    own = [name for name in ("question_id", "asked_at", "question") if name in questions.columns]
+    asked = questions.select(*own, fault.alias("fault"))
+    prompts = with_prompt(with_context(asked, corpus.search(questions, k, filters)), system_prompt)
+    is_valid, is_sound = has_text(F.col("question")), F.col("fault").isNull()
     record = {
         "model": F.lit(model.name),
         "system_prompt": F.lit(system_prompt),
-        **{name: F.col(name) for name in ("hits", "context", "final_prompt")},
+        **{name: F.col(name) for name in ("hits", "cited", "context", "final_prompt")},
     }
-    records = prompts.select(
-        *asked.columns, *(F.when(is_valid, value).alias(name) for name, value in record.items())
-    )
-    status = F.when(~is_valid, "rejected").when(F.col("error").isNull(), "answered")
-    return call_model(checkpoint(records), F.col("final_prompt"), model).select(
-        *records.columns,
-        status.otherwise("failed").alias("status"),
-        F.col("response").alias("answer"),
-        "error",
+    filled = (F.when(is_valid & is_sound, value).alias(name) for name, value in record.items())
+    records = checkpoint(prompts.select(*asked.columns, *filled))
+    error = F.coalesce("fault", "error")
+    status = F.when(~is_valid, "rejected").when(error.isNull(), "answered").otherwise("failed")
+    return call_model(records, F.col("final_prompt"), model, memo_folder=memo_folder).select(
+        *own, *record, status.alias("status"), F.expr("response AS answer"), error.alias("error")
     )
 
 
+def answer_texts(
+    questions: DataFrame,
+    index: VectorIndex,
+    embedding_model: Model,
+    model: Model,
+    system_prompt: str = SHORT_SYSTEM_PROMPT,
+    k: int = 4,
+    memo_folder: str | None = None,
+) -> DataFrame:
+    """``answer_questions`` for plain-text questions, from a stored index and nothing else.
+
+    They are embedded by the model that built the index, and those of the ``FILTERS`` that they have
+    as columns narrow their search.
+    """
+    filters = {asked: held for asked, held in FILTERS.items() if asked in questions.columns}
+    memos = [memo_folder and f"{memo_folder}/{name}" for name in ("embeddings", "replies")]
+    embedded = index.embed_questions(questions, embedding_model, memos[0])
+    return answer_questions(embedded, index.corpus(), model, system_prompt, k, filters, memos[1])
+
+
+def sources() -> Column:
+    """The chunks that a record cites, as ``doc_id:page_index:chunk_index`` joined by ``|``."""
+    keys = F.transform("cited", lambda hit: F.concat_ws(":", *(hit[name] for name in CHUNK_KEY)))
+    return F.array_join(keys, "|").alias("sources")
+
+
 def quote_answers(questions: DataFrame, index: TermIndex) -> DataFrame:
     """Answer each question that is not blank with its best chunk, or abstain if none matches."""
     best = index.search(questions, k=1, attributes=["chunk_text"])

@@ -1,6 +1,7 @@
 """Search and answering over the chunks and questions in ``data_dir``."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,17 @@ from spokework.functions.times import wall_clock
 from spokework.operators.inference import Model, fingerprint_model
 from spokework.plans.workspace import checkpoint, new_folder
 from spokework.search import answers
+from spokework.search.cells import cluster_chunks
 from spokework.search.latent import LatentSpace
-from spokework.search.term_index import StoredTermIndex, build_index, count_terms
-from spokework.search.vector_index import VectorIndex, cluster_chunks
-from spokework.search.vectors import VectorCorpus, code_point_model, embed
+from spokework.search.term_index import StoredTermIndex, TermIndex, build_index, count_terms
+from spokework.search.vector_index import VectorIndex
+from spokework.search.vectors import (
+    DIMENSIONS,
+    VectorCorpus,
+    code_point_model,
+    scaled_vector,
+    with_embedding,
+)
 from spokework.sources.datasets import read_table
 from spokework.sources.snapshots import Snapshots
 
@@ -30,53 +38,99 @@ def refresh_search_index(
     data_dir: str,
     built_at: date = date(2019, 3, 1),
     freshness: timedelta = timedelta(hours=5),
+    folder: str | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
-    """Store the index as of a date, refresh it, and report what happened to each chunk."""
-    loads = read_table(spark, data_dir, "terms_chunks")
-    earlier = current_chunks(loads.where(F.col("loaded_at") < wall_clock(built_at)))
-    stored = StoredTermIndex(spark, new_folder(spark, "term_index"))
-    stored.build(earlier, as_of=datetime.combine(built_at, time(), UTC))
-    return stored.refresh(current_chunks(loads), freshness)
+    """Refresh the TF-IDF index in a folder, and report what happened to each chunk.
 
+    If there is none yet, one is first built as of ``built_at``.
+    """
+    stored = StoredTermIndex(spark, folder or new_folder(spark, "term_index"))
+    if not stored.exists():
+        stored.build(_chunks(spark, data_dir, built_at), datetime.combine(built_at, time()))
+    return stored.refresh(_chunks(spark, data_dir), freshness, now)
 
-def term_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The best chunks for every question by TF-IDF cosine."""
-    return build_index(_chunks(spark, data_dir)).search(_questions(spark, data_dir), k)
+
+def term_search(
+    spark: SparkSession, data_dir: str, k: int = 5, index_folder: str | None = None
+) -> DataFrame:
+    """The best chunks for every question by TF-IDF cosine, from a stored index if one is named."""
+    return _term_index(spark, data_dir, index_folder).search(_questions(spark, data_dir), k)
 
 
-def quote_best_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_best_chunk(
+    spark: SparkSession, data_dir: str, index_folder: str | None = None
+) -> DataFrame:
     """Answer questions without a model by quoting the best chunk, and abstain if there is none."""
-    return answers.quote_answers(_questions(spark, data_dir), build_index(_chunks(spark, data_dir)))
+    index = _term_index(spark, data_dir, index_folder)
+    return answers.quote_answers(_questions(spark, data_dir), index)
 
 
 def embed_chunks(
     spark: SparkSession, data_dir: str, model: Model = code_point_model(), folder: str | None = None
 ) -> DataFrame:
-    """Store a unit vector from an embedding model for every current chunk."""
+    """Store a unit vector for every current chunk. A rerun in a folder embeds only new texts."""
     chunks = _chunks(spark, data_dir).select(*CHUNK_KEY, "chunk_text")
-    vectors = embed(chunks, F.col("chunk_text"), model).select(*CHUNK_KEY, "vector", "error")
-    stored = Snapshots(spark, folder or new_folder(spark, "chunk_vectors")).write(vectors)
-    return stored.drop("error")
+    embedded = with_embedding(chunks, F.col("chunk_text"), model, folder and f"{folder}/_memo")
+    stored = Snapshots(spark, folder or new_folder(spark, "chunk_vectors"))
+    return stored.write(embedded.select(*CHUNK_KEY, scaled_vector(), "error")).drop("error")
+
+
+def build_vector_index(
+    spark: SparkSession,
+    data_dir: str,
+    model: Model = code_point_model(DIMENSIONS),
+    folder: str | None = None,
+) -> DataFrame:
+    """Embed the current chunks into a stored vector index, and list each one's cell or error."""
+    index = VectorIndex(spark, folder or new_folder(spark, "vector_index"))
+    index.build(_chunks(spark, data_dir), model)
+    return index.entries().select(*CHUNK_KEY, "cell", "error")
+
+
+def refresh_vector_index(
+    spark: SparkSession,
+    data_dir: str,
+    model: Model = code_point_model(DIMENSIONS),
+    built_at: date = date(2019, 3, 1),
+    freshness: timedelta = timedelta(hours=5),
+    folder: str | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Refresh the vector index in a folder, embedding only new texts, and report on each chunk.
 
+    If there is none yet, one is first built as of ``built_at``.
+    """
+    index = VectorIndex(spark, folder or new_folder(spark, "vector_index"))
+    if not index.exists():
+        index.build(_chunks(spark, data_dir, built_at), model, datetime.combine(built_at, time()))
+    return index.refresh(_chunks(spark, data_dir), model, freshness, now)
 
-def vector_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The nearest chunks for every question by embedding."""
-    corpus = VectorCorpus(_chunks(spark, data_dir), ["chunk_text"])
-    return corpus.search(_questions(spark, data_dir), k)
+
+def vector_search(
+    spark: SparkSession, data_dir: str, k: int = 5, index_folder: str | None = None
+) -> DataFrame:
+    """The nearest chunks for every question by embedding, from a stored index if one is named."""
+    corpus = _corpus(spark, data_dir, index_folder, ["chunk_text"])
+    return corpus.search(_questions(spark, data_dir), k).drop("keyword")
 
 
-def search_filtered(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def search_filtered(
+    spark: SparkSession, data_dir: str, k: int = 5, index_folder: str | None = None
+) -> DataFrame:
     """The nearest chunks for every question, among those on the page that it asks about."""
-    corpus = VectorCorpus(_chunks(spark, data_dir))
-    return corpus.search(_questions(spark, data_dir), k, match=("page_filter", "page_index"))
+    corpus = _corpus(spark, data_dir, index_folder, [])
+    hits = corpus.search(_questions(spark, data_dir), k, {"page_filter": "page_index"})
+    return hits.drop(*answers.CONTEXT_ATTRIBUTES)
 
 
 def approx_vector_search(
     spark: SparkSession, data_dir: str, k: int = 5, folder: str | None = None
 ) -> DataFrame:
-    """Store a vector index of the chunks, and find nearly the nearest ones for every question."""
-    index = VectorIndex.build(_chunks(spark, data_dir), folder or new_folder(spark, "vector_index"))
-    return index.search(_questions(spark, data_dir), k)
+    """Index the chunks' own embeddings, and find nearly the nearest ones for each question."""
+    index = VectorIndex(spark, folder or new_folder(spark, "vector_index"))
+    index.build(_chunks(spark, data_dir))
+    return index.search_nearly(_questions(spark, data_dir), k)
 
 
 def cluster_chunk_vectors(
@@ -134,16 +188,44 @@ def rag_answer(
     system_prompt: str = answers.SHORT_SYSTEM_PROMPT,
     k: int = 4,
     folder: str | None = None,
+    index_folder: str | None = None,
 ) -> DataFrame:
     """Answer every question with a model from its nearest chunks, and store the records."""
-    questions = _questions(spark, data_dir)
-    records = answers.answer_questions(questions, _corpus(spark, data_dir), model, system_prompt, k)
+    questions, corpus = _questions(spark, data_dir), _corpus(spark, data_dir, index_folder)
+    memo = folder and f"{folder}/_memo"
+    records = answers.answer_questions(questions, corpus, model, system_prompt, k, None, memo)
     stored = Snapshots(spark, folder or new_folder(spark, "answers")).write(records)
     return stored.select(
         "question_id", "question", "status", "model", "context", "final_prompt", "answer"
     )
 
 
+def answer_from_index(
+    spark: SparkSession,
+    data_dir: str,
+    embedding_model: Model = code_point_model(DIMENSIONS),
+    model: Model = fingerprint_model(),
+    system_prompt: str = answers.SHORT_SYSTEM_PROMPT,
+    k: int = 4,
+    folder: str | None = None,
+    index_folder: str | None = None,
+) -> DataFrame:
+    """Answer the questions by their text from a stored vector index, and cite the sources.
+
+    Unless an ``index_folder`` is named, ``build_vector_index`` runs first. No chunk is read after.
+    """
+    if index_folder is None:
+        index_folder = new_folder(spark, "vector_index")
+        build_vector_index(spark, data_dir, embedding_model, index_folder)
+    asked, index = _questions(spark, data_dir), VectorIndex(spark, index_folder)
+    memo = folder and f"{folder}/_memos"
+    records = answers.answer_texts(asked, index, embedding_model, model, system_prompt, k, memo)
+    stored = Snapshots(spark, folder or new_folder(spark, "answers")).write(records)
+    return stored.select(
+        "question_id", "status", "hits", answers.sources(), "final_prompt", "answer"
+    )
+
+
 def generate_grounded_answers(
     spark: SparkSession, data_dir: str, model: Model, k: int = 4, folder: str | None = None
 ) -> DataFrame:
@@ -154,16 +236,30 @@ def generate_grounded_answers(
     return records.select("question_id", "question", "status", abstained, answer.alias("answer"))
 
 
-def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_chunks(read_table(spark, data_dir, "terms_chunks"))
+def _chunks(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    loads = read_table(spark, data_dir, "terms_chunks")
+    return current_chunks(loads.where(F.col("loaded_at") < wall_clock(as_of)) if as_of else loads)
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "questions")
 
 
-def _corpus(spark: SparkSession, data_dir: str) -> VectorCorpus:
-    return VectorCorpus(_chunks(spark, data_dir), answers.CONTEXT_ATTRIBUTES)
+def _term_index(spark: SparkSession, data_dir: str, index_folder: str | None) -> TermIndex:
+    if index_folder is not None:
+        return StoredTermIndex(spark, index_folder).load()
+    return build_index(_chunks(spark, data_dir))
+
+
+def _corpus(
+    spark: SparkSession,
+    data_dir: str,
+    index_folder: str | None = None,
+    attributes: Sequence[str] = answers.CONTEXT_ATTRIBUTES,
+) -> VectorCorpus:
+    if index_folder is not None:
+        return VectorIndex(spark, index_folder).corpus()
+    return VectorCorpus(_chunks(spark, data_dir), attributes)
 
 
 def _contexts(spark: SparkSession, data_dir: str, k: int) -> DataFrame:

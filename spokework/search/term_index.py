@@ -4,13 +4,11 @@ The index is partitioned by chunk and not by term. A common term therefore never
 task, and none has to be left out for being common.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,11 @@ from spokework.documents.chunks import CHUNK_KEY
 from spokework.functions.arrays import term_counts
 from spokework.functions.text import search_terms
 from spokework.operators.lookup import Lookup, once_per_distinct
-from spokework.operators.nearest import Matcher, Scores, in_slices
+from spokework.operators.nearest import Matcher
 from spokework.operators.nesting import regroup, unnest
-from spokework.plans.sizing import checkpoint_counted, spread
+from spokework.plans.sizing import checkpoint_counted, partition_by, spread
+from spokework.search import refreshing
+from spokework.search.postings import shared_term_scores
 from spokework.sources.snapshots import Snapshots
 
 
@@ -70,8 +70,9 @@ class TermIndex:
         ``where`` restricts the chunks before they are ranked.
         """
         entries = self.entries if where is None else self.entries.where(where)
-        held = entries.select(*CHUNK_KEY, *attributes, "counts.term", "counts.term_count", "norm")
-        matcher = Matcher(_shared_term_scores, k, CHUNK_KEY, attributes)
+        scored_by = "counts.term", "counts.term_count", "norm", "xxhash64(counts) AS content"
+        held = entries.selectExpr(*CHUNK_KEY, *attributes, *scored_by)
+        matcher = Matcher(partial(shared_term_scores, k=k), k, CHUNK_KEY, attributes)
 
         def hits(probes: DataFrame) -> DataFrame:
             weighted = self.weigh(probes, ["probe"], count_terms(F.col("question")))
@@ -100,6 +101,10 @@ class StoredTermIndex:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._snapshots = Snapshots(spark, folder)
 
+    def exists(self) -> bool:
+        """Whether an index has been built here."""
+        return self._snapshots.exists()
+
     def load(self) -> TermIndex:
         """The index as it was last built or refreshed."""
         entries = self._snapshots.read()
@@ -122,23 +127,18 @@ class StoredTermIndex:
         Weights depend on the whole corpus, so all are renewed and the index equals a full rebuild.
         Returns each old or new chunk's ``action``, ``distinct_terms`` and ``norm``.
         """
-        now = now or datetime.now(UTC)
         old = new = self._snapshots.read()
-        if self._snapshots.latest_number() <= _as_number(now - freshness):
+        if refreshing.is_stale(self._snapshots, freshness, now):
             new = self._publish(_index_counts(_counts_reusing(old, chunks)), now).entries
-        return _actions(old, new)
+        terms = F.coalesce(F.array_size("counts.term_count"), F.lit(0)).alias("distinct_terms")
+        return refreshing.chunk_actions(old, new, terms, "norm")
 
     def _publish(self, index: TermIndex, as_of: datetime | None) -> TermIndex:
-        number = max(_as_number(as_of or datetime.now(UTC)), self._snapshots.latest_number() + 1)
+        number = refreshing.number_for(self._snapshots, as_of)
         entries = self._snapshots.write(index.entries, number, vocabulary=index.vocabulary.table)
         return replace(index, entries=entries)
 
 
-def _as_number(moment: datetime) -> int:
-    """An index is published under the time that it reflects, in epoch milliseconds."""
-    return int(moment.timestamp() * 1000)
-
-
 def _counts_reusing(entries: DataFrame, chunks: DataFrame) -> DataFrame:
     text = F.col("chunk_text")
     known = entries.select(*CHUNK_KEY, text.alias("old_text"), F.col("counts").alias("old_counts"))
@@ -157,9 +157,9 @@ def _index_counts(counted: DataFrame) -> TermIndex:
         .agg(frequency.alias("chunk_frequency"), rarity.alias("rarity"))
     )
     vocabulary = Lookup(terms, ["term"])
-    weights = vocabulary.attach(counted.select(*CHUNK_KEY, F.inline_outer("counts")))
-    norms = Lookup(weights.groupBy(*CHUNK_KEY).agg(_norm().alias("norm")), CHUNK_KEY)
-    return TermIndex(norms.attach(counted, unique=True), vocabulary, chunk_count)
+    items = unnest(partition_by(counted, *CHUNK_KEY), CHUNK_KEY, F.col("counts"), "counted")
+    weights = vocabulary.attach(items.select("*", "counted.*"))
+    return TermIndex(regroup(weights, counted, CHUNK_KEY, norm=_norm()), vocabulary, chunk_count)
 
 
 def _raw_weight() -> Column:
@@ -168,50 +168,3 @@ def _raw_weight() -> Column:
 
 def _norm() -> Column:
     return F.sqrt(F.coalesce(F.sum(_raw_weight() * _raw_weight()), F.lit(0.0)))
-
-
-def _actions(old: DataFrame, new: DataFrame) -> DataFrame:
-    before = old.select(*CHUNK_KEY, F.struct("chunk_text").alias("old"))
-    after = new.select(
-        *CHUNK_KEY,
-        F.struct("chunk_text").alias("new"),
-        F.coalesce(F.array_size("counts.term_count"), F.lit(0)).alias("distinct_terms"),
-        "norm",
-    )
-    action = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .when(F.col("old") == F.col("new"), "kept")
-        .otherwise("changed")
-    )
-    both = before.join(after, list(CHUNK_KEY), "full")
-    return both.select(*CHUNK_KEY, action.alias("action"), "distinct_terms", "norm")
-
-
-def _shared_term_scores(questions: pa.Table, chunks: pa.Table) -> Iterator[Scores]:
-    """Invert the tile's chunks for the terms that are asked for, and add up their postings.
-
-    A question term's ``worth`` is what each occurrence in a chunk adds before the norm divides.
-    """
-    asked = pc.list_flatten(questions["term"].combine_chunks()).dictionary_encode()
-    asked_ids = asked.indices.to_numpy()
-    asked_worth = pc.list_flatten(questions["worth"]).to_numpy()
-    asked_bounds = np.r_[0, pc.list_value_length(questions["term"]).to_numpy().cumsum()]
-
-    held = chunks["term"].combine_chunks()
-    term_ids = pc.index_in(pc.list_flatten(held), asked.dictionary).fill_null(-1).to_numpy()
-    by_term = np.flatnonzero(term_ids >= 0)
-    by_term = by_term[term_ids[by_term].argsort(kind="stable")]
-    holders = pc.list_parent_indices(held).to_numpy()[by_term]
-    counts = pc.list_flatten(chunks["term_count"]).to_numpy()[by_term]
-    shares = counts / chunks["norm"].to_numpy()[holders]
-    bounds = term_ids[by_term].searchsorted(np.arange(len(asked.dictionary) + 1))
-
-    for rows in in_slices(np.arange(len(questions)), len(chunks)):
-        scores = np.zeros((len(rows), len(chunks)))
-        for line, row in zip(scores, rows):
-            own = slice(asked_bounds[row], asked_bounds[row + 1])
-            for term, worth in zip(asked_ids[own], asked_worth[own]):
-                postings = slice(bounds[term], bounds[term + 1])
-                line[holders[postings]] += worth * shares[postings]
-        yield rows, np.arange(len(chunks)), np.where(scores > 0, scores, -np.inf)

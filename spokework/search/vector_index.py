@@ -1,11 +1,11 @@
-"""An inverted-file index of chunk embeddings, for corpora too large to compare in full.
+"""A stored vector index of chunks, with their text and keyword, that later jobs search and refresh.
 
-k-means divides the chunks into about as many cells as a cell has chunks. A question is compared
-only with the chunks of the cells that are likely to hold its nearest ones.
+k-means divides the chunks into about as many cells as a cell has chunks. Exact search skips the
+cells that cannot hold a hit, and approximate search also those that are unlikely to.
 """
 
 import math
-from typing import Self
+from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -13,93 +13,159 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.documents.chunks import CHUNK_KEY
-from spokework.functions.arrays import unit_vector
-from spokework.operators.clustering import (
-    Cells,
-    as_matrix,
-    k_means,
-    nearest_seed,
-    rough_cells,
-    settle,
-)
-from spokework.operators.lookup import once_per_distinct
+from spokework.functions.arrays import is_usable_vector
+from spokework.functions.text import has_text
+from spokework.operators import cones
+from spokework.operators.cones import Cones, placement, unit_rows
+from spokework.operators.inference import Model
+from spokework.operators.lookup import Lookup, once_per_distinct
 from spokework.operators.nearest import Matcher, in_slices
-from spokework.plans.sizing import checkpoint_counted
 from spokework.plans.workspace import checkpoint
-from spokework.search.vectors import (
-    DIMENSIONS,
-    cosine_scores,
-    searchable_questions,
-    unit_rows,
-    with_usable_embedding,
-)
-from spokework.sources.snapshots import Snapshots
+from spokework.search import refreshing, vectors
+from spokework.search.vectors import VectorCorpus
+from spokework.sources.snapshots import Snapshots, write_and_read, write_notes
 
-# The centres are sent to every task, so their number is bounded: 8 MB at 64 dimensions.
-MOST_CELLS = 16_384
+ATTRIBUTES = ("chunk_text", "keyword")
 
-_CENTRES = "cell int, centre array<double>, cell_size bigint"
 
+class VectorIndex:
+    """The index in a folder. ``cells`` overrides how many cells a build or a refresh aims at."""
 
-def cluster_chunks(chunks: DataFrame, folder: str, k: int = 16, settled: float = 0.99) -> DataFrame:
-    """Store k-means centres, and each chunk's ``cell``, ``cell_size`` and ``distance`` to its own.
+    def __init__(self, spark: SparkSession, folder: str, cells: int | None = None) -> None:
+        self._snapshots = Snapshots(spark, folder)
+        self._cells = cells
 
-    The cells are refined until a ``settled`` share of the chunks has no nearer centre.
-    """
-    vectors, count = _unit_vectors(chunks, DIMENSIONS)
-    if count == 0:
-        cells = None
-        placed = vectors.selectExpr("*", "0 AS cell", "0L AS cell_size", "0D AS distance")
-    else:
-        cells = settle(vectors, k_means(vectors, count, k), settled)
-        placed = cells.place(vectors)
-    return _store(placed.select(*CHUNK_KEY, "cell", "cell_size", "distance"), cells, folder)
+    def exists(self) -> bool:
+        """Whether an index has been built here."""
+        return self._snapshots.exists()
 
+    def entries(self) -> DataFrame:
+        """Every chunk with its ``ATTRIBUTES``, its ``embedding`` or ``error``, and its ``cell``.
 
-class VectorIndex:
-    """The index stored in a folder."""
-
-    def __init__(self, spark: SparkSession, folder: str, dimensions: int = DIMENSIONS) -> None:
-        snapshots = Snapshots(spark, folder)
-        self._chunks = snapshots.read()
-        cells = snapshots.read("centres").toArrow().sort_by("cell")
-        self._centres = as_matrix(cells["centre"]) if len(cells) else np.zeros((1, dimensions))
-        self._sizes = cells["cell_size"].to_numpy() if len(cells) else np.zeros(1, int)
-
-    @classmethod
-    def build(cls, chunks: DataFrame, folder: str, dimensions: int = DIMENSIONS) -> Self:
-        """Replace the index in ``folder`` with one of the chunks that have a usable embedding."""
-        vectors, count = _unit_vectors(chunks, dimensions, "embedding")
-        cells, cell = None, F.lit(0)
-        if count > 0:
-            cells = rough_cells(vectors, count, min(MOST_CELLS, math.isqrt(count)))
-            cell = nearest_seed(F.col("vector"), cells.seeds)
-        assigned = vectors.select(*CHUNK_KEY, "embedding", cell.alias("cell"))
-        # Files in cell order let a search skip the cells that none of its questions probes.
-        _store(assigned.hint("rebalance", "cell").sortWithinPartitions("cell"), cells, folder)
-        return cls(chunks.sparkSession, folder, dimensions)
-
-    def search(
-        self, questions: DataFrame, k: int = 5, coverage: float = 0.99, fewest_cells: int = 4
+        One without a usable embedding has no cell and is never found.
+        """
+        return self._snapshots.read()
+
+    def build(
+        self, chunks: DataFrame, model: Model | None = None, as_of: datetime | None = None
+    ) -> None:
+        """Replace the index with one of ``chunks``, which are current ``as_of`` a time, or now.
+
+        The ``model`` embeds their text. Without one they bring their own ``embedding``.
+        """
+        if model is None:
+            own = _described(chunks, "embedding", F.lit(None).cast("string").alias("error"))
+            self._publish(own, None, as_of)
+        else:
+            embedded = vectors.with_embedding(_described(chunks), F.col("chunk_text"), model)
+            self._publish(embedded, model, as_of)
+
+    def refresh(
+        self,
+        chunks: DataFrame,
+        model: Model,
+        freshness: timedelta = timedelta(hours=5),
+        now: datetime | None = None,
+    ) -> DataFrame:
+        """Bring the index up to date with ``chunks``, unless it is younger than ``freshness``.
+
+        The model sees only the texts that the index has no embedding of, under whatever key.
+        Returns each old or new chunk's ``action``, whether it was ``embedded`` just now, and the
+        attributes and unit ``vector`` that the index then holds.
+        """
+        self._check(model)
+        old = self.entries()
+        new, embedded = old, F.lit(False)
+        if refreshing.is_stale(self._snapshots, freshness, now):
+            self._publish(_embedded_reusing(old, chunks, model), model, now, self._cones().centres)
+            new, embedded = self.entries(), F.col("embedded")
+        details = embedded.alias("embedded"), *ATTRIBUTES, vectors.scaled_vector()
+        return refreshing.chunk_actions(old, new, *details).fillna(False, "embedded")
+
+    def embed_questions(
+        self, questions: DataFrame, model: Model, memo_folder: str | None = None
+    ) -> DataFrame:
+        """Give each question that is not blank the index model's ``embedding`` or ``error``."""
+        self._check(model)
+        text = F.when(has_text(F.col("question")), F.col("question"))
+        return vectors.with_embedding(questions.drop("embedding"), text, model, memo_folder)
+
+    def corpus(self) -> VectorCorpus:
+        """The stored chunks, for exact search."""
+        stored = self._cones()
+        return VectorCorpus(self.entries(), ATTRIBUTES, stored.centres.shape[1], stored)
+
+    def search_nearly(
+        self, questions: DataFrame, k: int = 5, coverage: float = 0.995, fewest_cells: int = 4
     ) -> DataFrame:
         """Nearly each question's ``k`` nearest chunks, with their true cosine as ``score``.
 
         A question probes the cells that are expected to hold the ``coverage`` share of its nearest
-        chunks: few if it lies inside a cluster, and many if it is far from all of them. One that is
-        asked many times probes further, because a miss would affect every one who asked.
+        chunks: few if it lies inside a cluster, and many if it is far from all of them.
         """
-
-        def hits(probes: DataFrame) -> DataFrame:
-            cells = _likely_cells(self._centres, self._sizes, k, coverage, fewest_cells)
-            probing = checkpoint(probes.withColumn("cell", F.explode_outer(cells)))
-            asked = dict(probing.groupBy("cell").count().collect())
-            probed = self._chunks.where(f"cell IN ({', '.join(map(str, [-1, *asked]))})")
-            sizes = [(asked.get(cell, 0), int(size)) for cell, size in enumerate(self._sizes)]
-            return Matcher(cosine_scores, k, CHUNK_KEY).match_in_cells(probing, probed, sizes)
-
-        usable = searchable_questions(questions, self._centres.shape[1])
-        asked = usable.select("question_id", "embedding")
-        return once_per_distinct(asked, ["embedding"], "probe", hits).drop("embedding")
+        stored = self._cones()
+        dimensions = stored.centres.shape[1]
+        corpus = VectorCorpus(self.entries(), (), dimensions, stored)
+        matcher = Matcher(vectors.cosine_scores, k, CHUNK_KEY)
+        cells = _likely_cells(stored.centres, stored.sizes, k, coverage, fewest_cells)
+        usable = vectors.searchable_questions(questions, dimensions)
+        return once_per_distinct(
+            usable.select("question_id", "embedding"),
+            ["embedding"],
+            "probe",
+            lambda probes: corpus.match_in_cells(matcher, probes, cells),
+        ).drop("embedding")
+
+    def _cones(self) -> Cones:
+        return Cones.from_rows(self._snapshots.read("centres", cones.SCHEMA))
+
+    def _check(self, model: Model) -> None:
+        if (builder := self._snapshots.notes()["model"]) != model.name:
+            raise ValueError(f"the index holds vectors of the model {builder}, not of {model.name}")
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        model: Model | None,
+        as_of: datetime | None,
+        centres: np.ndarray | None = None,
+    ) -> None:
+        spark, rows, embedding = rows.sparkSession, checkpoint(rows), F.col("embedding")
+        dimensions = vectors.DIMENSIONS
+        if model is not None:
+            dimensions = rows.agg(F.mode(F.array_size(embedding), True)).first()[0] or 1
+        usable = vectors.with_usable_embedding(rows, dimensions)
+        count = usable.count()
+        wanted = self._cells or math.isqrt(count)
+        if count == 0:
+            centres = np.zeros((1, dimensions))
+        elif centres is None or not centres.any() or not wanted / 2 < len(centres) < wanted * 2:
+            centres = vectors.fit_centres(usable, wanted)
+
+        place = placement(F.when(is_usable_vector(embedding, dimensions), embedding), centres)
+        placed = rows.withColumn("place", place).select(*rows.columns, "place.*")
+        with self._snapshots.publishing(refreshing.number_for(self._snapshots, as_of)) as path:
+            # Files in cell order let a search skip the cells that none of its questions probes.
+            in_order = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
+            stored = write_and_read(in_order, f"{path}/rows")
+            Cones.measure(stored, centres).to_rows(spark).write.parquet(f"{path}/centres")
+            write_notes(spark, path, {"model": model and model.name})
+
+
+def _described(chunks: DataFrame, *more: Column | str) -> DataFrame:
+    keyword = F.col("keyword") if "keyword" in chunks.columns else F.expr("NULL::string AS keyword")
+    return chunks.select(*CHUNK_KEY, "chunk_text", keyword, *more)
+
+
+def _embedded_reusing(entries: DataFrame, chunks: DataFrame, model: Model) -> DataFrame:
+    text, held = F.col("chunk_text"), F.col("held")
+    known = entries.select(text, F.col("embedding").alias("held")).dropna()
+    by_text = Lookup(known.dropDuplicates(["chunk_text"]), ["chunk_text"])
+    matched = checkpoint(by_text.attach(_described(chunks)))
+    replies = vectors.with_embedding(matched, F.when(held.isNull(), text), model)
+    is_sent = held.isNull() & (text != "")
+    chosen = {"embedding": F.coalesce(held, "embedding"), "embedded": is_sent}
+    return replies.withColumns(chosen).drop("held")
 
 
 def _likely_cells(
@@ -108,18 +174,18 @@ def _likely_cells(
     """The cells that a question's ``embedding`` probes; together they hold ``k`` chunks or more."""
 
     @F.arrow_udf("array<int>")
-    def choose_cells(embeddings: pa.Array, shares: pa.Array) -> pa.Array:
-        questions, wanted, chosen = unit_rows(embeddings), shares.to_numpy()[:, None], []
+    def choose_cells(embeddings: pa.Array) -> pa.Array:
+        questions, chosen = unit_rows(embeddings), []
         for part in in_slices(np.arange(len(questions)), len(centres)):
             expected = _expected_hits(questions[part], centres, sizes, k)
             order = (-expected).argsort(axis=1, kind="stable")
             covered = np.take_along_axis(expected, order, axis=1).cumsum(axis=1)
-            lacking = (covered < wanted[part] * covered[:, -1:]) | (sizes[order].cumsum(axis=1) < k)
+            lacking = (covered < coverage * covered[:, -1:]) | (sizes[order].cumsum(axis=1) < k)
             needed = np.maximum(lacking.sum(axis=1) + 1, fewest)
             chosen += [cells[:n].tolist() for cells, n in zip(order, needed)]
         return pa.array(chosen, pa.list_(pa.int32()))
 
-    return choose_cells("embedding", 1 - (1 - coverage) / F.least("copies", F.lit(100)))
+    return choose_cells("embedding")
 
 
 def _expected_hits(
@@ -138,17 +204,3 @@ def _expected_hits(
         expected = sizes * (1 + np.tanh((means - bar) * steepness)) / 2
         bar += np.where(expected.sum(axis=1, keepdims=True) > k, step, -step)
     return expected
-
-
-def _unit_vectors(chunks: DataFrame, dimensions: int, *kept: str) -> tuple[DataFrame, int]:
-    vector = unit_vector(F.col("embedding")).alias("vector")
-    usable = with_usable_embedding(chunks, dimensions)
-    return checkpoint_counted(usable.select(*CHUNK_KEY, *kept, vector))
-
-
-def _store(rows: DataFrame, cells: Cells | None, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    means, sizes = ([], []) if cells is None else (cells.centres.tolist(), cells.sizes.tolist())
-    listed = pa.table({"cell": list(range(len(sizes))), "centre": means, "cell_size": sizes})
-    centres = spark.createDataFrame(listed, _CENTRES).coalesce(1)
-    return Snapshots(spark, folder).write(rows, centres=centres)

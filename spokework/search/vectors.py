@@ -1,6 +1,8 @@
 """Dense vectors of chunks, and exact search by cosine."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,24 +13,41 @@ from pyspark.sql import functions as F
 from spokework.documents.chunks import CHUNK_KEY
 from spokework.functions.arrays import is_usable_vector, unit_vector
 from spokework.functions.text import has_text
-from spokework.operators.clustering import as_matrix
+from spokework.operators.clustering import rough_centres
+from spokework.operators.cones import Cones, placement, unit_rows
 from spokework.operators.inference import Model, call_model
 from spokework.operators.lookup import once_per_distinct
-from spokework.operators.nearest import Matcher, Scores, in_slices
-from spokework.plans.sizing import checkpoint_counted
+from spokework.operators.nearest import TASK_PAIRS, Matcher, Scores, in_slices
+from spokework.plans.sizing import checkpoint_counted, cores
+from spokework.plans.workspace import checkpoint
 
 DIMENSIONS = 64
 
+# Questions with a filter meet the chunks that pass it in one of this many cells.
+_SCOPE_CELLS = 256
 
-def embed(rows: DataFrame, text: Column, model: Model, memo_folder: str | None = None) -> DataFrame:
-    """Add a model's ``vector`` for each text, scaled to length 1, or the ``error`` it caused.
+
+def with_embedding(
+    rows: DataFrame, text: Column, model: Model, memo_folder: str | None = None
+) -> DataFrame:
+    """Add a model's ``embedding`` of each text, or the ``error`` that the text caused.
 
     Null and empty texts are not sent. With a ``memo_folder`` a later run embeds only new texts.
     """
-    sent = F.nullif(text, F.lit(""))
-    replies = call_model(rows, sent, model, response_type="array<double>", memo_folder=memo_folder)
-    vector = unit_vector(F.col("response")).cast("array<float>")
-    return replies.select(*rows.columns, vector.alias("vector"), "error")
+    replies = call_model(
+        rows,
+        F.nullif(text, F.lit("")),
+        model,
+        response_type="array<double>",
+        accept=lambda numbers: [float(number) for number in numbers],
+        memo_folder=memo_folder,
+    )
+    return replies.select(*rows.columns, F.col("response").alias("embedding"), "error")
+
+
+def scaled_vector() -> Column:
+    """A row's ``embedding`` as the ``vector`` of length 1 that jobs hand out."""
+    return unit_vector(F.col("embedding")).cast("array<float>").alias("vector")
 
 
 def code_point_model(dimensions: int = 8) -> Model:
@@ -38,7 +57,7 @@ def code_point_model(dimensions: int = 8) -> Model:
         points = (np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in texts)
         return [np.bincount(p % dimensions, minlength=dimensions).astype(float) for p in points]
 
-    return Model("stand_in", call)
+    return Model(f"code_points_{dimensions}", call)
 
 
 def with_usable_embedding(rows: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -51,41 +70,114 @@ def searchable_questions(questions: DataFrame, dimensions: int = DIMENSIONS) ->
     return with_usable_embedding(questions.where(has_text(F.col("question"))), dimensions)
 
 
+def fit_centres(usable: DataFrame, cells: int) -> np.ndarray:
+    """At most ``cells`` centres for the directions of all the embeddings, of which there is one."""
+    return rough_centres(usable.select(unit_vector(F.col("embedding")).alias("vector")), cells)
+
+
 class VectorCorpus:
-    """The chunks with a usable embedding and chosen attributes, prepared once for exact search."""
+    """The chunks with a usable embedding and chosen attributes, prepared once for exact search.
+
+    Once comparing every pair would cost more than dividing the chunks into ``Cones``, they are
+    divided, and questions skip the cells that cannot hold a hit. That changes no result.
+    ``pairs_scored`` counts the pairs of a distinct question and a chunk that were compared.
+    """
 
     def __init__(
-        self, chunks: DataFrame, attributes: Sequence[str] = (), dimensions: int = DIMENSIONS
+        self,
+        chunks: DataFrame,
+        attributes: Sequence[str] = (),
+        dimensions: int = DIMENSIONS,
+        cones: Cones | None = None,
     ) -> None:
+        """With ``cones``, the chunks are stored and have their ``cell`` already."""
         self._attributes = list(attributes)
         self._dimensions = dimensions
-        usable = with_usable_embedding(chunks, dimensions)
-        self._chunks, self._count = checkpoint_counted(
-            usable.select(*CHUNK_KEY, *attributes, "embedding")
-        )
+        self._cones = cones
+        self.pairs_scored = 0
+        columns = [*CHUNK_KEY, *attributes, "embedding", F.xxhash64("embedding").alias("content")]
+        if cones is None:
+            usable = with_usable_embedding(chunks, dimensions)
+            self._chunks, self._count = checkpoint_counted(usable.select(*columns))
+        else:
+            self._chunks = chunks.dropna(subset="cell").select(*columns, "cell")
+            self._count = int(cones.sizes.sum())
 
     def search(
-        self, questions: DataFrame, k: int = 5, match: tuple[str, str] | None = None
+        self, questions: DataFrame, k: int = 5, filters: Mapping[str, str] | None = None
     ) -> DataFrame:
         """``question_id``, ``rank``, key, attributes and ``score`` of the ``k`` nearest chunks.
 
-        ``match`` names a question column and a chunk column. A question with a value in the first
-        searches only the chunks that have that value in the second.
+        ``filters`` maps question columns to chunk columns. A question with a value in one of the
+        former is sent only to the chunks that have that value in the latter.
         """
-        asked, chunks = searchable_questions(questions, self._dimensions), self._chunks
-        inputs = ["embedding"]
-        if match is not None:
-            inputs.append("scope")
-            asked = asked.withColumn("scope", F.col(match[0]))
-            chunks = chunks.withColumn("scope", F.col(match[1]))
+        filters = filters or {}
+        matcher = Matcher(cosine_scores, k, CHUNK_KEY, self._attributes)
+        given = [F.when(F.col(name).isNotNull(), name) for name in filters]
+        used = F.array_compact(F.array(*given)).cast("array<string>")
 
         def hits(probes: DataFrame) -> DataFrame:
-            matcher = Matcher(cosine_scores, k, CHUNK_KEY, self._attributes)
-            return matcher.match(probes, chunks, self._count)
-
-        asked = asked.select("question_id", *inputs)
+            probes, found = checkpoint(probes), []
+            for names, count in probes.groupBy(used).count().collect() or [([], 0)]:
+                alike = probes.where(used == F.lit(names).cast("array<string>"))
+                if names:
+                    found.append(self._in_scope(matcher, alike, {n: filters[n] for n in names}))
+                else:
+                    found.append(self._anywhere(matcher, alike.select("probe", "embedding"), count))
+            return reduce(DataFrame.unionByName, found)
+
+        inputs = ["embedding", *filters]
+        asked = searchable_questions(questions, self._dimensions).select("question_id", *inputs)
         return once_per_distinct(asked, inputs, "probe", hits).drop(*inputs)
 
+    def match_in_cells(self, matcher: Matcher, probes: DataFrame, cells: Column) -> DataFrame:
+        """The best chunks for each probe in the cones that the array ``cells`` names."""
+        probing = probes.select("probe", "embedding", F.explode_outer(cells).alias("cell"))
+        return self._match(matcher, probing, self._chunks, self._cones.sizes)
+
+    def _anywhere(self, matcher: Matcher, probes: DataFrame, count: int) -> DataFrame:
+        if self._cones is None:
+            cells = math.isqrt(self._count)
+            dividing = 8 * (cells * self._count + TASK_PAIRS * cores(probes.sparkSession))
+            if self.pairs_scored + count * self._count <= dividing:
+                self.pairs_scored += count * self._count
+                return matcher.match(probes, self._chunks, self._count)
+            self._divide(cells)
+
+        embedding, k = F.col("embedding"), matcher.k
+        nearest = self._cones.to_probe(embedding, k, F.lit(None))
+        first = checkpoint(self.match_in_cells(matcher, probes, nearest))
+        bars = first.where(F.col("rank") == k).select("probe", "score").hint("merge")
+        contenders = self._cones.to_probe(embedding, k, F.coalesce("score", F.lit(-1)))
+        rest = self.match_in_cells(matcher, probes.join(bars, "probe", "left"), contenders)
+        return matcher.best_of(first.unionByName(rest))
+
+    def _in_scope(self, matcher: Matcher, probes: DataFrame, used: Mapping[str, str]) -> DataFrame:
+        def routed(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+            scope = F.to_json(F.array(*(F.col(name).cast("string") for name in names)))
+            return rows.withColumns({"scope": scope, "cell": F.pmod(F.hash(scope), _SCOPE_CELLS)})
+
+        chunks = routed(self._chunks, list(used.values()))
+        held = dict(chunks.groupBy("cell").count().collect())
+        sizes = [held.get(cell, 0) for cell in range(_SCOPE_CELLS)]
+        return self._match(matcher, routed(probes, list(used)), chunks, sizes)
+
+    def _match(
+        self, matcher: Matcher, probing: DataFrame, chunks: DataFrame, held: Sequence[int]
+    ) -> DataFrame:
+        probing = checkpoint(probing).dropna(subset="cell")
+        asked = dict(probing.groupBy("cell").count().collect())
+        sizes = [(asked.get(cell, 0), int(size)) for cell, size in enumerate(held)]
+        self.pairs_scored += sum(map(math.prod, sizes))
+        probed = chunks.where(f"cell IN ({', '.join(map(str, [-1, *asked]))})")
+        return matcher.match_in_cells(probing, probed, sizes)
+
+    def _divide(self, cells: int) -> None:
+        centres = fit_centres(self._chunks, cells)
+        placed = self._chunks.withColumn("place", placement(F.col("embedding"), centres))
+        self._chunks = checkpoint(placed.select(*self._chunks.columns, "place.*"))
+        self._cones = Cones.measure(self._chunks, centres)
+
 
 def cosine_scores(questions: pa.Table, chunks: pa.Table) -> Iterator[Scores]:
     """The cosines of a tile's embeddings, for each question with the chunks in its ``scope``."""
@@ -96,20 +188,9 @@ def cosine_scores(questions: pa.Table, chunks: pa.Table) -> Iterator[Scores]:
             yield part, columns, asking[part] @ candidates
 
 
-def unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Usable embeddings as the rows of a matrix, each of length 1."""
-    matrix = as_matrix(embeddings)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _scopes(questions: pa.Table, chunks: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     if "scope" not in questions.column_names:
         yield np.arange(len(questions)), np.arange(len(chunks))
         return
-
-    def rows_where(condition: pa.ChunkedArray) -> np.ndarray:
-        return np.flatnonzero(condition.fill_null(False).to_numpy())
-
-    yield rows_where(questions["scope"].is_null()), np.arange(len(chunks))
-    for value in questions["scope"].drop_null().unique():
-        yield tuple(rows_where(pc.equal(side["scope"], value)) for side in (questions, chunks))
+    for value in questions["scope"].unique():
+        yield tuple(np.flatnonzero(pc.equal(side["scope"], value)) for side in (questions, chunks))

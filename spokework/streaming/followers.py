@@ -45,10 +45,14 @@ def follow_questions(
     freshness: timedelta | None = ONE_MINUTE,
     system_prompt: str = SHORT_SYSTEM_PROMPT,
 ) -> StreamingQuery:
-    """Answer each question from a standing corpus, and log its record in ``folder``."""
+    """Answer each question from a standing corpus, and log its record in ``folder``.
+
+    A batch that is handed over again finds the replies that it has paid for.
+    """
     log = Snapshots(questions.sparkSession, folder)
 
     def publish(batch: DataFrame, number: int) -> None:
-        log.write(answer_questions(batch, corpus, model, system_prompt), number)
+        memo = f"{log.folder}/_replies/{number}"
+        log.write(answer_questions(batch, corpus, model, system_prompt, memo_folder=memo), number)
 
     return start_publishing(questions, log, publish, freshness)

@@ -9,14 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spokework.operators import nearest
+from spokework.operators import clustering, nearest
 from spokework.operators.inference import Model
+from spokework.plans.session import setting
 from spokework.search import answers, duckdb_sql, queries
 from spokework.search.latent import LatentSpace
 from spokework.search.term_index import StoredTermIndex, build_index, count_terms
 from spokework.search.vectors import VectorCorpus, cosine_scores
 from spokework.sources.snapshots import Snapshots
-from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, setting
+from tests.support import assert_matches_sql, assert_same_rows, current_chunks, frame, plan_of
 
 NOON = datetime(2019, 4, 1, 12)
 
@@ -31,14 +32,6 @@ def _chunks(texts=(), embeddings=()):
     ]
 
 
-def _current(chunks):
-    latest = defaultdict(lambda: datetime.min)
-    for chunk in chunks:
-        latest[chunk["doc_id"]] = max(latest[chunk["doc_id"]], chunk["loaded_at"])
-    current = (chunk for chunk in chunks if chunk["loaded_at"] == latest[chunk["doc_id"]])
-    return {(c["doc_id"], c["page_index"], c["chunk_index"]): c for c in current}
-
-
 def _unit_vectors(rows):
     vectors = {key: np.array(row["embedding"] or [], float) for key, row in rows.items()}
     usable = {k: v for k, v in vectors.items() if len(v) == 64 and np.isfinite(v).all() and v.any()}
@@ -97,6 +90,27 @@ def test_refreshed_index_equals_a_rebuild_and_respects_its_freshness(spark, tmp_
     assert_same_rows(stored.load().postings(), build_index(new).postings())
 
 
+def test_commands_refresh_and_search_the_index_of_an_earlier_run(spark, make_tables, tmp_path):
+    def actions(texts, hours):
+        folder, now = make_tables(terms_chunks=_chunks(texts)), NOON + timedelta(hours=hours)
+        report = queries.refresh_search_index(spark, folder, folder=str(tmp_path), now=now)
+        return [row.action for row in report.collect()]
+
+    assert actions(["bell"], 0) == ["added"]
+    assert actions(["lock"], 4) == ["kept"]
+    assert actions(["lock"], 5) == ["changed"]
+    only_questions = make_tables(questions=[{"question_id": 1, "question": "lock"}])
+    hits = queries.term_search(spark, only_questions, index_folder=str(tmp_path))
+    assert_same_rows(hits, [(1, 1, "d", 0, 0, 1.0)])
+
+
+def test_both_fits_see_a_single_odd_vector_among_very_many(spark):
+    vectors = spark.range(1_000_000).selectExpr("array(double(id = 7), double(id % 2)) AS vector")
+    expected = [[0, 0], [0, 1], [1, 1]]
+    assert sorted(clustering.k_means(vectors, 1_000_000, 3).seeds.tolist()) == expected
+    assert sorted(clustering.rough_centres(vectors, 3, steps=1).tolist()) == expected
+
+
 def test_responses_parse_back_to_the_hits(spark, data_dir, duck, given):
     expected = {question["question_id"]: [] for question in given["questions"]}
     hits = duck.sql(duckdb_sql.VECTOR_SEARCH).fetchall()
@@ -113,7 +127,7 @@ def test_responses_parse_back_to_the_hits(spark, data_dir, duck, given):
 
 def test_chunk_vectors_are_the_models_scaled_to_length_one(spark, data_dir, given):
     vectors = {row[:3]: row.vector for row in queries.embed_chunks(spark, data_dir).collect()}
-    chunks = _current(given["terms_chunks"])
+    chunks = current_chunks(given["terms_chunks"])
     assert vectors.keys() == chunks.keys()
     for key, chunk in chunks.items():
         remainders = Counter(ord(character) % 8 for character in chunk["chunk_text"] or "")
@@ -143,7 +157,7 @@ def vector_tables(request, sample_dir, given):
 
 
 def test_index_finds_nearly_the_nearest_chunks(spark, make_tables, vector_tables):
-    chunks = _unit_vectors(_current(vector_tables["terms_chunks"]))
+    chunks = _unit_vectors(current_chunks(vector_tables["terms_chunks"]))
     asked = (q for q in vector_tables["questions"] if (q["question"] or "").strip())
     questions = _unit_vectors({question["question_id"]: question for question in asked})
     hits = defaultdict(list)
@@ -163,7 +177,7 @@ def test_index_finds_nearly_the_nearest_chunks(spark, make_tables, vector_tables
 
 
 def test_clusters_are_settled_and_repeatable(spark, make_tables, vector_tables, tmp_path):
-    vectors = _unit_vectors(_current(vector_tables["terms_chunks"]))
+    vectors = _unit_vectors(current_chunks(vector_tables["terms_chunks"]))
     folder = make_tables(**vector_tables)
     rows = queries.cluster_chunk_vectors(spark, folder, folder=str(tmp_path)).collect()
     assert sorted(row[:3] for row in rows) == sorted(vectors)
@@ -193,7 +207,7 @@ def test_learned_vectors_match_a_paraphrase_that_shares_no_term(spark):
 
 def test_learned_vectors_agree_with_an_embedding_model_that_they_never_saw(spark, sample_dir):
     loads = pq.read_table(f"{sample_dir}/terms_chunks.parquet").to_pylist()
-    chunks = _unit_vectors(_current(loads))
+    chunks = _unit_vectors(current_chunks(loads))
     asked = pq.read_table(f"{sample_dir}/questions.parquet").to_pylist()
     questions = _unit_vectors({question["question_id"]: question for question in asked})
     matrix = np.array(list(chunks.values()))

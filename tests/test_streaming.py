@@ -7,8 +7,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spokework.operators.inference import Model
+from spokework.search.answers import CONTEXT_ATTRIBUTES
+from spokework.search.vectors import VectorCorpus
 from spokework.sources.snapshots import Snapshots
 from spokework.streaming import ingest, queries, summaries
+from spokework.streaming.followers import follow_questions
 from spokework.streaming.replay import RowDeliveries, replay
 from spokework.trips import stats
 from tests import plain_readers as plain
@@ -93,6 +97,40 @@ def test_a_crashed_load_takes_each_file_once(spark, tmp_path, crash):
     assert_same_rows(table.read_all("rejected").select("line_no", "line"), [(2, "bad")])
 
 
+def test_a_replayed_batch_asks_the_model_nothing_twice(spark, tmp_path, crash):
+    log = tmp_path / "calls"
+
+    def reply(prompts):
+        with log.open("a") as file:
+            file.write("." * len(prompts))
+        return ["yes"] * len(prompts)
+
+    # Made up for the test: two chat questions.
+    rows = [{"question_id": n, "question": text} for n, text in enumerate(["Why?", "How?"])]
+    asked = RowDeliveries(frame(spark, "questions", rows), count=1)
+    corpus = VectorCorpus(frame(spark, "terms_chunks", []), CONTEXT_ATTRIBUTES)
+
+    def start():
+        return follow_questions(asked.stream(), corpus, Model("m", reply), f"{tmp_path}/t", None)
+
+    asked.deliver(0)
+    crash(start)
+    start().awaitTermination()
+    assert_same_rows(Snapshots(spark, f"{tmp_path}/t").read_all().select("answer"), [("yes",)] * 2)
+    assert log.read_text() == ".."
+
+
+def test_a_backlog_is_taken_in_batches_and_a_hidden_file_is_listed_once(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name in ("a", "b", "c", "_d"):
+        (inbox / name).write_text("1234\n")
+    ingest.ingest_trips(spark, str(inbox), f"{tmp_path}/t", None, batch_bytes=10).awaitTermination()
+    table = Snapshots(spark, f"{tmp_path}/t")
+    assert list(table.published()) == [0, 1]
+    assert_same_rows(table.read_all().select("file_path"), zip("abc"))
+    assert_same_rows(table.read_all("rejected").select("file_path", "line_no"), [("_d", None)])
+
+
 def test_a_running_stream_picks_up_files_within_its_freshness(spark, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     table = Snapshots(spark, f"{tmp_path}/table")
