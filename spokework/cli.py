@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import pkgutil
 import types
 import typing
@@ -55,6 +56,7 @@ _OPTION_TYPES = {
     datetime: ("YYYY-MM-DDTHH:MM", datetime.fromisoformat),
     timedelta: ("SECONDS", lambda text: None if text == "none" else timedelta(seconds=float(text))),
     Model: ("MODULE:NAME", pkgutil.resolve_name),
+    tuple[str, ...]: ("JSON_LIST", lambda text: tuple(json.loads(text))),
 }
 
 

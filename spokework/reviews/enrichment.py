@@ -1,6 +1,6 @@
 """All word-list enrichment of reviews in one pass, and the monthly report on it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,24 @@ ADDED_COLUMNS = (
     "mentions_pricing",
 )
 
+# A step takes rows and their key, and returns them with more columns, or some of them.
+Step = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def once_per_text(reviews: DataFrame, steps: Sequence[Step], added: Sequence[str]) -> DataFrame:
+    """Put each distinct ``review_text`` through the steps, and give its reviews the added columns.
+
+    All steps share one partitioning. The reviews of a text that a step drops are dropped.
+    """
+
+    def compute(texts: DataFrame) -> DataFrame:
+        texts = partition_by(texts.drop("copies"), "text_id")
+        for step in steps:
+            texts = step(texts, ["text_id"])
+        return texts.select("text_id", *added)
+
+    return once_per_distinct(reviews, ["review_text"], "text_id", compute)
+
 
 class Enricher:
     """The word list and the translation memory, prepared once for any number of batches."""
@@ -37,22 +55,13 @@ class Enricher:
     def enrich(
         self, reviews: DataFrame, columns: Sequence[str], keywords: KeywordPicker | None = None
     ) -> DataFrame:
-        """Add some of the ``ADDED_COLUMNS``; ``extracted_word`` needs ``keywords``.
-
-        Texts repeat, so each distinct one is enriched once. All steps share one partitioning.
-        """
-        steps = [self._classifier.classify, self._translator.translate, self._scorer.score]
-        if keywords is not None:
-            steps.insert(0, keywords.pick)
-
-        def enriched(texts: DataFrame) -> DataFrame:
-            texts = partition_by(texts, "text_id")
-            for step in steps:
-                texts = step(texts, ["text_id"])
-            flagged = texts.withColumn("mentions_pricing", mentions(ASPECTS["Pricing"]))
-            return flagged.select("text_id", *columns)
-
-        return once_per_distinct(reviews, ["review_text"], "text_id", enriched)
+        """Add some of the ``ADDED_COLUMNS``; ``extracted_word`` needs ``keywords``."""
+
+        def flag(scored: DataFrame, key: Sequence[str]) -> DataFrame:
+            return scored.withColumn("mentions_pricing", mentions(ASPECTS["Pricing"]))
+
+        steps = [self._classifier.classify, self._translator.translate, self._scorer.score, flag]
+        return once_per_text(reviews, [keywords.pick, *steps] if keywords else steps, columns)
 
 
 def publish_enriched(reviews: DataFrame, enricher: Enricher, folder: str) -> DataFrame:

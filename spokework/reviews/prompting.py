@@ -97,8 +97,11 @@ def distinct_text_estimates(reviews: DataFrame) -> DataFrame:
         F.count("*").alias("reviews"), sketch.alias("sketch")
     )
     label = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("unknown"))
+    # Gives the overall row something to add up even if there is no month.
+    nothing = reviews.sparkSession.sql("SELECT 'all' AS period, 0L AS reviews")
     return (
         monthly.withColumn("period", F.explode(F.array(label, F.lit("all"))))
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy("period")
         .agg(
             F.sum("reviews").alias("num_reviews"),

@@ -1,6 +1,8 @@
 """Review jobs over the input tables in ``data_dir``."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,15 +10,20 @@ from pyspark.sql import functions as F
 
 from spokework.functions.text import display_text, markdown_line_breaks
 from spokework.operators.inference import Model, fingerprint_model
-from spokework.plans.sizing import partition_by
-from spokework.plans.workspace import new_folder
-from spokework.reviews import learning, prompting
+from spokework.plans.workspace import checkpoint, new_folder
+from spokework.reviews import labelling, learning, prompting
 from spokework.reviews.categories import Classifier
-from spokework.reviews.enrichment import Enricher, category_trends, publish_enriched
+from spokework.reviews.enrichment import (
+    Enricher,
+    Step,
+    category_trends,
+    once_per_text,
+    publish_enriched,
+)
 from spokework.reviews.keywords import KeywordPicker
 from spokework.reviews.replies import ReplyWording, with_replies
-from spokework.reviews.sentiment import SentimentScorer, mentions
-from spokework.reviews.topics import ASPECTS, REVIEW_KEY
+from spokework.reviews.sentiment import SentimentScorer, mentioning
+from spokework.reviews.topics import ASPECTS, CATEGORIES, OTHER
 from spokework.reviews.translation import Translator, untranslated
 from spokework.schemas import REVIEWS
 from spokework.sources.datasets import read_table
@@ -31,20 +38,22 @@ def enrich_reviews(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def extract_keywords(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The most telling words of each review."""
-    picker = KeywordPicker(_reviews(spark, data_dir))
-    return picker.pick(_by_review(spark, data_dir), k=k).select("review_id", "extracted_word")
+    reviews = _reviews(spark, data_dir)
+    pick = partial(KeywordPicker(reviews).pick, k=k)
+    return once_per_text(reviews, [pick], ["extracted_word"]).select("review_id", "extracted_word")
 
 
 def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's category by the weighted word list, with the runners-up."""
-    classifier = Classifier(read_table(spark, data_dir, "review_terms"))
-    classified = classifier.classify(_by_review(spark, data_dir))
-    return classified.select("review_id", "category", "ranked_categories", "score")
+    steps = [Classifier(read_table(spark, data_dir, "review_terms")).classify]
+    added = ["category", "ranked_categories", "score"]
+    return once_per_text(_reviews(spark, data_dir), steps, added).select("review_id", *added)
 
 
 def translate_reviews(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store each review's English text, and the sentences that the translation memory lacks."""
-    counted = _translated(spark, data_dir).select(
+    translated = _in_english(spark, data_dir, ["text_en", "sentences_en", "missed_sentences"])
+    counted = translated.select(
         "review_id",
         "text_en",
         F.coalesce(F.array_size("sentences_en"), F.lit(0)).alias("sentences"),
@@ -59,30 +68,51 @@ def translate_reviews(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def untranslated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences that the translation memory lacks, with how often reviews use them."""
-    return untranslated(_translated(spark, data_dir))
+    return untranslated(_in_english(spark, data_dir, ["missed_sentences"]))
 
 
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's sentiment, from the listed words in its English text."""
-    return _scored(spark, data_dir).select("review_id", "sentiment_score", "scored_words")
+    added = ["sentiment_score", "scored_words"]
+    return _scored(spark, data_dir, added).select("review_id", *added)
 
 
 def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per review and aspect, with the sentences that mention it and their sentiment."""
+    measures = ("mentions", "sentiment")
     verdicts = [
-        F.struct(
-            F.lit(aspect).alias("aspect"),
-            F.col(f"{prefix}_mentions").alias("mentions"),
-            F.col(f"{prefix}_sentiment").alias("sentiment"),
-        )
+        F.struct(F.lit(aspect).alias("aspect"), *(F.expr(f"{prefix}_{m} AS {m}") for m in measures))
         for aspect, prefix in ASPECTS.items()
     ]
-    return _scored(spark, data_dir).select("review_id", F.inline(F.array(*verdicts)))
+    added = [f"{prefix}_{measure}" for prefix in ASPECTS.values() for measure in measures]
+    return _scored(spark, data_dir, added).select("review_id", F.inline(F.array(*verdicts)))
 
 
 def filter_pricing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews whose English text talks about pricing."""
-    return _scored(spark, data_dir).where(mentions(ASPECTS["Pricing"])).select(*REVIEWS)
+    keep = partial(mentioning, read_table(spark, data_dir, "review_terms"), "Pricing")
+    return _in_english(spark, data_dir, [], keep).select(*REVIEWS)
+
+
+def label_reviews_by_model(
+    spark: SparkSession,
+    data_dir: str,
+    classifier: Model = labelling.length_classifier(),
+    labels: tuple[str, ...] = (*CATEGORIES, OTHER),
+    sentiment_model: Model = labelling.length_sentiment_model(),
+    aspects: tuple[str, ...] = tuple(ASPECTS),
+    folder: str | None = None,
+) -> DataFrame:
+    """Store each review's category and sentiments from a caller's models, labels and aspects."""
+
+    def label(translated: DataFrame, key: Sequence[str]) -> DataFrame:
+        texts = checkpoint(translated.select(*key, "review_text", "text_en"))
+        memos = folder and f"{folder}/_memos"
+        return labelling.label_texts(texts, classifier, labels, sentiment_model, aspects, memos)
+
+    added = ["status", "category", "sentiment_score", "aspect_sentiments", "error"]
+    labelled = _in_english(spark, data_dir, added, label).select("review_id", *added)
+    return Snapshots(spark, folder or new_folder(spark, "labelled_reviews")).write(labelled)
 
 
 def draft_replies(
@@ -178,18 +208,14 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
-def _by_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partition_by(_reviews(spark, data_dir), *REVIEW_KEY)
-
-
-def _translated(spark: SparkSession, data_dir: str) -> DataFrame:
+def _in_english(spark: SparkSession, data_dir: str, added: Sequence[str], *then: Step) -> DataFrame:
     translator = Translator(read_table(spark, data_dir, "translations"))
-    return translator.translate(_by_review(spark, data_dir))
+    return once_per_text(_reviews(spark, data_dir), [translator.translate, *then], added)
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, added: Sequence[str]) -> DataFrame:
     scorer = SentimentScorer(read_table(spark, data_dir, "review_terms"))
-    return scorer.score(_translated(spark, data_dir))
+    return _in_english(spark, data_dir, added, scorer.score)
 
 
 def _enricher(spark: SparkSession, data_dir: str) -> Enricher:

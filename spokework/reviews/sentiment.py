@@ -90,6 +90,16 @@ def mentions(prefix: str) -> Column:
     return F.col(f"{prefix}_mentions") > 0
 
 
+def mentioning(
+    review_terms: DataFrame, aspect: str, translated: DataFrame, key: Sequence[str] = REVIEW_KEY
+) -> DataFrame:
+    """The ``key`` of each row whose ``text_en`` has one of an aspect's words. Nothing is scored."""
+    listed = review_terms.where((F.col("kind") == "aspect") & (F.col("topic") == aspect))
+    cues = Lookup(listed.select(ascii_lower(F.col("term")).alias("word")), ["word"])
+    words = translated.select(*key, F.explode(english_words(F.col("text_en"))).alias("word"))
+    return cues.attach(words, "left_semi").select(*key).distinct()
+
+
 def _aspect_verdict(prefix: str) -> Column:
     score = f"if(is_{prefix}, coalesce(in_sentence, 0), NULL)"
     return F.expr(

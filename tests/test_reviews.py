@@ -144,6 +144,35 @@ def test_unclear_verdicts_are_not_taken_for_a_no(spark, make_tables):
     )
 
 
+def test_stand_in_labels_follow_the_length_of_each_text(spark, data_dir, duck, given):
+    english = dict(duck.sql(duckdb_sql.ENRICH_REVIEWS).select("review_id", "text_en").fetchall())
+    verdicts = ["positive", "negative", "mixed", "neutral", "not mentioned"] * 2
+
+    def outcome(review):
+        if review["review_text"] is None:
+            return "skipped", None, None, None, False
+        own, translated = len(review["review_text"]), len(english[review["review_id"]])
+        category = [*CATEGORIES, OTHER, None][own % 6] if own <= 200 else None
+        sentiment = translated % 21 / 10 - 1, "|".join(verdicts[translated % 5 :][:4])
+        values = [category, *(sentiment if translated <= 200 else [None, None])]
+        return "failed" if None in values else "ok", *values, None in values
+
+    labelled = queries.label_reviews_by_model(spark, data_dir).collect()
+    expected = [(review["review_id"], *outcome(review)) for review in given["reviews"]]
+    assert_same_rows([(*row[:5], bool(row.error)) for row in labelled], expected)
+
+
+def test_a_callers_labels_are_used_and_unusable_replies_fail_alone(spark, make_tables):
+    # Made up for the test: models whose replies are picked by the review's text.
+    replies = {"a": (1, ["mixed"]), "b": (0, []), "c": ("high", ["mixed"]), "d": 7, "e": (0, [[]])}
+    classifier = Model("c", lambda texts, labels: [labels[-1] if t < "e" else 5 for t in texts])
+    scorer = Model("s", lambda texts, aspects: [replies[text] for text in texts])
+    folder = make_tables(reviews=_reviews(*replies))
+    labelled = queries.label_reviews_by_model(spark, folder, classifier, ("x", "y"), scorer, ("z",))
+    failed = [(n, "failed", "y" if n < 4 else None, None, None) for n in range(1, 5)]
+    assert_same_rows(labelled.drop("error"), [(0, "ok", "y", 1.0, "mixed"), *failed])
+
+
 def _held_out(spark, sample_dir, predictions, is_labelled):
     reviews = spark.read.parquet(f"{sample_dir}/reviews.parquet")
     rows = reviews.join(predictions, "review_id", "left").collect()
