@@ -9,9 +9,9 @@ from spokework.sources.datasets import read_table
 from spokework.weather.observations import read_observations
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dashboard's hourly, weather and station panels, and return their rows."""
-    panels = Dashboard(spark, new_folder(spark, "dashboard"))
+def dashboard_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Replace the dashboard's hourly, weather and station panels, and return their rows."""
+    panels = Dashboard(spark, folder or new_folder(spark, "dashboard"))
     panels.refresh(read_table(spark, data_dir, "trips"), read_observations(spark, data_dir))
     return panels.items()
 

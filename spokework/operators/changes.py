@@ -48,18 +48,6 @@ def compensation(
     return _changed_states(changes, key, values, undo).select(*key, op.alias("op"), "before.*")
 
 
-def net_effect(
-    changes: DataFrame, key: Sequence[str], values: Sequence[str], is_new: Column
-) -> DataFrame:
-    """What the changes that match ``is_new`` do to the table's ``values``, as signed rows.
-
-    Only the histories of the rows that they touch are looked at.
-    """
-    touched = Lookup(changes.where(is_new).select(*key).distinct(), key)
-    states = _changed_states(touched.attach(changes, "left_semi"), key, values, is_new)
-    return _signed(states)
-
-
 def row_moves(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """What each ``version`` does to the table's other columns, as signed rows.
 

@@ -14,8 +14,7 @@ from spokework.weather import riding
 # Words in the reported conditions that each get an effect of their own.
 _CONDITION_WORDS = ("cloud", "overcast", "fog", "rain", "sleet", "snow", "storm", "light", "heavy")
 
-# Readings outside these ranges are sensor faults, and a log-linear model would blow them up.
-_PLAUSIBLE = {"temp": (-50, 50), "rain": (0, 100), "wind_speed": (0, 150)}
+_READINGS = ("temp", "rain", "wind_speed")
 
 
 def hourly_cases(trips: DataFrame, observations: DataFrame) -> DataFrame:
@@ -26,10 +25,7 @@ def hourly_cases(trips: DataFrame, observations: DataFrame) -> DataFrame:
         .groupBy(riding.observation_hour())
         .agg(
             *(F.avg(conditions.contains(w).cast("int")).alias(f"is_{w}") for w in _CONDITION_WORDS),
-            *(
-                F.avg(F.when(F.col(name).between(*limits), F.col(name))).alias(name)
-                for name, limits in _PLAUSIBLE.items()
-            ),
+            *(F.avg(name).alias(name) for name in _READINGS),
         )
     )
     return weather.join(riding.trips_by_hour(trips), "start_hour", "left").fillna(0, "num_trips")
@@ -38,13 +34,11 @@ def hourly_cases(trips: DataFrame, observations: DataFrame) -> DataFrame:
 def fit_demand(cases: DataFrame) -> PipelineModel:
     """Fit a Poisson regression: hour, season and weather each scale the expected count.
 
-    The few highest counts are trimmed, so that one freak hour cannot inflate its time of day. If
-    the cases hold no trips at all, the model predicts 0.
+    Every count and reading takes part as it is. Readings enter through curves that level off, so no
+    prediction overflows. If the cases hold no trips at all, the model predicts 0.
     """
-    busy = cases.where(F.col("num_trips") > 0)
-    highest = busy.agg(F.percentile_approx("num_trips", 0.999)).first()[0]
-    training = _with_features(cases).withColumn("num_trips", F.least("num_trips", F.lit(highest)))
-    if highest is None:
+    training = _with_features(cases)
+    if cases.where(F.col("num_trips") > 0).isEmpty():
         nothing = SQLTransformer(statement="SELECT *, 0D AS predicted_trips FROM __THIS__")
         return Pipeline(stages=[nothing]).fit(training)
     stages = [
@@ -55,7 +49,7 @@ def fit_demand(cases: DataFrame) -> PipelineModel:
             labelCol="num_trips",
             predictionCol="predicted_trips",
             regParam=1e-3,
-            maxIter=8,
+            maxIter=50,
             tol=1e-2,
         ),
     ]
@@ -75,14 +69,15 @@ def _with_features(cases: DataFrame) -> DataFrame:
 
 def _measures() -> dict[str, Column]:
     season = F.dayofyear("start_hour") * (2 * math.pi / 365.25)
+    warmth = 4 * F.tanh(F.col("temp") / 40)
     measures = {
         "season_sin": F.sin(season),
         "season_cos": F.cos(season),
         "temp_unknown": F.col("temp").isNull().cast("double"),
-        "warmth": F.col("temp") / 10,
-        "warmth_squared": (F.col("temp") / 10) ** 2,
-        "wetness": F.log1p("rain"),
-        "wind": F.col("wind_speed") / 10,
+        "warmth": warmth,
+        "warmth_squared": warmth**2,
+        "wetness": 2 * F.tanh(F.col("rain") / 4),
+        "wind": 5 * F.tanh(F.col("wind_speed") / 50),
         **{f"is_{word}": F.col(f"is_{word}") for word in _CONDITION_WORDS},
     }
     return {name: F.coalesce(value, F.lit(0.0)) for name, value in measures.items()}

@@ -7,18 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.functions.times import in_month, wall_clock
-from spokework.operators import changes as feeds
 from spokework.operators.ranking import ranked, with_recency
-from spokework.plans.sizing import spread
 from spokework.plans.workspace import checkpoint, new_folder
 from spokework.sources import tables
 from spokework.sources.datasets import read_table, register_table
 from spokework.weather import demand, riding, summary
-from spokework.weather.observations import (
-    create_observations_view,
-    read_observations,
-    typed_observations,
-)
+from spokework.weather.observations import create_observations_view, read_observations
 
 
 def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,21 +61,18 @@ def duration_percentiles_by_weather(spark: SparkSession, data_dir: str) -> DataF
 
 
 def refresh_summary_delta(
-    spark: SparkSession, data_dir: str, built_at: date = date(2019, 3, 1)
+    spark: SparkSession, data_dir: str, built_at: date = date(2019, 3, 1), folder: str | None = None
 ) -> DataFrame:
-    """Store the weather summary as of a date, then refresh it from what changed in both sources."""
-    changes = read_table(spark, data_dir, "trip_changes")
-    changes = changes.select("trip_id", "version", "op", "changed_at", "starttime")
-    weather = typed_observations(spread(read_table(spark, data_dir, "weather_json")))
-    is_new_change = F.col("changed_at") >= wall_clock(built_at)
-    is_new_weather = F.col("loaded_at") >= wall_clock(built_at)
-
-    stored = summary.WeatherSummary(spark, new_folder(spark, "weather_summary"))
-    old_trips = feeds.live_rows(changes.where(~is_new_change), ["trip_id"])
-    stored.build(old_trips, weather.where(~is_new_weather))
+    """Refresh the weather summary in a folder from what changed in both sources since.
+
+    If there is none yet, one is first stored as of ``built_at``.
+    """
+    sources = [read_table(spark, data_dir, name) for name in ("trip_changes", "weather_json")]
+    stored = summary.WeatherSummary(spark, folder or new_folder(spark, "weather_summary"))
+    if not stored.exists():
+        stored.catch_up(*sources, until=built_at)
     old = stored.read()
-    trip_deltas = feeds.net_effect(changes, ["trip_id"], ["starttime"], is_new_change)
-    stored.refresh(1, trip_deltas, weather.where(is_new_weather))
+    stored.catch_up(*sources)
     return summary.compare_summaries(old, stored.read())
 
 

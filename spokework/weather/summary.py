@@ -6,16 +6,24 @@ summary, so a refresh reads only the changed rows and that small table.
 """
 
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokework.functions.times import wall_clock
 from spokework.operators import changes as feeds
-from spokework.plans.workspace import checkpoint
-from spokework.sources.snapshots import Snapshots, write_and_read
+from spokework.operators.lookup import Lookup
+from spokework.plans.sizing import spread
+from spokework.sources.snapshots import Snapshots, write_and_read, write_notes
 from spokework.trips.stats import start_hour
+from spokework.weather.observations import typed_observations
 from spokework.weather.riding import conditions_by_hour, count_pairs, known_conditions
 
+_TOTALS = "start_hour timestamp_ntz, conditions string, total bigint"
+_TRIP_STATES = "trip_id bigint, version bigint, hour timestamp_ntz"
+
 
 def hourly_totals(trips: DataFrame | None, observations: DataFrame | None) -> DataFrame:
     """The ``total`` per ``start_hour`` and ``conditions``; trips are the group without conditions.
@@ -23,16 +31,8 @@ def hourly_totals(trips: DataFrame | None, observations: DataFrame | None) -> Da
     Being one aggregation, this also works on two streams. Rows with a signed ``weight`` count that
     many times.
     """
-
-    def weight(rows: DataFrame) -> Column:
-        return F.col("weight") if "weight" in rows.columns else F.lit(1).alias("weight")
-
-    events = []
-    if trips is not None:
-        events.append(trips.select(start_hour(), F.expr("NULL::string conditions"), weight(trips)))
-    if observations is not None:
-        events.append(known_conditions(observations, weight(observations)))
-    return feeds.add_counts("weight", *events).withColumnRenamed("weight", "total")
+    events = _events(trips, observations)
+    return feeds.add_counts("total", events.withColumnRenamed("weight", "total"))
 
 
 def pair_totals(for_trips: DataFrame, for_weather: DataFrame, *more: Column) -> DataFrame:
@@ -43,20 +43,26 @@ def pair_totals(for_trips: DataFrame, for_weather: DataFrame, *more: Column) ->
 
 
 class WeatherSummary:
-    """The summary stored in a folder."""
+    """The summary stored in a folder.
+
+    Either ``build`` and ``refresh`` it from signed rows, or let it ``catch_up`` with a change feed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._snapshots = Snapshots(spark, folder)
 
+    def exists(self) -> bool:
+        """Whether a summary has been stored here."""
+        return self._snapshots.exists()
+
     def read(self) -> DataFrame:
         """``conditions`` and ``num_trips`` as of now; later refreshes do not alter the result."""
-        return self._snapshots.read("summary")
+        return self._snapshots.read("summary", "conditions string, num_trips bigint")
 
     def build(self, trips: DataFrame, observations: DataFrame) -> None:
         """Count everything afresh. The first build has the number 0."""
         with self._snapshots.publishing() as path:
-            totals = write_and_read(hourly_totals(trips, observations), f"{path}/totals")
-            pair_totals(totals, totals).write.parquet(f"{path}/summary")
+            self._write(path, _events(trips, observations), afresh=True)
 
     def refresh(
         self, number: int, trips: DataFrame | None = None, observations: DataFrame | None = None
@@ -66,21 +72,65 @@ class WeatherSummary:
         ``number`` identifies the refresh and must rise. One that has been applied is skipped, so a
         refresh can be repeated safely. Conditions whose count falls to zero leave the table.
         """
-        if number <= self._snapshots.latest_number():
-            return
-        old, change = self._snapshots.read("totals"), checkpoint(hourly_totals(trips, observations))
-        with self._snapshots.publishing(number) as path:
-            new = write_and_read(feeds.add_counts("total", old, change), f"{path}/totals")
-            gains = pair_totals(change, old), pair_totals(new, change)
-            feeds.add_counts("num_trips", self.read(), *gains).write.parquet(f"{path}/summary")
+        if number > self._snapshots.latest_number():
+            with self._snapshots.publishing(number) as path:
+                self._write(path, _events(trips, observations), afresh=False)
+
+    def catch_up(
+        self, changes: DataFrame, raw_weather: DataFrame, until: date | None = None
+    ) -> None:
+        """Apply the changes and raw weather stamped after all earlier ones, and before a date.
+
+        Each source is scanned once, for its new rows only. The version and hour of every trip are
+        stored with the summary, so that the feed's history is never read again.
+        """
+        spark, afresh = changes.sparkSession, not self.exists()
+        reached = {} if afresh else self._snapshots.notes()
+        seen = {stamp: Observation() for stamp in ("changed_at", "loaded_at")}
+
+        def new_in(rows: DataFrame, stamp: str) -> DataFrame:
+            if reached.get(stamp):
+                rows = rows.where(F.col(stamp) > F.lit(reached[stamp]).cast("timestamp_ntz"))
+            if until is not None:
+                rows = rows.where(F.col(stamp) < wall_clock(until))
+            return rows.observe(seen[stamp], F.max(stamp).cast("string").alias(stamp))
+
+        hour = F.when(feeds.is_live(), start_hour()).alias("hour")
+        feed = new_in(changes.select("trip_id", "version", hour, "changed_at"), "changed_at")
+        known = None if afresh else self._snapshots.read_all("trips", _TRIP_STATES)
+        weather = typed_observations(new_in(spread(raw_weather), "loaded_at"))
+        with self._snapshots.publishing() as path:
+            moves = write_and_read(_trip_moves(feed, known), f"{path}/trips")
+            signed = moves.selectExpr("stack(2, old_hour, -1, hour, 1) AS (starttime, weight)")
+            self._write(path, _events(signed.dropna(), weather), afresh)
+            write_notes(spark, path, {s: o.get.get(s) or reached.get(s) for s, o in seen.items()})
+
+    def _write(self, path: str, events: DataFrame, afresh: bool) -> None:
+        """Store the totals after the signed ``events``, and the summary plus what they add."""
+        rows, earlier = events.selectExpr("*", "weight AS change"), []
+        if not afresh:
+            old = self._snapshots.read("totals", _TOTALS).withColumnRenamed("total", "weight")
+            rows, earlier = rows.unionByName(old.selectExpr("*", "0 AS change")), [self.read()]
+        sums = F.sum("weight").alias("total"), F.sum("change").alias("change")
+        totals = rows.groupBy("start_hour", "conditions").agg(*sums)
+        totals = write_and_read(totals.where("total <> 0 OR change <> 0"), f"{path}/totals")
+
+        def of_trips(name: str) -> Column:
+            own = F.when(F.col("conditions").isNull(), F.col(name))
+            return F.sum(own).over(Window.partitionBy("start_hour"))
+
+        change, old_weather = F.col("change"), F.col("total") - F.col("change")
+        gain = of_trips("change") * old_weather + of_trips("total") * change
+        gains = totals.select("conditions", gain.alias("num_trips")).dropna()
+        feeds.add_counts("num_trips", gains, *earlier).write.parquet(f"{path}/summary")
 
 
 def compare_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
     """``old_trips``, ``delta`` and ``num_trips`` for the conditions in either summary."""
-    before = old.withColumnRenamed("num_trips", "old_trips")
-    both = before.join(new, "conditions", "full").fillna(0)
-    delta = F.col("num_trips") - F.col("old_trips")
-    return both.select("conditions", "old_trips", delta.alias("delta"), "num_trips")
+    before = old.selectExpr("conditions", "num_trips AS before", "0 AS after")
+    after = new.selectExpr("conditions", "0 AS before", "num_trips AS after")
+    sums = ["sum(before) AS old_trips", "sum(after - before) AS delta", "sum(after) AS num_trips"]
+    return before.union(after).groupBy("conditions").agg(*map(F.expr, sums))
 
 
 def summary_per_version(
@@ -116,3 +166,38 @@ def summary_per_version(
         .join(steps, "step")
         .select("version", "conditions", "num_trips")
     )
+
+
+def _events(trips: DataFrame | None, observations: DataFrame | None) -> DataFrame:
+    def weight(rows: DataFrame) -> Column:
+        return F.col("weight") if "weight" in rows.columns else F.lit(1).alias("weight")
+
+    events = []
+    if trips is not None:
+        events.append(trips.select(start_hour(), F.expr("NULL::string conditions"), weight(trips)))
+    if observations is not None:
+        events.append(known_conditions(observations, weight(observations)))
+    return reduce(DataFrame.unionByName, events)
+
+
+def _trip_moves(feed: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The new ``version`` and ``hour``, and the ``old_hour``, of the trips that a feed advances.
+
+    An hour is null for a trip that is deleted, unknown or without a start time.
+    """
+    states = feed.selectExpr("trip_id", "version", "hour", "NULL::bigint AS old_version")
+    if known is not None:
+        touched = Lookup(states, ["trip_id"])
+        earlier = touched.attach(known, "left_semi", unique=True)
+        states = touched.table.unionByName(earlier.withColumn("old_version", F.col("version")))
+    return (
+        states.groupBy("trip_id")
+        .agg(
+            F.max_by("hour", "old_version").alias("old_hour"),
+            F.max_by("hour", "version").alias("hour"),
+            F.max("old_version").alias("old_version"),
+            F.max("version").alias("version"),
+        )
+        .where("old_version IS NULL OR version > old_version")
+        .drop("old_version")
+    )

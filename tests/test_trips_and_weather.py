@@ -1,9 +1,10 @@
 """Trip, weather and dashboard behaviour beyond what the SQL comparison covers."""
 
+import json
 import math
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,9 @@ import pytest
 from spokework.dashboard.panels import Dashboard
 from spokework.documents.queries import chunks_in_reading_order
 from spokework.operators.inference import Model
+from spokework.sources.datasets import read_table
 from spokework.trips.queries import hourly_trip_stats, preview_trips
+from spokework.weather import demand
 from spokework.weather.observations import read_observations
 from spokework.weather.queries import learn_hourly_demand, weather_month
 from spokework.weather.summary import WeatherSummary
@@ -106,3 +109,19 @@ def test_demand_model_copes_with_little_to_learn_from(spark, make_tables, months
     folder = make_tables(weather_json=weather, trips=[{"starttime": hour} for hour in hours])
     (row,) = learn_hourly_demand(spark, folder).collect()
     assert row == (hours[-1], 1, pytest.approx(predicted, abs=0.05))
+
+
+def test_demand_model_takes_freak_counts_and_readings_as_they_are(spark, make_tables):
+    hours = [datetime(2018, 12, 1) + timedelta(hours=n) for n in range(2_000)]
+    readings = [{"temp": 5, "prcp": 0, "wspd": 9}] * 1_998
+    readings += [dict.fromkeys(("temp", "prcp", "wspd"), value) for value in (1e300, -1e300)]
+    weather = [{"station": "72502", "obsTime": str(h), **read} for h, read in zip(hours, readings)]
+    folder = make_tables(
+        weather_json=[{"v": json.dumps(value)} for value in weather],
+        trips=[{"starttime": hour} for hour in hours + hours[:1] * 500],
+    )
+    trips = read_table(spark, folder, "trips")
+    cases = demand.hourly_cases(trips, read_observations(spark, folder))
+    assert cases.where("temp = 1e300").count() == 1
+    predicted = [row[2] for row in demand.predict_demand(cases, demand.fit_demand(cases)).collect()]
+    assert sum(predicted) == pytest.approx(2_500, rel=0.02)
