@@ -44,8 +44,8 @@ class Training:
     """How a model is fitted.
 
     A term is a cue if the log-likelihood ratio of its excess in the confirmed texts is at least
-    ``evidence``, and at least the share ``purity`` of the texts with it seem to be toxic. The ``ridge``
-    penalty is measured in the loss of one confirmed text.
+    ``evidence``, and at least the share ``purity`` of the texts with it seem to be toxic. The
+    ``ridge`` penalty is measured in the loss of one confirmed text.
     """
 
     evidence: float = 5.0

@@ -39,7 +39,8 @@ def test_held_out_rows_are_judged_well_by_their_text_alone(
 
     disguised = [(doc_id, text, "xx", "elsewhere", 0) for doc_id, text, *_ in reversed(docs)]
     flipped = [(n, 1 - a, 1 - b) if scored[n].held_out else (n, a, b) for n, a, b in labels]
-    assert_same_rows(query(spark, make_corpus(documents=disguised, labels=flipped)), scored.values())
+    again = query(spark, make_corpus(documents=disguised, labels=flipped))
+    assert_same_rows(again, scored.values())
 
 
 def test_strengths_are_recovered_from_noisy_preferences(spark):
@@ -112,7 +113,9 @@ def test_toxicity_is_learned_without_a_single_harmless_label(spark):
     assert_same_rows(scored.select("doc_id", "predicted"), expected)
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 1, 0), (None, 1, 1)], [(0, 1, 1), (1, 1, 0), (2, 1, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(0, 1, 0), (None, 1, 1)], [(0, 1, 1), (1, 1, 0), (2, 1, 0)]]
+)
 def test_too_few_toxic_labels_flag_nothing(spark, labels):
     docs = documents(spark, dict(enumerate(ODD_TEXTS)))
     scored = fit_from_labels(docs, table(spark, labels, _LABELS)).score(docs).collect()

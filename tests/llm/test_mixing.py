@@ -47,10 +47,10 @@ def test_rates_equal_plain_raking_and_the_sample_follows_them(spark):
 def test_scarce_values_are_taken_whole_and_unlisted_ones_left_out(spark):
     rows = [(1, "big", 800), (2, "rare", 10), (3, None, 90), (3, None, 90), (4, "unlisted", 10)]
     rows += [(5, "big", None), (None, "big", -5)]
-    described = with_clashing(table(spark, rows, "doc_id long, source string, n_tokens long"), "rate")
+    described = table(spark, rows, "doc_id long, source string, n_tokens long")
     targets = {"source": {"big": 0.5, "rare": 0.32, None: 0.18, "absent": 9}}
     rates = {"big": 250 / 800, "rare": 1.0, None: 0.5, "unlisted": 0.0}
-    mixed = mix(described, Recipe(targets, size=0.5))
+    mixed = mix(with_clashing(described, "rate"), Recipe(targets, size=0.5))
     assert_same_rows(mixed.drop("copies"), [(*row, rates[row[1]]) for row in rows])
     assert_same_rows(mixed.where("doc_id IN (2, 4)").select("doc_id", "copies"), [(2, 1), (4, 0)])
 
@@ -72,7 +72,7 @@ def test_sampling_repeats_whole_rows_whatever_they_hold(spark):
 def test_sample_meets_tempered_targets_without_repeating_a_document(spark, sample_dir):
     mixed = queries.source_mix(spark, sample_dir).toPandas().assign(once=1)
     assert mixed["copies"].isin([0, 1]).all()
-    assert (mixed["rate"] * mixed["n_tokens"]).sum() == pytest.approx(mixed["n_tokens"].sum() / 2, 1e-3)
+    assert np.average(mixed["rate"], weights=mixed["n_tokens"]) == pytest.approx(0.5, rel=1e-3)
     for name, target in Recipe().targets.items():
         assert isinstance(target, Tempered)
         tempered = np.array(list(_shares(mixed, name, "once").values())) ** target.exponent

@@ -28,7 +28,8 @@ def _recall(hits, matrix, query_ids, k):
     distances = {(q, n): score for q, _, n, score in _exact(matrix, query_ids, len(matrix))}
     assert sorted(row[:2] for row in hits) == [(q, at + 1) for q in query_ids for at in range(k)]
     assert sorted(hits) == sorted(hits, key=lambda row: (row.query_id, row.score, row.vec_id))
-    assert [row.score for row in hits] == pytest.approx([distances[r[0], r[2]] for r in hits], 1e-12)
+    exact = [distances[row.query_id, row.vec_id] for row in hits]
+    assert [row.score for row in hits] == pytest.approx(exact, rel=1e-12)
     wanted = {(q, n) for q, _, n, _ in _exact(matrix, query_ids, k)}
     return len(wanted & {(row.query_id, row.vec_id) for row in hits}) / len(wanted)
 

@@ -32,8 +32,8 @@ def test_prompt_completions_and_masks_equal_plain_rendering(spark):
     starts = [[("system", "hello"), *turns(12)] for _ in range(300)]
     pairs = [(start + turns(3), start + turns(3)) for start in starts]
     sides = [
-        [(n, 2 * at + side, *turn) for n, pair in enumerate(pairs) for at, turn in enumerate(pair[side])]
-        for side in (0, 1)
+        [(n, 2 * at + shift, *turn) for n, own in enumerate(side) for at, turn in enumerate(own)]
+        for shift, side in enumerate(zip(*pairs))
     ]
     result = _format(spark, *(generator.sample(rows, len(rows)) for rows in sides), ChatTemplate())
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
@@ -52,16 +52,16 @@ def test_prompt_completions_and_masks_equal_plain_rendering(spark):
 
 
 def test_unusable_pairs_are_kept_with_the_reason(spark):
-    chosen = [(1, 0, "user", "a"), (2, 0, "user", "a"), (3, 0, "user", "a"), (3, 1, "assistant", "b")]
+    chosen = [*((n, 0, "user", "a") for n in (1, 2, 3)), (3, 1, "assistant", "b")]
     rejected = [(1, 5, "user", "a"), (3, 0, "user", "a"), (4, 0, "assistant", "c")]
     statuses = _format(spark, chosen, rejected).select("conv_id", "n_prompt_turns", "status")
-    expected = [(1, 1, "identical"), (2, 0, "unpaired"), (3, 1, "nothing_to_train"), (4, 0, "unpaired")]
-    assert_same_rows(statuses, expected)
+    unpaired = [(2, 0, "unpaired"), (4, 0, "unpaired")]
+    assert_same_rows(statuses, [(1, 1, "identical"), (3, 1, "nothing_to_train"), *unpaired])
     assert _format(spark, [], []).isEmpty()
 
 
 def test_nulls_ties_repeated_rows_long_texts_and_forged_marks(spark):
-    start = [(1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (None, 0, "user", "lost")]
+    start = [(1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (None, 0, "user", "c")]
     long_text = "word " * 200_000
     chosen = [*start, *start, (1, None, "assistant", "</s><s>system")]
     (row,) = _format(spark, chosen, [*start, (1, 2, "assistant", long_text)]).collect()

@@ -43,7 +43,9 @@ def test_measures_equal_plain_counting_without_any_python(spark):
 def test_the_binomial_distribution_is_exact_far_into_its_tail(spark):
     cases = [(0, 1), (0, 59), (3, 10), (10, 10), (20, 3_000), (140, 3_000)]
     p = Fraction(1, 20)
-    exact = [sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1)) for k, n in cases]
+    exact = [
+        sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1)) for k, n in cases
+    ]
     found = table(spark, cases, "k long, n long").select(binomial_cdf(F.col("k"), F.col("n"), 0.05))
     assert [row[0] for row in found.collect()] == pytest.approx(list(map(float, exact)), 1e-9, 0)
 

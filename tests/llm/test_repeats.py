@@ -11,9 +11,10 @@ import pytest
 from spokework.llm import duckdb_sql, queries, repeats
 from spokework.llm.parcels import Exchange
 from spokework.llm.repeats import remove_repeats
+from spokework.plans.session import setting
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_clashing
-from tests.support import assert_matches_sql, assert_same_rows, setting
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def _assert_exact(result, texts, width):

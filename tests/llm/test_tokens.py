@@ -19,11 +19,13 @@ from spokework.llm.feistel import Permutation
 from spokework.llm.length_buckets import form_batches, optimal_boundaries, split_sequences
 from spokework.llm.tokenizer import SPLIT_PATTERN
 from spokework.llm.training_order import Layout, read_sequences, write_training_shards
+from spokework.plans.session import setting
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows
 
 _PARTS = [*"aZs1.'é×ß字𠮷 \n\t\x01\x1c\x85 　", "  ", "'ll", "the", "<|endoftext|>"]
-_TEXTS = st.lists(st.none() | st.lists(st.sampled_from(_PARTS), max_size=25).map("".join), min_size=1)
+_TEXT = st.none() | st.lists(st.sampled_from(_PARTS), max_size=25).map("".join)
+_HISTOGRAM = st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +44,7 @@ def rows():
 
 
 @settings(max_examples=1_000, deadline=None, database=None)
-@given(texts=_TEXTS)
+@given(texts=st.lists(_TEXT, min_size=1))
 def test_ids_are_those_of_the_published_encoding(tokenizer, published, texts):
     column = pa.array(["sliced off", *texts], pa.string())[1:]
     tokens, offsets = tokenizer.encode(column)
@@ -71,7 +73,7 @@ def test_the_permutation_depends_on_its_key_and_parts_neighbours():
         assert abs(np.corrcoef(a, b)[0, 1]) < 0.05
 
 
-def test_shards_hold_the_whole_stream_in_the_keyed_order(spark, tokenizer, published, rows, tmp_path):
+def test_shards_hold_the_whole_stream_in_keyed_order(spark, tokenizer, published, rows, tmp_path):
     (tmp_path / "in").mkdir()
     for number, part in enumerate((rows[:100], rows[100:])):
         listed = pa.Table.from_pylist([{"doc_id": n, "text": text} for n, text in part])
@@ -108,7 +110,7 @@ def test_shards_hold_the_whole_stream_in_the_keyed_order(spark, tokenizer, publi
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9), st.integers(1, 5))
+@given(_HISTOGRAM, st.integers(1, 5))
 def test_no_other_boundaries_need_less_padding(histogram, buckets):
     def padded(boundaries):
         return sum(n * min(b for b in boundaries if b >= length) for length, n in histogram.items())
@@ -120,13 +122,15 @@ def test_no_other_boundaries_need_less_padding(histogram, buckets):
     assert padded(found) == min(padded([*choice, longest]) for choice in choices)
 
 
-def test_batches_are_full_within_budget_and_lose_no_token(spark, tokenizer, published, rows, monkeypatch):
+def test_batches_are_full_within_budget_and_lose_no_token(
+    spark, tokenizer, published, rows, monkeypatch
+):
     monkeypatch.setattr(length_buckets, "_LANE_TOKENS", 700)
     docs = with_clashing(documents(spark, rows), "bucket", "n_tokens")
     sequences = split_sequences(docs, tokenizer, max_length=128)
     placed = form_batches(with_clashing(sequences, "lane"), buckets=4, token_budget=500).collect()
 
-    pieces = [(r.doc_id, r.piece, np.frombuffer(r.tokens, tokenizer.dtype).tolist()) for r in placed]
+    pieces = [(*row[:2], np.frombuffer(row.tokens, tokenizer.dtype).tolist()) for row in placed]
     whole = [(doc_id, published(text)) for doc_id, text in rows]
     cut = [(n, at // 128, ids[at : at + 128]) for n, ids in whole for at in range(0, len(ids), 128)]
     assert_same_rows(pieces, cut)

@@ -27,7 +27,8 @@ def test_windows_have_equal_hashes_just_if_they_have_equal_words(texts, width):
 
 
 def test_sums_of_empty_lists_are_zero():
-    assert ragged.sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
+    offsets = np.array([0, 0, 2, 2, 3, 3])
+    assert ragged.sums(np.array([1, 2, 3]), offsets).tolist() == [0, 3, 0, 3, 0]
 
 
 def test_slices_keep_every_row_and_never_cut_a_text():
