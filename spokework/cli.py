@@ -6,7 +6,7 @@ import json
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
 from importlib import import_module
 
@@ -60,23 +60,32 @@ _OPTION_TYPES = {
 }
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = (import_module(f"spokework.{package}.queries") for package in PACKAGES)
+def jobs_in(module: types.ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs in the ``queries`` module of each of the ``PACKAGES``, by name."""
+    modules = (import_module(f"spokework.{package}.queries") for package in PACKAGES)
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one subcommand in the active Spark session, or in a new one."""
-    options = vars(_parser().parse_args(arguments))
+    """Run one of the ``FOLDER_JOBS`` or of ``all_queries``."""
+    run("spokework", (*FOLDER_JOBS, *all_queries().values()), arguments)
+
+
+def run(program: str, jobs: Iterable[Callable], arguments: Sequence[str] | None) -> None:
+    """Run the job that the arguments name, in the active Spark session or in a new one."""
+    options = vars(_parser(program, jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output", None)
-    spark = session_builder(f"spokework {job.__name__}").getOrCreate()
+    spark = session_builder(f"{program} {job.__name__}").getOrCreate()
     result = job(spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -88,10 +97,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spokework", description=__doc__)
+def _parser(program: str, jobs: Iterable[Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (*FOLDER_JOBS, *all_queries().values()):
+    for job in jobs:
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=purpose)
