@@ -1,7 +1,12 @@
 """From raw documents to training batches: filter, deduplicate, mix and pack.
 
 Each stage takes the session, the documents that the stage before it left, and the folder of input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns that they were given, whatever else these include.
+
+No stage fails on odd rows. A null text counts as an empty one: it is classified like any other, is
+nobody's duplicate, weighs nothing in the mix and is packed as an end mark. A null source or
+language is a value of its own, and a row with a null id is never deduplicated. Repeated rows share
+their fate, ties go to the smaller id, long texts are taken whole, and no rows give no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_FOLDER
 """
@@ -37,11 +42,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has. An emptied document goes."""
-    cut = remove_repeats(docs, min_words=50)
+    row = F.struct(docs["*"]).withField("text", F.lit("")).alias("row")
+    cut = remove_repeats(docs.select("doc_id", "text", row), min_words=50)
     untouched = F.col("n_removed") == 0
-    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text")).alias("n_chars")
+    n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
+    updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     left = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
-    return left.select("doc_id", "text", "lang", "source", n_chars)
+    return left.select(updated.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
