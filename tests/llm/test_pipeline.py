@@ -1,23 +1,20 @@
 """The corpus pipeline on planted cases, and every job on empty tables."""
 
-import inspect
 import random
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from spokework.cli import jobs_in
 from spokework.llm import queries
+from spokework.llm.__main__ import main
 from spokework.llm.scratch import scratch, settled, stored
-from spokework.llm.tables import read_table
-from tests.llm.corpora import junk, prose
-
-JOBS = [
-    job
-    for name, job in inspect.getmembers(queries, inspect.isfunction)
-    if job.__module__ == queries.__name__ and not name.startswith("_")
-]
+from spokework.llm.tables import SCHEMAS, read_table
+from spokework.llm.training_order import Layout
+from tests.llm.corpora import ODD_TEXTS, junk, prose, table, with_clashing
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, make_corpus, tokenizer):
@@ -52,7 +49,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, make_corpus, tokeniz
     assert {row.doc_id: text.decode() for row, text in zip(packed, decoded)} == mixed
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+def test_every_stage_takes_odd_rows_and_extra_columns(spark, make_corpus):
+    rows = [(n or None, text, None, None, None) for n, text in enumerate(ODD_TEXTS * 2)]
+    names = ["predicted", "kept", "n_words", "n_removed", "row", "topic", "copies", "tokens", "a.b"]
+    docs = with_clashing(table(spark, [*rows, rows[3]], SCHEMAS["documents"]), *names)
+    folder = make_corpus()
+    *cleaned, packed = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    assert all(result.dtypes == docs.dtypes for result in cleaned)
+
+    given = Counter(docs.collect())
+    good, distinct, cut, mixed = (Counter(result.collect()) for result in cleaned)
+    assert good == given and distinct < given and cut < given and Counter() < mixed < given
+    assert {row.doc_id for row in given - distinct} == {4, *range(12, 18)}
+    assert {row.doc_id for row in given - cut} == {17}
+    assert packed.where("piece = 0").count() == given.total()
+
+
+def test_a_job_runs_from_the_command_line(spark, make_corpus, tmp_path):
+    folder = make_corpus(documents=[(1, "Hello", "en", "web", 5)])
+    main(["training_shards", "--data-dir", folder, "--folder", f"{tmp_path}/shards"])
+    assert Layout.read(f"{tmp_path}/shards").n_tokens == 2
+
+
+@pytest.mark.parametrize("job", [*jobs_in(queries).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, make_corpus, job):
     assert job(spark, make_corpus()).collect() == []
 
