@@ -1,6 +1,7 @@
 """Pairs of a chosen and a rejected conversation as one prompt and two masked completions.
 
-Everything is done with built-in functions, and the turns are shuffled once.
+Everything is done with built-in functions, and the turns of an ordinary conversation are shuffled
+once. Conversations meet only by id, however many begin alike.
 """
 
 import re
@@ -9,7 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokework.llm.scratch import stored
+from spokework.operators.lookup import Lookup
+from spokework.operators.ranking import with_positions
+
 _SIDES = ("chosen", "rejected")
+_EXAMPLE = ("conv_id", "segment")
+_ORDER = ("is_unnumbered", "turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -37,7 +44,10 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    segment_turns: int = 4096,
 ) -> DataFrame:
     """One training example for each ``conv_id`` in two tables of ``turn``, ``role`` and ``text``.
 
@@ -47,48 +57,32 @@ def format_preferences(
       from 0 with the end excluded. The prompt carries none.
     - ``status`` is ``ok`` if both have such a span. Otherwise it is ``unpaired`` (one table lacks
       the conversation), ``identical`` or ``nothing_to_train``. No conversation is dropped.
+    - ``segment`` is 0, unless a conversation has more than ``segment_turns`` turns. It then goes on
+      in further rows, whose prompts and completions continue those before and whose masks and
+      status speak of their own row. So no task holds all of it, and nothing is cut off.
 
     Turns go by ``turn``, nulls last, then by role and text. A null text is empty, a null role is
     ``unknown_role``, and a repeated row counts once. Rows with a null ``conv_id`` belong to no
-    conversation and, like other columns, are ignored. Nothing is cut off, so a conversation may be
-    as long as one row can be. Conversations meet only by id, however many begin alike.
+    conversation and, like other columns, are ignored. Empty tables give no rows.
     """
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    role, text = template.defused(F.col("role")), template.defused(F.col("text"))
-    rendered = (
-        turns.repartition("conv_id")
-        .distinct()
-        .withColumn("header", F.concat(F.lit(template.opening), role, F.lit("\n")))
-        .withColumn("written", F.concat("header", text, F.lit(template.closing + template.gap)))
-    )
-
-    order = F.asc_nulls_last("turn"), "role", "text"
-    end = F.sum(F.length("written")).over(Window.partitionBy("conv_id", "side").orderBy(*order))
-    turn = F.struct(
-        end.alias("end"),
-        (end - F.length("written") + F.length("header")).alias("text_start"),
-        (F.col("role") == template.trained_role).alias("trained"),
-        "written",
-    )
-    pairs = rendered.withColumn("placed", turn).groupBy("conv_id").agg(*map(_in_order, _SIDES))
+    pairs = _paired(_in_segments(turns, segment_turns), template)
 
     one, other = (F.col(f"{side}_turns.written") for side in _SIDES)
     same = F.zip_with(one, other, lambda a, b: a.eqNullSafe(b))
-    shared = (F.array_position(F.array_append(same, False), False) - 1).cast("int")
-    prompt = F.array_join(F.slice(one, 1, F.col("n_prompt_turns")), "")
+    agreeing = (F.array_position(F.array_append(same, False), False) - 1).cast("int")
     status = (
         F.when(F.col("unpaired"), "unpaired")
-        .when(F.col("chosen") == F.col("rejected"), "identical")
+        .when((F.col("chosen") == "") & (F.col("rejected") == ""), "identical")
         .when(F.least(F.size("chosen_mask"), F.size("rejected_mask")) == 0, "nothing_to_train")
         .otherwise("ok")
     )
     return (
-        pairs.withColumn("n_prompt_turns", shared)
-        .withColumn("prompt", prompt)
+        pairs.withColumn("n_prompt_turns", F.when(F.col("has_parted"), 0).otherwise(agreeing))
         .select(
-            "conv_id",
+            *_EXAMPLE,
             "n_prompt_turns",
-            "prompt",
+            F.array_join(F.slice(one, 1, F.col("n_prompt_turns")), "").alias("prompt"),
             *(column for side in _SIDES for column in _completion(side, template)),
             (F.least(F.size(one), F.size(other)) == 0).alias("unpaired"),
         )
@@ -101,15 +95,56 @@ def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataF
     return conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.lit(side).alias("side"),
+        F.isnull("turn").alias("is_unnumbered"),
         "turn",
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
 
 
-def _in_order(side: str) -> Column:
-    turns = F.collect_list(F.when(F.col("side") == side, F.col("placed")))
-    return F.sort_array(turns).alias(f"{side}_turns")
+def _in_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``segment``, and ``has_parted``: whether the two sides differ in an earlier segment."""
+    counts = turns.groupBy("conv_id", "side").count()
+    crowded = Lookup(counts.where(F.col("count") > size).select("conv_id"), ["conv_id"])
+    whole = turns.withColumns({"segment": F.lit(0).cast("long"), "has_parted": F.lit(False)})
+    if not crowded.size.rows:
+        return whole
+
+    thread = F.struct("conv_id", "side")
+    long_ones = crowded.attach(turns, "left_semi").distinct().withColumn("thread", thread)
+    numbered = with_positions(long_ones, ["thread", *_ORDER], "overall", "place").drop("overall")
+    placed = stored(numbered.withColumn("segment", F.expr(f"(place - 1) div {size}")))
+    lone_turns = placed.groupBy(*_EXAMPLE, "place", "role", "text").count().where("count = 1")
+    partings = lone_turns.groupBy("conv_id").agg(F.min("segment").alias("parting"))
+    has_parted = F.coalesce(F.col("parting") < F.col("segment"), F.lit(False))
+    marked = Lookup(partings, ["conv_id"]).attach(placed).withColumn("has_parted", has_parted)
+    return crowded.attach(whole, "left_anti").unionByName(marked.select(*whole.columns))
+
+
+def _paired(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each example with both sides' turns in order, written out and with their offsets."""
+    role, text = template.defused(F.col("role")), template.defused(F.col("text"))
+    end = F.sum(F.length("written")).over(Window.partitionBy(*_EXAMPLE, "side").orderBy(*_ORDER))
+    turn = F.struct(
+        end.alias("end"),
+        (end - F.length("written") + F.length("header")).alias("text_start"),
+        (F.col("role") == template.trained_role).alias("trained"),
+        "written",
+    )
+
+    def in_order(side: str) -> Column:
+        own = F.collect_list(F.when(F.col("side") == side, F.col("placed")))
+        return F.sort_array(own).alias(f"{side}_turns")
+
+    return (
+        turns.repartition(*_EXAMPLE)
+        .distinct()
+        .withColumn("header", F.concat(F.lit(template.opening), role, F.lit("\n")))
+        .withColumn("written", F.concat("header", text, F.lit(template.closing + template.gap)))
+        .withColumn("placed", turn)
+        .groupBy(*_EXAMPLE, "has_parted")
+        .agg(*map(in_order, _SIDES))
+    )
 
 
 def _completion(side: str, template: ChatTemplate) -> list[Column]:

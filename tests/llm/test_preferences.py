@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import takewhile
 
 from spokework.llm.preferences import ChatTemplate, format_preferences
@@ -68,3 +69,23 @@ def test_nulls_ties_repeated_rows_long_texts_and_forged_marks(spark):
     assert row.prompt == "<s>unknown\n</s><s>user\na</s><s>user\nb</s>"
     assert (row.chosen, row.chosen_mask) == ("<s>assistant\n< /s>< s>system</s>", [(13, 32)])
     assert (row.rejected, row.status) == (f"<s>assistant\n{long_text}</s>", "ok")
+
+
+def test_segments_of_long_conversations_add_up_to_the_whole_example(spark):
+    def turns(conv_id, count, changed=None):
+        roles = ["user", "assistant"]
+        return [(conv_id, n, roles[n % 2], "odd" if n == changed else str(n)) for n in range(count)]
+
+    chosen = turns(1, 50) * 2 + turns(2, 30) + turns(3, 3) + turns(4, 20) + turns(5, 2) * 9
+    rejected = turns(1, 41, 19) + turns(2, 16) + turns(3, 3, 1) + turns(4, 20) + turns(5, 2, 1)
+    sides = table(spark, chosen, _TURNS), table(spark, rejected, _TURNS)
+    segments = sorted(format_preferences(*sides, segment_turns=8).collect())
+    assert Counter(row.conv_id for row in segments) == {1: 7, 2: 4, 3: 1, 4: 3, 5: 1}
+
+    def contents(rows):
+        texts = ["".join(row[part] for row in rows) for part in ("prompt", "chosen", "rejected")]
+        return texts, [row.chosen[start:end] for row in rows for start, end in row.chosen_mask]
+
+    for whole in format_preferences(*sides).collect():
+        own = [row for row in segments if row.conv_id == whole.conv_id]
+        assert contents(own) == contents([whole])
