@@ -110,6 +110,24 @@ def form_batches(sequences: DataFrame, buckets: int = 16, token_budget: int = 65
     )
 
 
+def pad_batches(placed: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """One row for each batch of ``form_batches``, as a trainer takes it.
+
+    ``tokens`` is a matrix of ``padded_length`` columns, row by row and padded with end marks, and
+    ``lengths`` says how many tokens of each row are real. No batch exceeds its token budget.
+    """
+    mark = np.array(tokenizer.end_of_text, tokenizer.dtype).tobytes()
+    padded = F.rpad("tokens", F.col("padded_length") * len(mark), F.lit(mark)).alias("tokens")
+    rows = F.sort_array(F.collect_list(F.struct("batch_row", "n_tokens", padded))).alias("rows")
+    matrix = F.aggregate("rows.tokens", F.lit(b""), lambda so_far, row: F.concat(so_far, row))
+    batch = ["batch_id", "bucket", "padded_length"]
+    return (
+        placed.groupBy(*batch)
+        .agg(rows)
+        .select(*batch, F.col("rows.n_tokens").alias("lengths"), matrix.alias("tokens"))
+    )
+
+
 def _numbered(sequences: DataFrame, lanes: Column) -> DataFrame:
     """Add ``number``, from 0 in each bucket, with one shuffle and no bucket in a single task."""
     order, lane = F.xxhash64("doc_id", "piece"), ["bucket", "lane"]

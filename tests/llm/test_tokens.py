@@ -146,6 +146,13 @@ def test_batches_are_full_within_budget_and_lose_no_token(
         room = 500 // boundaries[bucket] - len(members)
         assert room == 0 or room > 0 and (batch_id + 1, bucket) not in batches
 
-    assert_same_rows(form_batches(sequences.repartition(3), buckets=4, token_budget=500), placed)
+    again = form_batches(sequences.repartition(3), buckets=4, token_budget=500)
+    assert_same_rows(again, placed)
+    padded = sorted(length_buckets.pad_batches(again, tokenizer).collect())
+    for row, (*_, ids) in zip(placed, pieces):
+        batch = padded[row.batch_id]
+        matrix = np.frombuffer(batch.tokens, tokenizer.dtype).reshape(len(batch.lengths), -1)
+        padding = [tokenizer.end_of_text] * (row.padded_length - batch.lengths[row.batch_row])
+        assert matrix[row.batch_row].tolist() == ids + padding
     with pytest.raises(ValueError):
         form_batches(sequences, token_budget=127)
