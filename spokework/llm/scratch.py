@@ -5,7 +5,7 @@ is also one whose hot keys adaptive execution can split, which it cannot do next
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,21 @@ Store = Callable[[DataFrame], DataFrame]
 
 _SCAN_STEPS = ("Project", "Filter")
 
+# Turned on while a table is written, whatever the session says.
+_FOR_WRITES = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+)
+
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder, free the shuffle files that this took, and read them back."""
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with ExitStack() as changed:
+        for key in _FOR_WRITES:
+            changed.enter_context(setting(spark, key, "true"))
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -40,7 +49,7 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
 def settled(rows: DataFrame) -> DataFrame:
     """``rows`` as a scan of files: cheap to read again, and in the same order every time."""
     step = rows._jdf.queryExecution().optimizedPlan()
-    repeatable = step.deterministic()
+    repeatable = step.deterministic() and len(rows._jdf.inputFiles()) > 0
     while step.nodeName() in _SCAN_STEPS:
         step = step.child()
     return rows if repeatable and step.nodeName() == "LogicalRelation" else stored(rows)
