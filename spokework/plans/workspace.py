@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -16,6 +15,8 @@ from spokework.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_checked_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -29,8 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spokework-")
-    if not context.master.startswith("local"):
+    if not context.master.startswith("local") and folder not in _checked_folders:
         _check_shared(spark, folder)
+        _checked_folders.add(folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -64,7 +66,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@cache
 def _check_shared(spark: SparkSession, folder: str) -> None:
     """On a mounted file system, have tasks on all cores read a file that this process wrote."""
     if (urlsplit(folder).scheme or urlsplit(folders.qualified(spark, folder)).scheme) != "file":

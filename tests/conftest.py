@@ -1,12 +1,14 @@
 """The Spark session and the input tables that the tests share."""
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from spokework.plans.session import session_builder, setting
@@ -18,6 +20,7 @@ from tests.support import write_table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     session = (
         session_builder("tests")
         .master("local[*]")
@@ -26,6 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # A zone with daylight saving, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # As on a cluster, tasks cannot import anything from this repository.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
