@@ -69,10 +69,11 @@ class ToxicityModel:
         Only the text counts, all of it, and a cue counts once however long the text is. A null or
         empty text gets the score of one without cues. Other columns are ignored.
         """
+        known, weights, bias = self.cues, self.weights, self.bias
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, rows, cues in _find(batches, self.cues):
-                scores = sigmoid(self.bias + np.bincount(rows, self.weights[cues], len(batch)))
+            for batch, rows, cues in _find(batches, known):
+                scores = sigmoid(bias + np.bincount(rows, weights[cues], len(batch)))
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
         scored = spread(id_and_text(docs)).mapInArrow(apply, "doc_id long, score double")
