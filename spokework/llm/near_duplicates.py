@@ -37,8 +37,10 @@ def near_duplicate_groups(
     """
     texts = settled(id_and_text(docs))
     with scratch(docs.sparkSession) as store:
-        sketches = store(spread(texts).mapInArrow(similarity.sketch, SKETCHES))
-        distinct, copies = _collapse_copies(sketches, store)
+        with scratch(docs.sparkSession) as store_briefly:
+            sketches = store_briefly(spread(texts).mapInArrow(similarity.sketch, SKETCHES))
+            set_sizes = store(sketches.select("doc_id", "n_shingles"))
+            distinct, copies = _collapse_copies(sketches, store)
         members = store(_neighbourhoods(_rarest_values(distinct, similarity, store), store))
         candidates = store(texts.join(members, "doc_id", "left_semi").distinct())
 
@@ -54,7 +56,7 @@ def near_duplicate_groups(
         if (tiles := _remaining_tiles(members, found, cell_size, store)) is not None:
             found = _merged(found, components(links(tiles), store))
 
-        rows = with_component(sketches.select("doc_id", "n_shingles"), _merged(copies, found))
+        rows = with_component(set_sizes, _merged(copies, found))
         return stored(rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
