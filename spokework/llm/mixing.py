@@ -5,17 +5,18 @@ the cells' sampling rates to one margin after the other until all agree (Deming
 Only the cells take part in that, and everything is done with built-in functions.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokework.functions.quoting import backticked
 from spokework.llm import text_columns
-from spokework.llm.scratch import scratch, settled, spread, stored
+from spokework.llm.scratch import Store, scratch, spread, stored
 from spokework.operators.lookup import Lookup
 
 # Coarse topics and the words that mark them, for a corpus that comes without topics of its own.
@@ -26,8 +27,6 @@ TOPIC_WORDS = {
 }
 OTHER_TOPIC = "general"
 
-_SWEEPS_PER_TABLE = 3
-
 
 @dataclass(frozen=True)
 class Tempered:
@@ -89,31 +88,31 @@ def describe(docs: DataFrame, topic_words: Mapping[str, Sequence[str]] = TOPIC_W
 def rake(cells: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``rate``, how often a token of the cell is expected in the mix.
 
-    ``cells`` has ``tokens`` and, under ``margin_0`` and so on, a column for each of the targets. If
-    the targets contradict each other, the fit ends where sweeps stop changing it, or after
+    ``cells`` has ``tokens`` and a ``cell``, which is an array with a value for each of the targets.
+    A cell's rate is the product of one factor for each of its values, within ``max_epochs``. If the
+    targets contradict each other, the fit ends where sweeps stop changing it, or after
     ``max_sweeps``, and the last target is met best.
     """
-    margins = [f"margin_{number}" for number in range(len(recipe.targets))]
-    rate = F.least(F.exp("weight"), F.lit(recipe.max_epochs))
+    margins = range(len(recipe.targets))
+    weights = sum(F.col(f"weight_{margin}") for margin in margins)
+    rate = F.least(recipe.size * F.exp(weights), F.lit(recipe.max_epochs))
     with scratch(cells.sparkSession) as store:
-        given = store(cells)
-        budget = recipe.size * (given.agg(F.sum("tokens")).first()[0] or 0)
-        cells = given.withColumn("weight", F.log(F.lit(recipe.size)))
-        for margin, target in zip(margins, recipe.targets.values()):
-            cells = _with_wanted_tokens(cells, given, margin, target, budget)
-
-        for _ in range(0, recipe.max_sweeps, _SWEEPS_PER_TABLE):
-            for _ in range(_SWEEPS_PER_TABLE):
-                cells = cells.withColumn("before", rate)
-                for margin in margins:
-                    reached = F.sum(rate * F.col("tokens")).over(Window.partitionBy(margin))
-                    step = F.log(F.try_divide(F.col(f"wanted_{margin}"), reached))
-                    cells = cells.withColumn("weight", F.col("weight") + F.coalesce(step, F.lit(0)))
-            cells = store(cells)
-            if cells.where(F.abs(rate - F.col("before")) > recipe.tolerance * rate).isEmpty():
+        # A slice of the array is a key that joins even where the value is null.
+        keyed = store(cells.withColumns({f"key_{m}": F.slice("cell", m + 1, 1) for m in margins}))
+        targets = enumerate(recipe.targets.values())
+        factors = [_first_factors(keyed, *target, recipe.size, store) for target in targets]
+
+        def weighted() -> DataFrame:
+            return reduce(lambda rows, m: rows.join(factors[m], f"key_{m}"), margins, keyed)
+
+        for _ in range(recipe.max_sweeps):
+            for margin in margins:
+                factors[margin] = store(_rescaled(weighted(), margin, rate))
+            moves = reduce(DataFrame.union, (table.select("moved") for table in factors))
+            if moves.where(F.col("moved") > recipe.tolerance).isEmpty():
                 break
         # Rounding hides the order in which the sums were added up.
-        return stored(cells.select(*given.columns, F.round(rate, 10).alias("rate")))
+        return stored(weighted().select(*cells.columns, F.round(rate, 10).alias("rate")))
 
 
 def mix(described: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -128,45 +127,60 @@ def mix(described: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     ignored.
     """
     named = [F.col(backticked(column)) for column in recipe.targets]
-    margins = [column.cast("string").alias(f"margin_{n}") for n, column in enumerate(named)]
-    described = settled(described.select("doc_id", *named, "n_tokens"))
-    cell = F.to_json(F.struct(*margins)).alias("_cell")
+    described = stored(described.select("doc_id", *named, "n_tokens"))
+    cell = F.array(*(column.cast("string") for column in named))
     tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
-    rates = rake(described.groupBy(cell, *margins).agg(tokens), recipe)
+    rates = rake(described.groupBy(cell.alias("cell")).agg(tokens), recipe)
 
-    rated = Lookup(rates.select("_cell", "rate"), ["_cell"], stored=True)
+    rated = Lookup(rates.select(F.col("cell").alias("_cell"), "rate"), ["_cell"], stored=True)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(recipe.seed)), 11) / 2.0**53
     copies = F.ceil(F.col("rate") - draw).alias("copies")
-    return rated.attach(described.select("*", cell)).select(
+    return rated.attach(described.withColumn("_cell", cell)).select(
         "doc_id", *named, "n_tokens", "rate", copies
     )
 
 
 def sample_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as ``mix`` draws it."""
-    drawn = mix(describe(docs), recipe).where(F.col("copies") > 0)
-    draws = drawn.groupBy(F.col("doc_id").alias("drawn_id")).agg(F.max("copies").alias("copies"))
-    draws = stored(draws.select(F.explode(F.array_repeat("drawn_id", draws["copies"].cast("int")))))
-    return docs.join(draws, docs["doc_id"].eqNullSafe(draws["col"])).drop(draws["col"])
+    copies = F.max("copies").cast("int").alias("copies")
+    per_id = mix(describe(docs), recipe).groupBy("doc_id").agg(copies)
+    draws = stored(per_id.select(F.explode(F.array_repeat("doc_id", "copies")).alias("drawn")))
+    return docs.join(draws, docs["doc_id"].eqNullSafe(draws["drawn"])).drop(draws["drawn"])
 
 
-def _with_wanted_tokens(
-    cells: DataFrame, given: DataFrame, margin: str, target: Target, budget: float
+def _first_factors(
+    cells: DataFrame, margin: int, target: Target, size: float, store: Store
 ) -> DataFrame:
-    """Add the tokens that the cell's value of ``margin`` should have in the mix."""
-
-    def weight(tokens: Column) -> Column:
-        if isinstance(target, Tempered):
-            return F.pow(F.greatest(tokens, F.lit(1)), target.exponent)
+    """For each value of a margin, the tokens that it should have and its factor's logarithm."""
+    tokens, value = F.col("tokens"), F.col(f"key_{margin}")[0]
+    if isinstance(target, Tempered):
+        claim = F.pow(tokens, target.exponent)
+    else:
         listed = [F.lit(x) for v, w in target.items() if v is not None for x in (str(v), float(w))]
-        by_value = F.try_element_at(F.create_map(*listed), F.col(margin)) if listed else F.lit(0.0)
-        unnamed = F.when(F.col(margin).isNull(), float(target.get(None, 0)))
-        return F.coalesce(unnamed, by_value, F.lit(0.0))
-
-    totals = given.groupBy(margin).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    all_weights = totals.agg(F.sum(weight(F.col("tokens")))).first()[0] or 1.0
-    share = weight(F.sum("tokens").over(Window.partitionBy(margin))) / all_weights
-    left_out = F.when(F.col("share") == 0, float("-inf")).otherwise(F.col("weight"))
-    return cells.withColumn("share", share).withColumns(
-        {f"wanted_{margin}": F.col("share") * budget, "weight": left_out}
+        by_value = F.try_element_at(F.create_map(*listed), value) if listed else F.lit(0.0)
+        claim = F.when(value.isNull(), float(target.get(None, 0))).otherwise(by_value)
+    claim = F.coalesce(F.when(tokens > 0, claim), F.lit(0.0))
+
+    totals = store(cells.groupBy(f"key_{margin}").agg(F.sum("tokens").alias("tokens")))
+    all_tokens, all_claims = totals.agg(F.sum(tokens), F.sum(claim)).first()
+    is_left_out = (claim == 0) & F.lit(not isinstance(target, Tempered))
+    return totals.select(
+        f"key_{margin}",
+        (claim * size * (all_tokens or 0) / (all_claims or 1.0)).alias(f"wanted_{margin}"),
+        F.when(is_left_out, -math.inf).otherwise(0.0).alias(f"weight_{margin}"),
+        F.lit(0.0).alias(f"reached_{margin}"),
+    )
+
+
+def _rescaled(cells: DataFrame, margin: int, rate: Column) -> DataFrame:
+    """A margin's factors, scaled to meet its targets. ``moved`` compares with the sweep before."""
+    key, wanted, weight, before = (f"{n}_{margin}" for n in ("key", "wanted", "weight", "reached"))
+    reached = F.sum(rate * F.col("tokens"))
+    step = F.coalesce(F.log(F.try_divide(wanted, reached)), F.lit(0.0))
+    moved = F.abs(F.try_divide(before, reached) - 1)
+    return (
+        cells.groupBy(key, wanted, weight, before)
+        .agg(step.alias("step"), reached.alias("reached"), moved.alias("moved"))
+        .withColumns({weight: F.col(weight) + F.col("step"), before: F.col("reached")})
+        .drop("step", "reached")
     )

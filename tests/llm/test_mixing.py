@@ -65,7 +65,7 @@ def test_topics_and_tokens_need_no_python(spark):
 
 def test_sampling_repeats_whole_rows_whatever_they_hold(spark):
     rows = [(n or None, text, None, None) for n, text in enumerate(ODD_TEXTS)]
-    docs = with_clashing(table(spark, [*rows, rows[3]], _DOCS), "copies", "col", "drawn_id")
+    docs = with_clashing(table(spark, [*rows, rows[3]], _DOCS), "copies", "cell", "drawn")
     assert_same_rows(sample_mix(docs, Recipe(size=2, max_epochs=2)), docs.collect() * 2)
 
 
