@@ -21,7 +21,7 @@ from spokework.trips.stats import start_hour
 from spokework.weather.observations import typed_observations
 from spokework.weather.riding import conditions_by_hour, count_pairs, known_conditions
 
-_TOTALS = "start_hour timestamp_ntz, conditions string, total bigint"
+_TOTALS = "start_hour timestamp_ntz, conditions string, total bigint, stamp timestamp_ntz"
 _TRIP_STATES = "trip_id bigint, version bigint, hour timestamp_ntz"
 
 
@@ -31,7 +31,7 @@ def hourly_totals(trips: DataFrame | None, observations: DataFrame | None) -> Da
     Being one aggregation, this also works on two streams. Rows with a signed ``weight`` count that
     many times.
     """
-    events = _events(trips, observations)
+    events = _events(trips, observations).drop("stamp")
     return feeds.add_counts("total", events.withColumnRenamed("weight", "total"))
 
 
@@ -84,26 +84,22 @@ class WeatherSummary:
         Each source is scanned once, for its new rows only. The version and hour of every trip are
         stored with the summary, so that the feed's history is never read again.
         """
-        spark, afresh = changes.sparkSession, not self.exists()
+        afresh = not self.exists()
         reached = {} if afresh else self._snapshots.notes()
-        seen = {stamp: Observation() for stamp in ("changed_at", "loaded_at")}
 
-        def new_in(rows: DataFrame, stamp: str) -> DataFrame:
-            if reached.get(stamp):
-                rows = rows.where(F.col(stamp) > F.lit(reached[stamp]).cast("timestamp_ntz"))
-            if until is not None:
-                rows = rows.where(F.col(stamp) < wall_clock(until))
-            return rows.observe(seen[stamp], F.max(stamp).cast("string").alias(stamp))
+        def new_in(rows: DataFrame, source: str) -> DataFrame:
+            if reached.get(source):
+                rows = rows.where(F.col("stamp") > F.lit(reached[source]).cast("timestamp_ntz"))
+            return rows if until is None else rows.where(F.col("stamp") < wall_clock(until))
 
-        hour = F.when(feeds.is_live(), start_hour()).alias("hour")
-        feed = new_in(changes.select("trip_id", "version", hour, "changed_at"), "changed_at")
+        feed = new_in(changes.withColumnRenamed("changed_at", "stamp"), "trips")
+        weather = new_in(raw_weather.withColumnRenamed("loaded_at", "stamp"), "weather")
         known = None if afresh else self._snapshots.read_all("trips", _TRIP_STATES)
-        weather = typed_observations(new_in(spread(raw_weather), "loaded_at"))
         with self._snapshots.publishing() as path:
             moves = write_and_read(_trip_moves(feed, known), f"{path}/trips")
-            signed = moves.selectExpr("stack(2, old_hour, -1, hour, 1) AS (starttime, weight)")
-            self._write(path, _events(signed.dropna(), weather), afresh)
-            write_notes(spark, path, {s: o.get.get(s) or reached.get(s) for s, o in seen.items()})
+            out_and_in = "stack(2, old_hour, -1, hour, 1) AS (starttime, weight)"
+            signed = moves.selectExpr(out_and_in, "stamp").dropna()
+            self._write(path, _events(signed, typed_observations(spread(weather))), afresh)
 
     def _write(self, path: str, events: DataFrame, afresh: bool) -> None:
         """Store the totals after the signed ``events``, and the summary plus what they add."""
@@ -111,9 +107,16 @@ class WeatherSummary:
         if not afresh:
             old = self._snapshots.read("totals", _TOTALS).withColumnRenamed("total", "weight")
             rows, earlier = rows.unionByName(old.selectExpr("*", "0 AS change")), [self.read()]
-        sums = F.sum("weight").alias("total"), F.sum("change").alias("change")
-        totals = rows.groupBy("start_hour", "conditions").agg(*sums)
-        totals = write_and_read(totals.where("total <> 0 OR change <> 0"), f"{path}/totals")
+        sums = "sum(weight) AS total", "sum(change) AS change", "max(stamp) AS stamp"
+        totals = rows.groupBy("start_hour", "conditions").agg(*map(F.expr, sums))
+        reached = Observation()
+        totals = totals.where("total <> 0 OR change <> 0").observe(
+            reached,
+            F.expr("string(max(nvl2(conditions, NULL, stamp))) AS trips"),
+            F.expr("string(max(nvl2(conditions, stamp, NULL))) AS weather"),
+        )
+        totals = write_and_read(totals, f"{path}/totals")
+        write_notes(events.sparkSession, path, reached.get)
 
         def of_trips(name: str) -> Column:
             own = F.when(F.col("conditions").isNull(), F.col(name))
@@ -169,14 +172,18 @@ def summary_per_version(
 
 
 def _events(trips: DataFrame | None, observations: DataFrame | None) -> DataFrame:
-    def weight(rows: DataFrame) -> Column:
-        return F.col("weight") if "weight" in rows.columns else F.lit(1).alias("weight")
+    """What each row counts towards, with its ``weight`` and the ``stamp`` of its arrival."""
+
+    def carried(rows: DataFrame) -> list[Column]:
+        defaults = {"weight": "1", "stamp": "NULL::timestamp_ntz"}
+        return [F.expr(n if n in rows.columns else f"{sql} AS {n}") for n, sql in defaults.items()]
 
     events = []
     if trips is not None:
-        events.append(trips.select(start_hour(), F.expr("NULL::string conditions"), weight(trips)))
+        no_weather = F.expr("NULL::string AS conditions")
+        events.append(trips.select(start_hour(), no_weather, *carried(trips)))
     if observations is not None:
-        events.append(known_conditions(observations, weight(observations)))
+        events.append(known_conditions(observations, *carried(observations)))
     return reduce(DataFrame.unionByName, events)
 
 
@@ -185,11 +192,13 @@ def _trip_moves(feed: DataFrame, known: DataFrame | None) -> DataFrame:
 
     An hour is null for a trip that is deleted, unknown or without a start time.
     """
-    states = feed.selectExpr("trip_id", "version", "hour", "NULL::bigint AS old_version")
+    hour = F.when(feeds.is_live(), start_hour()).alias("hour")
+    states = feed.select("trip_id", "version", hour, "stamp", F.expr("NULL::bigint AS old_version"))
     if known is not None:
         touched = Lookup(states, ["trip_id"])
         earlier = touched.attach(known, "left_semi", unique=True)
-        states = touched.table.unionByName(earlier.withColumn("old_version", F.col("version")))
+        earlier = earlier.withColumn("old_version", F.col("version"))
+        states = touched.table.unionByName(earlier, allowMissingColumns=True)
     return (
         states.groupBy("trip_id")
         .agg(
@@ -197,6 +206,7 @@ def _trip_moves(feed: DataFrame, known: DataFrame | None) -> DataFrame:
             F.max_by("hour", "version").alias("hour"),
             F.max("old_version").alias("old_version"),
             F.max("version").alias("version"),
+            F.max("stamp").alias("stamp"),
         )
         .where("old_version IS NULL OR version > old_version")
         .drop("old_version")
