@@ -18,6 +18,7 @@ from spokework.functions.quoting import backticked
 from spokework.llm import text_columns
 from spokework.llm.scratch import Store, scratch, spread, stored
 from spokework.operators.lookup import Lookup
+from spokework.plans.workspace import unique_name
 
 # Coarse topics and the words that mark them, for a corpus that comes without topics of its own.
 TOPIC_WORDS = {
@@ -144,8 +145,10 @@ def sample_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as ``mix`` draws it."""
     copies = F.max("copies").cast("int").alias("copies")
     per_id = mix(describe(docs), recipe).groupBy("doc_id").agg(copies)
-    draws = stored(per_id.select(F.explode(F.array_repeat("doc_id", "copies")).alias("drawn")))
-    return docs.join(draws, docs["doc_id"].eqNullSafe(draws["drawn"])).drop(draws["drawn"])
+    # In an array, a null id joins too.
+    name, key = unique_name("id"), F.array("doc_id")
+    draws = Lookup(per_id.select(F.explode(F.array_repeat(key, "copies")).alias(name)), [name])
+    return draws.attach(docs.withColumn(name, key), "inner", unique=True).drop(name)
 
 
 def _first_factors(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spokework.llm.bottom_k import SKETCHES, Similarity
 from spokework.llm.components import components, with_component
-from spokework.llm.scratch import Store, id_and_text, scratch, settled, spread, stored
+from spokework.llm.scratch import Store, by_id, id_and_text, scratch, settled, spread, stored
 
 # A document takes one place in a cell, and another for each time it has this many shingles.
 _SHINGLES_PER_PLACE = 2048
@@ -42,7 +42,8 @@ def near_duplicate_groups(
             set_sizes = store(sketches.select("doc_id", "n_shingles"))
             distinct, copies = _collapse_copies(sketches, store)
         members = store(_neighbourhoods(_rarest_values(distinct, similarity, store), store))
-        candidates = store(texts.join(members, "doc_id", "left_semi").distinct())
+        wanted = members.select("doc_id").distinct()
+        candidates = store(by_id(texts, wanted, "left_semi").distinct())
 
         def links(tiles: DataFrame) -> DataFrame:
             sketched = _by_tile(tiles.join(distinct.select("doc_id", "sketch"), "doc_id"))
@@ -62,8 +63,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns."""
-    dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept"))
+    return by_id(docs, dropped, "left_anti")
 
 
 def _collapse_copies(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:

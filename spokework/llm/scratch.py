@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokework.operators.lookup import Lookup
 from spokework.plans import sizing
 from spokework.plans.session import setting
 from spokework.plans.workspace import new_folder, temporary_folder
@@ -63,6 +64,15 @@ def spread(docs: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("doc_id")
 
 
+def by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The documents whose ``doc_id`` is (``left_semi``) or is not (``left_anti``) among ``ids``.
+
+    The ids are measured. If they may be broadcast the texts stay where they are; beyond that both
+    sides are shuffled.
+    """
+    return Lookup(ids.select("doc_id"), ["doc_id"]).attach(docs, how, unique=True)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the two columns that text operators read, so that no other can clash with theirs."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
