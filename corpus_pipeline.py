@@ -22,7 +22,7 @@ from spokework.llm.mixing import sample_mix
 from spokework.llm.near_duplicates import drop_near_duplicates
 from spokework.llm.quality_ranking import classify_quality
 from spokework.llm.repeats import remove_repeats
-from spokework.llm.scratch import scratch, stored
+from spokework.llm.scratch import by_id, scratch, stored
 from spokework.llm.tables import read_table
 from spokework.llm.tokenizer import Tokenizer
 from spokework.plans.session import session_builder
@@ -31,8 +31,7 @@ from spokework.plans.session import session_builder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from ``labels`` rejects."""
     judged = classify_quality(docs, read_table(spark, sf_dir, "labels"))
-    rejected = judged.where(F.col("predicted") == 0).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return by_id(docs, judged.where(F.col("predicted") == 0), "left_anti")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
