@@ -7,7 +7,8 @@
    of bounded size. In a tile the union sketch estimates the similarity of the pairs. Only documents
    that keep a partner fetch their text, and the full sets decide.
 4. A large neighbourhood is first compared in random cells, which connects a large group of near
-   copies at linear cost. Whatever that leaves outside its main component then meets all the rest.
+   copies at linear cost. Whatever that leaves outside its main component then meets all the rest,
+   unless ``set_bounds`` proves that it has too much text of its own.
 
 So no list is capped and no link is given up, yet pairs never become rows: a tile returns at most
 one link per document.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from spokework.llm.bottom_k import SKETCHES, Similarity
 from spokework.llm.components import components, with_component
 from spokework.llm.scratch import Store, by_id, id_and_text, scratch, settled, spread, stored
+from spokework.llm.set_bounds import still_linkable
 
 # A document takes one place in a cell, and another for each time it has this many shingles.
 _SHINGLES_PER_PLACE = 2048
@@ -47,14 +49,19 @@ def near_duplicate_groups(
 
         def links(tiles: DataFrame) -> DataFrame:
             sketched = _by_tile(tiles.join(distinct.select("doc_id", "sketch"), "doc_id"))
-            left = store(sketched.mapInArrow(similarity.screen, sketched.drop("sketch").schema))
-            in_full = _by_tile(left.join(candidates, "doc_id"))
+            likely = store(sketched.mapInArrow(similarity.screen, sketched.drop("sketch").schema))
+            in_full = _by_tile(likely.join(candidates, "doc_id"))
             return in_full.mapInArrow(similarity.verify, "doc_id long, component_id long")
 
         sizes = members.groupBy("leader").agg(_cells(F.sum(_places()), cell_size).alias("cells"))
         members = members.join(store(sizes), "leader")
         found = components(links(_random_tiles(members)), store)
-        if (tiles := _remaining_tiles(members, found, cell_size, store)) is not None:
+
+        large = store(with_component(members.where("cells > 1"), found))
+        if not large.isEmpty() and not (mixed := store(_layout(large, cell_size))).isEmpty():
+            unsettled = large.join(mixed, "leader", "left_semi")
+            left = store(still_linkable(unsettled, candidates, similarity, store))
+            tiles = _remaining_tiles(left, store(_layout(left, cell_size)))
             found = _merged(found, components(links(tiles), store))
 
         rows = with_component(set_sizes, _merged(copies, found))
@@ -127,29 +134,29 @@ def _random_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(
-    members: DataFrame, found: DataFrame, cell_size: int, store: Store
-) -> DataFrame | None:
-    """Tiles for every pair of a large neighbourhood that is not inside its main component.
-
-    The documents outside that component take the first cells. Each such cell forms a tile by
-    itself and one with every other cell. None if no neighbourhood has such documents.
-    """
-    large = store(with_component(members.where("cells > 1"), found))
-    parts = large.groupBy("leader", "component_id").agg(F.sum(_places()).alias("places"))
+def _layout(members: DataFrame, cell_size: int) -> DataFrame:
+    """For each neighbourhood with several components, its ``main`` one and how many cells the
+    documents ``inside`` and ``outside`` that one fill."""
+    parts = members.groupBy("leader", "component_id").agg(F.sum(_places()).alias("places"))
     layout = parts.groupBy("leader").agg(
         F.max(F.struct("places", "component_id"))["component_id"].alias("main"),
         _cells(F.max("places"), cell_size).alias("inside"),
         _cells(F.sum("places") - F.max("places"), cell_size).alias("outside"),
     )
-    if large.isEmpty() or (layout := store(layout.where("outside > 0"))).isEmpty():
-        return None
+    return layout.where("outside > 0")
 
+
+def _remaining_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Tiles for every pair of a neighbourhood that is not inside its main component.
+
+    The documents outside that component take the first cells. Each such cell forms a tile by
+    itself and one with every other cell.
+    """
     inside, outside, cell, other = map(F.col, ("inside", "outside", "cell", "other"))
     is_inside = F.col("component_id") == F.col("main")
     own_cell = F.when(is_inside, outside + _deal(inside, 3)).otherwise(_deal(outside, 3))
     met = F.when(is_inside, outside).otherwise(outside + inside)
-    dealt = large.join(layout, "leader").withColumn("cell", own_cell)
+    dealt = members.join(layout, "leader").withColumn("cell", own_cell)
     return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
         "doc_id",
         "n_shingles",

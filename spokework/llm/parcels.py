@@ -8,15 +8,20 @@ at most ``fanout`` routes.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from spokework.llm.ragged import from_lists, run_offsets, to_lists
+from spokework.plans.sizing import cores, input_bytes
 
 Records = Mapping[str, np.ndarray]
 
+# Stored text per bucket. A task holds one bucket at a time, with about a million records.
+_BUCKET_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Exchange:
@@ -25,6 +30,11 @@ class Exchange:
     buckets: int
     fanout: int = 4096
 
+    @classmethod
+    def for_words_of(cls, docs: DataFrame) -> Self:
+        """An exchange with enough buckets for a record per word of some stored documents."""
+        return cls(max(cores(docs.sparkSession), input_bytes(docs) // _BUCKET_BYTES))
+
     def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket that the upper half of each 64-bit hash selects."""
         return ((hashes >> 32) * np.uint64(self.buckets) >> 32).astype(np.int32)

@@ -30,10 +30,6 @@ from spokework.llm import ragged
 from spokework.llm.parcels import Exchange, Records, concatenated
 from spokework.llm.scratch import id_and_text, scratch, settled, spread, stored
 from spokework.llm.words import Words, combine, window_hashes
-from spokework.plans import sizing
-
-# Stored input per bucket. A task holds one bucket at a time, with about a million records.
-BUCKET_BYTES = 4 * 1024 * 1024
 
 # A record is an entry of the index, a question to it, or an answer that its batch already knows.
 _REFERENCE, _PROBE, _KNOWN = range(3)
@@ -66,8 +62,7 @@ def remove_repeats(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     docs = settled(docs)
-    wanted = sizing.input_bytes(docs) // BUCKET_BYTES
-    steps = _Steps(min_words, exchange or Exchange(max(sizing.cores(docs.sparkSession), wanted)))
+    steps = _Steps(min_words, exchange or Exchange.for_words_of(docs))
     texts = spread(id_and_text(docs).where(F.col("doc_id").isNotNull()))
 
     with scratch(docs.sparkSession) as store:

@@ -9,6 +9,7 @@ from spokework.llm.bottom_k import Similarity
 from spokework.llm.components import components
 from spokework.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from spokework.llm.scratch import scratch
+from spokework.llm.set_bounds import still_linkable
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, table, with_clashing
 from tests.support import assert_same_rows
@@ -52,6 +53,17 @@ def test_no_link_is_lost_where_groups_are_much_larger_than_a_cell(spark):
     assert_same_rows(result, brute_force.near_groups(texts, 5, 80))
 
 
+def test_pages_that_only_share_a_template_are_ruled_out_without_pairs(spark):
+    template = [f"t{n}" for n in range(170)]
+    extra = {n: 16 + n % 20 for n in range(300)} | {300: 15, 301: 15}
+    texts = {n: " ".join(template + [f"{n}.{m}" for m in range(own)]) for n, own in extra.items()}
+    rows = [(0, n, n, 170 + own) for n, own in extra.items()]
+    members = table(spark, rows, "leader long, doc_id long, component_id long, n_shingles long")
+    with scratch(spark) as store:
+        left = still_linkable(members, documents(spark, texts), Similarity(1, 85), store)
+        assert_same_rows(left.select("doc_id"), [(300,), (301,)])
+
+
 def test_odd_texts_and_their_copies(spark):
     texts = dict(enumerate([*ODD_TEXTS * 2, "é", "É", "a b", "A\tB", "b a", "a b c"]))
     docs = with_clashing(documents(spark, texts), "component_id", "kept", "sketch")
