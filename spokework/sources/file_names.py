@@ -36,10 +36,19 @@ def stored_path(file_path: str, buckets: int) -> str:
     return f"~{zlib.crc32(file_path.encode()) % buckets:03x}/{'/'.join(names) or _CONTINUED}"
 
 
-def given_path(stored: Column) -> Column:
-    """The path that ``stored_path`` was given, or the path itself if it lies in no bucket."""
-    escaped = F.replace(F.regexp_replace(stored, f"^{BUCKET}/", ""), F.lit(_CONTINUED))
-    return F.when(stored.rlike(f"^{BUCKET}/"), percent_decoded(escaped)).otherwise(stored)
+def given_path(stored: Column, *, in_uri: bool = False) -> Column:
+    """The path that ``stored_path`` was given, or the path itself if it lies in no bucket.
+
+    ``in_uri`` says that ``stored`` is percent-encoded once more. A scan computes this for every
+    line, so a path without escapes is spared the decoding.
+    """
+    name = _percent_decoded(stored) if in_uri else stored
+    escaped = F.replace(F.regexp_replace(name, f"^{BUCKET}/", ""), F.lit(_CONTINUED))
+    return (
+        F.when(~stored.contains("%"), F.regexp_replace(stored, f"^{BUCKET}/", ""))
+        .when(stored.rlike(f"^{BUCKET}/"), _percent_decoded(escaped))
+        .otherwise(name)
+    )
 
 
 def is_hidden(stored: Column) -> Column:
@@ -47,6 +56,6 @@ def is_hidden(stored: Column) -> Column:
     return stored.rlike(_HIDDEN)
 
 
-def percent_decoded(text: Column) -> Column:
+def _percent_decoded(text: Column) -> Column:
     """``text`` with its percent escapes undone. A plus sign stays one."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

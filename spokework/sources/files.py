@@ -17,7 +17,7 @@ from spokework.operators.lookup import Lookup
 from spokework.plans.sizing import TASK_BYTES, cores, input_bytes, spread, task_count
 from spokework.plans.workspace import checkpoint
 from spokework.sources import folders
-from spokework.sources.file_names import BUCKET, given_path, is_hidden, percent_decoded, stored_path
+from spokework.sources.file_names import BUCKET, given_path, is_hidden, stored_path
 from spokework.sources.stores import new_file, open_store, read_file
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
@@ -25,7 +25,7 @@ _ENTRIES = "stored_path string, is_folder boolean, size_bytes bigint, modified_s
 _READ_BATCH_BYTES = 32 * 1024 * 1024
 
 # The formats that cannot be split, how much they shrink text, and a size that is never a burden.
-_COMPRESSED = r"\.(gz|deflate|zst|lz4|snappy)$"
+_COMPRESSED = ("gz", "deflate", "zst", "lz4", "snappy")
 _USUAL_COMPRESSION = 4
 _SMALL_FILE_BYTES = 1024 * 1024
 
@@ -131,10 +131,7 @@ def read_lines(
     ``batch_bytes`` is as in ``read_text_files``.
     """
     lines = _scan_text(spark, folder, pattern, batch_bytes, lineSep="\n")
-    packed_bytes = F.when(F.col("file_path").rlike(_COMPRESSED), F.col("file_size")).otherwise(0)
-    return lines.select(
-        "file_path", "split_start", packed_bytes.alias("packed_bytes"), F.col("value").alias("line")
-    )
+    return lines.withColumnRenamed("value", "line")
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
@@ -180,16 +177,15 @@ def path_matches(file_path: Column, pattern: str | None) -> Column:
 
 
 def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
-    """The stored path below ``folder`` of the file that a row comes from, or that ``uri`` names."""
-    start = len(folders.qualified(spark, folder).rstrip("/")) + 2
-    decoded = percent_decoded(F.regexp_replace(uri, "^([^/]+):///", "$1:/"))
-    return F.substr(decoded, F.lit(start))
+    """The part below ``folder`` of the URI of the file that a row comes from, or of ``uri``."""
+    return F.substr(uri, F.lit(len(folders.as_uri(spark, folder).rstrip("/")) + 2))
 
 
 def scanned_paths(scan: DataFrame, folder: str, pattern: str | None) -> DataFrame:
     """The ``file_path`` of each file that a text scan of a folder takes, without opening any."""
     spark = scan.sparkSession
-    uris = pa.array(folders.fetch_paths(spark, scan._jdf.inputFiles()), pa.string())
+    found = folders.fetch_paths(spark, scan._jdf.inputFiles())
+    uris = pa.array([uri.replace(":///", ":/", 1) for uri in found], pa.string())
     listed = spark.createDataFrame(pa.table({"uri": uris})).coalesce(1)
     return _readable(listed, path_below(spark, folder, "uri"), pattern)
 
@@ -203,16 +199,18 @@ def _scan_text(
         reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     rows = reader.load(folder, "text", "value string", recursiveFileLookup="true", **options)
     split_start = F.col("_metadata.file_block_start").alias("split_start")
-    stored = path_below(spark, folder)
-    return _readable(rows, stored, pattern, split_start, "_metadata.file_size", "value")
+    is_packed = F.substring_index("_metadata.file_name", ".", -1).isin(*_COMPRESSED)
+    packed = F.when(is_packed, F.col("_metadata.file_size")).otherwise(0).alias("packed_bytes")
+    return _readable(rows, path_below(spark, folder), pattern, split_start, packed, "value")
 
 
 def _readable(
     rows: DataFrame, stored: Column, pattern: str | None, *more: Column | str
 ) -> DataFrame:
     # A condition on the file's metadata is applied to the listing, so other files are not opened.
-    wanted = rows.where(~is_hidden(stored) & path_matches(given_path(stored), pattern))
-    return wanted.select(given_path(stored).alias("file_path"), *more)
+    file_path = given_path(stored, in_uri=True)
+    wanted = rows.where(~is_hidden(stored) & path_matches(file_path, pattern))
+    return wanted.select(file_path.alias("file_path"), *more)
 
 
 def _listing(spark: SparkSession, folder: str, spread_levels: int = 1) -> DataFrame:

@@ -11,6 +11,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a scan's metadata reports it: qualified and percent-encoded."""
+    return resolve(spark, qualified(spark, path))[1].toUri().toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, hadoop_path = resolve(spark, path)

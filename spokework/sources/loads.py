@@ -1,6 +1,7 @@
 """What all loads into catalog tables share: a quarantine, and taking each file only once."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -34,22 +35,23 @@ def new_files(scan: DataFrame, folder: str, pattern: str | None, table: str) ->
     """
     spark = scan.sparkSession
     ledger = Snapshots(spark, f"{tables.describe(spark, table)['location']}/{_LEDGER}")
-    arrived = unread = files.scanned_paths(scan, folder, pattern)
-    if known := ledger.exists():
-        noted = ledger.read_all(schema="file_path string")
-        arrived = unread = arrived.join(noted.hint("merge"), "file_path", "left_anti")
+    noted = ledger.read_all(schema="file_path string") if ledger.exists() else None
+
+    def arrived() -> DataFrame:
+        paths = files.scanned_paths(scan, folder, pattern)
+        return paths if noted is None else paths.join(noted.hint("merge"), "file_path", "left_anti")
+
     if not ledger.is_settled() and spark.table(table).inputFiles():
-        known, unread = True, not_yet_in(table, arrived)
-    if known:
-        # Spark holds the path of every file that it scans in this process anyway.
-        paths = [string_literal(row.file_path) for row in unread.collect()]
-        scan = scan.where(f"file_path IN ({', '.join(paths)})" if paths else "false")
+        unread = _narrowed(scan, not_yet_in(table, arrived()))
+    else:
+        unread = scan if noted is None else _narrowed(scan, arrived())
 
-    with ledger.publishing() as path:
+    with ledger.publishing() as path, ThreadPoolExecutor(1) as meanwhile:
+        noting = meanwhile.submit(lambda: arrived().write.parquet(f"{path}/rows"))
         if (hidden := files.hidden_files(spark, folder, pattern)) is not None:
             tables.append_rows(not_yet_in(quarantine_of(table), hidden), quarantine_of(table))
-        yield scan
-        arrived.write.parquet(f"{path}/rows")
+        yield unread
+        noting.result()
 
 
 def not_yet_in(table: str, rows: DataFrame, origin: Sequence[str] = ("file_path",)) -> DataFrame:
@@ -91,3 +93,9 @@ def append_or_reject(
         tables.ensure_table(spark, table, ddl(columns))
         tables.append_rows(not_yet_in(quarantine, rejected, origin), quarantine)
         tables.append_rows(stored.where(~is_rejected()).drop("reason", "is_rejected"), table)
+
+
+def _narrowed(scan: DataFrame, paths: DataFrame) -> DataFrame:
+    # Spark holds the path of every file that it scans in this process anyway.
+    listed = ", ".join(string_literal(row.file_path) for row in paths.collect())
+    return scan.where(f"file_path IN ({listed})" if listed else "false")
