@@ -21,6 +21,7 @@ from spokework.llm.bottom_k import SKETCHES, Similarity
 from spokework.llm.components import components, with_component
 from spokework.llm.scratch import Store, by_id, id_and_text, scratch, settled, spread, stored
 from spokework.llm.set_bounds import still_linkable
+from spokework.operators.lookup import Lookup
 
 # A document takes one place in a cell, and another for each time it has this many shingles.
 _SHINGLES_PER_PLACE = 2048
@@ -44,11 +45,16 @@ def near_duplicate_groups(
             set_sizes = store(sketches.select("doc_id", "n_shingles"))
             distinct, copies = _collapse_copies(sketches, store)
         members = store(_neighbourhoods(_rarest_values(distinct, similarity, store), store))
-        wanted = members.select("doc_id").distinct()
-        candidates = store(by_id(texts, wanted, "left_semi").distinct())
+        wanted = Lookup(members.select("doc_id").distinct(), ["doc_id"])
+
+        def of_members(rows: DataFrame) -> DataFrame:
+            # Tiles are far larger than Spark estimates, and so are these when unpacked.
+            return store(wanted.attach(rows, "left_semi", unique=True).distinct()).hint("merge")
+
+        candidates, sketches = of_members(texts), of_members(distinct.select("doc_id", "sketch"))
 
         def links(tiles: DataFrame) -> DataFrame:
-            sketched = _by_tile(tiles.join(distinct.select("doc_id", "sketch"), "doc_id"))
+            sketched = _by_tile(tiles.join(sketches, "doc_id"))
             likely = store(sketched.mapInArrow(similarity.screen, sketched.drop("sketch").schema))
             in_full = _by_tile(likely.join(candidates, "doc_id"))
             return in_full.mapInArrow(similarity.verify, "doc_id long, component_id long")
