@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spokework.llm import ragged
 from spokework.llm.cross_polytope import CrossPolytope
 from spokework.llm.scratch import Store, scratch, stored
+from spokework.operators.lookup import Lookup
 from spokework.operators.ranking import top_k_per_group
 from spokework.plans import sizing
 
@@ -73,15 +74,15 @@ class NeighbourIndex:
             return rows.groupBy("bucket").agg(*sizes)
 
         slices, blocks = parts(held, _TILE_VECTORS, "slices"), parts(asked, _TILE_QUERIES, "blocks")
-        grid = store(slices.join(blocks, "bucket"))
-        sent = grid.agg(F.expr("sum(in_slices * blocks + in_blocks * slices)")).first()[0] or 0
-        groups = max(sizing.cores(queries.sparkSession), sent // _GROUP_ROWS)
+        grid = Lookup(slices.join(blocks, "bucket"), ["bucket"])
+        sent = grid.table.agg(F.expr("sum(in_slices * blocks + in_blocks * slices)")).first()[0]
+        groups = max(sizing.cores(queries.sparkSession), (sent or 0) // _GROUP_ROWS)
 
         def tiled(rows: DataFrame, own: str, other: str):
             every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
             tile = F.xxhash64("bucket", "slices", "blocks").alias("tile")
             placed = (
-                rows.join(grid, "bucket")
+                grid.attach(rows, "inner")
                 .withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
                 .withColumn(other, every)
                 .select("vec_id", "embedding", tile)

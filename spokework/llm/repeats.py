@@ -69,7 +69,7 @@ def remove_repeats(
         probes = texts.mapInArrow(steps.probe, _PROBES)
         hits = store(steps.answers(probes, "int", tell_references=True))
         # A task that runs again must form the same batches, so the order is fixed.
-        anchored = texts.join(hits, "doc_id").sortWithinPartitions("doc_id")
+        anchored = texts.join(hits.hint("merge"), "doc_id").sortWithinPartitions("doc_id")
         extensions = anchored.mapInArrow(steps.extend, _EXTENSIONS)
         repeats = stored(steps.answers(extensions, "long", tell_references=False))
 
@@ -77,7 +77,8 @@ def remove_repeats(
     carried = F.struct(F.lit(0).alias("doc_id"), *map(backticked, others)).alias("others")
     rows = spread(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), carried))
     schema = StructType.fromDDL(_RESULT).add(rows.schema["others"])
-    cut = rows.join(repeats, "doc_id", "left").mapInArrow(steps.cut, schema)
+    # Lists of keys can compress to almost nothing, so the size of their files is no guide.
+    cut = rows.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(steps.cut, schema)
     unpacked = [F.col("others").getField(name).alias(name) for name in others]
     return cut.select("doc_id", "text", *unpacked, "n_words", "n_removed", "removed_spans")
 
