@@ -98,8 +98,9 @@ def rake(cells: DataFrame, recipe: Recipe) -> DataFrame:
     weights = sum(F.col(f"weight_{margin}") for margin in margins)
     rate = F.least(recipe.size * F.exp(weights), F.lit(recipe.max_epochs))
     with scratch(cells.sparkSession) as store:
-        # A slice of the array is a key that joins even where the value is null.
-        keyed = store(cells.withColumns({f"key_{m}": F.slice("cell", m + 1, 1) for m in margins}))
+        # A hash is a key that joins even where the value is null.
+        keys = {f"key_{margin}": F.xxhash64(F.get("cell", margin)) for margin in margins}
+        keyed = store(cells.withColumns(keys))
         targets = enumerate(recipe.targets.values())
         factors = [_first_factors(keyed, *target, recipe.size, store) for target in targets]
 
@@ -145,8 +146,7 @@ def sample_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as ``mix`` draws it."""
     copies = F.max("copies").cast("int").alias("copies")
     per_id = mix(describe(docs), recipe).groupBy("doc_id").agg(copies)
-    # In an array, a null id joins too.
-    name, key = unique_name("id"), F.array("doc_id")
+    name, key = unique_name("id"), F.xxhash64("doc_id")
     draws = Lookup(per_id.select(F.explode(F.array_repeat(key, "copies")).alias(name)), [name])
     return draws.attach(docs.withColumn(name, key), "inner", unique=True).drop(name)
 
@@ -155,7 +155,7 @@ def _first_factors(
     cells: DataFrame, margin: int, target: Target, size: float, store: Store
 ) -> DataFrame:
     """For each value of a margin, the tokens that it should have and its factor's logarithm."""
-    tokens, value = F.col("tokens"), F.col(f"key_{margin}")[0]
+    tokens, value = F.col("tokens"), F.col("value")
     if isinstance(target, Tempered):
         claim = F.pow(tokens, target.exponent)
     else:
@@ -164,7 +164,8 @@ def _first_factors(
         claim = F.when(value.isNull(), float(target.get(None, 0))).otherwise(by_value)
     claim = F.coalesce(F.when(tokens > 0, claim), F.lit(0.0))
 
-    totals = store(cells.groupBy(f"key_{margin}").agg(F.sum("tokens").alias("tokens")))
+    values = cells.groupBy(f"key_{margin}", F.get("cell", margin).alias("value"))
+    totals = store(values.agg(F.sum("tokens").alias("tokens")))
     all_tokens, all_claims = totals.agg(F.sum(tokens), F.sum(claim)).first()
     is_left_out = (claim == 0) & F.lit(not isinstance(target, Tempered))
     return totals.select(
