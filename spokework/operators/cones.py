@@ -1,9 +1,11 @@
-"""Cells of directions with a known width, which let an exact cosine search skip most of them.
+"""Cells of directions, each in rings around its axis, which let an exact cosine search skip most.
 
-No vector of a cell is further from the cell's axis than its radius. So none can be nearer to a
-question than the axis is, less that radius, and a cell for which that is too far need not be read.
+The angle between a question and a vector is at least the difference of their angles to the axis.
+A ring for which even that is too wide holds no hit and need not be read.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,7 +17,10 @@ from pyspark.sql import functions as F
 from spokework.operators.clustering import as_matrix, nearest_centres
 from spokework.operators.nearest import in_slices
 
-SCHEMA = "cell int, centre array<double>, cell_size bigint, radius double"
+SCHEMA = "cell int, centre array<double>, ring_sizes array<bigint>"
+
+# The last ring takes all that lies further out.
+_RINGS, _RING_ANGLE = 12, math.radians(7.5)
 
 # Far more than the rounding error of a bound, and than the step in which scores are ranked.
 _MARGIN = 1e-6
@@ -44,59 +49,79 @@ def placement(embedding: Column, centres: np.ndarray) -> Column:
     return place_in_cone(embedding)
 
 
+def ring() -> Column:
+    """The ring, numbered through all cells, of a row that has its ``placement``."""
+    outwards = F.least(F.floor(F.col("angle") / _RING_ANGLE), F.lit(_RINGS - 1))
+    return (F.col("cell") * _RINGS + outwards).cast("int")
+
+
 @dataclass(frozen=True)
 class Cones:
-    """Each cell's centre, whose direction is the axis, its number of rows and its largest angle."""
+    """Each cell's centre, whose direction is its axis, and the number of rows in each ring."""
 
     centres: np.ndarray
-    sizes: np.ndarray
-    radii: np.ndarray
+    ring_sizes: np.ndarray
 
     @classmethod
     def measure(cls, placed: DataFrame, centres: np.ndarray) -> Self:
         """The cones of rows that have their ``placement`` among ``centres``."""
-        sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
-        cells = placed.dropna(subset="cell").groupBy("cell").agg(F.count("*"), F.max("angle"))
-        for cell, size, radius in cells.collect():
-            sizes[cell], radii[cell] = size, radius
-        return cls(centres, sizes, radii)
+        rings, counts = placed.dropna(subset="cell").groupBy(ring()).count().toArrow().columns
+        sizes = np.zeros(len(centres) * _RINGS, np.int64)
+        sizes[rings.to_numpy()] = counts.to_numpy()
+        return cls(centres, sizes.reshape(-1, _RINGS))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> Self:
         """The cones that ``to_rows`` wrote down."""
-        _, centres, sizes, radii = rows.toArrow().sort_by("cell").columns
-        return cls(as_matrix(centres), sizes.to_numpy(), radii.to_numpy())
+        _, centres, ring_sizes = rows.toArrow().sort_by("cell").columns
+        return cls(as_matrix(centres), as_matrix(ring_sizes).astype(np.int64))
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         """One row of ``SCHEMA`` per cell."""
-        columns = [np.arange(len(self.sizes)), self.centres.tolist(), self.sizes, self.radii]
-        listed = pa.table(columns, ["cell", "centre", "cell_size", "radius"])
+        columns = [np.arange(len(self.centres)), self.centres.tolist(), self.ring_sizes.tolist()]
+        listed = pa.table(columns, ["cell", "centre", "ring_sizes"])
         return spark.createDataFrame(listed, SCHEMA).coalesce(1)
 
-    def to_probe(self, embedding: Column, k: int, score_to_beat: Column) -> Column:
-        """The cells that a question must be compared with.
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of rows in each cell."""
+        return self.ring_sizes.sum(axis=1)
+
+    def nearest_cells(self, embedding: Column, k: int) -> Column:
+        """The cells nearest to a question that together hold ``k`` rows."""
+        return self._choose(embedding, F.lit(0.0), lambda angles, _: self._is_nearest(angles, k))
 
-        While ``score_to_beat`` is null these are the nearest ones that hold ``k`` rows. Given the
-        ``k``-th score found there, they are all the others that could hold as high a one.
-        """
-        axes, sizes, radii = _unit(self.centres), self.sizes, self.radii
+    def contending_rings(self, embedding: Column, k: int, score_to_beat: Column) -> Column:
+        """The rings outside the ``nearest_cells`` that could hold as high a score."""
+        inner = np.arange(_RINGS) * _RING_ANGLE
+        outer = np.append(inner[1:], np.pi)
+
+        def is_contending(angles: np.ndarray, bars: np.ndarray) -> np.ndarray:
+            least = angles[:, :, None] - angles[:, :, None].clip(inner, outer)
+            may_beat = (np.cos(least) >= bars[:, None, None] - _MARGIN) & (self.ring_sizes > 0)
+            return may_beat & ~self._is_nearest(angles, k)[:, :, None]
+
+        return self._choose(embedding, score_to_beat, is_contending)
+
+    def _choose(self, embedding: Column, bar: Column, is_wanted: Callable) -> Column:
+        """For each question, what ``is_wanted`` marks from its angles to the axes and its bar."""
 
         @F.arrow_udf("array<int>")
         def choose_cones(embeddings: pa.Array, bars: pa.Array) -> pa.Array:
-            questions, chosen = unit_rows(embeddings), []
-            bar = bars.to_numpy(zero_copy_only=False)[:, None]
-            for part in in_slices(np.arange(len(questions)), len(axes)):
-                angles = _angle(questions[part] @ axes.T)
-                # Rounded, so that both visits of a question agree on which cells come first.
-                order = angles.round(6).argsort(axis=1, kind="stable")
-                is_first = np.zeros(angles.shape, bool)
-                np.put_along_axis(is_first, order, sizes[order].cumsum(1) - sizes[order] < k, 1)
-                may_beat = np.cos(np.maximum(angles - radii, 0)) >= bar[part] - _MARGIN
-                wanted = np.where(np.isnan(bar[part]), is_first, may_beat & ~is_first)
-                chosen += [np.flatnonzero(cells).astype(np.int32) for cells in wanted & (sizes > 0)]
+            questions, axes, chosen = unit_rows(embeddings), _unit(self.centres), []
+            for part in in_slices(np.arange(len(questions)), self.ring_sizes.size):
+                wanted = is_wanted(_angle(questions[part] @ axes.T), bars.to_numpy()[part])
+                chosen += [np.flatnonzero(marks).astype(np.int32) for marks in wanted]
             return pa.array(chosen, pa.list_(pa.int32()))
 
-        return choose_cones(embedding, score_to_beat.cast("double"))
+        return choose_cones(embedding, bar)
+
+    def _is_nearest(self, angles: np.ndarray, k: int) -> np.ndarray:
+        # Rounded, so that both visits of a question agree on which cells come first.
+        order = angles.round(6).argsort(axis=1, kind="stable")
+        sizes, is_nearest = self.sizes[order], np.zeros(angles.shape, bool)
+        np.put_along_axis(is_nearest, order, sizes.cumsum(axis=1) - sizes < k, axis=1)
+        return is_nearest
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """A stored vector index of chunks, with their text and keyword, that later jobs search and refresh.
 
 k-means divides the chunks into about as many cells as a cell has chunks. Exact search skips the
-cells that cannot hold a hit, and approximate search also those that are unlikely to.
+parts that cannot hold a hit, and approximate search the cells that are unlikely to.
 """
 
 import math

@@ -14,7 +14,7 @@ from spokework.documents.chunks import CHUNK_KEY
 from spokework.functions.arrays import is_usable_vector, unit_vector
 from spokework.functions.text import has_text
 from spokework.operators.clustering import rough_centres
-from spokework.operators.cones import Cones, placement, unit_rows
+from spokework.operators.cones import Cones, placement, ring, unit_rows
 from spokework.operators.inference import Model, call_model
 from spokework.operators.lookup import once_per_distinct
 from spokework.operators.nearest import TASK_PAIRS, Matcher, Scores, in_slices
@@ -79,7 +79,7 @@ class VectorCorpus:
     """The chunks with a usable embedding and chosen attributes, prepared once for exact search.
 
     Once comparing every pair would cost more than dividing the chunks into ``Cones``, they are
-    divided, and questions skip the cells that cannot hold a hit. That changes no result.
+    divided, and questions skip the rings that cannot hold a hit. That changes no result.
     ``pairs_scored`` counts the pairs of a distinct question and a chunk that were compared.
     """
 
@@ -100,7 +100,7 @@ class VectorCorpus:
             usable = with_usable_embedding(chunks, dimensions)
             self._chunks, self._count = checkpoint_counted(usable.select(*columns))
         else:
-            self._chunks = chunks.dropna(subset="cell").select(*columns, "cell")
+            self._chunks = chunks.dropna(subset="cell").select(*columns, "cell", "angle")
             self._count = int(cones.sizes.sum())
 
     def search(
@@ -131,9 +131,8 @@ class VectorCorpus:
         return once_per_distinct(asked, inputs, "probe", hits).drop(*inputs)
 
     def match_in_cells(self, matcher: Matcher, probes: DataFrame, cells: Column) -> DataFrame:
-        """The best chunks for each probe in the cones that the array ``cells`` names."""
-        probing = probes.select("probe", "embedding", F.explode_outer(cells).alias("cell"))
-        return self._match(matcher, probing, self._chunks, self._cones.sizes)
+        """The best chunks for each probe in the cells that the array ``cells`` names."""
+        return self._match(matcher, _sent_to(cells, probes), self._chunks, self._cones.sizes)
 
     def _anywhere(self, matcher: Matcher, probes: DataFrame, count: int) -> DataFrame:
         if self._cones is None:
@@ -144,12 +143,13 @@ class VectorCorpus:
                 return matcher.match(probes, self._chunks, self._count)
             self._divide(cells)
 
-        embedding, k = F.col("embedding"), matcher.k
-        nearest = self._cones.to_probe(embedding, k, F.lit(None))
-        first = checkpoint(self.match_in_cells(matcher, probes, nearest))
+        embedding, k, cones = F.col("embedding"), matcher.k, self._cones
+        first = checkpoint(self.match_in_cells(matcher, probes, cones.nearest_cells(embedding, k)))
         bars = first.where(F.col("rank") == k).select("probe", "score").hint("merge")
-        contenders = self._cones.to_probe(embedding, k, F.coalesce("score", F.lit(-1)))
-        rest = self.match_in_cells(matcher, probes.join(bars, "probe", "left"), contenders)
+        rings = cones.contending_rings(embedding, k, F.coalesce("score", F.lit(-1)))
+        probing = _sent_to(rings, probes.join(bars, "probe", "left"))
+        by_ring = self._chunks.withColumn("cell", ring())
+        rest = self._match(matcher, probing, by_ring, cones.ring_sizes.ravel())
         return matcher.best_of(first.unionByName(rest))
 
     def _in_scope(self, matcher: Matcher, probes: DataFrame, used: Mapping[str, str]) -> DataFrame:
@@ -188,6 +188,10 @@ def cosine_scores(questions: pa.Table, chunks: pa.Table) -> Iterator[Scores]:
             yield part, columns, asking[part] @ candidates
 
 
+def _sent_to(cells: Column, probes: DataFrame) -> DataFrame:
+    return probes.select("probe", "embedding", F.explode_outer(cells).alias("cell"))
+
+
 def _scopes(questions: pa.Table, chunks: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     if "scope" not in questions.column_names:
         yield np.arange(len(questions)), np.arange(len(chunks))
