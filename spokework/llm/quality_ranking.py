@@ -91,9 +91,9 @@ def fit_strengths(
     """
     pair = ["winner_id", "loser_id"]
     sample = preferences.select(*pair).dropna().orderBy(F.xxhash64(*pair), *pair).limit(max_pairs)
-    compared = sample.join(features.toDF("winner_id", "winner"), "winner_id").join(
-        features.toDF("loser_id", "loser"), "loser_id"
-    )
+    by_id = features.groupBy("doc_id").agg(F.min("features")).hint("merge")
+    winners, losers = by_id.toDF("winner_id", "winner"), by_id.toDF("loser_id", "loser")
+    compared = sample.join(winners, "winner_id").join(losers, "loser_id")
     column = compared.select(F.zip_with("winner", "loser", lambda a, b: a - b)).toArrow().column(0)
     differences = ragged.from_lists(column)[0].reshape(-1, len(FEATURES)).astype(np.float64)
     # A fixed order of the rows makes the sums, and so the weights, the same in every run.
