@@ -8,7 +8,6 @@ from spokework.llm.ragged import offsets_of, owners, ranges
 
 # A word is a run of anything but these: the space and the ASCII controls from tab to return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
