@@ -20,12 +20,14 @@ Store = Callable[[DataFrame], DataFrame]
 
 _SCAN_STEPS = ("Project", "Filter")
 
-# Turned on while a table is written, whatever the session says.
-_FOR_WRITES = (
-    "spark.sql.adaptive.enabled",
-    "spark.sql.adaptive.skewJoin.enabled",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-)
+# In force while a table is written, whatever the session says.
+_FOR_WRITES = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held on both sides of the Python boundary, and tasks work on slices of it anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -33,8 +35,8 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
     with ExitStack() as changed:
-        for key in _FOR_WRITES:
-            changed.enter_context(setting(spark, key, "true"))
+        for key, value in _FOR_WRITES.items():
+            changed.enter_context(setting(spark, key, value))
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
