@@ -65,8 +65,23 @@ def format_preferences(
     ``unknown_role``, and a repeated row counts once. Rows with a null ``conv_id`` belong to no
     conversation and, like other columns, are ignored. Empty tables give no rows.
     """
-    turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    pairs = _paired(_in_segments(turns, segment_turns), template)
+    one, other = (
+        rows.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
+        for rows, side in zip((chosen, rejected), _SIDES)
+    )
+    return format_sides(one.union(other), template, segment_turns)
+
+
+def format_sides(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), segment_turns: int = 4096
+) -> DataFrame:
+    """``format_preferences`` for one table, whose ``side`` is ``chosen`` or ``rejected``.
+
+    Prefer this where the two sides of a conversation are stored together. They then travel in the
+    same compressed block of the shuffle, in which the turns that they share take room only once.
+    Rows with a null or any other ``side`` belong to no conversation and are ignored.
+    """
+    pairs = _paired(_in_segments(_turns(turns, template), segment_turns), template)
 
     one, other = (F.col(f"{side}_turns.written") for side in _SIDES)
     same = F.zip_with(one, other, lambda a, b: a.eqNullSafe(b))
@@ -91,10 +106,10 @@ def format_preferences(
     )
 
 
-def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
-    return conversations.where(F.col("conv_id").isNotNull()).select(
+def _turns(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
+    return conversations.where(F.col("conv_id").isNotNull() & F.col("side").isin(*_SIDES)).select(
         "conv_id",
-        F.lit(side).alias("side"),
+        "side",
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
@@ -103,12 +118,14 @@ def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataF
 
 
 def _in_segments(turns: DataFrame, size: int) -> DataFrame:
-    """Add ``segment``, and ``has_parted``: whether the two sides differ in an earlier segment."""
+    """The turns partitioned by example, with their ``segment`` and with ``has_parted``: whether the
+    two sides differ in an earlier segment."""
     counts = turns.groupBy("conv_id", "side").count()
     crowded = Lookup(counts.where(F.col("count") > size).select("conv_id"), ["conv_id"])
     whole = turns.withColumns({"segment": F.lit(0).cast("long"), "has_parted": F.lit(False)})
     if not crowded.size.rows:
-        return whole
+        # Catalyst drops a constant from later groupings, so it must not be a partitioning key.
+        return whole.repartition("conv_id")
 
     thread = F.struct("conv_id", "side")
     long_ones = crowded.attach(turns, "left_semi").distinct().withColumn("thread", thread)
@@ -118,7 +135,8 @@ def _in_segments(turns: DataFrame, size: int) -> DataFrame:
     partings = lone_turns.groupBy("conv_id").agg(F.min("segment").alias("parting"))
     has_parted = F.coalesce(F.col("parting") < F.col("segment"), F.lit(False))
     marked = Lookup(partings, ["conv_id"]).attach(placed).withColumn("has_parted", has_parted)
-    return crowded.attach(whole, "left_anti").unionByName(marked.select(*whole.columns))
+    short_ones = crowded.attach(whole, "left_anti")
+    return short_ones.unionByName(marked.select(*whole.columns)).repartition(*_EXAMPLE)
 
 
 def _paired(turns: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -137,8 +155,7 @@ def _paired(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.sort_array(own).alias(f"{side}_turns")
 
     return (
-        turns.repartition(*_EXAMPLE)
-        .distinct()
+        turns.distinct()
         .withColumn("header", F.concat(F.lit(template.opening), role, F.lit("\n")))
         .withColumn("written", F.concat("header", text, F.lit(template.closing + template.gap)))
         .withColumn("placed", turn)

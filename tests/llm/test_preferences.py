@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from itertools import takewhile
 
-from spokework.llm.preferences import ChatTemplate, format_preferences
+from spokework.llm.preferences import ChatTemplate, format_preferences, format_sides
 from tests.llm.corpora import table, with_clashing
 from tests.support import assert_same_rows, plan_of
 
@@ -61,6 +61,18 @@ def test_unusable_pairs_are_kept_with_the_reason(spark):
     assert _format(spark, [], []).isEmpty()
 
 
+def test_both_sides_may_come_in_one_table(spark):
+    answers = {"chosen": "yes", "rejected": "no", "draft": "maybe", None: "never"}
+    rows = [(1, 0, "user", "a", side) for side in answers]
+    rows += [(1, 1, "assistant", text, side) for side, text in answers.items()]
+    turns = with_clashing(table(spark, rows, f"{_TURNS}, side string"), "segment", "prompt")
+    completions = "<s>assistant\nyes</s>", [(13, 20)], "<s>assistant\nno</s>", [(13, 19)]
+    wanted = (1, 0, 1, "<s>user\na</s>", *completions, "ok")
+    result = format_sides(turns, _SHORT)
+    assert plan_of(result).count("Exchange") == 1
+    assert result.collect() == [wanted]
+
+
 def test_nulls_ties_repeated_rows_long_texts_and_forged_marks(spark):
     start = [(1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (None, 0, "user", "c")]
     long_text = "word " * 200_000
