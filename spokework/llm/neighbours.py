@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, from multiprobe cross-polytope tables.
 
 Vectors and the queries that probe their bucket meet in tiles of bounded size, so a crowded bucket
-is shared among tasks. A tile ranks its candidates exactly and passes on only the best.
+is shared among tasks. A tile ranks its candidates exactly and passes on only the best. The tables
+take turns, so the disk holds the shuffle of only one, and the later ones report nothing that is
+farther away than all of a query's ``k`` hits in the first.
 """
 
 import math
@@ -30,7 +32,8 @@ _TILE_VECTORS, _TILE_QUERIES, _GROUP_ROWS = 2048, 1024, 32_768
 class NeighbourIndex:
     """Every usable vector with its bucket in each table, and how many buckets a query probes.
 
-    ``pilot_recall`` is the share of the pilot's true neighbours that so many probes reach.
+    ``pilot_recall`` is the share of the pilot's true neighbours that so many probes reach. A row is
+    ``findable`` unless ``k + 1`` smaller ids have its vector, and so win every tie against it.
     """
 
     rows: DataFrame
@@ -64,37 +67,47 @@ class NeighbourIndex:
             return stored(hits.select("query_id", "rank", "vec_id", "score"))
 
     def _probe(self, queries: DataFrame, probes: int, store: Store) -> DataFrame:
-        asked = _by_bucket(store(_with_buckets(queries, self.hashes, probes)))
-        # Of equal vectors, only the first k and one for the query itself can ever be returned.
-        first_copies = top_k_per_group(self.rows, ["embedding"], self.k + 1, F.col("vec_id"))
-        held = _by_bucket(store(first_copies))
+        """The ranked hits of so many probes in each table."""
+        probing = store(_with_buckets(queries, self.hashes, probes))
+        findable = self.rows.where("findable")
 
         def parts(rows: DataFrame, most: int, name: str) -> DataFrame:
             sizes = F.count("*").alias(f"in_{name}"), F.ceil(F.count("*") / most).alias(name)
-            return rows.groupBy("bucket").agg(*sizes)
+            return rows.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(*sizes)
 
-        slices, blocks = parts(held, _TILE_VECTORS, "slices"), parts(asked, _TILE_QUERIES, "blocks")
-        grid = Lookup(slices.join(blocks, "bucket"), ["bucket"])
-        sent = grid.table.agg(F.expr("sum(in_slices * blocks + in_blocks * slices)")).first()[0]
-        groups = max(sizing.cores(queries.sparkSession), (sent or 0) // _GROUP_ROWS)
+        slices = parts(findable, _TILE_VECTORS, "slices")
+        grid = store(slices.join(parts(probing, _TILE_QUERIES, "blocks"), "bucket"))
+        sent = grid.agg(F.expr("sum(in_slices * blocks + in_blocks * slices)")).first()[0] or 0
+        groups = max(sizing.cores(queries.sparkSession), sent // self.hashes.tables // _GROUP_ROWS)
+        tiling = Lookup(grid.select("bucket", "slices", "blocks"), ["bucket"], stored=True)
 
-        def tiled(rows: DataFrame, own: str, other: str):
-            every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-            tile = F.xxhash64("bucket", "slices", "blocks").alias("tile")
+        def tiled(rows: DataFrame, table: int, own: str, other: str):
+            each = F.expr(f"int(size(buckets) div {self.hashes.tables})")
+            bucket = F.explode(F.slice("buckets", table * each + 1, each))
             placed = (
-                grid.attach(rows, "inner")
+                tiling.attach(rows.withColumn("bucket", bucket).drop("buckets"), "inner")
                 .withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
-                .withColumn(other, every)
-                .select("vec_id", "embedding", tile)
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .withColumn("tile", F.xxhash64("bucket", "slices", "blocks"))
+                .drop("bucket", "slices", "blocks", "findable")
             )
             return placed.withColumn("group", F.pmod("tile", F.lit(groups))).groupBy("group")
 
         k = self.k
-        hits = (
-            tiled(asked, "blocks", "slices")
-            .cogroup(tiled(held, "slices", "blocks"))
-            .applyInArrow(lambda asking, holding: _rank_tiles(asking, holding, k), _HITS)
-        )
+
+        def hits_in(table: int, asked: DataFrame) -> DataFrame:
+            return (
+                tiled(asked, table, "blocks", "slices")
+                .cogroup(tiled(findable, table, "slices", "blocks"))
+                .applyInArrow(lambda asking, holding: _rank_tiles(asking, holding, k), _HITS)
+            )
+
+        first = store(_nearest(hits_in(0, probing.withColumn("reach", F.lit(math.inf))), k))
+        reach = first.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "reach")
+        bounded = probing.join(reach.hint("merge"), "vec_id", "left").fillna({"reach": math.inf})
+        bounded, hits = store(bounded), first.drop("rank")
+        for table in range(1, self.hashes.tables):
+            hits = hits.union(store(hits_in(table, bounded)))
         return _nearest(hits, k)
 
 
@@ -127,7 +140,8 @@ def build_index(
 
         centre = _matrix(pilot).mean(axis=0) if size else np.zeros(dimensions)
         hashes = CrossPolytope(centre, tables, max((size // bucket_size).bit_length(), 4), seed)
-        index = NeighbourIndex(stored(_with_buckets(usable, hashes, 1)), size, hashes, k)
+        rows = stored(_with_buckets(_with_findable(usable, k), hashes, 1))
+        index = NeighbourIndex(rows, size, hashes, k)
         return _tuned(index, pilot, recall) if size > 1 else index
 
 
@@ -135,7 +149,7 @@ def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame
     """The true ``k`` nearest of a few queries, by comparing them with every vector."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asking = queries["vec_id"].to_numpy(), _matrix(queries)
+        asking = queries["vec_id"].to_numpy(), _matrix(queries), np.full(len(queries), np.inf)
         best = _best([], k)
         for batch in batches:
             found = _candidates(*asking, batch["vec_id"].to_numpy(), _matrix(batch), k)
@@ -147,7 +161,7 @@ def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame
 
 def _tuned(index: NeighbourIndex, pilot: pa.Table, recall: float) -> NeighbourIndex:
     """The index with the fewest probes, on a scale rising by a quarter, that reach ``recall``."""
-    truth = exact_neighbours(index.rows, pilot, index.k)
+    truth = exact_neighbours(index.rows.where("findable"), pilot, index.k)
     wanted = truth.join(index.rows, "vec_id").select("query_id", "buckets").toArrow()
     askers = wanted["query_id"].to_numpy()
     homes = ragged.from_lists(wanted["buckets"])[0].reshape(len(wanted), -1)
@@ -173,6 +187,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return by_id.agg(F.min("embedding").alias("embedding"))
 
 
+def _with_findable(vectors: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, only the first ``k`` and one for the query itself can ever be returned."""
+    firsts = top_k_per_group(vectors, ["embedding"], k + 1, F.col("vec_id"))
+    lasts = firsts.where(F.col("rank") > k).select("embedding", F.col("vec_id").alias("last"))
+    findable = F.coalesce(F.col("vec_id") <= F.col("last"), F.lit(True)).alias("findable")
+    return Lookup(lasts, ["embedding"]).attach(vectors).select("vec_id", "embedding", findable)
+
+
 def _with_buckets(vectors: DataFrame, hashes: CrossPolytope, probes: int) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,10 +217,6 @@ def _rows_at_a_time(probes: int) -> int:
     return max(2048 // probes, 1)
 
 
-def _by_bucket(rows: DataFrame) -> DataFrame:
-    return rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
-
-
 def _nearest(hits: DataFrame, k: int) -> DataFrame:
     once = hits.repartition("query_id").distinct()
     return top_k_per_group(once, ["query_id"], k, F.col("score"), F.col("vec_id"))
@@ -211,29 +229,36 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 def _rank_tiles(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     """The best hits in some tiles, each of which has both queries and vectors."""
 
-    def tiles(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def tiles(rows: pa.Table, *more: str) -> Iterator[tuple[np.ndarray, ...]]:
         rows = rows.sort_by("tile")
         cuts = ragged.run_offsets(rows["tile"].to_numpy())[1:-1]
-        return zip(np.split(rows["vec_id"].to_numpy(), cuts), np.split(_matrix(rows), cuts))
+        columns = rows["vec_id"].to_numpy(), _matrix(rows), *(rows[n].to_numpy() for n in more)
+        return zip(*(np.split(column, cuts) for column in columns))
 
-    pairs = zip(tiles(queries), tiles(vectors), strict=True)
+    pairs = zip(tiles(queries, "reach"), tiles(vectors), strict=True)
     return _best([_candidates(*asking, *holding, k) for asking, holding in pairs], k)
 
 
 def _candidates(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    reach: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
 ) -> list[np.ndarray]:
-    """Query ids, vector ids and exact distances of pairs among which are each query's best ``k``.
+    """Query ids, vector ids and exact distances of pairs among which are each query's best ``k``
+    within its ``reach``.
 
     A matrix product narrows the pairs down, with room for its rounding error.
     """
-    lengths = np.square(vectors).sum(axis=1)
-    rough = lengths - 2 * queries @ vectors.T
-    error = 1e-12 * (lengths + np.square(queries).sum(axis=1, keepdims=True))
-    is_other = query_ids[:, None] != ids
-    last = min(k, len(ids)) - 1
-    bound = np.partition(np.where(is_other, rough + error, np.inf), last, axis=1)[:, [last]]
-    rows, columns = np.nonzero(is_other & (rough - error <= bound))
+    lengths = np.square(vectors).sum(axis=1) + np.square(queries).sum(axis=1, keepdims=True)
+    rough, error = lengths - 2 * queries @ vectors.T, 1e-12 * lengths
+    is_near = (query_ids[:, None] != ids) & (rough - error <= np.square(reach)[:, None])
+    if len(rich := np.flatnonzero(is_near.sum(axis=1) > k)):
+        farthest = np.where(is_near[rich], rough[rich] + error[rich], np.inf)
+        is_near[rich] &= rough[rich] - error[rich] <= np.partition(farthest, k - 1)[:, [k - 1]]
+    rows, columns = np.nonzero(is_near)
     distances = np.sqrt(np.square(queries[rows] - vectors[columns]).sum(axis=1))
     return [query_ids[rows], ids[columns], distances]
 

@@ -78,10 +78,26 @@ def test_crowded_buckets_are_tiled_and_ties_go_to_the_smaller_id(spark, monkeypa
     matrix[::3] = [2, 2, 2, 3]
     vectors = _vectors(spark, matrix)
     index = build_index(vectors, k=5, tables=2)
+    copies = np.unique(matrix, axis=0, return_counts=True)[1]
+    assert index.rows.count() == 600
+    assert index.rows.where("findable").count() == np.minimum(copies, 6).sum()
     hits = replace(index, probes=index.hashes.buckets).search(vectors.where("vec_id % 20 = 0"))
     assert_same_rows(hits, _exact(matrix, range(0, 600, 20), 5))
 
 
+def test_taking_tables_in_turn_gives_the_best_of_all_their_candidates(spark):
+    matrix = np.random.default_rng(4).integers(1, 4, (900, 12)).astype(float)
+    vectors = _vectors(spark, matrix)
+    index = replace(build_index(vectors, k=5, tables=3), probes=1)
+    homes = index.hashes.probe(matrix, 1)
+    wanted = []
+    for query_id in range(0, 900, 30):
+        by_distance = _exact(matrix, [query_id], len(matrix))
+        met = [(n, score) for _, _, n, score in by_distance if (homes[n] == homes[query_id]).any()]
+        wanted += [(query_id, rank, *hit) for rank, hit in enumerate(met[:5], 1)]
+    assert_same_rows(index.search(vectors.where("vec_id % 30 = 0")), wanted)
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     matrix = [[1, 0], [-1, 0], [0, 3e38], [1, 0]]
     spoiled = [None, [], [0.0, -0.0], [None, 1.0], [np.nan, 1.0], [1.0, -np.inf], [1.0, 2.0, 3.0]]
