@@ -27,6 +27,12 @@ _HITS = "query_id long, vec_id long, score double"
 # A tile has about so many vectors and queries at most, and a task holds so many rows at a time.
 _TILE_VECTORS, _TILE_QUERIES, _GROUP_ROWS = 2048, 1024, 32_768
 
+# Brute force takes so many vectors at a time, so that its matrices fit the processor's cache.
+_SCAN_VECTORS = 512
+
+# Far more than the relative rounding error of a matrix product in double precision.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class NeighbourIndex:
@@ -149,11 +155,12 @@ def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame
     """The true ``k`` nearest of a few queries, by comparing them with every vector."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asking = queries["vec_id"].to_numpy(), _matrix(queries), np.full(len(queries), np.inf)
-        best = _best([], k)
+        ids, asking, best = queries["vec_id"].to_numpy(), _matrix(queries), _best([], k)
         for batch in batches:
-            found = _candidates(*asking, batch["vec_id"].to_numpy(), _matrix(batch), k)
-            best = _best([[column.to_numpy() for column in best.columns], found], k)
+            for part in pa.table(batch).to_batches(_SCAN_VECTORS):
+                holding = part["vec_id"].to_numpy(), _matrix(part)
+                found = _candidates(ids, asking, _reach(best, ids, k), *holding, k)
+                best = _best([[column.to_numpy() for column in best.columns], found], k)
         yield from best.to_batches()
 
     return _nearest(vectors.select("vec_id", "embedding").mapInArrow(rank, _HITS), k)
@@ -252,17 +259,28 @@ def _candidates(
 
     A matrix product narrows the pairs down, with room for its rounding error.
     """
-    lengths = np.square(vectors).sum(axis=1) + np.square(queries).sum(axis=1, keepdims=True)
-    rough, error = lengths - 2 * queries @ vectors.T, 1e-12 * lengths
-    is_near = (query_ids[:, None] != ids) & (rough - error <= np.square(reach)[:, None])
+    lengths, own = np.square(vectors).sum(axis=1), np.square(queries).sum(axis=1, keepdims=True)
+    # A lower bound on the squared distance, but for the query's own squared length.
+    least = -2 * queries @ vectors.T
+    least += (1 - _ROUNDING) * lengths
+    is_near = least <= np.square(reach)[:, None] - (1 - _ROUNDING) * own
+    is_near &= query_ids[:, None] != ids
     if len(rich := np.flatnonzero(is_near.sum(axis=1) > k)):
-        farthest = np.where(is_near[rich], rough[rich] + error[rich], np.inf)
-        is_near[rich] &= rough[rich] - error[rich] <= np.partition(farthest, k - 1)[:, [k - 1]]
+        most = np.where(is_near[rich], least[rich] + 2 * _ROUNDING * lengths, np.inf)
+        most.partition(k - 1)
+        is_near[rich] &= least[rich] <= most[:, [k - 1]] + 2 * _ROUNDING * own[rich]
     rows, columns = np.nonzero(is_near)
     distances = np.sqrt(np.square(queries[rows] - vectors[columns]).sum(axis=1))
     return [query_ids[rows], ids[columns], distances]
 
 
+def _reach(best: pa.Table, query_ids: np.ndarray, k: int) -> np.ndarray:
+    """The distance of each query's ``k``-th hit in a result of ``_best``, or infinity."""
+    askers, scores = best["query_id"].to_numpy(), np.append(best["score"].to_numpy(), np.inf)
+    starts, ends = (np.searchsorted(askers, query_ids, side) for side in ("left", "right"))
+    return np.where(ends - starts == k, scores[ends - 1], np.inf)
+
+
 def _best(parts: list[list[np.ndarray]], k: int) -> pa.Table:
     """Each query's first ``k`` distinct hits among several results of ``_candidates``."""
     nothing = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
