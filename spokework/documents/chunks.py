@@ -1,11 +1,15 @@
 """Chunks of pages: making them, and finding the ones that are current."""
 
+import sys
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokework.documents.splitters import MarkdownSplitter, Splitter
 from spokework.operators.lookup import Lookup
+from spokework.plans.batches import in_batches, small_batches
 from spokework.schemas import LOAD_STAMP, ddl
 from spokework.sources import tables
 
@@ -19,13 +23,15 @@ def split_pages(pages: DataFrame, splitter: Splitter = MarkdownSplitter()) -> Da
     is that span without outer spaces.
     """
 
+    def cut_page(text: str) -> tuple[list[int], list[str]]:
+        spans = list(splitter.spans(text))
+        return [start for start, _ in spans], [text[start:end] for start, end in spans]
+
     @F.pandas_udf("starts array<int>, texts array<string>")
-    def cut_pages(texts: pd.Series) -> pd.DataFrame:
-        cuts = []
-        for text in texts:
-            spans = list(splitter.spans(text))
-            cuts.append(([start for start, _ in spans], [text[start:end] for start, end in spans]))
-        return pd.DataFrame(cuts, columns=["starts", "texts"])
+    def cut_pages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        cuts = (cut_page(text) for batch in batches for text in batch)
+        for some in in_batches(cuts, lambda cut: sum(map(sys.getsizeof, cut[1]))):
+            yield pd.DataFrame(some, columns=["starts", "texts"])
 
     cut = pages.where(F.trim("page_md") != "").withColumn("cut", cut_pages("page_md"))
     # Every page has a chunk. The outer form keeps Spark from cutting it again to find that out.
@@ -45,7 +51,8 @@ def load_chunks(pages: DataFrame, table: str, splitter: Splitter = MarkdownSplit
     """Append the pages' chunks to a table that stamps their load time, creating it if need be."""
     chunks = split_pages(pages, splitter)
     tables.ensure_table(pages.sparkSession, table, ddl({**dict(chunks.dtypes), **LOAD_STAMP}))
-    tables.append_rows(chunks, table)
+    with small_batches(pages.sparkSession):
+        tables.append_rows(chunks, table)
 
 
 def current_chunks(loads: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokework.functions import variants
 from spokework.functions.text import without_white_space
+from spokework.plans.batches import small_batches
 from spokework.plans.reuse import with_column_once
 from spokework.schemas import LOAD_STAMP
 from spokework.sources.docx import PAGE_BREAK, docx_body
@@ -63,7 +64,8 @@ def split_documents(documents: DataFrame, *, page_split: bool = True) -> DataFra
 def load_pages(documents: DataFrame, table: str) -> None:
     """Append the documents' pages to a table; list unreadable files in ``<table>_rejected``."""
     pages = split_documents(documents)
-    append_or_reject(pages, table, PAGE_COLUMNS, origin=["doc_id", "file_name"])
+    with small_batches(documents.sparkSession):
+        append_or_reject(pages, table, PAGE_COLUMNS, origin=["doc_id", "file_name"])
 
 
 def flatten_parser_results(results: DataFrame) -> DataFrame:

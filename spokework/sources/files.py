@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokework.operators.lookup import Lookup
+from spokework.plans.batches import BATCH_BYTES, small_batches
 from spokework.plans.sizing import TASK_BYTES, cores, input_bytes, spread, task_count
 from spokework.plans.workspace import checkpoint
 from spokework.sources import folders
@@ -22,7 +23,6 @@ from spokework.sources.stores import new_file, open_store, read_file
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _ENTRIES = "stored_path string, is_folder boolean, size_bytes bigint, modified_second bigint"
-_READ_BATCH_BYTES = 32 * 1024 * 1024
 
 # The formats that cannot be split, how much they shrink text, and a size that is never a burden.
 _COMPRESSED = ("gz", "deflate", "zst", "lz4", "snappy")
@@ -65,7 +65,8 @@ def write_files(files: DataFrame, folder: str, *, compress: bool = True, buckets
 
     second = F.expr(f"bigint(floor((modified_at - {_EPOCH})::decimal(20, 6)))")
     rows = spread(files.select("file_path", F.col("content").cast("binary"), second))
-    rows.mapInPandas(write, "nothing int").write.format("noop").mode("append").save()
+    with small_batches(files.sparkSession):
+        rows.mapInPandas(write, "nothing int").write.format("noop").mode("append").save()
 
 
 def list_files(spark: SparkSession, folder: str, *, spread_levels: int = 1) -> DataFrame:
@@ -97,7 +98,7 @@ def read_binary_files(spark: SparkSession, folder: str, pattern: str | None = No
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, root = open_store(uri)
         for batch in batches:
-            for _, part in batch.groupby(batch["size_bytes"].cumsum() // _READ_BATCH_BYTES):
+            for _, part in batch.groupby(batch["size_bytes"].cumsum() // BATCH_BYTES):
                 content = [read_file(file_system, f"{root}/{path}") for path in part["stored_path"]]
                 yield part[["file_path"]].assign(content=content)
 

@@ -17,6 +17,7 @@ from hypothesis import settings
 from hypothesis import strategies as st
 
 from spokework.documents import pages, queries
+from spokework.documents.chunks import split_pages
 from spokework.documents.indexing import index_uploads
 from spokework.documents.splitters import MarkdownSplitter, SeparatorSplitter
 from spokework.search.term_index import StoredTermIndex
@@ -32,6 +33,18 @@ _TEXTS = st.lists(_WORDS, max_size=40).map(
 )
 
 
+class _Counted:
+    """A value whose class knows how many of its instances the process holds."""
+
+    held = 0
+
+    def __init__(self, _):
+        type(self).held += 1
+
+    def __del__(self):
+        type(self).held -= 1
+
+
 def _bare_pages(content: bytes) -> list[str] | None:
     """Each page's text without white space, found by searching the markup; None if unreadable."""
     try:
@@ -201,6 +214,45 @@ def test_a_body_of_any_size_is_read_and_lack_of_memory_is_no_damage(monkeypatch)
         docx_reader._read(docx(paragraph("a")))
 
 
+def test_a_task_holds_the_text_of_few_documents_at_a_time(spark, monkeypatch):
+    read = docx_reader._read
+
+    class Text(_Counted, str):
+        pass
+
+    def read_and_count(content):
+        text, markdown, _ = read(content)
+        return Text(text * 100_000), markdown, str(Text.held)
+
+    monkeypatch.setattr(docx_reader, "_read", read_and_count)
+    rows = [{"doc_id": f"{n:03}", "content": docx(paragraph(f"{n:03}"))} for n in range(200)]
+    files = frame(spark, "terms_files", rows).coalesce(1)
+    bodies = files.withColumn("body", docx_reader.docx_body(files.content))
+    found = bodies.selectExpr("doc_id", "body.markdown", "length(body.plain)", "body.reason")
+    found = found.collect()
+    expected = [(row["doc_id"], row["doc_id"], 300_000) for row in rows]
+    assert_same_rows([row[:3] for row in found], expected)
+    assert max(int(row.reason) for row in found) <= 30
+
+
+def test_a_task_holds_the_chunks_of_few_pages_at_a_time(spark):
+    class Start(_Counted, int):
+        pass
+
+    class Counting(MarkdownSplitter):
+        def spans(self, text):
+            yield Start(0), len(text)
+            yield Start.held, Start.held + 1
+
+    rows = [{"doc_id": f"{n:03}", "page_md": f"{n:03}" * 100_000} for n in range(100)]
+    chunks = split_pages(frame(spark, "terms_pages", rows).coalesce(1), Counting())
+    found = chunks.selectExpr("doc_id", "left(chunk_text, 3)", "chunk_char_len", "chunk_start")
+    found = found.collect()
+    expected = [(row["doc_id"], row["doc_id"], 300_000, 0) for row in rows]
+    assert_same_rows([row for row in found if row.chunk_start == 0], expected)
+    assert max(row.chunk_start for row in found) <= 30
+
+
 def test_document_job_reports_on_every_file(spark, data_dir, given):
     report = {row.doc_id: row for row in queries.index_documents(spark, data_dir).collect()}
     assert len(report) == len(given["terms_files"])
