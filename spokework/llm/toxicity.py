@@ -26,6 +26,7 @@ from spokework.llm import ragged
 from spokework.llm.logistic import sigmoid
 from spokework.llm.scratch import id_and_text, scratch, settled, spread
 from spokework.llm.words import Words, combine
+from spokework.plans.sizing import input_bytes
 
 # Terms are hashed to this many bits, which bounds every table of terms at any corpus size.
 _TERM_BITS = 24
@@ -38,6 +39,9 @@ _SEPARATORS = bytes(set(range(0x80)) - set((string.ascii_letters + string.digits
 # Sums are taken in whole multiples of this, so that they do not depend on the order of the rows.
 _UNIT = 2.0**-20
 
+# The stored patterns that are worth a task of their own in a training step.
+_STEP_TASK_BYTES = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Training:
@@ -223,6 +227,9 @@ def _minimise_risk(
     training: Training,
 ) -> np.ndarray:
     """Full-batch Adam steps from ``weights``, of which the last is the bias."""
+    # Each task sends up to two sums per cue in each step, however few patterns it has read. So the
+    # number of tasks follows the size of the patterns, and not the number of files they lie in.
+    patterns = patterns.coalesce(1 + input_bytes(patterns) // _STEP_TASK_BYTES)
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.steps + 1):
         confirmed, unlabelled = _score_sums(patterns, weights)

@@ -10,7 +10,8 @@ import pytest
 from spokework.llm import queries
 from spokework.llm import quality_ranking as ranking
 from spokework.llm.logistic import sigmoid
-from spokework.llm.toxicity import fit_from_labels, fit_toxicity, risk_gradient
+from spokework.llm.toxicity import Training, fit_from_labels, fit_toxicity, risk_gradient
+from spokework.plans.session import setting
 from tests.llm.corpora import ODD_TEXTS, documents, junk, prose, table, with_clashing
 from tests.support import assert_same_rows
 
@@ -113,6 +114,41 @@ def test_toxicity_is_learned_without_a_single_harmless_label(spark):
     assert_same_rows(scored.select("doc_id", "predicted"), expected)
 
 
+def test_more_shuffle_partitions_add_no_partial_sums_to_training(spark, monkeypatch):
+    generator = random.Random(4)
+    # Made up for the test: numbered words stand in for insults.
+    insults = [f"{n}zorg" for n in range(20)]
+    toxic = [" ".join(generator.sample(insults, 5)) for _ in range(300)]
+    harmless = [" ".join(prose(generator, 10)) for _ in range(1_200)]
+    confirmed = documents(spark, dict(enumerate(toxic)))
+    unlabelled = documents(spark, dict(enumerate(toxic + harmless)))
+    map_in_arrow, partial_sums = type(confirmed).mapInArrow, []
+
+    def counting(rows, function, schema):
+        made = map_in_arrow(rows, function, schema)
+        if made.columns == ["place", "total"]:
+            partial_sums.append(made.count())
+        return made
+
+    def fit(partitions):
+        with (
+            setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+            setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        ):
+            return fit_toxicity(confirmed, unlabelled, 0.2, Training(steps=2))
+
+    monkeypatch.setattr(type(confirmed), "mapInArrow", counting)
+    few, many = fit(1), fit(32)
+    assert len(few.cues) >= len(insults)
+    assert few.weights.tolist() == many.weights.tolist() and few.bias == many.bias
+    assert partial_sums == [2 * (len(few.cues) + 2)] * 4
+
+    # Patterns beyond one task's share are still spread, with the same outcome.
+    monkeypatch.setattr("spokework.llm.toxicity._STEP_TASK_BYTES", 4096)
+    assert fit(32).weights.tolist() == few.weights.tolist()
+    assert partial_sums[-1] > partial_sums[0]
+
+
 @pytest.mark.parametrize(
     "labels", [[], [(0, 1, 0), (None, 1, 1)], [(0, 1, 1), (1, 1, 0), (2, 1, 0)]]
 )
