refresh_search_index: keep term counts in their partitions

Symptom: A refresh over 50,011 chunk rows (8 MB of Parquet) wrote and read 171 MB of shuffle.
Evidence: 141 MB of that were the per-chunk term counts, moved three times: for the old norms (44 MB), to meet the current chunks (44 MB) and for the new norms (53 MB).
Fix: Partition the texts by chunk key before counting terms, keep that partitioning, and store the index in the same buckets, whose number follows the input size. Indexes stored without buckets still refresh.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 543 -> 597 s, shuffle 1.71 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 170 -> 70 MB; at 6 GB of input CPU 1529 -> 1448 s, shuffle 10.24 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.85 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 247 -> 147 MB; with hot keys, at 1 GB of input CPU 473 -> 607 s, shuffle 1.71 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 170 -> 70 MB.

@@ -14,6 +14,9 @@ from spokework.sources import folders
 TASK_BYTES = 32 * 1024 * 1024
 LARGEST_TASK_BYTES = 1024 * 1024 * 1024
 
+# Uncompressed rows per bucket of a large table, which a task can sort in memory.
+BUCKET_BYTES = 256 * 1024 * 1024
+
 # What Spark reports as the size of a source that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -70,9 +73,22 @@ def task_count(rows: DataFrame) -> int:
     return max(cores(spark), usual, size // LARGEST_TASK_BYTES if size < _UNKNOWN_BYTES else 0)
 
 
-def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
+def bucket_count(rows: DataFrame, growth: int, stored: int = 0) -> int:
+    """Partitions for a table that takes up to ``growth`` times the input bytes of ``rows``.
+
+    The count that the table is ``stored`` in is kept while it is more than half of what is needed.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grown = size * growth if size < _UNKNOWN_BYTES else partitions * TASK_BYTES
+    needed = max(task_count(rows), min(partitions, grown // TASK_BYTES), grown // BUCKET_BYTES)
+    needed = min(needed, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    return stored if 2 * stored > needed else needed
+
+
+def partition_by(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Partition by a unique key once, so that later groupings on that key need no shuffle."""
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(tasks or task_count(rows), *keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 The index is partitioned by chunk and not by term. A common term therefore never gathers in one
 task, and none has to be left out for being common.
+
+Term counts are many times larger than their text. So the texts are partitioned before their terms
+are counted, and the counts stay in those partitions, which are stored as buckets.
 """
 
 from collections.abc import Sequence
@@ -18,11 +21,16 @@ from spokework.functions.text import search_terms
 from spokework.operators.lookup import Lookup, once_per_distinct
 from spokework.operators.nearest import Matcher
 from spokework.operators.nesting import regroup, unnest
-from spokework.plans.sizing import checkpoint_counted, partition_by, spread
+from spokework.plans.session import setting
+from spokework.plans.sizing import bucket_count, checkpoint_counted, partition_by, spread
 from spokework.search import refreshing
 from spokework.search.postings import shared_term_scores
+from spokework.sources.buckets import Buckets
 from spokework.sources.snapshots import Snapshots
 
+# A term takes 40 bytes in a row against 3 in Japanese text, which files may hold in a fifth.
+_INDEX_GROWTH = 64
+
 
 @dataclass(frozen=True)
 class TermIndex:
@@ -89,9 +97,10 @@ def count_terms(text: Column) -> Column:
     return term_counts(search_terms(text))
 
 
-def build_index(chunks: DataFrame) -> TermIndex:
-    """Index chunks, one row per key, by their ``chunk_text``."""
+def build_index(chunks: DataFrame, buckets: int | None = None) -> TermIndex:
+    """Index chunks, one row per key, by their ``chunk_text``, in so many partitions by key."""
     texts = spread(chunks.select(*CHUNK_KEY, "chunk_text"))
+    texts = partition_by(texts, *CHUNK_KEY, tasks=buckets or bucket_count(chunks, _INDEX_GROWTH))
     return _index_counts(texts.withColumn("counts", count_terms(F.col("chunk_text"))))
 
 
@@ -113,7 +122,8 @@ class StoredTermIndex:
 
     def build(self, chunks: DataFrame, as_of: datetime | None = None) -> TermIndex:
         """Replace the index with one of ``chunks``, which are current ``as_of`` a time, or now."""
-        return self._publish(build_index(chunks), as_of)
+        buckets = bucket_count(chunks, _INDEX_GROWTH)
+        return self._publish(build_index(chunks, buckets), buckets, as_of)
 
     def refresh(
         self,
@@ -127,15 +137,20 @@ class StoredTermIndex:
         Weights depend on the whole corpus, so all are renewed and the index equals a full rebuild.
         Returns each old or new chunk's ``action``, ``distinct_terms`` and ``norm``.
         """
-        old = new = self._snapshots.read()
+        old, buckets = self._snapshots.read_bucketed()
         if refreshing.is_stale(self._snapshots, freshness, now):
-            new = self._publish(_index_counts(_counts_reusing(old, chunks)), now).entries
+            buckets = bucket_count(chunks, _INDEX_GROWTH, stored=buckets)
+            counted = _counts_reusing(old, partition_by(chunks, *CHUNK_KEY, tasks=buckets))
+            self._publish(_index_counts(counted), buckets, now)
+        new, _ = self._snapshots.read_bucketed()
         terms = F.coalesce(F.array_size("counts.term_count"), F.lit(0)).alias("distinct_terms")
         return refreshing.chunk_actions(old, new, terms, "norm")
 
-    def _publish(self, index: TermIndex, as_of: datetime | None) -> TermIndex:
+    def _publish(self, index: TermIndex, buckets: int, as_of: datetime | None) -> TermIndex:
         number = refreshing.number_for(self._snapshots, as_of)
-        entries = self._snapshots.write(index.entries, number, vocabulary=index.vocabulary.table)
+        entries = self._snapshots.write(
+            index.entries, number, Buckets(CHUNK_KEY, buckets), vocabulary=index.vocabulary.table
+        )
         return replace(index, entries=entries)
 
 
@@ -148,7 +163,9 @@ def _counts_reusing(entries: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def _index_counts(counted: DataFrame) -> TermIndex:
-    counted, chunk_count = checkpoint_counted(counted)
+    # The checkpoint of an adaptive plan forgets its partitioning, which the regrouping relies on.
+    with setting(counted.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        counted, chunk_count = checkpoint_counted(counted)
     frequency = F.count("*")
     rarity = 1 + F.ln(F.lit(chunk_count + 1) / (frequency + 1))
     terms = (
@@ -157,7 +174,7 @@ def _index_counts(counted: DataFrame) -> TermIndex:
         .agg(frequency.alias("chunk_frequency"), rarity.alias("rarity"))
     )
     vocabulary = Lookup(terms, ["term"])
-    items = unnest(partition_by(counted, *CHUNK_KEY), CHUNK_KEY, F.col("counts"), "counted")
+    items = unnest(counted, CHUNK_KEY, F.col("counts"), "counted")
     weights = vocabulary.attach(items.select("*", "counted.*"))
     return TermIndex(regroup(weights, counted, CHUNK_KEY, norm=_norm()), vocabulary, chunk_count)
 

@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 
 from spokework.plans.workspace import unique_name
 from spokework.sources import files, folders
+from spokework.sources.buckets import Buckets, read_buckets, write_buckets
 
 _MARKS = "_published"
 _MAIN_TABLE = "rows"
 _NOTES = "_notes.json"
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, buckets: Buckets | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+    if buckets is None:
+        rows.write.parquet(path)
+    else:
+        write_buckets(rows, path, buckets)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -72,10 +76,16 @@ class Snapshots:
         yield f"{self.folder}/{name}"
         folders.write_text(self.spark, f"{self.folder}/{_MARKS}/{number // 1000:016d}/{name}", "")
 
-    def write(self, rows: DataFrame, number: int | None = None, **others: DataFrame) -> DataFrame:
+    def write(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        buckets: Buckets | None = None,
+        **others: DataFrame,
+    ) -> DataFrame:
         """Publish ``rows`` together with any named tables; returns ``rows`` as read back."""
         with self.publishing(number) as path:
-            stored = write_and_read(rows, f"{path}/{_MAIN_TABLE}")
+            stored = write_and_read(rows, f"{path}/{_MAIN_TABLE}", buckets)
             for name, table in others.items():
                 table.write.parquet(f"{path}/{name}")
         return stored
@@ -91,6 +101,10 @@ class Snapshots:
         """
         return self.spark.read.load(f"{self.latest_path()}/{name}", "parquet", schema)
 
+    def read_bucketed(self) -> tuple[DataFrame, int]:
+        """The newest result's rows in the buckets they were written in, and how many those are."""
+        return read_buckets(self.spark, f"{self.latest_path()}/{_MAIN_TABLE}")
+
     def read_all(self, name: str = _MAIN_TABLE, schema: str | None = None) -> DataFrame:
         """A table across all results, for jobs whose every run adds to those before.
 

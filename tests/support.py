@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 import zipfile
 from collections.abc import Iterable
 from pathlib import Path
@@ -63,6 +64,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle in the physical plan, the names of the columns that it moves."""
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def current_chunks(loads: list[dict]) -> dict[tuple, dict]:
     """The rows of each document's latest load, by their key."""
     latest = dict(sorted((chunk["doc_id"], chunk["loaded_at"]) for chunk in loads))

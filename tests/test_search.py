@@ -1,6 +1,7 @@
 """Search jobs whose results SQL cannot state, and the paths that only large inputs take."""
 
 import json
+import math
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 
@@ -9,15 +10,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spokework.documents.chunks import CHUNK_KEY
 from spokework.operators import clustering, nearest
 from spokework.operators.inference import Model
 from spokework.plans.session import setting
-from spokework.search import answers, duckdb_sql, queries
+from spokework.plans.sizing import bucket_count
+from spokework.search import answers, duckdb_sql, queries, term_index
 from spokework.search.latent import LatentSpace
 from spokework.search.term_index import StoredTermIndex, build_index, count_terms
 from spokework.search.vectors import VectorCorpus, cosine_scores
+from spokework.sources.buckets import Buckets
 from spokework.sources.snapshots import Snapshots
-from tests.support import assert_matches_sql, assert_same_rows, current_chunks, frame, plan_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    current_chunks,
+    frame,
+    plan_of,
+    shuffled_columns,
+)
 
 NOON = datetime(2019, 4, 1, 12)
 
@@ -247,3 +258,64 @@ def test_a_failing_or_abstaining_model_affects_only_its_question(spark, make_tab
     failed = Snapshots(spark, str(tmp_path)).read().where("question_id = 3")
     expected = ("m", answers.SUPPORT_SYSTEM_PROMPT, "TimeoutError: too slow")
     assert_same_rows(failed.select("model", "system_prompt", "error"), [expected])
+
+
+@pytest.fixture
+def shuffles_by_step(monkeypatch):
+    """The shuffled columns of each step in which the term index checkpoints or stores entries."""
+    steps, checkpoint, write = [], term_index.checkpoint_counted, Snapshots.write
+
+    def noted(rows):
+        steps.append(set().union(*shuffled_columns(rows)))
+        return rows
+
+    monkeypatch.setattr(term_index, "checkpoint_counted", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(
+        Snapshots, "write", lambda self, rows, *a, **b: write(self, noted(rows), *a, **b)
+    )
+    return steps
+
+
+def test_term_counts_are_never_shuffled(spark, make_tables, tmp_path, shuffles_by_step):
+    earlier = [{**row, "loaded_at": datetime(2019, 1, 1)} for row in _chunks(["lock", "bell"])]
+    folder = make_tables(terms_chunks=earlier + _chunks(["lock", "key", "lamp"]))
+    report = queries.refresh_search_index(spark, folder, folder=f"{tmp_path}/an index's 100%")
+    counting, storing, matching, storing_again = shuffles_by_step
+    assert "doc_id" in counting & matching and not {"counts", "old_counts"} & (counting | matching)
+    assert not storing and not storing_again
+    assert "Exchange" not in plan_of(report)
+    assert sorted(row.action for row in report.collect()) == ["added", "changed", "kept"]
+    assert not spark.catalog.listTables(pattern="buckets*")
+
+
+@pytest.mark.parametrize("buckets", [None, 1, 11], ids=["plain", "outgrown", "kept"])
+def test_a_refresh_takes_any_stored_layout_and_odd_rows(spark, tmp_path, buckets):
+    def chunks(*rows):
+        listed = spark.createDataFrame(rows, "doc_id string, chunk_text string")
+        return listed.selectExpr("*", "0 AS page_index", "0 AS chunk_index")
+
+    unchanged = (None, "a"), ("null", None), ("empty", "")
+    old = build_index(chunks(*unchanged, ("twice", "b"), ("gone", "c"), ("blanked", None)))
+    layout = buckets and Buckets(CHUNK_KEY, buckets)
+    Snapshots(spark, str(tmp_path)).write(old.entries, 0, layout, vocabulary=old.vocabulary.table)
+    new = chunks(*unchanged, ("twice", "b"), ("twice", "b"), ("blanked", ""))
+    report = StoredTermIndex(spark, str(tmp_path)).refresh(new)
+    assert_same_rows(
+        report.drop("page_index", "chunk_index"),
+        [
+            (None, "removed", None, None),
+            (None, "added", 1, 1 + math.log(7 / 2)),
+            ("null", "kept", 0, 0.0),
+            ("empty", "kept", 0, 0.0),
+            ("twice", "kept", 1, math.sqrt(2) * (1 + math.log(7 / 3))),
+            ("gone", "removed", None, None),
+            ("blanked", "changed", 0, 0.0),
+        ],
+    )
+
+
+def test_buckets_grow_with_the_input_but_not_at_every_refresh(spark):
+    small, larger, large = (spark.range(n * 10**8) for n in (10, 15, 100))
+    stored = bucket_count(small, 10)
+    assert bucket_count(larger, 10, stored) == stored < bucket_count(larger, 10)
+    assert bucket_count(large, 10, stored) >= 10 * stored
