refresh_vector_index: group chunks by text once and embed them there

Symptom: A refresh over 50,011 chunk rows (8 MB of Parquet) wrote and read 146 MB of shuffle.
Evidence: 94 MB went into giving chunks their embeddings. The current chunks were computed five times, and their texts were shuffled again to find distinct ones, to reach the model, to meet held embeddings and to meet the replies.
Fix: One grouping by the text's SHA-256 brings a chunk and any held embedding together, and the model answers in that partition. Only chunks that share a text are joined back, by digest and without a broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 531 -> 615 s, shuffle 1.47 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1316 -> 1232 s, shuffle 8.56 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 1.47 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 244 -> 277 MB; with hot keys, at 1 GB of input CPU 498 -> 476 s, shuffle 1.47 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -23,6 +23,11 @@ def has_text(text: Column) -> Column:
     return text.isNotNull() & text.rlike(f"[^{_SPACE}]")
 
 
+def text_digest(text: Column) -> Column:
+    """The SHA-256 that stands for ``text`` in comparisons; empty for null, so null equals null."""
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
+
+
 def without_white_space(text: Column) -> Column:
     """``text`` with all Unicode white space removed."""
     return F.regexp_replace(text, f"{_SPACE}+", "")

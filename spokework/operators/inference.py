@@ -3,7 +3,7 @@
 import hashlib
 import random
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import starmap
 from typing import Any
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokework.operators.lookup import Lookup
-from spokework.plans.sizing import task_count
+from spokework.plans.sizing import cores, task_count
+from spokework.plans.workspace import checkpoint
 from spokework.sources.snapshots import Snapshots
 
 Reply = tuple[Any, str | None]
@@ -46,6 +47,7 @@ def call_model(
     response_type: str = "string",
     accept: Callable[[Any], Any] = str,
     memo_folder: str | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Add the model's ``response`` to each row's prompt, or the ``error`` that the prompt caused.
 
@@ -53,14 +55,24 @@ def call_model(
     before they are used, so they stay the same however often the result is read. With a
     ``memo_folder``, later runs send only the prompts that have no reply there yet. ``accept`` turns
     a reply into the ``response_type``; one for which it raises counts as that prompt's error.
+
+    ``unique`` says that no prompt repeats. The rows are then answered where they lie, without a
+    join, unless a memo or the model's ``concurrency`` calls for the prompts to be set apart.
     """
+    tasks = model.concurrency or task_count(rows)
+    if unique and memo_folder is None and not model.concurrency:
+        rows = checkpoint(rows)
+        if rows.rdd.getNumPartitions() < cores(rows.sparkSession):
+            rows = rows.repartition(tasks)
+        return checkpoint(_replies(rows, prompt, model, response_type, accept))
+
     key = F.unhex(F.sha2(F.concat(F.lit(f"{model.name}\0"), prompt), 256))
     prompts = rows.where(prompt.isNotNull()).select(key.alias("prompt_key"), prompt.alias("prompt"))
     pending = prompts.distinct()
-    tasks = model.concurrency or task_count(rows)
 
     def answered(unanswered: DataFrame) -> DataFrame:
-        return _replies(unanswered.repartition(tasks), model, response_type, accept)
+        dealt = unanswered.repartition(tasks)
+        return _replies(dealt, F.col("prompt"), model, response_type, accept).drop("prompt")
 
     if memo_folder is None:
         replies = Lookup(answered(pending), ["prompt_key"])
@@ -135,7 +147,7 @@ def _as_replies(outcome: list | Exception, count: int) -> list[Reply]:
 
 
 def _replies(
-    prompts: DataFrame, model: Model, response_type: str, accept: Callable[[Any], Any]
+    rows: DataFrame, prompt: Column, model: Model, response_type: str, accept: Callable[[Any], Any]
 ) -> DataFrame:
     def accepted(response: Any, error: str | None) -> Reply:
         try:
@@ -143,13 +155,14 @@ def _replies(
         except (TypeError, ValueError) as fault:
             return None, f"unusable reply: {fault}"
 
-    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["prompt"].tolist()
-            replies = []
-            for start in range(0, len(texts), model.batch_size):
-                replies += starmap(accepted, ask(model, texts[start : start + model.batch_size]))
-            frame = pd.DataFrame(replies, columns=["response", "error"], dtype=object)
-            yield frame.assign(prompt_key=batch["prompt_key"].to_numpy())
-
-    return prompts.mapInPandas(answer, f"prompt_key binary, response {response_type}, error string")
+    @F.pandas_udf(f"response {response_type}, error string")
+    def answer(prompts: pd.Series) -> pd.DataFrame:
+        texts, replies = prompts.dropna().tolist(), []
+        for start in range(0, len(texts), model.batch_size):
+            replies += starmap(accepted, ask(model, texts[start : start + model.batch_size]))
+        given = iter(replies)
+        by_row = [next(given) if is_sent else (None, None) for is_sent in prompts.notna()]
+        return pd.DataFrame(by_row, columns=["response", "error"], dtype=object)
+
+    replied = rows.withColumn("_reply", answer.asNondeterministic()(prompt))
+    return replied.select("*", "_reply.*").drop("_reply")

@@ -50,6 +50,10 @@ class Lookup:
             return rows.join(self.table.hint("merge"), self.on, how)
         return self._salted_join(rows, how)
 
+    def attach_shuffled(self, rows: DataFrame) -> DataFrame:
+        """An inner ``attach`` that never broadcasts, for a table that grows with the input."""
+        return self._salted_join(rows, "inner")
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         salts = self._salts_per_key(rows)
         # The salt depends on a row's values and partition but not on row order, so a task that is

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokework.documents.chunks import CHUNK_KEY
 from spokework.functions.arrays import is_usable_vector
-from spokework.functions.text import has_text
+from spokework.functions.text import has_text, text_digest
 from spokework.operators import cones
 from spokework.operators.cones import Cones, placement, unit_rows
 from spokework.operators.inference import Model
@@ -57,8 +57,7 @@ class VectorIndex:
             own = _described(chunks, "embedding", F.lit(None).cast("string").alias("error"))
             self._publish(own, None, as_of)
         else:
-            embedded = vectors.with_embedding(_described(chunks), F.col("chunk_text"), model)
-            self._publish(embedded, model, as_of)
+            self._publish(_embedded_reusing(None, chunks, model).drop("embedded"), model, as_of)
 
     def refresh(
         self,
@@ -157,15 +156,33 @@ def _described(chunks: DataFrame, *more: Column | str) -> DataFrame:
     return chunks.select(*CHUNK_KEY, "chunk_text", keyword, *more)
 
 
-def _embedded_reusing(entries: DataFrame, chunks: DataFrame, model: Model) -> DataFrame:
+def _embedded_reusing(entries: DataFrame | None, chunks: DataFrame, model: Model) -> DataFrame:
+    """The chunks with the ``embedding`` that ``entries`` hold of their text, or else the model's.
+
+    A text's only chunk travels with it to the model. Only those that share a text need a join.
+    """
     text, held = F.col("chunk_text"), F.col("held")
-    known = entries.select(text, F.col("embedding").alias("held")).dropna()
-    by_text = Lookup(known.dropDuplicates(["chunk_text"]), ["chunk_text"])
-    matched = checkpoint(by_text.attach(_described(chunks)))
-    replies = vectors.with_embedding(matched, F.when(held.isNull(), text), model)
+    chunks = checkpoint(_described(chunks, text_digest(text).alias("digest")))
+    texts = _by_text(chunks, entries)
+    replies = vectors.with_embedding(texts, F.when(held.isNull(), text), model, unique=True)
     is_sent = held.isNull() & (text != "")
     chosen = {"embedding": F.coalesce(held, "embedding"), "embedded": is_sent}
-    return replies.withColumns(chosen).drop("held")
+    embedded = replies.withColumns(chosen).drop("held")
+
+    shared = Lookup(embedded.where("copies > 1").drop(*CHUNK_KEY, "keyword"), ["digest"])
+    sharing = shared.attach_shuffled(chunks.drop("chunk_text"))
+    return embedded.where("copies = 1").unionByName(sharing).drop("digest", "copies")
+
+
+def _by_text(chunks: DataFrame, entries: DataFrame | None) -> DataFrame:
+    """One row of ``chunks`` per text, with its number of ``copies`` and any ``held`` embedding."""
+    rows = chunks.selectExpr("*", "NULL::array<double> AS held", "1 AS copies")
+    if entries is not None:
+        known = entries.select("chunk_text", F.col("embedding").alias("held")).dropna()
+        known = known.select(text_digest(F.col("chunk_text")).alias("digest"), "held")
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    values = [F.first(name, True).alias(name) for name in rows.drop("digest", "copies").columns]
+    return rows.groupBy("digest").agg(*values, F.sum("copies").alias("copies")).where("copies > 0")
 
 
 def _likely_cells(

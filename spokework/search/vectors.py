@@ -28,11 +28,17 @@ _SCOPE_CELLS = 256
 
 
 def with_embedding(
-    rows: DataFrame, text: Column, model: Model, memo_folder: str | None = None
+    rows: DataFrame,
+    text: Column,
+    model: Model,
+    memo_folder: str | None = None,
+    *,
+    unique: bool = False,
 ) -> DataFrame:
     """Add a model's ``embedding`` of each text, or the ``error`` that the text caused.
 
     Null and empty texts are not sent. With a ``memo_folder`` a later run embeds only new texts.
+    ``unique`` says that no text repeats.
     """
     replies = call_model(
         rows,
@@ -41,6 +47,7 @@ def with_embedding(
         response_type="array<double>",
         accept=lambda numbers: [float(number) for number in numbers],
         memo_folder=memo_folder,
+        unique=unique,
     )
     return replies.select(*rows.columns, F.col("response").alias("embedding"), "error")
 

@@ -13,11 +13,12 @@ import pytest
 
 from spokework.documents.queries import files_to_answers
 from spokework.operators.inference import Model, fingerprint_model
+from spokework.plans.session import setting
 from spokework.search import answers, queries, vectors
 from spokework.search.postings import shared_term_scores
 from spokework.search.vector_index import VectorIndex
 from spokework.search.vectors import VectorCorpus, code_point_model
-from tests.support import assert_same_rows, current_chunks, frame
+from tests.support import assert_same_rows, current_chunks, frame, plan_of, shuffled_columns
 
 NOON = datetime(2019, 4, 1, 12)
 
@@ -217,3 +218,65 @@ def test_the_refreshed_index_holds_the_current_chunks(spark, data_dir, given):
         assert row.action == (action if new[key] else "removed")
         assert row[4:7] == (text not in held, text, new[key].get("keyword"))
         assert row.vector == (pytest.approx(_direction(text), abs=1e-6) if text else None)
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """Every DataFrame that is checkpointed during the test."""
+    frames, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+    return frames
+
+
+def test_chunks_and_held_embeddings_meet_in_one_shuffle(spark, tmp_path, checkpointed):
+    model, index = code_point_model(), VectorIndex(spark, str(tmp_path))
+    index.build(frame(spark, "terms_chunks", _chunks("a", "b")), model, NOON)
+    checkpointed.clear()
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)),
+    ):
+        index.refresh(frame(spark, "terms_chunks", _chunks("a", "c", "c")), model)
+    shuffles = [columns for rows in checkpointed for columns in shuffled_columns(rows)]
+    assert not any("Broadcast" in plan_of(rows) for rows in checkpointed)
+    # The grouping by text, and the two sides of the join for texts that repeat.
+    assert len(shuffles) == 3
+    assert not any("doc_id" in names and names & {"chunk_text", "embedding"} for names in shuffles)
+
+
+@pytest.mark.parametrize("concurrency", [None, 2])
+def test_shared_failed_and_missing_texts_under_odd_keys(spark, tmp_path, concurrency):
+    log = tmp_path / "calls"
+
+    def embed(texts):
+        with log.open("a") as file:
+            file.write(texts[0])
+        return [None if texts == ["!"] else [float(ord(texts[0])), 1.0]]
+
+    def chunks(rows):
+        listed = spark.createDataFrame(rows, "doc_id string, chunk_text string, keyword string")
+        return listed.selectExpr("*", "0 AS page_index", "0 AS chunk_index")
+
+    def assert_holds(rows, sent):
+        replies = {None: (None, None), "": (None, None), "!": (None, "no reply")}
+        expected = [(*row, *(replies.get(row[1]) or ([ord(row[1]), 1.0], None))) for row in rows]
+        stored = index.entries().select("doc_id", "chunk_text", "keyword", "embedding", "error")
+        assert_same_rows(stored, expected)
+        assert "".join(sorted(log.read_text())) == sent
+        log.write_text("")
+
+    model = Model("m", embed, batch_size=1, concurrency=concurrency)
+    index = VectorIndex(spark, f"{tmp_path}/index")
+    both = [(None, "a", None), ("null", None, "k"), ("empty", "", None), ("failed", "!", None)]
+    old = [*both, ("twice", "b", None), ("twice", "b", "k"), ("gone", "c", None), ("x", "", None)]
+    new = [*both, ("twice", "b", None), ("x", None, None), ("moved", "c", "k")]
+    new += [("again", "d", None)] * 2
+    index.build(chunks(old), model, NOON)
+    assert_holds(old, "!abc")
+    report = index.refresh(chunks(new), model).select("doc_id", "action", "embedded")
+    assert_holds(new, "!d")
+    expected = [(name, "kept", False) for name in ("null", "empty", "twice", "twice")]
+    expected += [(name, "removed", False) for name in (None, "gone")]
+    expected += [(name, "added", name == "again") for name in (None, "moved", "again", "again")]
+    assert_same_rows(report, [*expected, ("failed", "kept", True), ("x", "changed", False)])
