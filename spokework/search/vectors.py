answer_from_index: score stored chunks without their text

Symptom: Indexing 50,011 chunk rows (8 MB of Parquet) and answering 10,000 questions wrote and read 129 MB of shuffle, and one scoring task held 391 MB.
Evidence: Each of the three scoring passes shuffled the chunks with their text (32 MB), and every candidate hit carried that text through the sort and the top-k merge (4 MB).
Fix: Score with the vector, the key and the row's place in the stored index. Fetch text and keyword once, for the final hits, from the cells that hold one. Nothing more is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 633 -> 597 s, shuffle 1.16 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 140 -> 106 MB; at 6 GB of input CPU 1425 -> 1306 s, shuffle 6.20 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 247 -> 243 MB; with hot keys, at 1 GB of input CPU 680 -> 616 s, shuffle 1.15 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 140 -> 106 MB.

@@ -26,6 +26,9 @@ DIMENSIONS = 64
 # Questions with a filter meet the chunks that pass it in one of this many cells.
 _SCOPE_CELLS = 256
 
+# Where a stored chunk lies, which tells it apart even if its key is null or repeats.
+_ADDRESS = ["stored_file", "stored_row"]
+
 
 def with_embedding(
     rows: DataFrame,
@@ -97,8 +100,12 @@ class VectorCorpus:
         dimensions: int = DIMENSIONS,
         cones: Cones | None = None,
     ) -> None:
-        """With ``cones``, the chunks are stored and have their ``cell`` already."""
+        """With ``cones``, the chunks are read from a Parquet folder and have their ``cell``.
+
+        They are then scored without their attributes, which are fetched for the hits afterwards.
+        """
         self._attributes = list(attributes)
+        self._fetches_later = cones is not None and bool(attributes)
         self._dimensions = dimensions
         self._cones = cones
         self.pairs_scored = 0
@@ -107,7 +114,14 @@ class VectorCorpus:
             usable = with_usable_embedding(chunks, dimensions)
             self._chunks, self._count = checkpoint_counted(usable.select(*columns))
         else:
-            self._chunks = chunks.dropna(subset="cell").select(*columns, "cell", "angle")
+            self._chunks = chunks.select(
+                *columns,
+                "cell",
+                "angle",
+                F.col("cell").alias("found_in"),
+                F.col("_metadata.file_name").alias("stored_file"),
+                F.col("_metadata.row_index").alias("stored_row"),
+            ).dropna(subset="cell")
             self._count = int(cones.sizes.sum())
 
     def search(
@@ -119,18 +133,23 @@ class VectorCorpus:
         former is sent only to the chunks that have that value in the latter.
         """
         filters = filters or {}
-        matcher = Matcher(cosine_scores, k, CHUNK_KEY, self._attributes)
+        carried = [*_ADDRESS, "found_in"] if self._fetches_later else self._attributes
+        matcher = Matcher(cosine_scores, k, CHUNK_KEY, carried)
         given = [F.when(F.col(name).isNotNull(), name) for name in filters]
         used = F.array_compact(F.array(*given)).cast("array<string>")
 
         def hits(probes: DataFrame) -> DataFrame:
-            probes, found = checkpoint(probes), []
+            probes, found, cells = checkpoint(probes), [], []
             for names, count in probes.groupBy(used).count().collect() or [([], 0)]:
                 alike = probes.where(used == F.lit(names).cast("array<string>"))
                 if names:
                     found.append(self._in_scope(matcher, alike, {n: filters[n] for n in names}))
+                    cells.append(_routing([filters[n] for n in names])["cell"])
                 else:
                     found.append(self._anywhere(matcher, alike.select("probe", "embedding"), count))
+                    cells.append(F.col("cell"))
+            if self._fetches_later:
+                return self._with_attributes(found, cells)
             return reduce(DataFrame.unionByName, found)
 
         inputs = ["embedding", *filters]
@@ -160,14 +179,23 @@ class VectorCorpus:
         return matcher.best_of(first.unionByName(rest))
 
     def _in_scope(self, matcher: Matcher, probes: DataFrame, used: Mapping[str, str]) -> DataFrame:
-        def routed(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-            scope = F.to_json(F.array(*(F.col(name).cast("string") for name in names)))
-            return rows.withColumns({"scope": scope, "cell": F.pmod(F.hash(scope), _SCOPE_CELLS)})
-
-        chunks = routed(self._chunks, list(used.values()))
+        chunks = self._chunks.withColumns(_routing(list(used.values())))
+        chunks = chunks.withColumn("found_in", F.col("cell"))
         held = dict(chunks.groupBy("cell").count().collect())
         sizes = [held.get(cell, 0) for cell in range(_SCOPE_CELLS)]
-        return self._match(matcher, routed(probes, list(used)), chunks, sizes)
+        return self._match(matcher, probes.withColumns(_routing(list(used))), chunks, sizes)
+
+    def _with_attributes(self, found: Sequence[DataFrame], cells: Sequence[Column]) -> DataFrame:
+        """The hits of several searches with their attributes, from only the cells that hold a hit.
+
+        ``cells`` tells for each search which cell it put a chunk in.
+        """
+        found, is_wanted = list(map(checkpoint, found)), F.lit(False)
+        for hits, cell in zip(found, cells):
+            is_wanted |= cell.isin([row[0] for row in hits.select("found_in").distinct().collect()])
+        described = self._chunks.where(is_wanted).select(*_ADDRESS, *self._attributes)
+        joined = reduce(DataFrame.unionByName, found).join(described.hint("merge"), _ADDRESS)
+        return joined.select("probe", "rank", *CHUNK_KEY, *self._attributes, "score")
 
     def _match(
         self, matcher: Matcher, probing: DataFrame, chunks: DataFrame, held: Sequence[int]
@@ -177,7 +205,8 @@ class VectorCorpus:
         sizes = [(asked.get(cell, 0), int(size)) for cell, size in enumerate(held)]
         self.pairs_scored += sum(map(math.prod, sizes))
         probed = chunks.where(f"cell IN ({', '.join(map(str, [-1, *asked]))})")
-        return matcher.match_in_cells(probing, probed, sizes)
+        unused = {*self._attributes, *_ADDRESS, "found_in", "angle"} - set(matcher.attributes)
+        return matcher.match_in_cells(probing, probed.drop(*unused), sizes)
 
     def _divide(self, cells: int) -> None:
         centres = fit_centres(self._chunks, cells)
@@ -195,6 +224,12 @@ def cosine_scores(questions: pa.Table, chunks: pa.Table) -> Iterator[Scores]:
             yield part, columns, asking[part] @ candidates
 
 
+def _routing(names: Sequence[str]) -> dict[str, Column]:
+    """The ``scope`` and ``cell`` in which rows with equal values in these columns meet."""
+    scope = F.to_json(F.array(*(F.col(name).cast("string") for name in names)))
+    return {"scope": scope, "cell": F.pmod(F.hash(scope), _SCOPE_CELLS)}
+
+
 def _sent_to(cells: Column, probes: DataFrame) -> DataFrame:
     return probes.select("probe", "embedding", F.explode_outer(cells).alias("cell"))
 

@@ -66,7 +66,9 @@ def plan_of(rows: DataFrame) -> str:
 
 def shuffled_columns(rows: DataFrame) -> list[set[str]]:
     """For each shuffle in the physical plan, the names of the columns that it moves."""
-    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    # Planned afresh, because an adaptive plan that has run lists each shuffle twice.
+    execution = rows.select("*")._jdf.queryExecution()
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(execution, "formatted")
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
 

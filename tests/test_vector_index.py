@@ -280,3 +280,30 @@ def test_shared_failed_and_missing_texts_under_odd_keys(spark, tmp_path, concurr
     expected += [(name, "removed", False) for name in (None, "gone")]
     expected += [(name, "added", name == "again") for name in (None, "moved", "again", "again")]
     assert_same_rows(report, [*expected, ("failed", "kept", True), ("x", "changed", False)])
+
+
+def test_stored_chunks_are_scored_without_their_text(spark, tmp_path, checkpointed):
+    model, index = code_point_model(64), VectorIndex(spark, str(tmp_path))
+    index.build(frame(spark, "terms_chunks", _chunks("aa", "ab", "abb", "bb", "c")), model)
+    asked = [{"question_id": n, "question": "a", "page_filter": n or None} for n in (0, 1)]
+    questions = index.embed_questions(frame(spark, "questions", asked), model)
+    checkpointed.clear()
+    hits = index.corpus().search(questions, 1, {"page_filter": "page_index"})
+    assert_same_rows(hits.select("question_id", "chunk_text"), [(0, "aa"), (1, "abb")])
+    shuffles = [columns for rows in checkpointed for columns in shuffled_columns(rows)]
+    assert ["embedding" in names for names in shuffles if "chunk_text" in names] == [False]
+
+
+def test_hits_under_null_and_repeated_keys_get_their_own_text(spark, tmp_path):
+    rows = [(None, "a", "k"), ("d", "aab", None), ("d", "ab", "k"), ("d", "ab", "k")]
+    others = [("d", "b", None), ("e", None, "k"), ("f", "", "k")]
+    chunks = [dict(zip(("doc_id", "chunk_text", "keyword"), row)) for row in rows + others]
+    model, index = code_point_model(64), VectorIndex(spark, str(tmp_path))
+    index.build(frame(spark, "terms_chunks", chunks), model)
+    questions = spark.createDataFrame(
+        [(1, "a", None), (2, "a", "k"), (3, "a", "unknown"), (4, None, None)],
+        "question_id long, question string, wanted string",
+    )
+    hits = index.corpus().search(index.embed_questions(questions, model), 4, {"wanted": "keyword"})
+    expected = [(1, *row) for row in rows] + [(2, *row) for row in rows if row[2]]
+    assert_same_rows(hits.select("question_id", "doc_id", "chunk_text", "keyword"), expected)
