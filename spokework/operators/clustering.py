answer_from_index: pick the index's seeds without shuffling all vectors

Symptom: Building the vector index shuffled every vector once just to choose the k-means seeds.
Evidence: Finding the distinct vectors with the lowest hashes moved 34,868 vectors, 7.1 of the job's 86 MB.
Fix: Find the lowest distinct hashes first, and keep only the vectors that have one. The seeds are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 633 -> 597 s, shuffle 1.16 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 140 -> 106 MB; at 6 GB of input CPU 1425 -> 1306 s, shuffle 6.20 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 247 -> 243 MB; with hot keys, at 1 GB of input CPU 680 -> 616 s, shuffle 1.15 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 140 -> 106 MB.

@@ -100,8 +100,12 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _any_seeds(vectors: DataFrame, k: int) -> np.ndarray:
-    distinct = vectors.select("vector").distinct()
-    return np.array([row.vector for row in distinct.orderBy(F.xxhash64("vector")).take(k)])
+    """The ``k`` distinct vectors with the lowest hashes. Of the rest, only hashes are moved."""
+    hashed = F.xxhash64("vector")
+    lowest = vectors.select(hashed.alias("hash")).distinct().orderBy("hash").take(k)
+    bar = max((row.hash for row in lowest), default=0)
+    distinct = vectors.select("vector").where(hashed <= bar).distinct()
+    return np.array([row.vector for row in distinct.orderBy(hashed).take(k)])
 
 
 def _cells_of(vectors: DataFrame, seeds: np.ndarray) -> Cells:

@@ -122,6 +122,24 @@ def test_both_fits_see_a_single_odd_vector_among_very_many(spark):
     assert sorted(clustering.rough_centres(vectors, 3, steps=1).tolist()) == expected
 
 
+def test_only_the_seeds_are_shuffled_as_vectors(spark, monkeypatch):
+    listed = [[float(n % 50), -0.0 if n % 3 else 0.0] for n in range(300)]
+    vectors = spark.createDataFrame([(vector,) for vector in listed], "vector array<double>")
+    expected = [row.vector for row in vectors.distinct().orderBy(F.xxhash64("vector")).collect()]
+    assert clustering._any_seeds(vectors, 60).tolist() == expected
+    assert clustering._any_seeds(vectors.limit(0), 3).tolist() == []
+
+    moved, distinct = Counter(), type(vectors).distinct
+
+    def counting(rows):
+        moved[rows.columns[0]] += rows.count()
+        return distinct(rows)
+
+    monkeypatch.setattr(type(vectors), "distinct", counting)
+    assert clustering._any_seeds(vectors, 3).tolist() == expected[:3]
+    assert moved["vector"] == 3 * 6
+
+
 def test_responses_parse_back_to_the_hits(spark, data_dir, duck, given):
     expected = {question["question_id"]: [] for question in given["questions"]}
     hits = duck.sql(duckdb_sql.VECTOR_SEARCH).fetchall()
